@@ -69,6 +69,8 @@ def csv_fields(line: Column | str) -> Column:
 
 
 def csv_field_count(line: Column | str) -> Column:
-    """Number of fields of one CSV line: commas outside double quotes, plus one."""
-    unquoted = F.regexp_replace(_col(line), '"[^"]*"', "")
-    return F.size(F.split(unquoted, ",", -1))
+    """Number of fields of one CSV line: commas outside double quotes, plus one.
+
+    Uses the same split as :func:`csv_fields`, so the two always agree.
+    """
+    return F.size(F.split(_col(line), COMMA_OUTSIDE_QUOTES, -1))
