@@ -114,6 +114,7 @@ def trailing_features(
     strategy: str = "auto",
     landed_at: str | None = None,
     by_window_length: bool = False,
+    partial: bool = False,
 ) -> DataFrame:
     """Feature values per (ref_date, entity) over trailing windows.
 
@@ -133,6 +134,8 @@ def trailing_features(
     With ``landed_at`` (a timestamp column), rows count for date ``d`` only if
     they landed before ``d + 1`` at 00:00 UTC; this needs ``"join"``.
     ``by_window_length`` adds ``window_days`` to the keys, for several lengths.
+    ``partial`` keeps the raw SUM types (exact DECIMAL for value sums), for
+    results that are merged further.
     """
     if strategy == "auto":
         strategy = "rollup" if (window.multiplicity() > 4 and landed_at is None) else "join"
@@ -150,7 +153,11 @@ def trailing_features(
         contrib = bounded.groupBy(entity, day).agg(*[F.sum(f.name).alias(f.name) for f in features])
     windowed = assign_windows(contrib, window, day, landed_at)
     keys = [REF_DATE] + ([WINDOW_DAYS] if by_window_length else []) + [entity]
-    out = windowed.groupBy(*keys).agg(*[f.total() for f in features])
+    if partial:
+        aggs = [F.sum(f.name).alias(f.name) for f in features]
+    else:
+        aggs = [f.total() for f in features]
+    out = windowed.groupBy(*keys).agg(*aggs)
     if by_window_length:
         out = out.withColumn(WINDOW_DAYS, F.col(WINDOW_DAYS).cast("int"))
     return out.select(*keys, *[f.name for f in features])
