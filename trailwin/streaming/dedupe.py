@@ -1,63 +1,69 @@
 """Pass on only the first-landed row of each transaction id.
 
-The stream is grouped by id and a small per-id state records that the id has
-been passed. In the micro-batch where an id first appears, the row with the
-least landing time among that batch's rows is emitted; later rows of the id,
-copies and corrections alike, are dropped. As input arrives in landing order,
-that row is the first landed one overall. State lives in the checkpoint, and
-the file sink commits each batch exactly once, so a restart neither passes an
-id twice nor skips one.
+The stream keeps, per id, the row with the least landing time seen so far
+(``min_by``) together with the micro-batch time at which the id was first and
+last seen. Running in update mode, each micro-batch reports the ids it
+touched; an id whose first and last batch times are equal is new in this
+batch, and its kept row is the first landed one, since input arrives in
+landing order. Only those rows are passed on; later rows of an id, copies and
+corrections alike, change nothing. Everything runs as built-in Spark
+aggregation, with the per-id state in the checkpoint, and each micro-batch
+writes its new rows once, so a restart neither passes an id twice nor skips
+one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trailwin.sources.transactions import LOADED_AT, TRANSACTION_ID
+from trailwin.streaming.sinks import BATCH, read_batches, write_batch_once
 
 
-def _first_landed(loaded: str):
-    def emit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        state.update((True,))
-        yield rows.loc[[rows[loaded].idxmin()]]
-
-    return emit
-
-
-def first_landed(stream: DataFrame, key: str = TRANSACTION_ID, loaded: str = LOADED_AT) -> DataFrame:
-    """Streaming rows with only the first landed row per non-NULL ``key``."""
-    schema = stream.schema
+def first_landed_state(stream: DataFrame, key: str = TRANSACTION_ID, loaded: str = LOADED_AT) -> DataFrame:
+    """Streaming aggregation (update mode): kept row and first/last batch time per id."""
+    others = [c for c in stream.columns if c != key]
+    now = F.col("_batch_time")
     return (
         stream.where(F.col(key).isNotNull())
+        .withColumn("_batch_time", F.current_timestamp())
         .groupBy(key)
-        .applyInPandasWithState(
-            _first_landed(loaded), schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
+        .agg(
+            F.min_by(F.struct(*[F.col(c) for c in others]), F.col(loaded)).alias("_row"),
+            F.min(now).alias("_first_seen"),
+            F.max(now).alias("_last_seen"),
         )
     )
 
 
+def new_rows(updates: DataFrame, columns: list[str], key: str = TRANSACTION_ID) -> DataFrame:
+    """From one micro-batch of updates, the kept rows of ids first seen in it."""
+    fresh = updates.where(F.col("_first_seen") == F.col("_last_seen"))
+    return fresh.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in columns])
+
+
 def start_first_landed(
     stream: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start the dedupe into Parquet files; ``available_now`` stops when caught up."""
+    """Start the dedupe; each micro-batch writes the rows it passes on, once."""
+    columns = stream.columns
+
+    def write(updates: DataFrame, batch_id: int) -> None:
+        write_batch_once(new_rows(updates, columns), output_dir, batch_id)
+
     writer = (
-        first_landed(stream)
-        .writeStream.format("parquet")
-        .option("path", output_dir)
+        first_landed_state(stream)
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
+        .foreachBatch(write)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def read_first_landed(spark: SparkSession, output_dir: str) -> DataFrame:
+    """All rows passed on so far: one per transaction id."""
+    return read_batches(spark, output_dir).drop(BATCH)
