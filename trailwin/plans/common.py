@@ -61,3 +61,39 @@ def enriched(
 def window_rows(spark: SparkSession, folder: str, window: TrailingWindow) -> DataFrame:
     """Enriched rows that can fall in some window of ``window``."""
     return enriched(spark, folder, window.first_day, window.last_day)
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under
+# their own names. TYPED_CTE parses dates and amounts as the library does;
+# ENRICHED_CTE joins the lowercased lookup on the exact code.
+TYPED_CTE = r"""typed AS (
+  SELECT customer_id, transaction_id,
+         CASE WHEN regexp_full_match(transaction_date, '\d{4}-\d{2}-\d{2}')
+              THEN TRY_CAST(transaction_date AS DATE) END AS transaction_date,
+         credit_debit_code, transaction_type_code,
+         CASE WHEN regexp_full_match(transaction_value, '-?\d+(\.\d+)?')
+              THEN TRY_CAST(transaction_value AS DOUBLE) END AS transaction_value,
+         channel, narrative, loaded_at
+  FROM txn_raw)"""
+
+ENRICHED_CTE = f"""{TYPED_CTE},
+enriched AS (
+  SELECT t.*, lower(y.transaction_type) AS transaction_type
+  FROM typed t JOIN txn_types y ON t.transaction_type_code = y.transaction_type_code)"""
+
+# The three feature sums over rows aliased e.
+FEATURE_SUMS_SQL = """CAST(SUM(CASE WHEN e.transaction_type = 'wire' AND e.credit_debit_code = 'C' THEN 1 ELSE 0 END) AS BIGINT) AS feature_1,
+       CAST(SUM(CASE WHEN e.transaction_type = 'wire' AND e.credit_debit_code = 'D' THEN 1 ELSE 0 END) AS BIGINT) AS feature_2,
+       CAST(SUM(CASE WHEN e.transaction_type = 'card' THEN CAST(e.transaction_value AS DECIMAL(28,6)) ELSE 0 END) AS DOUBLE) AS feature_3"""
+
+JOB_DATES_SQL = "SELECT * FROM (VALUES (DATE '2025-06-28'), (DATE '2025-06-29'), (DATE '2025-06-30')) v(ref_date)"
+
+# Trailing 7-day features of enriched rows as of the dates in CTE ref.
+WINDOW_FEATURES_SELECT = f"""SELECT r.ref_date, e.customer_id,
+       {FEATURE_SUMS_SQL}
+FROM enriched e JOIN ref r ON e.transaction_date BETWEEN r.ref_date - 6 AND r.ref_date
+GROUP BY r.ref_date, e.customer_id"""
+
+JOB_FEATURES_CTE = f"""{ENRICHED_CTE},
+ref AS ({JOB_DATES_SQL}),
+tf AS ({WINDOW_FEATURES_SELECT})"""

@@ -24,6 +24,11 @@ from trailwin.operators import features as fx
 from trailwin.operators import quality as qx
 from trailwin.operators.windows import REF_DATE, TrailingWindow
 from trailwin.plans.common import (
+    ENRICHED_CTE,
+    JOB_DATES_SQL,
+    JOB_FEATURES_CTE,
+    TYPED_CTE,
+    WINDOW_FEATURES_SELECT,
     AS_OF,
     JOB_WINDOW_DAYS,
     job_features,
@@ -31,6 +36,7 @@ from trailwin.plans.common import (
     raw_transactions,
     transaction_types,
 )
+from trailwin.plans.quality import KNOWN_CODES_CTE, VIOLATION_COUNT_COLUMNS_SQL
 from trailwin.sources.csv_files import read_csv, with_line_numbers, write_csv
 from trailwin.sources.tables import new_run_dir, read_table
 from trailwin.sources.transactions import (
@@ -294,3 +300,56 @@ def incremental_feature_refresh(spark: SparkSession, folder: str) -> DataFrame:
         refresh.run_once(raw, lookup, landed_before=utc_day_start(F.lit(m)))
     refresh.run_once(raw, lookup)
     return refresh.result()
+
+
+# Reference SQL (DuckDB) for the queries above.
+REQUIRED_NAMES = ("customer_id", "transaction_id", "transaction_date", "credit_debit_code", "transaction_type_code", "transaction_value")
+_NAMES_SQL = ", ".join(f"'{c}'" for c in REQUIRED_NAMES)
+
+_REPORT_PARTS = [
+    f"SELECT CAST(1 AS INTEGER) AS position, 'required_column' AS rule, '{c}' AS column_name, 'error' AS severity, "
+    f"CAST((SELECT count(*) = 0 FROM information_schema.columns WHERE table_name = 'txn_raw' AND column_name = '{c}') "
+    f"AS BIGINT) AS violations"
+    for c in REQUIRED_NAMES
+]
+_REPORT_PARTS.append(
+    "SELECT CAST(2 AS INTEGER), 'new_column', column_name, 'warning', CAST(1 AS BIGINT) FROM information_schema.columns "
+    f"WHERE table_name = 'txn_raw' AND column_name NOT IN ({_NAMES_SQL})"
+)
+_REPORT_PARTS += [
+    f"SELECT CAST({p} AS INTEGER), '{rule}', '{col}', 'error', {short} FROM c"
+    for p, rule, col, short in [
+        (3, "not_null", "customer_id", "null_customer"),
+        (3, "not_null", "transaction_id", "null_id"),
+        (3, "not_null", "transaction_date", "null_date"),
+        (4, "accepted_values", "credit_debit_code", "bad_direction"),
+        (5, "non_negative", "transaction_value", "negative_value"),
+        (6, "foreign_key", "transaction_type_code", "orphan_rows"),
+    ]
+]
+FEATURE_JOB_REPORT_SQL = (
+    f"WITH {TYPED_CTE}, {KNOWN_CODES_CTE},\n"
+    f"c AS (SELECT {VIOLATION_COUNT_COLUMNS_SQL}\n"
+    "      FROM typed t LEFT JOIN known k ON t.transaction_type_code = k.transaction_type_code)\n"
+    + "\nUNION ALL\n".join(_REPORT_PARTS)
+)
+
+FEATURES_CSV_EXPORT_SQL = f"""WITH {JOB_FEATURES_CTE}
+SELECT CAST(row_number() OVER (ORDER BY ref_date, customer_id NULLS FIRST) AS BIGINT) AS line_no, * FROM tf"""
+
+FEATURES_PARTITIONED_WRITE_SQL = f"""WITH {ENRICHED_CTE},
+ref AS (SELECT DISTINCT ref_date FROM as_of_dates WHERE ref_date IS NOT NULL)
+{WINDOW_FEATURES_SELECT}"""
+
+INCREMENTAL_FEATURE_REFRESH_SQL = f"WITH {JOB_FEATURES_CTE} SELECT * FROM tf"
+
+QUARANTINE_THEN_FEATURES_SQL = f"""WITH {TYPED_CTE}, {KNOWN_CODES_CTE},
+good AS (SELECT t.* FROM typed t LEFT JOIN known k ON t.transaction_type_code = k.transaction_type_code
+         WHERE t.customer_id IS NOT NULL AND t.transaction_id IS NOT NULL AND t.transaction_date IS NOT NULL
+           AND (t.credit_debit_code IS NULL OR t.credit_debit_code IN ('C', 'D'))
+           AND (t.transaction_value IS NULL OR t.transaction_value >= 0)
+           AND (t.transaction_type_code IS NULL OR k.transaction_type_code IS NOT NULL)),
+enriched AS (SELECT g.*, lower(y.transaction_type) AS transaction_type
+             FROM good g JOIN txn_types y ON g.transaction_type_code = y.transaction_type_code),
+ref AS ({JOB_DATES_SQL})
+{WINDOW_FEATURES_SELECT}"""

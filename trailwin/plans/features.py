@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from trailwin.operators import features as fx
 from trailwin.operators.windows import REF_DATE, TrailingWindow
 from trailwin.plans.common import (
+    ENRICHED_CTE,
+    FEATURE_SUMS_SQL,
+    JOB_DATES_SQL,
+    JOB_FEATURES_CTE,
+    WINDOW_FEATURES_SELECT,
     AS_OF,
     JOB_WINDOW_DAYS,
     enriched,
@@ -115,3 +120,111 @@ def customer_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def features_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first 20 flagship rows in (ref_date, customer) order, numbered."""
     return fx.preview_features(trailing_features(spark, folder), 20)
+
+
+# Reference SQL (DuckDB) for the queries above.
+TRAILING_FEATURES_SQL = f"WITH {JOB_FEATURES_CTE} SELECT * FROM tf"
+
+BACKFILL_FEATURES_SQL = f"""WITH {ENRICHED_CTE},
+ref AS (SELECT DISTINCT ref_date FROM as_of_dates WHERE ref_date IS NOT NULL)
+{WINDOW_FEATURES_SELECT}"""
+
+FEATURES_MULTI_WINDOW_SQL = f"""WITH {ENRICHED_CTE},
+w AS (SELECT * FROM (VALUES (7), (30), (90)) v(window_days))
+SELECT CAST(w.window_days AS INTEGER) AS window_days, e.customer_id,
+       {FEATURE_SUMS_SQL}
+FROM enriched e JOIN w ON e.transaction_date BETWEEN DATE '2025-06-30' - (w.window_days - 1) AND DATE '2025-06-30'
+GROUP BY w.window_days, e.customer_id"""
+
+POINT_IN_TIME_SELECT = f"""SELECT r.ref_date, e.customer_id,
+       {FEATURE_SUMS_SQL}
+FROM enriched e JOIN ref r ON e.transaction_date BETWEEN r.ref_date - 6 AND r.ref_date
+ AND timezone('UTC', e.loaded_at) < CAST(r.ref_date + 1 AS TIMESTAMP)
+GROUP BY r.ref_date, e.customer_id"""
+
+POINT_IN_TIME_FEATURES_SQL = f"""WITH {ENRICHED_CTE}, ref AS ({JOB_DATES_SQL})
+{POINT_IN_TIME_SELECT}"""
+
+LATE_ROW_FEATURE_DRIFT_SQL = f"""WITH {JOB_FEATURES_CTE}, pit AS ({POINT_IN_TIME_SELECT})
+SELECT COALESCE(p.ref_date, f.ref_date) AS ref_date,
+       CASE WHEN p.ref_date IS NOT NULL THEN p.customer_id ELSE f.customer_id END AS customer_id,
+       p.feature_1 AS pit_feature_1, p.feature_2 AS pit_feature_2, p.feature_3 AS pit_feature_3,
+       f.feature_1 AS final_feature_1, f.feature_2 AS final_feature_2, f.feature_3 AS final_feature_3
+FROM pit p FULL OUTER JOIN tf f ON p.ref_date = f.ref_date AND p.customer_id IS NOT DISTINCT FROM f.customer_id
+WHERE p.ref_date IS NULL OR f.ref_date IS NULL
+   OR p.feature_1 IS DISTINCT FROM f.feature_1 OR p.feature_2 IS DISTINCT FROM f.feature_2
+   OR (p.feature_3 IS NULL) <> (f.feature_3 IS NULL)
+   OR abs(p.feature_3 - f.feature_3) > 1e-9 * greatest(abs(p.feature_3), abs(f.feature_3))"""
+
+FEATURE_DELTAS_SQL = f"""WITH {JOB_FEATURES_CTE}
+SELECT c.ref_date, c.customer_id, c.feature_1 - p.feature_1 AS delta_1,
+       c.feature_2 - p.feature_2 AS delta_2, c.feature_3 - p.feature_3 AS delta_3
+FROM tf c JOIN tf p ON c.ref_date = p.ref_date + 1 AND c.customer_id IS NOT DISTINCT FROM p.customer_id
+WHERE c.ref_date IN (DATE '2025-06-29', DATE '2025-06-30')"""
+
+FEATURE_SUMMARY_STATS_SQL = f"""WITH {JOB_FEATURES_CTE}
+SELECT ref_date, CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE feature_1 = 0 AND feature_2 = 0 AND feature_3 = 0) AS BIGINT) AS zero_rows,
+       avg(feature_1) AS mean_feature_1, avg(feature_2) AS mean_feature_2, avg(feature_3) AS mean_feature_3,
+       max(feature_1) AS max_feature_1, max(feature_2) AS max_feature_2, max(feature_3) AS max_feature_3
+FROM tf GROUP BY ref_date"""
+
+FEATURES_WIDE_BY_DATE_SQL = f"""WITH {JOB_FEATURES_CTE}
+SELECT customer_id,
+  max(CASE WHEN ref_date = DATE '2025-06-28' THEN feature_1 END) AS f1_0628,
+  max(CASE WHEN ref_date = DATE '2025-06-28' THEN feature_2 END) AS f2_0628,
+  max(CASE WHEN ref_date = DATE '2025-06-28' THEN feature_3 END) AS f3_0628,
+  max(CASE WHEN ref_date = DATE '2025-06-29' THEN feature_1 END) AS f1_0629,
+  max(CASE WHEN ref_date = DATE '2025-06-29' THEN feature_2 END) AS f2_0629,
+  max(CASE WHEN ref_date = DATE '2025-06-29' THEN feature_3 END) AS f3_0629,
+  max(CASE WHEN ref_date = DATE '2025-06-30' THEN feature_1 END) AS f1_0630,
+  max(CASE WHEN ref_date = DATE '2025-06-30' THEN feature_2 END) AS f2_0630,
+  max(CASE WHEN ref_date = DATE '2025-06-30' THEN feature_3 END) AS f3_0630
+FROM tf GROUP BY customer_id"""
+
+FEATURE_CORRELATIONS_SQL = f"""WITH {JOB_FEATURES_CTE},
+x AS (SELECT CAST(feature_1 AS DOUBLE) AS a1, CAST(feature_2 AS DOUBLE) AS a2, feature_3 AS a3 FROM tf
+      WHERE ref_date = DATE '2025-06-30' AND feature_1 IS NOT NULL AND feature_2 IS NOT NULL AND feature_3 IS NOT NULL)
+SELECT 'feature_1' AS feature_a, 'feature_2' AS feature_b, CAST(count(*) AS BIGINT) AS n,
+       CASE WHEN var_pop(a1) > 0 AND var_pop(a2) > 0 THEN corr(a1, a2) END AS correlation FROM x
+UNION ALL
+SELECT 'feature_1', 'feature_3', CAST(count(*) AS BIGINT),
+       CASE WHEN var_pop(a1) > 0 AND var_pop(a3) > 0 THEN corr(a1, a3) END FROM x
+UNION ALL
+SELECT 'feature_2', 'feature_3', CAST(count(*) AS BIGINT),
+       CASE WHEN var_pop(a2) > 0 AND var_pop(a3) > 0 THEN corr(a2, a3) END FROM x"""
+
+WIRE_VELOCITY_ALERTS_SQL = f"""WITH {JOB_FEATURES_CTE}
+SELECT ref_date, customer_id, feature_1 + feature_2 AS wires FROM tf WHERE feature_1 + feature_2 >= 5"""
+
+CARD_SPEND_ANOMALIES_SQL = f"""WITH {ENRICHED_CTE},
+ref AS (SELECT DISTINCT ref_date FROM as_of_dates WHERE ref_date IS NOT NULL),
+bf AS ({WINDOW_FEATURES_SELECT}),
+h AS (SELECT ref_date, customer_id, feature_3,
+             count(feature_3) OVER w AS history_count, avg(feature_3) OVER w AS history_mean,
+             stddev_samp(feature_3) OVER w AS history_std
+      FROM bf WHERE feature_3 IS NOT NULL
+      WINDOW w AS (PARTITION BY customer_id ORDER BY ref_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT ref_date, customer_id, feature_3, CAST(history_count AS BIGINT) AS history_count, history_mean, history_std,
+       (feature_3 - history_mean) / history_std AS z
+FROM h WHERE history_count >= 4 AND history_std > 0 AND (feature_3 - history_mean) / history_std >= 3"""
+
+RECENCY_FEATURES_SQL = f"""WITH {ENRICHED_CTE}, ref AS ({JOB_DATES_SQL})
+SELECT r.ref_date, e.customer_id,
+       CAST(r.ref_date - max(e.transaction_date) AS INTEGER) AS days_since_any,
+       CAST(r.ref_date - max(CASE WHEN e.transaction_type = 'wire' THEN e.transaction_date END) AS INTEGER) AS days_since_wire,
+       CAST(r.ref_date - max(CASE WHEN e.transaction_type = 'card' THEN e.transaction_date END) AS INTEGER) AS days_since_card
+FROM enriched e JOIN ref r ON e.transaction_date <= r.ref_date
+GROUP BY r.ref_date, e.customer_id"""
+
+CUSTOMER_DAILY_ROLLUP_SQL = f"""WITH {ENRICHED_CTE}
+SELECT e.customer_id, e.transaction_date, CAST(count(*) AS BIGINT) AS rows,
+       CAST(SUM(CASE WHEN e.transaction_type = 'wire' AND e.credit_debit_code = 'C' THEN 1 ELSE 0 END) AS BIGINT) AS wire_credits,
+       CAST(SUM(CASE WHEN e.transaction_type = 'wire' AND e.credit_debit_code = 'D' THEN 1 ELSE 0 END) AS BIGINT) AS wire_debits,
+       CAST(SUM(CASE WHEN e.transaction_type = 'card' THEN CAST(e.transaction_value AS DECIMAL(28,6)) ELSE 0 END) AS DOUBLE) AS card_value
+FROM enriched e WHERE e.transaction_date IS NOT NULL
+GROUP BY e.customer_id, e.transaction_date"""
+
+FEATURES_PREVIEW_SQL = f"""WITH {JOB_FEATURES_CTE},
+n AS (SELECT CAST(row_number() OVER (ORDER BY ref_date, customer_id NULLS FIRST) AS INTEGER) AS row_no, * FROM tf)
+SELECT * FROM n WHERE row_no <= 20"""

@@ -91,3 +91,38 @@ def latest_transaction_versions(spark: SparkSession, folder: str) -> DataFrame:
     if current is None:
         return hx.latest_versions(raw)
     return current
+
+
+# Reference SQL (DuckDB) for the queries above.
+LOOKUP_INGEST_SQL = "SELECT transaction_type_code, lower(transaction_type) AS transaction_type FROM txn_types"
+
+REQUIRED_LIST_SQL = (
+    "['customer_id', 'transaction_id', 'transaction_date', 'credit_debit_code', "
+    "'transaction_type_code', 'transaction_value']"
+)
+
+DROP_HEADER_CHECK_SQL = f"""WITH f AS (SELECT DISTINCT file_name FROM txn_drops),
+h AS (SELECT file_name, string_split(line, ',') AS header FROM txn_drops WHERE line_no = 1),
+x AS (SELECT f.file_name, coalesce(h.header, []) AS header FROM f LEFT JOIN h USING (file_name))
+SELECT file_name,
+       list_sort(list_filter({REQUIRED_LIST_SQL}, lambda c: NOT list_contains(header, c))) AS missing_columns,
+       list_sort(list_distinct(list_filter(header, lambda c: NOT list_contains({REQUIRED_LIST_SQL}, c)))) AS extra_columns,
+       len(list_filter({REQUIRED_LIST_SQL}, lambda c: NOT list_contains(header, c))) = 0 AS ok
+FROM x"""
+
+DROP_LINE_QUALITY_SQL = f"""WITH h AS (SELECT file_name, string_split(line, ',') AS header FROM txn_drops WHERE line_no = 1),
+l AS (SELECT d.*, h.header,
+             length(regexp_replace(d.line, '"[^"]*"', '', 'g')) - length(replace(regexp_replace(d.line, '"[^"]*"', '', 'g'), ',', '')) + 1 AS fields
+      FROM txn_drops d LEFT JOIN h USING (file_name))
+SELECT file_name, drop_id, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE line_no > 1 AND line = '') AS BIGINT) AS blank,
+       CAST(count(*) FILTER (WHERE line_no > 1 AND line <> '') AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE line_no > 1 AND line <> '' AND fields <> len(header)) AS BIGINT) AS malformed,
+       coalesce(bool_or(line_no = 1 AND list_has_all(header, {REQUIRED_LIST_SQL})), false) AS header_ok
+FROM l GROUP BY file_name, drop_id"""
+
+REDELIVERED_DROPS_SQL = """WITH c AS (
+  SELECT file_name, count(*) AS lines, string_agg(CAST(line_no AS VARCHAR) || chr(31) || line, chr(30) ORDER BY line_no) AS content
+  FROM txn_drops GROUP BY file_name),
+r AS (SELECT file_name, min(file_name) OVER (PARTITION BY lines, content) AS same_as, lines FROM c)
+SELECT file_name, same_as, CAST(lines AS BIGINT) AS lines FROM r WHERE file_name <> same_as"""

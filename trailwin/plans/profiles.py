@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trailwin.operators import profiling as px
-from trailwin.plans.common import raw_transactions, typed
+from trailwin.plans.common import TYPED_CTE, raw_transactions, typed
 from trailwin.sources.transactions import AMOUNT, CUSTOMER, LOADED_AT, TRANSACTION_ID
 
 
@@ -44,3 +44,51 @@ def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
 def table_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole profile of the typed rows in long form, from one scan."""
     return px.table_profile(typed(spark, folder), [AMOUNT])
+
+
+# Reference SQL (DuckDB) for the queries above.
+RAW_COLUMNS = (
+    ("customer_id", "string"),
+    ("transaction_id", "string"),
+    ("transaction_date", "string"),
+    ("credit_debit_code", "string"),
+    ("transaction_type_code", "string"),
+    ("transaction_value", "string"),
+    ("channel", "string"),
+    ("narrative", "string"),
+    ("loaded_at", "timestamp"),
+)
+
+
+def _missing_sql(name: str, typ: str) -> str:
+    return f"({name} IS NULL OR {name} = '')" if typ == "string" else f"{name} IS NULL"
+
+
+PROFILE_HEAD_SQL = """WITH n AS (
+  SELECT CAST(row_number() OVER (ORDER BY loaded_at NULLS LAST, transaction_id NULLS LAST, customer_id NULLS LAST,
+         transaction_date NULLS LAST, credit_debit_code NULLS LAST, transaction_type_code NULLS LAST,
+         transaction_value NULLS LAST, channel NULLS LAST, narrative NULLS LAST) AS INTEGER) AS row_no, *
+  FROM txn_raw)
+SELECT * FROM n WHERE row_no <= 5"""
+
+PROFILE_DISTINCT_CUSTOMERS_SQL = "SELECT DISTINCT customer_id FROM txn_raw"
+
+PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{c}' AS column_name, '{t}' AS data_type, "
+    f"CAST(count(*) FILTER (WHERE NOT {_missing_sql(c, t)}) AS BIGINT) AS non_missing FROM txn_raw"
+    for i, (c, t) in enumerate(RAW_COLUMNS)
+)
+
+PROFILE_NULLS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {_missing_sql(c, t)}) AS BIGINT) AS missing FROM txn_raw"
+    for c, t in RAW_COLUMNS
+)
+
+PROFILE_NUMERIC_SQL = f"""WITH {TYPED_CTE}
+SELECT CAST(count(transaction_value) AS BIGINT) AS count, avg(transaction_value) AS mean,
+       stddev_samp(transaction_value) AS std, min(transaction_value) AS min,
+       quantile_cont(transaction_value, 0.25) AS p25, quantile_cont(transaction_value, 0.5) AS p50,
+       quantile_cont(transaction_value, 0.75) AS p75, max(transaction_value) AS max
+FROM typed WHERE transaction_value IS NOT NULL"""
+
+PROFILE_SHAPE_SQL = f"SELECT CAST(count(*) AS BIGINT) AS rows, CAST({len(RAW_COLUMNS)} AS INTEGER) AS columns FROM txn_raw"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailwin.functions.parsing import utc_date
 from trailwin.operators import quality as qx
-from trailwin.plans.common import raw_transactions, transaction_types, typed
+from trailwin.plans.common import TYPED_CTE, raw_transactions, transaction_types, typed
 from trailwin.sources.transactions import (
     AMOUNT,
     CUSTOMER,
@@ -52,3 +52,38 @@ def negative_amount_rows(spark: SparkSession, folder: str) -> DataFrame:
 def schema_drift_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Landed columns beyond the six required ones, with their types."""
     return qx.schema_drift(raw_transactions(spark, folder))
+
+
+# Reference SQL (DuckDB) for the queries above.
+KNOWN_CODES_CTE = "known AS (SELECT DISTINCT transaction_type_code FROM txn_types WHERE transaction_type_code IS NOT NULL)"
+
+VIOLATION_COUNT_COLUMNS_SQL = """CAST(count(*) FILTER (WHERE t.customer_id IS NULL) AS BIGINT) AS null_customer,
+       CAST(count(*) FILTER (WHERE t.transaction_id IS NULL) AS BIGINT) AS null_id,
+       CAST(count(*) FILTER (WHERE t.transaction_date IS NULL) AS BIGINT) AS null_date,
+       CAST(count(*) FILTER (WHERE t.credit_debit_code IS NOT NULL AND t.credit_debit_code NOT IN ('C', 'D')) AS BIGINT) AS bad_direction,
+       CAST(count(*) FILTER (WHERE t.transaction_value < 0) AS BIGINT) AS negative_value,
+       CAST(count(*) FILTER (WHERE t.transaction_type_code IS NOT NULL AND k.transaction_type_code IS NULL) AS BIGINT) AS orphan_rows"""
+
+VIOLATION_COUNTS_SQL = f"""WITH {TYPED_CTE}, {KNOWN_CODES_CTE}
+SELECT {VIOLATION_COUNT_COLUMNS_SQL}
+FROM typed t LEFT JOIN known k ON t.transaction_type_code = k.transaction_type_code"""
+
+QUALITY_TREND_BY_LOAD_DAY_SQL = f"""WITH {TYPED_CTE}, {KNOWN_CODES_CTE}
+SELECT CAST(timezone('UTC', t.loaded_at) AS DATE) AS load_date, CAST(count(*) AS BIGINT) AS rows,
+       {VIOLATION_COUNT_COLUMNS_SQL}
+FROM typed t LEFT JOIN known k ON t.transaction_type_code = k.transaction_type_code
+GROUP BY 1"""
+
+ORPHAN_TYPE_CODES_SQL = f"""WITH {KNOWN_CODES_CTE}
+SELECT r.transaction_type_code, CAST(count(*) AS BIGINT) AS rows
+FROM txn_raw r LEFT JOIN known k ON r.transaction_type_code = k.transaction_type_code
+WHERE r.transaction_type_code IS NOT NULL AND k.transaction_type_code IS NULL
+GROUP BY r.transaction_type_code"""
+
+DISTINCT_TYPE_CODES_SQL = "SELECT DISTINCT transaction_type_code FROM txn_raw"
+
+BAD_DIRECTION_VALUES_SQL = """SELECT credit_debit_code, CAST(count(*) AS BIGINT) AS rows FROM txn_raw
+WHERE credit_debit_code IS NOT NULL AND credit_debit_code NOT IN ('C', 'D') GROUP BY credit_debit_code"""
+
+NEGATIVE_AMOUNT_ROWS_SQL = f"""WITH {TYPED_CTE}
+SELECT customer_id, transaction_id, transaction_date, transaction_value, loaded_at FROM typed WHERE transaction_value < 0"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trailwin.operators import activity as ax
 from trailwin.operators import history as hx
 from trailwin.operators import sketches as sx
-from trailwin.plans.common import enriched, raw_transactions, typed
+from trailwin.plans.common import ENRICHED_CTE, TYPED_CTE, enriched, raw_transactions, typed
 from trailwin.sources.transactions import AMOUNT, CUSTOMER, DATE, TYPE_LABEL
 
 LARGE_AMOUNT = 10_000.00
@@ -123,3 +123,129 @@ def approx_heavy_customers(spark: SparkSession, folder: str) -> DataFrame:
 def stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A seeded one-percent sample of enriched rows within each type."""
     return sx.bernoulli_sample(enriched(spark, folder), SAMPLE_FRACTION, SAMPLE_SEED, TYPE_LABEL)
+
+
+# Reference SQL (DuckDB) for the queries above.
+EXACT_AMOUNT_SUM_SQL = "CAST(SUM(CAST(transaction_value AS DECIMAL(28,6))) AS DOUBLE)"
+
+DAILY_VOLUME_BY_TYPE_SQL = f"""WITH {ENRICHED_CTE}
+SELECT transaction_date, transaction_type, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE credit_debit_code = 'C') AS BIGINT) AS credit_rows,
+       CAST(count(*) FILTER (WHERE credit_debit_code = 'D') AS BIGINT) AS debit_rows,
+       {EXACT_AMOUNT_SUM_SQL} AS amount_sum,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
+FROM enriched GROUP BY transaction_date, transaction_type"""
+
+TYPE_DIRECTION_CUBE_SQL = f"""WITH {ENRICHED_CTE}
+SELECT transaction_type, credit_debit_code,
+       grouping(transaction_type) = 1 AS all_types, grouping(credit_debit_code) = 1 AS all_directions,
+       CAST(count(*) AS BIGINT) AS rows, {EXACT_AMOUNT_SUM_SQL} AS amount_sum
+FROM enriched GROUP BY CUBE (transaction_type, credit_debit_code)"""
+
+MONTHLY_ROLLUP_SQL = f"""WITH {ENRICHED_CTE},
+m AS (SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, * FROM enriched WHERE transaction_date IS NOT NULL)
+SELECT CASE grouping(month, transaction_type) WHEN 0 THEN 'type' WHEN 1 THEN 'month' ELSE 'all' END AS level,
+       month, transaction_type, CAST(count(*) AS BIGINT) AS rows, {EXACT_AMOUNT_SUM_SQL} AS amount_sum
+FROM m GROUP BY ROLLUP (month, transaction_type)"""
+
+CUSTOMER_TYPE_PIVOT_SQL = f"""WITH {ENRICHED_CTE}
+SELECT customer_id,
+       CAST(count(*) FILTER (WHERE transaction_type = 'card') AS BIGINT) AS card_rows,
+       CAST(count(*) FILTER (WHERE transaction_type = 'wire') AS BIGINT) AS wire_rows,
+       CAST(count(*) FILTER (WHERE transaction_type = 'cash') AS BIGINT) AS cash_rows,
+       CAST(count(*) FILTER (WHERE transaction_type IS NULL OR transaction_type NOT IN ('card', 'wire', 'cash')) AS BIGINT) AS other_rows,
+       CAST(count(*) AS BIGINT) AS total_rows
+FROM enriched GROUP BY customer_id"""
+
+TOP_CARD_SPENDERS_MONTHLY_SQL = f"""WITH {ENRICHED_CTE},
+v AS (SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, customer_id,
+             SUM(CAST(transaction_value AS DECIMAL(28,6))) AS card_value
+      FROM enriched WHERE transaction_type = 'card' AND customer_id IS NOT NULL
+        AND transaction_date IS NOT NULL AND transaction_value IS NOT NULL
+      GROUP BY 1, 2),
+r AS (SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY card_value DESC, customer_id) AS INTEGER) AS rank,
+             customer_id, CAST(card_value AS DOUBLE) AS card_value FROM v)
+SELECT * FROM r WHERE rank <= 10"""
+
+CUSTOMER_FIRST_LAST_SEEN_SQL = f"""WITH {TYPED_CTE}
+SELECT customer_id, min(transaction_date) AS first_date, max(transaction_date) AS last_date,
+       CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT transaction_date) AS BIGINT) AS active_days
+FROM typed WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY customer_id"""
+
+INTER_TRANSACTION_GAPS_SQL = f"""WITH {TYPED_CTE},
+d AS (SELECT DISTINCT customer_id, transaction_date FROM typed WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL),
+g AS (SELECT customer_id, transaction_date,
+             transaction_date - lag(transaction_date) OVER (PARTITION BY customer_id ORDER BY transaction_date) AS gap FROM d)
+SELECT customer_id, CAST(count(*) AS BIGINT) AS active_days, CAST(max(gap) AS INTEGER) AS max_gap_days,
+       CASE WHEN count(*) > 1 THEN CAST(max(transaction_date) - min(transaction_date) AS DOUBLE) / (count(*) - 1) END AS mean_gap_days
+FROM g GROUP BY customer_id"""
+
+RUNNING_NET_FLOW_SQL = f"""WITH {TYPED_CTE},
+d AS (SELECT customer_id, transaction_date,
+             SUM(CASE WHEN credit_debit_code = 'C' THEN CAST(transaction_value AS DECIMAL(28,6))
+                      ELSE -CAST(transaction_value AS DECIMAL(28,6)) END) AS net
+      FROM typed WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL AND transaction_value IS NOT NULL
+        AND credit_debit_code IN ('C', 'D')
+      GROUP BY 1, 2)
+SELECT customer_id, transaction_date, CAST(net AS DOUBLE) AS day_net,
+       CAST(SUM(net) OVER (PARTITION BY customer_id ORDER BY transaction_date
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS cumulative_net
+FROM d"""
+
+MONTHLY_COHORT_RETENTION_SQL = f"""WITH {TYPED_CTE},
+m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS activity_month
+      FROM typed WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL),
+c AS (SELECT customer_id, min(activity_month) AS cohort_month FROM m GROUP BY 1),
+a AS (SELECT c.cohort_month, m.activity_month, count(*) AS active_customers FROM m JOIN c USING (customer_id) GROUP BY 1, 2),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT a.cohort_month, a.activity_month, CAST(a.active_customers AS BIGINT) AS active_customers,
+       CAST(s.cohort_size AS BIGINT) AS cohort_size, a.active_customers / s.cohort_size AS retention
+FROM a JOIN s USING (cohort_month)"""
+
+CHANNEL_MIX_SQL = f"""WITH {TYPED_CTE}
+SELECT channel, credit_debit_code, CAST(count(*) AS BIGINT) AS rows, {EXACT_AMOUNT_SUM_SQL} AS amount_sum
+FROM typed GROUP BY channel, credit_debit_code"""
+
+LARGE_TRANSACTION_ALERTS_SQL = f"""WITH {ENRICHED_CTE}
+SELECT customer_id, transaction_id, transaction_date, credit_debit_code, transaction_value, transaction_type
+FROM enriched WHERE transaction_value >= 10000.00"""
+
+WEEKDAY_PROFILE_SQL = f"""WITH {ENRICHED_CTE}
+SELECT CAST(isodow(transaction_date) AS INTEGER) AS weekday, transaction_type, CAST(count(*) AS BIGINT) AS rows,
+       {EXACT_AMOUNT_SUM_SQL} AS amount_sum, avg(transaction_value) AS mean_amount
+FROM enriched WHERE transaction_date IS NOT NULL GROUP BY 1, 2"""
+
+CUSTOMER_MEDIAN_CARD_VALUE_SQL = f"""WITH {ENRICHED_CTE}
+SELECT customer_id, CAST(count(*) AS BIGINT) AS card_rows, median(transaction_value) AS median_value
+FROM enriched WHERE transaction_type = 'card' AND customer_id IS NOT NULL AND transaction_value IS NOT NULL
+GROUP BY customer_id"""
+
+DUPLICATE_ROW_REPORT_SQL = """SELECT customer_id, transaction_id, transaction_date, credit_debit_code, transaction_type_code,
+       transaction_value, channel, narrative, loaded_at, CAST(count(*) AS BIGINT) AS copies
+FROM txn_raw GROUP BY ALL HAVING count(*) >= 2"""
+
+CONFLICTING_TRANSACTION_IDS_SQL = """WITH v AS (
+  SELECT transaction_id, count(*) AS n, min(loaded_at) AS f, max(loaded_at) AS l FROM txn_raw
+  WHERE transaction_id IS NOT NULL
+  GROUP BY transaction_id, customer_id, transaction_date, credit_debit_code, transaction_type_code,
+           transaction_value, channel, narrative)
+SELECT transaction_id, CAST(count(*) AS BIGINT) AS versions, CAST(sum(n) AS BIGINT) AS rows,
+       min(f) AS first_loaded, max(l) AS last_loaded
+FROM v GROUP BY transaction_id HAVING count(*) >= 2"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""WITH {TYPED_CTE},
+l AS (SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS load_date, transaction_date FROM typed)
+SELECT load_date, CAST(count(*) AS BIGINT) AS rows, CAST(count(transaction_date) AS BIGINT) AS dated_rows,
+       CAST(count(*) FILTER (WHERE load_date - transaction_date > 2) AS BIGINT) AS late_rows,
+       CAST(count(*) FILTER (WHERE load_date < transaction_date) AS BIGINT) AS early_rows,
+       CAST(max(load_date - transaction_date) AS INTEGER) AS max_delay_days
+FROM l GROUP BY load_date"""
+
+NEAR_DUPLICATE_CUSTOMER_IDS_SQL = r"""SELECT upper(regexp_replace(customer_id, '^\s+|\s+$', '', 'g')) AS normalized_id,
+       list_sort(list(DISTINCT customer_id)) AS variants, CAST(count(*) AS BIGINT) AS rows
+FROM txn_raw WHERE customer_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT customer_id) >= 2"""
+
+HOT_CUSTOMER_DETECTION_SQL = """SELECT customer_id, CAST(count(*) AS BIGINT) AS rows,
+       count(*) / (SELECT count(*) FROM txn_raw) AS share
+FROM txn_raw WHERE customer_id IS NOT NULL GROUP BY customer_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM txn_raw)"""
