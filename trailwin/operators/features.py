@@ -145,6 +145,9 @@ def trailing_features(
         raise ValueError("landing cut-offs need the 'join' strategy")
     if not by_window_length and len(window.days) > 1:
         raise ValueError("several window lengths need by_window_length=True")
+    clash = [c for c in (REF_DATE, WINDOW_DAYS) if c in rows.columns]
+    if clash:
+        raise ValueError(f"input columns {clash} clash with the window columns of the same name")
 
     keep = [entity, day] + ([landed_at] if landed_at else [])
     contrib = rows.select(*keep, *[f.value.alias(f.name) for f in features])

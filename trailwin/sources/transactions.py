@@ -102,11 +102,13 @@ def enrich(
     Output columns are the fact columns in their order, then the lookup's other
     columns.
     """
-    if key in lookup.columns and key in facts.columns:
-        extra = [c for c in lookup.columns if c != key and c not in facts.columns]
-        small = lookup.select(key, *extra)
-    else:
+    if key not in lookup.columns or key not in facts.columns:
         raise ValueError(f"both sides need the join key {key!r}")
+    extra = [c for c in lookup.columns if c != key]
+    clash = [c for c in extra if c in facts.columns]
+    if clash:
+        raise ValueError(f"fact columns {clash} clash with lookup columns of the same name")
+    small = lookup.select(key, *extra)
     side = broadcast_if_small(small, max_broadcast_rows)
     joined = facts.join(side, on=key, how="inner")
     return joined.select(*facts.columns, *extra)
