@@ -334,6 +334,8 @@ FEATURE_JOB_REPORT_SQL = (
     + "\nUNION ALL\n".join(_REPORT_PARTS)
 )
 
+VALIDATION_REPORT_SQL = FEATURE_JOB_REPORT_SQL
+
 FEATURES_CSV_EXPORT_SQL = f"""WITH {JOB_FEATURES_CTE}
 SELECT CAST(row_number() OVER (ORDER BY ref_date, customer_id NULLS FIRST) AS BIGINT) AS line_no, * FROM tf"""
 

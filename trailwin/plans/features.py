@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailwin.operators import features as fx
-from trailwin.operators.windows import REF_DATE, TrailingWindow
+from trailwin.operators.windows import REF_DATE, WINDOW_DAYS, TrailingWindow, assign_windows
 from trailwin.plans.common import (
     ENRICHED_CTE,
     FEATURE_SUMS_SQL,
@@ -34,6 +34,12 @@ def trailing_features(spark: SparkSession, folder: str) -> DataFrame:
     return fx.trailing_features(window_rows(spark, folder, window), window, job_features())
 
 
+def join_trailing_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched rows paired with each job date whose 7-day window holds them."""
+    window = job_window()
+    return assign_windows(window_rows(spark, folder, window), window, "transaction_date").drop(WINDOW_DAYS)
+
+
 def backfill_features(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship features for every date of the reference-date table."""
     window = TrailingWindow.from_table(read_table(spark, folder, AS_OF), REF_DATE, JOB_WINDOW_DAYS)
@@ -123,6 +129,9 @@ def features_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the queries above.
+JOIN_TRAILING_WINDOW_SQL = f"""WITH {ENRICHED_CTE}, ref AS ({JOB_DATES_SQL})
+SELECT e.*, r.ref_date FROM enriched e JOIN ref r ON e.transaction_date BETWEEN r.ref_date - 6 AND r.ref_date"""
+
 TRAILING_FEATURES_SQL = f"WITH {JOB_FEATURES_CTE} SELECT * FROM tf"
 
 BACKFILL_FEATURES_SQL = f"""WITH {ENRICHED_CTE},

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from trailwin.functions.parsing import utc_date
 from trailwin.operators import history as hx
 from trailwin.operators import quality as qx
-from trailwin.plans.common import DROPS, raw_transactions, transaction_types
+from trailwin.plans.common import DROPS, ENRICHED_CTE, TYPED_CTE, enriched, raw_transactions, transaction_types
+from trailwin.sources.csv_files import read_csv, write_csv
 from trailwin.sources import drops as dx
 from trailwin.sources.tables import new_run_dir, read_table
-from trailwin.sources.transactions import LOADED_AT
+from trailwin.sources.transactions import LOADED_AT, lowercase_labels, typed_transactions
 
 
 def lookup_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,6 +20,29 @@ def lookup_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return transaction_types(spark, folder)
 
 
+def scan_fact_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed transactions written as CSV and read back by header, then typed.
+
+    The round trip keeps text exactly (white space, empty versus missing
+    values) and timestamps to the microsecond.
+    """
+    path = f"{new_run_dir(spark, 'scan_fact_csv')}/transactions"
+    write_csv(raw_transactions(spark, folder), path)
+    return typed_transactions(read_csv(spark, path, {LOADED_AT: "timestamp"}))
+
+
+def scan_lookup_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The type lookup written as CSV, read back by header and lowercased."""
+    path = f"{new_run_dir(spark, 'scan_lookup_csv')}/transaction_types"
+    write_csv(read_table(spark, folder, "txn_types"), path)
+    return lowercase_labels(read_csv(spark, path))
+
+
+def join_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every typed transaction joined to the lowercased lookup on the exact code."""
+    return enriched(spark, folder)
+
+
 def write_drop_read(result: dx.DropRead, out_dir: str) -> dict[str, str]:
     """Write the typed records, rejected files and quarantined lines as tables."""
     paths = {name: f"{out_dir}/{name}" for name in ("records", "rejected", "quarantine")}
@@ -96,6 +120,12 @@ def latest_transaction_versions(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL (DuckDB) for the queries above.
 LOOKUP_INGEST_SQL = "SELECT transaction_type_code, lower(transaction_type) AS transaction_type FROM txn_types"
 
+SCAN_FACT_CSV_SQL = f"WITH {TYPED_CTE} SELECT * FROM typed"
+
+SCAN_LOOKUP_CSV_SQL = LOOKUP_INGEST_SQL
+
+JOIN_LOOKUP_SQL = f"WITH {ENRICHED_CTE} SELECT * FROM enriched"
+
 REQUIRED_LIST_SQL = (
     "['customer_id', 'transaction_id', 'transaction_date', 'credit_debit_code', "
     "'transaction_type_code', 'transaction_value']"

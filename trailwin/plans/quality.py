@@ -18,6 +18,11 @@ from trailwin.sources.transactions import (
 )
 
 
+def validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The gate's report over the landed rows, one row per rule and column."""
+    return qx.validation_report(typed(spark, folder), transaction_types(spark, folder))
+
+
 def violation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows breaking each row-level rule, counted in one pass."""
     return qx.violation_counts(typed(spark, folder), transaction_types(spark, folder))

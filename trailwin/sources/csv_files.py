@@ -15,23 +15,31 @@ from pyspark.sql import functions as F
 
 from trailwin.operators.joins import broadcast_if_small
 
+# Timestamps keep microseconds and their offset, so they read back exactly.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 _WRITE_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "nullValue": "",
+    "timestampFormat": TIMESTAMP_FORMAT,
 }
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool = False
+) -> DataFrame:
     """Read CSV with a header, every field as text, then cast named columns.
 
     ``types`` maps column names to Spark SQL types; columns that are absent are
     skipped, so missing columns can be reported by the checks instead of
-    failing the read. Casts are ``try_cast``: bad text becomes NULL.
+    failing the read. Casts are ``try_cast``: bad text becomes NULL. Files
+    stay splittable unless ``multiline`` is set for values with line breaks.
     """
-    df = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    reader = spark.read.option("header", "true").option("inferSchema", "false")
+    df = reader.option("multiLine", str(multiline).lower()).csv(path)
     for name, typ in (types or {}).items():
         if name in df.columns:
             df = df.withColumn(name, F.col(name).try_cast(typ))
