@@ -150,3 +150,34 @@ def test_feature_preview_is_sorted_prefix(spark, small_dir):
     first = sorted(full, key=lambda r: (r.ref_date, r.customer_id is not None, r.customer_id or ""))[:20]
     got = sorted(fx.preview_features(pf.trailing_features(spark, small_dir)).collect(), key=lambda r: r.row_no)
     assert [tuple(r)[1:] for r in got] == [tuple(r) for r in first]
+
+
+def test_drop_file_validation_matches_brute_force(spark, small_dir):
+    from trailwin.plans import ingest as pi
+
+    lines = read_table(spark, small_dir, "txn_drops")
+    lookup = {r[0] for r in read_table(spark, small_dir, "txn_types").collect() if r[0] is not None}
+    typed = typed_transactions(
+        spark.createDataFrame(
+            brute_force_drops(lines.collect()),
+            "file_name string, line_no long, customer_id string, transaction_id string, transaction_date string, "
+            "credit_debit_code string, transaction_type_code string, transaction_value string, channel string",
+        )
+    ).collect()
+    accepted = {r.file_name for r in dx.read_drops(lines).accepted.collect()}
+    expected = {f: [0] * 7 for f in accepted}
+    for r in typed:
+        c = expected[r.file_name]
+        flags = [
+            True,
+            r.customer_id is None,
+            r.transaction_id is None,
+            r.transaction_date is None,
+            r.credit_debit_code is not None and r.credit_debit_code not in ("C", "D"),
+            r.transaction_value is not None and r.transaction_value < 0,
+            r.transaction_type_code is not None and r.transaction_type_code not in lookup,
+        ]
+        for i, f in enumerate(flags):
+            c[i] += int(f)
+    got = {r.file_name: (list(r)[1:8], r.passed) for r in pi.drop_file_validation(spark, small_dir).collect()}
+    assert got == {f: (c, all(x == 0 for x in c[1:])) for f, c in expected.items()}

@@ -66,6 +66,7 @@ CASES = {
     "features_partitioned_write": (fj.features_partitioned_write, fj.FEATURES_PARTITIONED_WRITE_SQL),
     "quarantine_then_features": (fj.quarantine_then_features, fj.QUARANTINE_THEN_FEATURES_SQL),
     "incremental_feature_refresh": (fj.incremental_feature_refresh, fj.INCREMENTAL_FEATURE_REFRESH_SQL),
+    "table_profile_job": (pp.table_profile_job, pp.TABLE_PROFILE_JOB_SQL),
     "scan_fact_csv": (pi.scan_fact_csv, pi.SCAN_FACT_CSV_SQL),
     "scan_lookup_csv": (pi.scan_lookup_csv, pi.SCAN_LOOKUP_CSV_SQL),
     "join_lookup": (pi.join_lookup, pi.JOIN_LOOKUP_SQL),

@@ -47,10 +47,8 @@ def approx_quantiles_by(
 def _misra_gries(column: str, k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters: dict[str, int] = {}
-        seen = 0
         for pdf in batches:
             values = pdf[column]
-            seen += len(values)
             for key, cnt in values.dropna().value_counts().items():
                 counters[key] = counters.get(key, 0) + int(cnt)
             if len(counters) > k:
@@ -59,9 +57,8 @@ def _misra_gries(column: str, k: int):
         keys = list(counters)
         yield pd.DataFrame(
             {
-                "value": pd.Series(keys + [None], dtype="object"),
-                "count": pd.Series([counters[x] for x in keys] + [seen], dtype="int64"),
-                "is_total": pd.Series([False] * len(keys) + [True], dtype="bool"),
+                "value": pd.Series(keys, dtype="object"),
+                "count": pd.Series([counters[x] for x in keys], dtype="int64"),
             }
         )
 
@@ -80,12 +77,11 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, k: int =
         [
             T.StructField("value", T.StringType()),
             T.StructField("count", T.LongType()),
-            T.StructField("is_total", T.BooleanType()),
         ]
     )
     parts = df.select(F.col(column).cast("string").alias(column)).mapInPandas(_misra_gries(column, k), schema)
-    total = parts.where(F.col("is_total")).select(F.sum("count")).scalar()
-    est = parts.where(~F.col("is_total")).groupBy("value").agg(F.sum("count").alias("est_rows"))
+    total = df.select(F.count(F.lit(1))).scalar()
+    est = parts.groupBy("value").agg(F.sum("count").alias("est_rows"))
     slack = F.lit(1.0 / (k + 1))
     keep = F.col("est_rows") >= (F.lit(min_share) - slack) * total
     return est.where(keep).select(F.col("value").alias(column), F.col("est_rows").cast("long"))

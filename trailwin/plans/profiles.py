@@ -92,3 +92,43 @@ SELECT CAST(count(transaction_value) AS BIGINT) AS count, avg(transaction_value)
 FROM typed WHERE transaction_value IS NOT NULL"""
 
 PROFILE_SHAPE_SQL = f"SELECT CAST(count(*) AS BIGINT) AS rows, CAST({len(RAW_COLUMNS)} AS INTEGER) AS columns FROM txn_raw"
+
+TYPED_COLUMNS = (
+    ("customer_id", "string"),
+    ("transaction_id", "string"),
+    ("transaction_date", "date"),
+    ("credit_debit_code", "string"),
+    ("transaction_type_code", "string"),
+    ("transaction_value", "double"),
+    ("channel", "string"),
+    ("narrative", "string"),
+    ("loaded_at", "timestamp"),
+)
+
+_PROFILE_PARTS = []
+for _c, _t in TYPED_COLUMNS:
+    _m = _missing_sql(_c, _t)
+    _PROFILE_PARTS += [
+        f"SELECT 'info' AS section, '{_c}' AS column_name, 'type' AS measure, '{_t}' AS text_value, "
+        "CAST(NULL AS DOUBLE) AS num_value",
+        f"SELECT 'info', '{_c}', 'non_missing', NULL, CAST(count(*) FILTER (WHERE NOT {_m}) AS DOUBLE) FROM typed",
+        f"SELECT 'missing', '{_c}', 'missing', NULL, CAST(count(*) FILTER (WHERE {_m}) AS DOUBLE) FROM typed",
+    ]
+for _measure, _expr in [
+    ("count", "count(transaction_value)"),
+    ("mean", "avg(transaction_value)"),
+    ("std", "stddev_samp(transaction_value)"),
+    ("min", "min(transaction_value)"),
+    ("25%", "quantile_cont(transaction_value, 0.25)"),
+    ("50%", "quantile_cont(transaction_value, 0.5)"),
+    ("75%", "quantile_cont(transaction_value, 0.75)"),
+    ("max", "max(transaction_value)"),
+]:
+    _PROFILE_PARTS.append(
+        f"SELECT 'describe', 'transaction_value', '{_measure}', NULL, CAST({_expr} AS DOUBLE) FROM typed"
+    )
+_PROFILE_PARTS += [
+    "SELECT 'shape', '*', 'rows', NULL, CAST(count(*) AS DOUBLE) FROM typed",
+    f"SELECT 'shape', '*', 'columns', NULL, CAST({len(TYPED_COLUMNS)} AS DOUBLE)",
+]
+TABLE_PROFILE_JOB_SQL = f"WITH {TYPED_CTE}\n" + "\nUNION ALL\n".join(_PROFILE_PARTS)
