@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailwin.functions.aggregates import count_where
+from trailwin.operators.ranks import exact_quantiles_by
 from trailwin.sources.transactions import AMOUNT, CUSTOMER, DATE, DIRECTION, TYPE_LABEL
 
 EXACT = "decimal(28,6)"
@@ -250,32 +251,9 @@ def weekday_profile(rows: DataFrame, day: str = DATE, label: str = TYPE_LABEL) -
 def median_card_value(rows: DataFrame, label: str = TYPE_LABEL, card: str = "card") -> DataFrame:
     """Per customer: card rows and the exact median card amount.
 
-    Rows are first reduced to (customer, amount, count), so the median is
-    found over distinct amounts with their multiplicities: per customer the
-    work is bounded by the number of distinct amounts, not by its rows. A
-    running count over the sorted amounts locates the middle one or two.
+    The median of an even count is the mean of the two middle amounts. It is
+    found by :func:`trailwin.operators.ranks.exact_quantiles_by`, which spreads
+    a customer with very many card payments over several tasks.
     """
     use = rows.where((F.col(label) == F.lit(card)) & F.col(CUSTOMER).isNotNull() & F.col(AMOUNT).isNotNull())
-    counts = use.groupBy(CUSTOMER, AMOUNT).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(CUSTOMER).orderBy(AMOUNT)
-    whole = Window.partitionBy(CUSTOMER)
-    cum = (
-        counts.withColumn("_hi", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_n", F.sum("_c").over(whole))
-        .withColumn("_lo", F.col("_hi") - F.col("_c"))
-    )
-    # 0-based ranks of the two middle values (equal when n is odd).
-    k1 = F.floor((F.col("_n") - 1) / 2)
-    k2 = F.floor(F.col("_n") / 2)
-    hit1 = (F.col("_lo") <= k1) & (k1 < F.col("_hi"))
-    hit2 = (F.col("_lo") <= k2) & (k2 < F.col("_hi"))
-    picked = cum.where(hit1 | hit2).groupBy(CUSTOMER).agg(
-        F.max("_n").alias("card_rows"),
-        F.max(F.when(hit1, F.col(AMOUNT))).alias("_m1"),
-        F.max(F.when(hit2, F.col(AMOUNT))).alias("_m2"),
-    )
-    return picked.select(
-        CUSTOMER,
-        F.col("card_rows").cast("long"),
-        ((F.col("_m1") + F.col("_m2")) / 2).cast("double").alias("median_value"),
-    )
+    return exact_quantiles_by(use, [CUSTOMER], AMOUNT, [0.5], ["median_value"], "card_rows")

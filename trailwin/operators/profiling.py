@@ -1,7 +1,8 @@
 """Table profiles: the exploratory look at a landed table, as Spark jobs.
 
 Each profile is one aggregation over the table (or a top-n for the head), so
-profiling a large table costs one scan, not one per measure. A value counts as
+profiling a large table costs one scan, not one per measure; exact quartiles
+add one distributed rank search (:mod:`trailwin.operators.ranks`). A value counts as
 missing when it is NULL or, for text, empty.
 """
 
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trailwin.operators.ranks import exact_quantiles_by
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -68,13 +71,12 @@ def numeric_summary(df: DataFrame, column: str) -> DataFrame:
     non-NULL values, so 1, 2, 3, 10 give 1.75, 2.5 and 4.75.
     """
     v = F.col(column).cast("double")
-    q = F.percentile(v, list(QUARTILES))
+    q = quartiles(df, column)
     one = df.where(v.isNotNull()).agg(
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
-        q.alias("q"),
         F.max(v).alias("max"),
     )
     return one.select(
@@ -82,13 +84,19 @@ def numeric_summary(df: DataFrame, column: str) -> DataFrame:
         "mean",
         "std",
         "min",
-        F.col("q")[0].alias("p25"),
-        F.col("q")[1].alias("p50"),
-        F.col("q")[2].alias("p75"),
+        q.getField("p25").alias("p25"),
+        q.getField("p50").alias("p50"),
+        q.getField("p75").alias("p75"),
         "max",
     )
 
 
+def quartiles(df: DataFrame, column: str) -> Column:
+    """A scalar subquery holding the exact quartiles (``p25``, ``p50``, ``p75``)."""
+    q = exact_quantiles_by(df, [], column, QUARTILES, ["p25", "p50", "p75"])
+    return q.select(F.struct("p25", "p50", "p75")).scalar()
+
+
 def shape(df: DataFrame) -> DataFrame:
     """Rows (repeats counted) and columns."""
     return df.agg(F.count(F.lit(1)).alias("rows"), F.lit(len(df.columns)).cast("int").alias("columns"))
@@ -113,7 +121,6 @@ def table_profile(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
             F.avg(v).alias(f"n{j}_mean"),
             F.stddev_samp(v).alias(f"n{j}_std"),
             F.min(v).alias(f"n{j}_min"),
-            F.percentile(v, list(QUARTILES)).alias(f"n{j}_q"),
             F.max(v).alias(f"n{j}_max"),
         ]
     one = df.agg(*aggs)
@@ -134,15 +141,15 @@ def table_profile(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
         entries.append(entry("info", c, "non_missing", None, rows - F.col(f"m{i}")))
         entries.append(entry("missing", c, "missing", None, F.col(f"m{i}")))
     for j, c in enumerate(numeric):
-        q = F.col(f"n{j}_q")
+        q = quartiles(df, c)
         for measure, value in [
             ("count", F.col(f"n{j}_count")),
             ("mean", F.col(f"n{j}_mean")),
             ("std", F.col(f"n{j}_std")),
             ("min", F.col(f"n{j}_min")),
-            ("25%", q[0]),
-            ("50%", q[1]),
-            ("75%", q[2]),
+            ("25%", q.getField("p25")),
+            ("50%", q.getField("p50")),
+            ("75%", q.getField("p75")),
             ("max", F.col(f"n{j}_max")),
         ]:
             entries.append(entry("describe", c, measure, None, value))
