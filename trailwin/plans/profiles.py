@@ -1,4 +1,4 @@
-"""Profiles of the landed transactions, as the exploratory notebook looked at them."""
+"""Profiles of the landed transactions: types, missing values, a numeric summary and the shape."""
 
 from __future__ import annotations
 
