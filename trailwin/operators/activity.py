@@ -195,14 +195,20 @@ def running_net_flow(rows: DataFrame, day: str = DATE, credit: str = "C", debit:
 
 
 def cohort_retention(rows: DataFrame, day: str = DATE) -> DataFrame:
-    """Customers of each first-activity month still active in each later month."""
-    months = (
+    """Customers of each first-activity month still active in each later month.
+
+    Each customer's active months (a set the calendar bounds) and first month
+    are gathered in one grouping by customer, then counted per (cohort,
+    month).
+    """
+    per_customer = (
         rows.where(F.col(CUSTOMER).isNotNull() & F.col(day).isNotNull())
-        .select(CUSTOMER, month_of(day).alias("activity_month"))
-        .distinct()
+        .groupBy(CUSTOMER)
+        .agg(F.collect_set(month_of(day)).alias("_months"))
+    )
+    tagged = per_customer.select(
+        F.array_min("_months").alias("cohort_month"), F.explode("_months").alias("activity_month")
     )
-    by_customer = Window.partitionBy(CUSTOMER)
-    tagged = months.withColumn("cohort_month", F.min("activity_month").over(by_customer))
     counts = tagged.groupBy("cohort_month", "activity_month").agg(F.count(F.lit(1)).alias("active_customers"))
     by_cohort = Window.partitionBy("cohort_month")
     size = F.max(F.when(F.col("activity_month") == F.col("cohort_month"), F.col("active_customers"))).over(by_cohort)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trailwin.functions.aggregates import count_where, sum_where
+from trailwin.functions.parsing import utc_day_start
 from trailwin.operators.windows import (
     REF_DATE,
     WINDOW_DAYS,
@@ -193,18 +194,20 @@ def feature_deltas(
     """Change of each feature from ``ref_date - step_days`` to ``ref_date``.
 
     One row per entity and listed date where the entity has a row on both
-    days; a NULL entity pairs with the NULL entity of the other date.
+    days; a NULL entity pairs with the NULL entity of the other date. Each
+    entity's previous row comes from a window over its own reference-date
+    rows (bounded by the date list), so the feature table is read once.
     """
-    cur = features.where(F.col(REF_DATE).isin([F.lit(d) for d in dates])).alias("cur")
-    prev = features.alias("prev")
-    cond = (F.col(f"cur.{REF_DATE}") == F.date_add(F.col(f"prev.{REF_DATE}"), step_days)) & F.col(
-        f"cur.{entity}"
-    ).eqNullSafe(F.col(f"prev.{entity}"))
-    joined = cur.join(prev, cond, "inner")
-    deltas = [
-        (F.col(f"cur.{n}") - F.col(f"prev.{n}")).alias(f"delta_{i + 1}") for i, n in enumerate(names)
-    ]
-    return joined.select(F.col(f"cur.{REF_DATE}").alias(REF_DATE), F.col(f"cur.{entity}").alias(entity), *deltas)
+    w = Window.partitionBy(entity).orderBy(REF_DATE)
+    prev_date = F.lag(REF_DATE).over(w)
+    lagged = features.select(
+        REF_DATE, entity, *names, prev_date.alias("_prev_date"), *[F.lag(n).over(w).alias(f"_prev_{n}") for n in names]
+    )
+    keep = F.col(REF_DATE).isin([F.lit(d) for d in dates]) & (
+        F.col("_prev_date") == F.date_sub(F.col(REF_DATE), step_days)
+    )
+    deltas = [(F.col(n) - F.col(f"_prev_{n}")).alias(f"delta_{i + 1}") for i, n in enumerate(names)]
+    return lagged.where(keep).select(REF_DATE, entity, *deltas)
 
 
 def feature_summary(
@@ -360,38 +363,44 @@ def recency_features(
     )
 
 
-def feature_drift(
-    before: DataFrame,
-    after: DataFrame,
+def landing_drift(
+    rows: DataFrame,
+    window: TrailingWindow,
+    features: Sequence[Feature],
     entity: str = CUSTOMER,
-    names: Sequence[str] = (FEATURE_1, FEATURE_2, FEATURE_3),
+    day: str = DATE,
+    landed_at: str = "loaded_at",
     prefixes: tuple[str, str] = ("pit_", "final_"),
     rel_tol: float = 1e-9,
 ) -> DataFrame:
-    """Keys whose feature values differ between two runs, with both sides.
-
-    A key present on one side only, a count that differs, or a value that is
-    NULL on one side or differs by more than ``rel_tol`` (relative) is a
-    difference. The last feature is compared with the tolerance, the others
-    exactly. A missing side gives NULLs.
+    """Keys whose features differ between a run right after each reference day
+    and a run over all rows, with both sides, from one pass over the rows.
+
+    Every row in a window counts for the final side; it also counts for the
+    point-in-time side when it landed before ``ref_date + 1`` at 00:00 UTC.
+    Both sides are summed in the same aggregation, so the rows are read and
+    shuffled once. A key present on one side only, a count that differs, or a
+    last feature that is NULL on one side or differs by more than ``rel_tol``
+    (relative) is a difference; a missing side gives NULLs.
     """
-    b, a = before.alias("b"), after.alias("a")
-    cond = (F.col(f"b.{REF_DATE}") == F.col(f"a.{REF_DATE}")) & F.col(f"b.{entity}").eqNullSafe(
-        F.col(f"a.{entity}")
-    )
-    joined = b.join(a, cond, "full_outer")
-    in_b = F.col(f"b.{REF_DATE}").isNotNull()
-    in_a = F.col(f"a.{REF_DATE}").isNotNull()
-    differs = ~in_b | ~in_a
-    for n in names[:-1]:
-        differs = differs | ~F.col(f"b.{n}").eqNullSafe(F.col(f"a.{n}"))
-    last = names[-1]
-    x, y = F.col(f"b.{last}"), F.col(f"a.{last}")
-    scale = F.greatest(F.abs(x), F.abs(y))
-    far = F.abs(x - y) > F.lit(rel_tol) * scale
+    contrib = rows.select(entity, day, landed_at, *[f.value.alias(f.name) for f in features])
+    windowed = assign_windows(contrib, window, day)
+    early = F.col(landed_at) < utc_day_start(F.date_add(F.col(REF_DATE), 1))
+    aggs = [F.count_if(early).alias("_pit_rows")]
+    for f in features:
+        aggs.append(F.sum(F.when(early, F.col(f.name))).cast(f.result_type).alias(prefixes[0] + f.name))
+        aggs.append(f.total().alias(prefixes[1] + f.name))
+    both = windowed.groupBy(REF_DATE, entity).agg(*aggs)
+    in_pit = F.col("_pit_rows") > 0
+    pit = {f.name: F.when(in_pit, F.col(prefixes[0] + f.name)) for f in features}
+    fin = {f.name: F.col(prefixes[1] + f.name) for f in features}
+    differs = ~in_pit
+    for f in features[:-1]:
+        differs = differs | ~pit[f.name].eqNullSafe(fin[f.name])
+    last = features[-1].name
+    x, y = pit[last], fin[last]
+    far = F.abs(x - y) > F.lit(rel_tol) * F.greatest(F.abs(x), F.abs(y))
     differs = differs | (x.isNull() != y.isNull()) | F.coalesce(far, F.lit(False))
-    key_date = F.coalesce(F.col(f"b.{REF_DATE}"), F.col(f"a.{REF_DATE}")).alias(REF_DATE)
-    key_entity = F.when(in_b, F.col(f"b.{entity}")).otherwise(F.col(f"a.{entity}")).alias(entity)
-    values = [F.col(f"b.{n}").alias(prefixes[0] + n) for n in names]
-    values += [F.col(f"a.{n}").alias(prefixes[1] + n) for n in names]
-    return joined.where(differs).select(key_date, key_entity, *values)
+    values = [pit[f.name].alias(prefixes[0] + f.name) for f in features]
+    values += [fin[f.name].alias(prefixes[1] + f.name) for f in features]
+    return both.where(differs).select(REF_DATE, entity, *values)

@@ -65,10 +65,13 @@ def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_row_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Feature rows that differ between the point-in-time and the final run."""
-    pit = point_in_time_features(spark, folder)
-    final = trailing_features(spark, folder)
-    return fx.feature_drift(pit, final)
+    """Feature rows that differ between the point-in-time and the final run.
+
+    A row landed late is in a window of the final run but not of the daily
+    run; both runs are computed in one pass.
+    """
+    window = job_window()
+    return fx.landing_drift(window_rows(spark, folder, window), window, job_features(), landed_at=LOADED_AT)
 
 
 def feature_deltas(spark: SparkSession, folder: str) -> DataFrame:
