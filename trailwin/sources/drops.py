@@ -66,38 +66,27 @@ def header_check(lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
     )
 
 
-def _with_header(lines: DataFrame) -> DataFrame:
-    """Lines after the header, each with its file's header names."""
-    h = broadcast_if_small(headers(lines).select(FILE, HEADER), HEADER_BROADCAST_ROWS)
-    body = lines.where(F.col(LINE_NO) > 1)
-    return body.join(h, FILE, "left")
-
-
 def line_quality(lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Per file: lines, blank lines, records, malformed records and header completeness."""
-    body = _with_header(lines)
-    blank = F.col(LINE) == F.lit("")
-    malformed = ~blank & (csv_field_count(F.col(LINE)) != F.size(HEADER))
-    per_file = body.groupBy(FILE).agg(
-        F.count(F.lit(1)).alias("_body"),
-        F.count_if(blank).alias("blank"),
-        F.count_if(~blank).alias("records"),
-        F.count_if(malformed).alias("malformed"),
-    )
-    h = headers(lines)
+    """Per file: lines, blank lines, records, malformed records and header completeness.
+
+    Every line meets its file's header through one broadcast (or, for very
+    many files, shuffle) join, and all counts come from one aggregation.
+    """
     ok = F.lit(True)
     for c in required:
         ok = ok & F.array_contains(F.col(HEADER), F.lit(c))
-    files = lines.groupBy(FILE, DROP_ID).agg(F.count(F.lit(1)).alias("lines"))
-    out = files.join(h.select(FILE, ok.alias("header_ok")), FILE, "left").join(per_file, FILE, "left")
-    return out.select(
-        FILE,
-        DROP_ID,
-        F.col("lines").cast("long"),
-        F.coalesce("blank", F.lit(0)).cast("long").alias("blank"),
-        F.coalesce("records", F.lit(0)).cast("long").alias("records"),
-        F.coalesce("malformed", F.lit(0)).cast("long").alias("malformed"),
-        F.coalesce("header_ok", F.lit(False)).alias("header_ok"),
+    h = headers(lines).select(FILE, F.size(HEADER).alias("_width"), ok.alias("_ok"))
+    joined = lines.join(broadcast_if_small(h, HEADER_BROADCAST_ROWS), FILE, "left")
+    body = F.col(LINE_NO) > 1
+    blank = body & (F.col(LINE) == F.lit(""))
+    record = body & (F.col(LINE) != F.lit(""))
+    malformed = record & (csv_field_count(F.col(LINE)) != F.col("_width"))
+    return joined.groupBy(FILE, DROP_ID).agg(
+        F.count(F.lit(1)).cast("long").alias("lines"),
+        F.count_if(blank).cast("long").alias("blank"),
+        F.count_if(record).cast("long").alias("records"),
+        F.count_if(malformed).cast("long").alias("malformed"),
+        F.coalesce(F.max("_ok"), F.lit(False)).alias("header_ok"),
     )
 
 
