@@ -46,20 +46,15 @@ def approx_quantiles_by(
 
 def _misra_gries(column: str, k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
+        counters = pd.Series(dtype="int64")
         for pdf in batches:
-            values = pdf[column]
-            for key, cnt in values.dropna().value_counts().items():
-                counters[key] = counters.get(key, 0) + int(cnt)
+            batch = pdf[column].dropna().value_counts()
+            counters = counters.add(batch, fill_value=0).astype("int64")
             if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {key: c - cut for key, c in counters.items() if c > cut}
-        keys = list(counters)
+                cut = counters.nlargest(k + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
         yield pd.DataFrame(
-            {
-                "value": pd.Series(keys, dtype="object"),
-                "count": pd.Series([counters[x] for x in keys], dtype="int64"),
-            }
+            {"value": pd.Series(counters.index, dtype="object"), "count": pd.Series(counters.values, dtype="int64")}
         )
 
     return summarise
