@@ -211,3 +211,8 @@ def test_daily_rollup_sums_to_the_window(spark, small_dir):
         if r.ref_date == D30
     ]
     assert_same_rows(summed.collect(), flagship)
+
+
+def test_one_pass_drift_equals_comparing_two_runs(spark, mid_dir):
+    two_runs = fx.feature_drift(pf.point_in_time_features(spark, mid_dir), pf.trailing_features(spark, mid_dir))
+    assert_same_rows(pf.late_row_feature_drift(spark, mid_dir).collect(), two_runs.collect())

@@ -246,13 +246,13 @@ class FeatureRefresh:
         last = self.last_commit()
         seq = 0 if last is None else int(last["seq"]) + 1
         mark = None if last is None else last["high_water_mark"]
-        landed = F.unix_micros(F.col(LOADED_AT))
         new = raw
         if mark is not None:
-            new = new.where(landed > F.lit(int(mark)))
+            # A literal bound on the stored column reaches the Parquet scan.
+            new = new.where(F.col(LOADED_AT) > F.timestamp_micros(F.lit(int(mark))))
         if landed_before is not None:
             new = new.where(F.col(LOADED_AT) < landed_before)
-        high = new.select(F.max(landed)).first()[0]
+        high = new.select(F.max(F.unix_micros(F.col(LOADED_AT)))).first()[0]
         if high is None:
             return False
         delta = fx.trailing_features(

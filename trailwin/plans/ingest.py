@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailwin.functions.parsing import utc_date
+from trailwin.functions.parsing import utc_date, utc_day_start
 from trailwin.operators import history as hx
 from trailwin.operators import quality as qx
 from trailwin.plans.common import DROPS, ENRICHED_CTE, TYPED_CTE, enriched, raw_transactions, transaction_types
@@ -100,14 +100,15 @@ def latest_transaction_versions(spark: SparkSession, folder: str) -> DataFrame:
     landed later. The final table is returned.
     """
     raw = raw_transactions(spark, folder)
-    months = [
-        r[0]
-        for r in raw.select(F.trunc(utc_date(LOADED_AT), "month").alias("m")).distinct().orderBy("m").collect()
-    ]
+    month = F.trunc(utc_date(LOADED_AT), "month")
+    months = [r[0] for r in raw.select(month.alias("m")).distinct().orderBy("m").collect()]
     table_dir = new_run_dir(spark, "latest_transaction_versions")
     current = None
-    for i, month in enumerate(months):
-        batch = raw.where(F.trunc(utc_date(LOADED_AT), "month") == F.lit(month))
+    for i, start in enumerate(months):
+        # Literal bounds on the stored landing time reach the Parquet scan.
+        batch = raw.where(F.col(LOADED_AT) >= utc_day_start(F.lit(start)))
+        if i + 1 < len(months):
+            batch = batch.where(F.col(LOADED_AT) < utc_day_start(F.lit(months[i + 1])))
         merged = hx.merge_latest(current, batch)
         path = f"{table_dir}/v{i:05d}"
         merged.write.mode("errorifexists").parquet(path)
