@@ -404,3 +404,39 @@ def landing_drift(
     values = [pit[f.name].alias(prefixes[0] + f.name) for f in features]
     values += [fin[f.name].alias(prefixes[1] + f.name) for f in features]
     return both.where(differs).select(REF_DATE, entity, *values)
+
+
+def feature_drift(
+    before: DataFrame,
+    after: DataFrame,
+    entity: str = CUSTOMER,
+    names: Sequence[str] = (FEATURE_1, FEATURE_2, FEATURE_3),
+    prefixes: tuple[str, str] = ("pit_", "final_"),
+    rel_tol: float = 1e-9,
+) -> DataFrame:
+    """Keys whose feature values differ between two feature tables, with both sides.
+
+    A key present on one side only, a count that differs, or a last feature
+    that is NULL on one side or differs by more than ``rel_tol`` (relative) is
+    a difference; a missing side gives NULLs. Use :func:`landing_drift` when
+    both tables come from the same rows, to read them once.
+    """
+    b, a = before.alias("b"), after.alias("a")
+    cond = (F.col(f"b.{REF_DATE}") == F.col(f"a.{REF_DATE}")) & F.col(f"b.{entity}").eqNullSafe(
+        F.col(f"a.{entity}")
+    )
+    joined = b.join(a, cond, "full_outer")
+    in_b = F.col(f"b.{REF_DATE}").isNotNull()
+    in_a = F.col(f"a.{REF_DATE}").isNotNull()
+    differs = ~in_b | ~in_a
+    for n in names[:-1]:
+        differs = differs | ~F.col(f"b.{n}").eqNullSafe(F.col(f"a.{n}"))
+    last = names[-1]
+    x, y = F.col(f"b.{last}"), F.col(f"a.{last}")
+    far = F.abs(x - y) > F.lit(rel_tol) * F.greatest(F.abs(x), F.abs(y))
+    differs = differs | (x.isNull() != y.isNull()) | F.coalesce(far, F.lit(False))
+    key_date = F.coalesce(F.col(f"b.{REF_DATE}"), F.col(f"a.{REF_DATE}")).alias(REF_DATE)
+    key_entity = F.when(in_b, F.col(f"b.{entity}")).otherwise(F.col(f"a.{entity}")).alias(entity)
+    values = [F.col(f"b.{n}").alias(prefixes[0] + n) for n in names]
+    values += [F.col(f"a.{n}").alias(prefixes[1] + n) for n in names]
+    return joined.where(differs).select(key_date, key_entity, *values)
