@@ -15,7 +15,9 @@ from decimal import Decimal
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from tests.test_io import REQUIRED, brute_force_drops
 from trailwin.operators import features as fx
+from trailwin.sources import drops as dx
 from trailwin.operators.windows import TrailingWindow
 from trailwin.sources.transactions import enrich, lowercase_labels, typed_transactions
 
@@ -99,3 +101,42 @@ def test_features_equal_brute_force(spark, rows, offsets, days, parts):
             ga, gb, gc = as_dict[k]
             assert (ga, gb) == (a, b)
             assert (gc is None and c is None) or math.isclose(gc, c, rel_tol=1e-12, abs_tol=1e-9)
+
+
+field_text = st.one_of(
+    st.text(alphabet="AC019-./ ", min_size=0, max_size=6),
+    st.sampled_from(["2025-06-01", "2025-02-30", "12.50", "-3", "3,946.77", ""]),
+)
+
+
+@st.composite
+def delivered_file(draw, name):
+    extra = draw(st.lists(st.sampled_from(["channel", "note"]), unique=True, max_size=2))
+    cols = draw(st.permutations(REQUIRED + extra))
+    if draw(st.booleans()) and len(cols) > 1:
+        cols = cols[:-1]
+    lines = [",".join(cols)]
+    for _ in range(draw(st.integers(0, 6))):
+        if draw(st.integers(0, 5)) == 0:
+            lines.append("")
+            continue
+        width = len(cols) + draw(st.sampled_from([0, 0, 0, -1, 1]))
+        fields = [draw(field_text) for _ in range(max(width, 1))]
+        lines.append(",".join(f'"{f}"' if "," in f else f for f in fields))
+    return [(name, i + 1, line) for i, line in enumerate(lines)]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(files=st.lists(st.integers(0, 9), min_size=1, max_size=3, unique=True).flatmap(
+    lambda ids: st.tuples(*[delivered_file(f"f{i}") for i in ids])
+))
+def test_drop_reader_equals_csv_module(spark, files):
+    rows = [(name, idx, line_no, line) for idx, f in enumerate(files) for name, line_no, line in f]
+    lines = spark.createDataFrame(rows, "file_name string, drop_id long, line_no long, line string")
+    expected = spark.createDataFrame(
+        brute_force_drops(lines.collect()),
+        "file_name string, line_no long, customer_id string, transaction_id string, transaction_date string, "
+        "credit_debit_code string, transaction_type_code string, transaction_value string, channel string",
+    )
+    got = dx.read_drops(lines).records.collect()
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, typed_transactions(expected).collect()), key=str)
