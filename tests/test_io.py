@@ -181,3 +181,23 @@ def test_drop_file_validation_matches_brute_force(spark, small_dir):
             c[i] += int(f)
     got = {r.file_name: (list(r)[1:8], r.passed) for r in pi.drop_file_validation(spark, small_dir).collect()}
     assert got == {f: (c, all(x == 0 for x in c[1:])) for f, c in expected.items()}
+
+
+def test_typed_table_prunes_partitions(spark, small_dir, scratch):
+    from trailwin.operators.windows import TrailingWindow
+    from trailwin.sources.transactions import enrich, lowercase_labels, write_typed_table
+
+    path = f"{scratch}/typed"
+    write_typed_table(read_table(spark, small_dir, "txn_raw"), path)
+    typed = spark.read.parquet(path)
+    window = TrailingWindow.of([date(2025, 6, 28), date(2025, 6, 29), date(2025, 6, 30)])
+    lookup = lowercase_labels(read_table(spark, small_dir, "txn_types"))
+    got = fx.trailing_features(enrich(typed, lookup), window, fx.flagship_features())
+    assert_same_rows(got.collect(), pf.trailing_features(spark, small_dir).collect())
+    import contextlib
+    import io as _io
+
+    buf = _io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        got.explain("formatted")
+    assert "PartitionFilters: [isnotnull(transaction_date" in buf.getvalue()

@@ -112,3 +112,15 @@ def enrich(
     side = broadcast_if_small(small, max_broadcast_rows)
     joined = facts.join(side, on=key, how="inner")
     return joined.select(*facts.columns, *extra)
+
+
+def write_typed_table(raw: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write typed transactions as Parquet partitioned by transaction date.
+
+    Reading the table back, a window's date bounds become partition filters,
+    so a feature run lists and reads only the days it needs; rows without a
+    parsed date go to the ``__HIVE_DEFAULT_PARTITION__`` folder. Rows are
+    grouped by date before writing, so each task writes few files.
+    """
+    typed = typed_transactions(raw)
+    typed.repartition(DATE).write.mode(mode).partitionBy(DATE).parquet(path)
