@@ -2,8 +2,8 @@
 conditional aggregates."""
 
 from trailwin.functions.parsing import (
-    csv_fields,
     csv_field_count,
+    csv_fields,
     parse_iso_date,
     parse_plain_number,
     utc_date,

@@ -24,13 +24,13 @@ from trailwin.operators import features as fx
 from trailwin.operators import quality as qx
 from trailwin.operators.windows import REF_DATE, TrailingWindow
 from trailwin.plans.common import (
+    AS_OF,
     ENRICHED_CTE,
     JOB_DATES_SQL,
     JOB_FEATURES_CTE,
+    JOB_WINDOW_DAYS,
     TYPED_CTE,
     WINDOW_FEATURES_SELECT,
-    AS_OF,
-    JOB_WINDOW_DAYS,
     job_features,
     job_window,
     raw_transactions,

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from trailwin.operators import features as fx
 from trailwin.operators.windows import REF_DATE, WINDOW_DAYS, TrailingWindow, assign_windows
 from trailwin.plans.common import (
+    AS_OF,
     ENRICHED_CTE,
     FEATURE_SUMS_SQL,
     JOB_DATES_SQL,
     JOB_FEATURES_CTE,
-    WINDOW_FEATURES_SELECT,
-    AS_OF,
     JOB_WINDOW_DAYS,
+    WINDOW_FEATURES_SELECT,
     enriched,
     job_features,
     job_window,
