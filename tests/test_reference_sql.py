@@ -85,3 +85,17 @@ def test_matches_reference_sql_on_small_tables(spark, small_dir, name):
 def test_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, odd_dir).collect(), duck(odd_dir).execute(sql).fetchall())
+
+
+@pytest.mark.parametrize(
+    "name", ["point_in_time_features", "late_arrival_report", "quality_trend_by_load_day", "scan_fact_csv"]
+)
+def test_landing_days_do_not_depend_on_the_session_time_zone(spark, small_dir, name):
+    query, sql = CASES[name]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = query(spark, small_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same_rows(got, duck(small_dir).execute(sql).fetchall())
