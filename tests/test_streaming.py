@@ -23,11 +23,13 @@ def row(cust, tid, day, value, landed):
 
 
 def run(start, spark, landing, schema):
-    start(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)).awaitTermination()
+    query = start(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing))
+    if query is not None:
+        query.awaitTermination()
 
 
 def test_dedupe_passes_first_landed_once_across_restarts(spark, scratch):
-    landing, out, ck = f"{scratch}/land", f"{scratch}/out", f"{scratch}/ck"
+    landing, work = f"{scratch}/land", f"{scratch}/work"
     first = [
         row("A", "T1", "2025-06-01", "5.00", datetime(2025, 6, 2, 3)),
         row("A", "T1", "2025-06-01", "6.00", datetime(2025, 6, 2, 1)),
@@ -36,14 +38,14 @@ def test_dedupe_passes_first_landed_once_across_restarts(spark, scratch):
     later = [row("A", "T1", "2025-06-01", "7.00", datetime(2025, 6, 3, 1)), row("C", "T2", "2025-06-02", "1", datetime(2025, 6, 3, 2))]
 
     def start(s):
-        return dd.start_first_landed(s, out, ck)
+        return dd.run_first_landed(s, work)
 
     spark.createDataFrame(first, RAW).coalesce(1).write.mode("append").parquet(landing)
     run(start, spark, landing, RAW)
     spark.createDataFrame(later, RAW).coalesce(1).write.mode("append").parquet(landing)
     run(start, spark, landing, RAW)
     run(start, spark, landing, RAW)
-    got = sorted((r.transaction_id, r.transaction_value) for r in dd.read_first_landed(spark, out).collect())
+    got = sorted((r.transaction_id, r.transaction_value) for r in dd.read_first_landed(spark, work).collect())
     assert got == [("T1", "6.00"), ("T2", "1")]
 
 

@@ -1,15 +1,18 @@
 """Pass on only the first-landed row of each transaction id.
 
-The stream keeps, per id, the row with the least landing time seen so far
-(``min_by``) together with the micro-batch time at which the id was first and
-last seen. Running in update mode, each micro-batch reports the ids it
-touched; an id whose first and last batch times are equal is new in this
-batch, and its kept row is the first landed one, since input arrives in
-landing order. Only those rows are passed on; later rows of an id, copies and
-corrections alike, change nothing. Everything runs as built-in Spark
-aggregation, with the per-id state in the checkpoint, and each micro-batch
-writes its new rows once, so a restart neither passes an id twice nor skips
-one.
+Two streaming stages keep the per-id state down to the id itself:
+
+1. ``start_batch_firsts`` reduces every micro-batch of landed rows to the row
+   with the least landing time per id (``min_by``, a batch aggregation inside
+   ``foreachBatch``) and writes it once, as one file per micro-batch.
+2. ``start_first_landed`` reads those files one per trigger, in the order
+   they were written, and drops every id it has seen before with Spark's
+   built-in streaming deduplication, whose state holds only the ids. Each
+   file has one row per id, so the row that passes is the first landed one.
+
+Both stages keep their progress in checkpoints; stage 1 writes each batch's
+file once and stage 2 commits through the exactly-once file sink, so a
+restart neither passes an id twice nor skips one.
 """
 
 from __future__ import annotations
@@ -19,51 +22,71 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailwin.sources.transactions import LOADED_AT, TRANSACTION_ID
-from trailwin.streaming.sinks import BATCH, read_batches, write_batch_once
+from trailwin.streaming.sinks import BATCH, write_batch_once
 
 
-def first_landed_state(stream: DataFrame, key: str = TRANSACTION_ID, loaded: str = LOADED_AT) -> DataFrame:
-    """Streaming aggregation (update mode): kept row and first/last batch time per id."""
-    others = [c for c in stream.columns if c != key]
-    now = F.col("_batch_time")
-    return (
-        stream.where(F.col(key).isNotNull())
-        .withColumn("_batch_time", F.current_timestamp())
+def batch_firsts(rows: DataFrame, key: str = TRANSACTION_ID, loaded: str = LOADED_AT) -> DataFrame:
+    """Per non-NULL id, the row with the least landing time in ``rows``."""
+    others = [c for c in rows.columns if c != key]
+    picked = (
+        rows.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(
-            F.min_by(F.struct(*[F.col(c) for c in others]), F.col(loaded)).alias("_row"),
-            F.min(now).alias("_first_seen"),
-            F.max(now).alias("_last_seen"),
-        )
+        .agg(F.min_by(F.struct(*[F.col(c) for c in others]), F.col(loaded)).alias("_row"))
     )
+    return picked.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in rows.columns])
 
 
-def new_rows(updates: DataFrame, columns: list[str], key: str = TRANSACTION_ID) -> DataFrame:
-    """From one micro-batch of updates, the kept rows of ids first seen in it."""
-    fresh = updates.where(F.col("_first_seen") == F.col("_last_seen"))
-    return fresh.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in columns])
+def start_batch_firsts(
+    stream: DataFrame, firsts_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Stage 1: write each micro-batch's first row per id as one file, once."""
 
+    def write(rows: DataFrame, batch_id: int) -> None:
+        write_batch_once(batch_firsts(rows).coalesce(1), firsts_dir, batch_id)
 
-def start_first_landed(
-    stream: DataFrame, output_dir: str, checkpoint_dir: str, available_now: bool = True
-) -> StreamingQuery:
-    """Start the dedupe; each micro-batch writes the rows it passes on, once."""
-    columns = stream.columns
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
-    def write(updates: DataFrame, batch_id: int) -> None:
-        write_batch_once(new_rows(updates, columns), output_dir, batch_id)
 
+def start_first_landed(
+    spark: SparkSession,
+    firsts_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    schema,
+    key: str = TRANSACTION_ID,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Stage 2: pass ids not seen before, in batch order, into Parquet files."""
+    firsts = (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", 1)
+        .parquet(f"{firsts_dir.rstrip('/')}/{BATCH}=*")
+    )
     writer = (
-        first_landed_state(stream)
-        .writeStream.outputMode("update")
+        firsts.dropDuplicates([key])
+        .writeStream.format("parquet")
+        .option("path", output_dir)
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write)
+        .outputMode("append")
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def read_first_landed(spark: SparkSession, output_dir: str) -> DataFrame:
+def run_first_landed(stream: DataFrame, work_dir: str, available_now: bool = True) -> None:
+    """Run both stages under ``work_dir`` (``firsts``, ``out`` and checkpoints)."""
+    spark = stream.sparkSession
+    root = work_dir.rstrip("/")
+    start_batch_firsts(stream, f"{root}/firsts", f"{root}/checkpoints/firsts", available_now).awaitTermination()
+    start_first_landed(
+        spark, f"{root}/firsts", f"{root}/out", f"{root}/checkpoints/out", stream.schema, available_now=available_now
+    ).awaitTermination()
+
+
+def read_first_landed(spark: SparkSession, work_dir: str) -> DataFrame:
     """All rows passed on so far: one per transaction id."""
-    return read_batches(spark, output_dir).drop(BATCH)
+    return spark.read.parquet(f"{work_dir.rstrip('/')}/out")
