@@ -68,7 +68,7 @@ def start_daily_totals(
     """Start the aggregation; each micro-batch writes its snapshot once."""
 
     def write(snapshot: DataFrame, batch_id: int) -> None:
-        write_batch_once(snapshot.coalesce(1), output_dir, batch_id)
+        write_batch_once(snapshot.repartition(1), output_dir, batch_id)
 
     writer = (
         daily_totals(stream, allowed_days)

@@ -42,7 +42,7 @@ def start_batch_firsts(
     """Stage 1: write each micro-batch's first row per id as one file, once."""
 
     def write(rows: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch_firsts(rows).coalesce(1), firsts_dir, batch_id)
+        write_batch_once(batch_firsts(rows).repartition(1), firsts_dir, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     if available_now:
