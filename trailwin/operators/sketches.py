@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def approx_distinct_by(df: DataFrame, key: str, value: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_by(
+    df: DataFrame, key: str, value: str, rsd: float = 0.01, name: str = "approx_customers"
+) -> DataFrame:
     """Per non-NULL ``key``: estimated distinct non-NULL ``value`` count.
 
     ``rsd`` is the relative standard deviation of the HyperLogLog++ sketch; the
     sketch merges partially, so each task holds one small register array per key.
     """
     rows = df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
-    return rows.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("long").alias("approx_customers"))
+    return rows.groupBy(key).agg(F.approx_count_distinct(value, rsd).cast("long").alias(name))
 
 
 def approx_quantiles_by(
