@@ -22,8 +22,8 @@ from trailwin.functions.parsing import utc_day_start
 from trailwin.operators.windows import (
     REF_DATE,
     WINDOW_DAYS,
-    assign_windows,
     TrailingWindow,
+    assign_windows,
     within_bounds,
 )
 from trailwin.sources.transactions import AMOUNT, CUSTOMER, DATE, DIRECTION, TYPE_LABEL
