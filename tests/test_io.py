@@ -37,7 +37,7 @@ def test_single_part_overwrite_and_empty_frame(spark, scratch):
     out = f"{scratch}/out"
     df = spark.createDataFrame([(" a ", 1)], "k string, v int")
     write_csv(df, out, single_part=True)
-    write_csv(df.limit(0), out, single_part=True)
+    write_csv(df.limit(0), out, single_part=True, mode="overwrite")
     parts = [f for f in os.listdir(out) if f.startswith("part-")]
     assert len(parts) == 1
     with open(f"{out}/{parts[0]}") as fh:

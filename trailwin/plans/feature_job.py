@@ -76,14 +76,16 @@ def run_feature_job(
     output_path: str,
     window: TrailingWindow | None = None,
     preview_rows: int = 20,
+    overwrite: bool = False,
 ) -> FeatureJobResult:
     """Validate, then (only on success) compute the features and write CSV.
 
     The validation report is one pass over the landed rows. A failed error
     rule stops the run before anything is written, so earlier output stays
     untouched; warnings are logged and the run continues. On success the
-    output folder is overwritten with one CSV part, sorted by reference date
-    and customer, and the first sorted rows are shown.
+    output folder receives one CSV part, sorted by reference date and
+    customer, and the first sorted rows are shown. An existing output folder
+    is replaced only with ``overwrite=True``.
     """
     window = window or job_window()
     lookup = lowercase_labels(lookup_raw)
@@ -94,16 +96,16 @@ def run_feature_job(
         log.error("feature job stopped: %s", failure)
         return FeatureJobResult(report, False, failure)
     features = fx.trailing_features(_window_input(raw, lookup, window), window, job_features())
-    write_features_csv(features, output_path)
+    write_features_csv(features, output_path, "overwrite" if overwrite else "errorifexists")
     shown = fx.preview_features(read_features_csv(raw.sparkSession, output_path), preview_rows)
     shown.show(preview_rows, truncate=False)
     return FeatureJobResult(report, True, None, output_path, shown.collect())
 
 
-def write_features_csv(features: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with one CSV part, sorted by ref_date then customer (NULL first)."""
+def write_features_csv(features: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write one CSV part to ``path``, sorted by ref_date then customer (NULL first)."""
     order = [F.col(REF_DATE).asc_nulls_first(), F.col(CUSTOMER).asc_nulls_first()]
-    write_csv(features.select(*FEATURE_COLUMNS), path, order_by=order, single_part=True)
+    write_csv(features.select(*FEATURE_COLUMNS), path, order_by=order, single_part=True, mode=mode)
 
 
 def read_features_csv(spark: SparkSession, path: str, line_numbers: bool = False) -> DataFrame:
@@ -121,7 +123,8 @@ def report_frame(spark: SparkSession, rows: Sequence[Row]) -> DataFrame:
 def feature_job_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole job into a fresh output folder and return its gate report."""
     out = f"{new_run_dir(spark, 'feature_job')}/features"
-    result = run_feature_job(raw_transactions(spark, folder), read_table(spark, folder, "txn_types"), out)
+    raw, lookup = raw_transactions(spark, folder), read_table(spark, folder, "txn_types")
+    result = run_feature_job(raw, lookup, out, overwrite=True)
     return report_frame(spark, result.report)
 
 
@@ -131,7 +134,7 @@ def features_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     lookup = transaction_types(spark, folder)
     features = fx.trailing_features(_window_input(raw_transactions(spark, folder), lookup, window), window, job_features())
     path = f"{new_run_dir(spark, 'features_csv_export')}/features"
-    write_features_csv(features, path)
+    write_features_csv(features, path, "overwrite")
     back = read_features_csv(spark, path, line_numbers=True)
     return back.select("line_no", *FEATURE_COLUMNS)
 

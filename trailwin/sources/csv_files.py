@@ -51,13 +51,15 @@ def write_csv(
     path: str,
     order_by: Sequence[Column | str] = (),
     single_part: bool = False,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """Write CSV with a header; optionally sorted and as a single part file.
 
     Sorting is a range-partitioned sort; with ``single_part`` the sorted
     partitions are concatenated in order by one writer task, which suits
     results small enough for one file. Without it every task writes its part.
+    An existing folder is an error unless the caller passes
+    ``mode="overwrite"``.
     """
     out = df.orderBy(*order_by) if order_by else df
     if single_part:
