@@ -1,4 +1,7 @@
-"""Sketches and samples stay within their stated bounds of the exact answers."""
+"""Sketches and samples stay within their stated bounds of the exact answers.
+
+Inline rows below are made up for the tests.
+"""
 
 from __future__ import annotations
 

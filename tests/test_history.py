@@ -1,4 +1,7 @@
-"""Repeats, corrections and the latest-version table."""
+"""Repeats, corrections and the latest-version table.
+
+All transactions below are made up for the tests.
+"""
 
 from __future__ import annotations
 

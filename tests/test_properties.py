@@ -3,6 +3,8 @@
 Rows are generated with bad dates, junk amounts, case variants, NULLs and a
 lookup code listed twice; the result must not depend on the strategy or on
 how the input is partitioned.
+
+Every generated row is made up for the tests.
 """
 
 from __future__ import annotations

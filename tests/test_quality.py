@@ -1,4 +1,7 @@
-"""Validation rules, the one-pass report and the gate."""
+"""Validation rules, the one-pass report and the gate.
+
+All transactions and lookup rows below are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Streaming jobs on made-up landing files, stopped and started again."""
+"""Streaming jobs on made-up landing files, stopped and started again.
+
+All landed rows below are made up for the tests.
+"""
 
 from __future__ import annotations
 
