@@ -9,8 +9,8 @@ from trailwin.functions.parsing import utc_date, utc_day_start
 from trailwin.operators import history as hx
 from trailwin.operators import quality as qx
 from trailwin.plans.common import DROPS, ENRICHED_CTE, TYPED_CTE, enriched, raw_transactions, transaction_types
-from trailwin.sources.csv_files import read_csv, write_csv
 from trailwin.sources import drops as dx
+from trailwin.sources.csv_files import read_csv, write_csv
 from trailwin.sources.tables import new_run_dir, read_table
 from trailwin.sources.transactions import LOADED_AT, lowercase_labels, typed_transactions
 
@@ -43,24 +43,16 @@ def join_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return enriched(spark, folder)
 
 
-def write_drop_read(result: dx.DropRead, out_dir: str) -> dict[str, str]:
-    """Write the typed records, rejected files and quarantined lines as tables."""
-    paths = {name: f"{out_dir}/{name}" for name in ("records", "rejected", "quarantine")}
-    result.records.write.mode("errorifexists").parquet(paths["records"])
-    result.rejected.write.mode("errorifexists").parquet(paths["rejected"])
-    result.quarantine.write.mode("errorifexists").parquet(paths["quarantine"])
-    return paths
-
-
 def drop_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows of every accepted delivered file, written and read back.
 
-    Rejected files and quarantined lines are written beside the rows in a
-    fresh run folder under the session's shared folder.
+    Lines are parsed once and written partitioned by status (records and
+    malformed lines), with rejected files beside them, in a fresh run folder
+    under the session's shared folder.
     """
     result = dx.read_drops(read_table(spark, folder, DROPS))
-    paths = write_drop_read(result, new_run_dir(spark, "drop_file_ingest"))
-    return spark.read.parquet(paths["records"])
+    paths = dx.write_drop_read(result, new_run_dir(spark, "drop_file_ingest"))
+    return dx.read_written(spark, paths, "records", result.columns)
 
 
 def drop_file_validation(spark: SparkSession, folder: str) -> DataFrame:

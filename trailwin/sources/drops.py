@@ -22,8 +22,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trailwin.functions.parsing import csv_field_count, csv_fields, parse_iso_date, parse_plain_number
 from trailwin.operators.joins import broadcast_if_small
@@ -90,20 +92,46 @@ def line_quality(lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
     )
 
 
+STATUS = "status"
+RECORD = "record"
+MALFORMED = "malformed"
+
+
 @dataclass(frozen=True)
 class DropRead:
     """Result of reading delivered files.
 
-    ``records``: typed rows of accepted files. ``rejected``: files lacking
-    required columns, with the missing names. ``quarantine``: malformed
-    record lines of accepted files, with file name, line number and text.
-    ``accepted``: the accepted files.
+    ``parsed``: every non-blank record line of an accepted file with its
+    ``status`` (``record`` or ``malformed``), the typed fields of records and
+    the text of malformed lines; written partitioned by status, one pass
+    stores both. ``records``: typed rows of accepted files. ``rejected``:
+    files lacking required columns, with the missing names. ``quarantine``:
+    malformed record lines of accepted files, with file name, line number and
+    text. ``accepted``: the accepted files.
     """
 
-    records: DataFrame
+    parsed: DataFrame
     rejected: DataFrame
-    quarantine: DataFrame
     accepted: DataFrame
+    columns: tuple[str, ...]
+
+    @property
+    def records(self) -> DataFrame:
+        return records_of(self.parsed, self.columns)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        return quarantine_of(self.parsed)
+
+
+def records_of(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Typed record rows from parsed lines."""
+    return parsed.where(F.col(STATUS) == RECORD).select(FILE, LINE_NO, *columns)
+
+
+def quarantine_of(parsed: DataFrame) -> DataFrame:
+    """Malformed lines from parsed lines: file name, line number and text."""
+    return parsed.where(F.col(STATUS) == MALFORMED).select(FILE, LINE_NO, LINE)
 
 
 def read_drops(
@@ -120,15 +148,13 @@ def read_drops(
 
     h = broadcast_if_small(accepted.select(FILE, HEADER), HEADER_BROADCAST_ROWS)
     body = lines.where((F.col(LINE_NO) > 1) & (F.col(LINE) != F.lit(""))).join(h, FILE, "inner")
-    fields = csv_fields(F.col(LINE))
-    well_formed = F.size(fields) == F.size(HEADER)
-    quarantine = body.where(~well_formed).select(FILE, LINE_NO, LINE)
+    split = body.select(FILE, LINE_NO, LINE, HEADER, csv_fields(F.col(LINE)).alias("_fields"))
+    well_formed = F.size("_fields") == F.size(HEADER)
 
     def field(name: str):
         pos = F.array_position(F.col(HEADER), F.lit(name))
-        return F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int")))
+        return F.when(well_formed & (pos > 0), F.element_at(F.col("_fields"), pos.cast("int")))
 
-    good = body.where(well_formed).select(FILE, LINE_NO, fields.alias("_fields"), HEADER)
     cols = []
     for name in (*required, *optional):
         value = field(name)
@@ -137,8 +163,52 @@ def read_drops(
         elif name == AMOUNT:
             value = parse_plain_number(value)
         cols.append(value.alias(name))
-    records = good.select(FILE, LINE_NO, *cols)
-    return DropRead(records, rejected, quarantine, accepted.select(FILE, DROP_ID))
+    parsed = split.select(
+        FILE,
+        LINE_NO,
+        F.when(well_formed, F.lit(RECORD)).otherwise(F.lit(MALFORMED)).alias(STATUS),
+        F.when(~well_formed, F.col(LINE)).alias(LINE),
+        *cols,
+    )
+    return DropRead(parsed, rejected, accepted.select(FILE, DROP_ID), (*required, *optional))
+
+
+def write_drop_read(result: DropRead, out_dir: str) -> dict[str, str]:
+    """Write parsed lines (partitioned by status) and rejected files, once each.
+
+    Returns the folders of ``records``, ``quarantine`` and ``rejected``.
+    """
+    lines_dir = f"{out_dir}/lines"
+    result.parsed.write.mode("errorifexists").partitionBy(STATUS).parquet(lines_dir)
+    result.rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+    return {
+        "records": f"{lines_dir}/{STATUS}={RECORD}",
+        "quarantine": f"{lines_dir}/{STATUS}={MALFORMED}",
+        "rejected": f"{out_dir}/rejected",
+    }
+
+
+def records_schema(columns: Sequence[str]) -> T.StructType:
+    """Schema of typed record rows: dates and amounts typed, other fields text."""
+    types = {DATE: T.DateType(), AMOUNT: T.DoubleType()}
+    fields = [T.StructField(FILE, T.StringType()), T.StructField(LINE_NO, T.LongType())]
+    fields += [T.StructField(c, types.get(c, T.StringType())) for c in columns]
+    return T.StructType(fields)
+
+
+QUARANTINE_SCHEMA = T.StructType(
+    [T.StructField(FILE, T.StringType()), T.StructField(LINE_NO, T.LongType()), T.StructField(LINE, T.StringType())]
+)
+
+
+def read_written(spark: SparkSession, paths: dict[str, str], part: str, columns: Sequence[str]) -> DataFrame:
+    """Read written records or quarantined lines back; a status with no lines reads as empty."""
+    schema = records_schema(columns) if part == "records" else QUARANTINE_SCHEMA
+    try:
+        df = spark.read.parquet(paths[part])
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return df.select(*schema.fieldNames())
 
 
 def content_twins(lines: DataFrame) -> DataFrame:

@@ -28,11 +28,16 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def write_batch_once(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> str:
+def write_batch_once(
+    df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", partition_by: str | None = None
+) -> str:
     """Write one micro-batch's rows to their own folder unless already written."""
     path = batch_path(root, batch_id)
     if not is_complete(df.sparkSession, path):
-        df.write.mode("errorifexists").format(fmt).save(path)
+        writer = df.write.mode("errorifexists").format(fmt)
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.save(path)
     return path
 
 
