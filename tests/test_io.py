@@ -201,3 +201,31 @@ def test_typed_table_prunes_partitions(spark, small_dir, scratch):
     with contextlib.redirect_stdout(buf):
         got.explain("formatted")
     assert "PartitionFilters: [isnotnull(transaction_date" in buf.getvalue()
+
+
+def test_refresh_rewrites_only_the_dates_new_rows_reach(spark, scratch):
+    from datetime import datetime
+
+    from trailwin.operators.windows import TrailingWindow
+
+    # Landed rows made up for the test: the second batch only reaches June.
+    schema = (
+        "customer_id string, transaction_id string, transaction_date string, credit_debit_code string, "
+        "transaction_type_code string, transaction_value string, loaded_at timestamp"
+    )
+    first = [
+        ("A", "T1", "2025-03-01", "C", "W", "1", datetime(2025, 3, 2, 1)),
+        ("A", "T2", "2025-06-28", "C", "K", "5", datetime(2025, 6, 28, 9)),
+    ]
+    second = [("A", "T3", "2025-06-29", "D", "W", "1", datetime(2025, 7, 1, 1))]
+    lookup = spark.createDataFrame([("W", "wire"), ("K", "card")], "transaction_type_code string, transaction_type string")
+    window = TrailingWindow.of(["2025-03-02", "2025-06-29"], 7)
+    refresh = fj.FeatureRefresh(spark, f"{scratch}/state", window)
+    assert refresh.run_once(spark.createDataFrame(first, schema), lookup)
+    before = fj.FeatureRefresh._parts(refresh.last_commit())
+    assert refresh.run_once(spark.createDataFrame(first + second, schema), lookup)
+    after = fj.FeatureRefresh._parts(refresh.last_commit())
+    assert after["2025-03-02"] == before["2025-03-02"]
+    assert after["2025-06-29"] != before["2025-06-29"]
+    got = sorted(tuple(r) for r in refresh.result().collect())
+    assert got == [(date(2025, 3, 2), "A", 1, 0, 0.0), (date(2025, 6, 29), "A", 0, 1, 5.0)]

@@ -14,12 +14,13 @@ import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from datetime import timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from trailwin.functions.parsing import utc_date, utc_day_start
+from trailwin.functions.parsing import parse_iso_date, utc_date, utc_day_start
 from trailwin.operators import features as fx
 from trailwin.operators import quality as qx
 from trailwin.operators.windows import REF_DATE, TrailingWindow
@@ -197,14 +198,19 @@ class FeatureRefresh:
     """A feature table kept current as rows land, resumable after a stop.
 
     Each run reads only rows landed after the high-water mark of the last
-    committed run, computes their feature contributions (exact partial sums),
-    adds them by key to the current table and writes the result as a new
-    table version. The run then commits by writing a small record naming the
-    version and the new high-water mark. A run stopped before its commit
-    leaves at most an unreferenced version behind; the next run starts again
-    from the last commit, so no row is counted twice or missed.
+    committed run and works out which reference dates their days can reach.
+    Only those dates are rewritten: their current rows and the new rows'
+    feature contributions (exact partial sums) are added by key and written
+    as new per-date folders; every other date keeps its folder. The run then
+    commits a small record listing the folder of each date and the new
+    high-water mark (epoch microseconds of the latest landing time read,
+    independent of any time zone). A run stopped before its commit leaves
+    only unreferenced folders behind; the next run starts again from the last
+    commit, so no row is counted twice or missed.
     """
 
+    DAY = "_ref_day"
+
     def __init__(self, spark: SparkSession, state_dir: str, window: TrailingWindow | None = None):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
@@ -225,11 +231,18 @@ class FeatureRefresh:
         rows = log_df.orderBy(F.col("seq").desc()).limit(1).collect()
         return rows[0] if rows else None
 
-    def table(self) -> DataFrame | None:
-        commit = self.last_commit()
-        if commit is None:
+    @staticmethod
+    def _parts(commit: Row | None) -> dict[str, str]:
+        return {} if commit is None else {p["ref_date"]: p["path"] for p in commit["parts"]}
+
+    def _read(self, paths: Sequence[str]) -> DataFrame | None:
+        if not paths:
             return None
-        return self.spark.read.parquet(commit["version"])
+        df = self.spark.read.parquet(*paths)
+        return df.select(F.col(self.DAY).alias(REF_DATE), CUSTOMER, *[f.name for f in self.features])
+
+    def table(self) -> DataFrame | None:
+        return self._read(list(self._parts(self.last_commit()).values()))
 
     def result(self) -> DataFrame:
         """The current feature table with the job's column types."""
@@ -238,13 +251,18 @@ class FeatureRefresh:
             raise RuntimeError("no committed run yet")
         return t.select(REF_DATE, CUSTOMER, *[F.col(f.name).cast(f.result_type).alias(f.name) for f in self.features])
 
+    def _touched(self, days: Sequence) -> list:
+        """Reference dates whose window holds any of ``days``."""
+        width = max(self.window.days) - 1
+        return [d for d in self.window.dates if any(d - timedelta(days=width) <= x <= d for x in days)]
+
     def run_once(
         self, raw: DataFrame, lookup: DataFrame, landed_before: Column | None = None, commit: bool = True
     ) -> bool:
         """Process rows landed after the mark (and before ``landed_before``).
 
         Returns False when there was nothing new. With ``commit=False`` the
-        version is written but not committed, as a run stopped mid-way.
+        folders are written but not committed, as a run stopped mid-way.
         """
         last = self.last_commit()
         seq = 0 if last is None else int(last["seq"]) + 1
@@ -255,18 +273,34 @@ class FeatureRefresh:
             new = new.where(F.col(LOADED_AT) > F.timestamp_micros(F.lit(int(mark))))
         if landed_before is not None:
             new = new.where(F.col(LOADED_AT) < landed_before)
-        high = new.select(F.max(F.unix_micros(F.col(LOADED_AT)))).first()[0]
-        if high is None:
+        day = parse_iso_date(F.col("transaction_date"))
+        in_window = day.between(F.lit(self.window.first_day), F.lit(self.window.last_day))
+        # One pass: the new mark and the distinct window days (bounded by the calendar).
+        summary = new.agg(
+            F.max(F.unix_micros(F.col(LOADED_AT))).alias("high"),
+            F.collect_set(F.when(in_window, day)).alias("days"),
+        ).first()
+        if summary["high"] is None:
             return False
-        delta = fx.trailing_features(
-            _window_input(new, lookup, self.window), self.window, self.features, partial=True
-        )
-        current = self.table()
-        merged = delta if current is None else self._add(current, delta)
-        version = f"{self.state_dir}/versions/v{seq:06d}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").parquet(version)
+        parts = self._parts(last)
+        touched = self._touched(summary["days"])
+        if touched:
+            delta = fx.trailing_features(
+                _window_input(new, lookup, self.window), self.window, self.features, partial=True
+            )
+            old = self._read([parts[d.isoformat()] for d in touched if d.isoformat() in parts])
+            merged = delta if old is None else self._add(old, delta)
+            version = f"{self.state_dir}/versions/v{seq:06d}-{uuid.uuid4().hex[:8]}"
+            out = merged.withColumn(self.DAY, F.col(REF_DATE))
+            out.repartition(REF_DATE).write.mode("errorifexists").partitionBy(REF_DATE).parquet(version)
+            written = {r[0].isoformat() for r in self.spark.read.parquet(version).select(self.DAY).distinct().collect()}
+            for d in written:
+                parts[d] = f"{version}/{REF_DATE}={d}"
         if commit:
-            record = self.spark.createDataFrame([(seq, version, high)], "seq long, version string, high_water_mark long")
+            record = self.spark.createDataFrame(
+                [(seq, summary["high"], [(d, p) for d, p in sorted(parts.items())])],
+                "seq long, high_water_mark long, parts array<struct<ref_date: string, path: string>>",
+            )
             record.coalesce(1).write.mode("errorifexists").json(f"{self._commits}/seq={seq:06d}")
         return True
 
@@ -284,7 +318,7 @@ class FeatureRefresh:
         for f in self.features:
             x, y = F.col(f"a.{f.name}"), F.col(f"b.{f.name}")
             both = F.when(x.isNull(), y).when(y.isNull(), x).otherwise(x + y)
-            cols.append(both.cast(current.schema[f.name].dataType).alias(f.name))
+            cols.append(both.cast(delta.schema[f.name].dataType).alias(f.name))
         return j.select(*cols)
 
 
