@@ -114,13 +114,18 @@ def enrich(
     return joined.select(*facts.columns, *extra)
 
 
-def write_typed_table(raw: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_typed_table(
+    raw: DataFrame, path: str, mode: str = "errorifexists", max_records_per_file: int = 5_000_000
+) -> None:
     """Write typed transactions as Parquet partitioned by transaction date.
 
     Reading the table back, a window's date bounds become partition filters,
     so a feature run lists and reads only the days it needs; rows without a
-    parsed date go to the ``__HIVE_DEFAULT_PARTITION__`` folder. Rows are
-    grouped by date before writing, so each task writes few files.
+    parsed date go to the ``__HIVE_DEFAULT_PARTITION__`` folder. Rows are not
+    shuffled by date (a busy day would land in one task): each task sorts its
+    own rows by date and writes one file per date it holds, split at
+    ``max_records_per_file``.
     """
     typed = typed_transactions(raw)
-    typed.repartition(DATE).write.mode(mode).partitionBy(DATE).parquet(path)
+    writer = typed.write.mode(mode).option("maxRecordsPerFile", max_records_per_file)
+    writer.partitionBy(DATE).parquet(path)
