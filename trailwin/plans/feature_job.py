@@ -292,7 +292,7 @@ class FeatureRefresh:
             merged = delta if old is None else self._add(old, delta)
             version = f"{self.state_dir}/versions/v{seq:06d}-{uuid.uuid4().hex[:8]}"
             out = merged.withColumn(self.DAY, F.col(REF_DATE))
-            out.repartition(REF_DATE).write.mode("errorifexists").partitionBy(REF_DATE).parquet(version)
+            out.write.mode("errorifexists").partitionBy(REF_DATE).parquet(version)
             written = {r[0].isoformat() for r in self.spark.read.parquet(version).select(self.DAY).distinct().collect()}
             for d in written:
                 parts[d] = f"{version}/{REF_DATE}={d}"

@@ -12,7 +12,9 @@ Two streaming stages keep the per-id state down to the id itself:
 
 Both stages keep their progress in checkpoints; stage 1 writes each batch's
 file once and stage 2 commits through the exactly-once file sink, so a
-restart neither passes an id twice nor skips one.
+restart neither passes an id twice nor skips one. One writer task writes a
+micro-batch's file, so bound the batch size with the landing stream's
+``maxFilesPerTrigger`` (or ``maxBytesPerTrigger``).
 """
 
 from __future__ import annotations
