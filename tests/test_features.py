@@ -216,3 +216,23 @@ def test_daily_rollup_sums_to_the_window(spark, small_dir):
 def test_one_pass_drift_equals_comparing_two_runs(spark, mid_dir):
     two_runs = fx.feature_drift(pf.point_in_time_features(spark, mid_dir), pf.trailing_features(spark, mid_dir))
     assert_same_rows(pf.late_row_feature_drift(spark, mid_dir).collect(), two_runs.collect())
+
+
+def test_auto_strategy_follows_windows_per_day(spark, small_dir):
+    import contextlib
+    import io
+    import re
+
+    rows = pf.enriched(spark, small_dir)
+
+    def shuffles(window):
+        df = fx.trailing_features(rows, window, fx.flagship_features())
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            df.explain("formatted")
+        return len(re.findall(r"(?<!Broadcast)Exchange \(\d+\)", buf.getvalue().split("\n\n")[0]))
+
+    few = TrailingWindow.of([D28, D29, D30], 7)
+    many = TrailingWindow.of([date(2025, 6, 1 + i) for i in range(30)], 7)
+    assert few.multiplicity() == 3 and shuffles(few) == 1
+    assert many.multiplicity() == 7 and shuffles(many) == 2
