@@ -8,4 +8,30 @@ built-in Spark SQL expressions, so Catalyst plans the work and it runs the
 same on a laptop and on a cluster. The caller owns the SparkSession.
 """
 
+from trailwin.operators.features import Feature, count_feature, flagship_features, sum_feature, trailing_features
+from trailwin.operators.quality import ValidationError, enforce, validation_report
+from trailwin.operators.windows import TrailingWindow
+from trailwin.plans.feature_job import FeatureRefresh, run_feature_job
+from trailwin.sources.csv_files import read_csv, write_csv
+from trailwin.sources.transactions import enrich, lowercase_labels, typed_transactions
+
 __version__ = "0.1.0"
+
+__all__ = [
+    "Feature",
+    "FeatureRefresh",
+    "TrailingWindow",
+    "ValidationError",
+    "count_feature",
+    "enforce",
+    "enrich",
+    "flagship_features",
+    "lowercase_labels",
+    "read_csv",
+    "run_feature_job",
+    "sum_feature",
+    "trailing_features",
+    "typed_transactions",
+    "validation_report",
+    "write_csv",
+]
