@@ -236,3 +236,24 @@ def test_auto_strategy_follows_windows_per_day(spark, small_dir):
     many = TrailingWindow.of([date(2025, 6, 1 + i) for i in range(30)], 7)
     assert few.multiplicity() == 3 and shuffles(few) == 1
     assert many.multiplicity() == 7 and shuffles(many) == 2
+
+
+def test_sources_with_other_column_names_map_onto_the_job(spark, small_dir):
+    from trailwin.sources.tables import read_table
+    from trailwin.sources.transactions import rename_columns
+
+    # A made-up source naming the same fields differently.
+    names = {
+        "customer_id": "account_ref",
+        "transaction_id": "booking_ref",
+        "transaction_date": "booking_day",
+        "credit_debit_code": "dr_cr",
+        "transaction_type_code": "kind_code",
+        "transaction_value": "amount_text",
+    }
+    source = read_table(spark, small_dir, "txn_raw").withColumnsRenamed(names)
+    mapped = rename_columns(source, {v: k for k, v in names.items()})
+    lookup = lowercase_labels(read_table(spark, small_dir, "txn_types"))
+    window = TrailingWindow.of([D28, D29, D30])
+    got = fx.trailing_features(enrich(typed_transactions(mapped), lookup), window, fx.flagship_features())
+    assert_same_rows(got.collect(), pf.trailing_features(spark, small_dir).collect())
