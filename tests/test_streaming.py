@@ -85,3 +85,12 @@ def test_drop_stream_equals_batch_reader(spark, small_dir, scratch):
     di.start_drop_ingest(spark, landing, out, ck).awaitTermination()
     di.start_drop_ingest(spark, landing, out, ck).awaitTermination()
     assert_same_rows(di.read_ingested(spark, out).collect(), dx.read_drops(lines).records.collect())
+
+
+def test_a_replayed_batch_is_written_once(spark, scratch):
+    from trailwin.streaming.sinks import read_batches, write_batch_once
+
+    first = spark.createDataFrame([(1,), (2,)], "x int")
+    write_batch_once(first, f"{scratch}/out", 7)
+    write_batch_once(spark.createDataFrame([(9,)], "x int"), f"{scratch}/out", 7)
+    assert sorted(r.x for r in read_batches(spark, f"{scratch}/out").collect()) == [1, 2]
