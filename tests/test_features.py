@@ -257,3 +257,23 @@ def test_sources_with_other_column_names_map_onto_the_job(spark, small_dir):
     window = TrailingWindow.of([D28, D29, D30])
     got = fx.trailing_features(enrich(typed_transactions(mapped), lookup), window, fx.flagship_features())
     assert_same_rows(got.collect(), pf.trailing_features(spark, small_dir).collect())
+
+
+def test_command_line_job(spark, scratch):
+    from trailwin.__main__ import main
+
+    fact_csv, lookup_csv = f"{scratch}/fact", f"{scratch}/lookup"
+    spark.createDataFrame(GOLDEN_FACT, FACT).coalesce(1).write.csv(fact_csv, header=True)
+    spark.createDataFrame(GOLDEN_LOOKUP, LOOKUP).coalesce(1).write.csv(lookup_csv, header=True)
+    args = ["--transactions", fact_csv, "--types", lookup_csv, "--output", f"{scratch}/out"]
+    assert main(args) == 0
+    back = read_features_csv(spark, f"{scratch}/out").collect()
+    assert_same_rows(back, GOLDEN_OUT)
+    assert main(args) == 1  # the output folder exists and --overwrite was not given
+    assert main([*args, "--overwrite"]) == 0
+    bad = f"{scratch}/bad"
+    # A made-up negative amount makes the gate fail.
+    spark.createDataFrame(GOLDEN_FACT + [("ABC", "G99", "2025-06-29", "C", "CRD", "-1")], FACT).coalesce(1).write.csv(
+        bad, header=True
+    )
+    assert main(["--transactions", bad, "--types", lookup_csv, "--output", f"{scratch}/out2"]) == 2
