@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
+from tests.test_reference_sql import CASES
 from trailwin.plans import features as pf
 from trailwin.plans import quality as pq
 from trailwin.plans import reports as pr
@@ -44,3 +47,22 @@ def test_top_k_is_limited_before_the_month_shuffle(spark, small_dir):
     df.collect()
     text = explained(df)
     assert "WindowGroupLimit" in text
+
+
+WRITES_WHEN_BUILT = {
+    "features_csv_export",
+    "features_partitioned_write",
+    "quarantine_then_features",
+    "incremental_feature_refresh",
+    "scan_fact_csv",
+    "scan_lookup_csv",
+    "feature_job_end_to_end",
+}
+
+
+@pytest.mark.parametrize("name", sorted(set(CASES) - WRITES_WHEN_BUILT))
+def test_no_cartesian_product_or_python_in_plans(spark, small_dir, name):
+    query, _ = CASES[name]
+    text = explained(query(spark, small_dir))
+    assert "CartesianProduct" not in text
+    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
