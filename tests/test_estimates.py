@@ -72,7 +72,8 @@ def test_sample_size_and_repeatability(spark, mid_dir):
 
 def test_profile_quartiles_interpolate(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,), (float("nan"),)], "v double")
-    summary = px.numeric_summary(df.where(~F.isnan("v") | F.col("v").isNull()), "v").first()
+    summary = px.numeric_summary(df, "v").first()
     assert (summary["count"], summary.p25, summary.p50, summary.p75) == (4, 1.75, 2.5, 4.75)
+    assert {r.column_name: r.missing for r in px.null_counts(df).collect()} == {"v": 2}
     nulls = {r.column_name: r.missing for r in px.null_counts(spark.createDataFrame([("",), (None,), ("x",)], "s string")).collect()}
     assert nulls == {"s": 2}

@@ -21,11 +21,20 @@ QUARTILES = (0.25, 0.5, 0.75)
 
 def _missing(df: DataFrame, name: str) -> Column:
     c = F.col(name)
-    if isinstance(df.schema[name].dataType, T.StringType):
+    typ = df.schema[name].dataType
+    if isinstance(typ, T.StringType):
         return c.isNull() | (c == F.lit(""))
+    if isinstance(typ, (T.FloatType, T.DoubleType)):
+        return c.isNull() | F.isnan(c)
     return c.isNull()
 
 
+def _present(column: str) -> Column:
+    """A numeric value that is neither NULL nor NaN."""
+    v = F.col(column).cast("double")
+    return v.isNotNull() & ~F.isnan(v)
+
+
 def head(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
     """The first ``n`` rows by ``order`` (ascending, NULLs last), numbered from 1.
 
@@ -67,12 +76,13 @@ def null_counts(df: DataFrame) -> DataFrame:
 def numeric_summary(df: DataFrame, column: str) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of one column.
 
-    Quartiles interpolate linearly at position ``q * (n - 1)`` of the sorted
-    non-NULL values, so 1, 2, 3, 10 give 1.75, 2.5 and 4.75.
+    NULL and NaN are missing. Quartiles interpolate linearly at position
+    ``q * (n - 1)`` of the sorted values, so 1, 2, 3, 10 give 1.75, 2.5 and
+    4.75.
     """
     v = F.col(column).cast("double")
     q = quartiles(df, column)
-    one = df.where(v.isNotNull()).agg(
+    one = df.where(_present(column)).agg(
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
@@ -115,7 +125,7 @@ def table_profile(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count_if(_missing(df, c)).alias(f"m{i}") for i, c in enumerate(names)]
     for j, c in enumerate(numeric):
-        v = F.col(c).cast("double")
+        v = F.when(_present(c), F.col(c).cast("double"))
         aggs += [
             F.count(v).alias(f"n{j}_count"),
             F.avg(v).alias(f"n{j}_mean"),

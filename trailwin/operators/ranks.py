@@ -40,7 +40,9 @@ def exact_quantiles_by(
     count_name: str = "n",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Per group of ``keys``: the count of non-NULL values and exact quantiles.
+    """Per group of ``keys``: the count of values and exact quantiles.
+
+    NULL and NaN values are left out.
 
     Returns the keys, ``count_name`` and one DOUBLE column per quantile
     (``names``, default ``q25`` style). NULL keys form their own group.
@@ -51,7 +53,7 @@ def exact_quantiles_by(
     ensure_checkpoint_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.col(value).cast("double")
-    counts = df.where(v.isNotNull()).groupBy(*keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    counts = df.where(v.isNotNull() & ~F.isnan(v)).groupBy(*keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
     ranged = (
         counts.repartitionByRange(parts, *keys, "_v")
         .withColumn("_pid", F.spark_partition_id())
