@@ -277,3 +277,16 @@ def test_command_line_job(spark, scratch):
         bad, header=True
     )
     assert main(["--transactions", bad, "--types", lookup_csv, "--output", f"{scratch}/out2"]) == 2
+
+
+def test_double_sums_keep_nan_and_exact_sums_leave_it_out(spark):
+    # Typed rows made up for the test, with a NaN card amount.
+    rows = spark.createDataFrame(
+        [("A", date(2025, 6, 29), "C", "card", float("nan")), ("A", date(2025, 6, 29), "C", "card", 2.5)],
+        "customer_id string, transaction_date date, credit_debit_code string, transaction_type string, transaction_value double",
+    )
+    window = TrailingWindow.of([D30])
+    plain = fx.trailing_features(rows, window, fx.flagship_features()).first()
+    exact = fx.trailing_features(rows, window, fx.flagship_features(exact_scale=6)).first()
+    assert plain.feature_3 != plain.feature_3  # NaN
+    assert exact.feature_3 == 2.5

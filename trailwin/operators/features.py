@@ -57,7 +57,14 @@ def count_feature(name: str, cond: Column) -> Feature:
     return Feature(name, count_where(cond), "count")
 
 
-def sum_feature(name: str, value: Column, cond: Column, exact_scale: int | None = 6) -> Feature:
+def sum_feature(name: str, value: Column, cond: Column, exact_scale: int | None = None) -> Feature:
+    """Total of ``value`` over rows where ``cond`` holds.
+
+    By default the total is a DOUBLE sum, so NaN and infinity propagate. With
+    ``exact_scale`` values are summed as DECIMAL(28, scale), which makes the
+    total independent of row order and partitioning (NaN and infinity become
+    NULL, values round to the scale).
+    """
     return Feature(name, sum_where(value, cond, exact_scale), "sum")
 
 
@@ -69,14 +76,15 @@ def flagship_features(
     card: str = "card",
     credit: str = "C",
     debit: str = "D",
-    exact_scale: int | None = 6,
+    exact_scale: int | None = None,
     names: Sequence[str] = (FEATURE_1, FEATURE_2, FEATURE_3),
 ) -> list[Feature]:
     """Credit wires, debit wires and card value, compared exactly.
 
     Labels and directions are matched case-sensitively, so only lowercased
     labels ``wire``/``card`` and directions exactly ``C``/``D`` count.
-    Card credits and debits are added, not netted.
+    Card credits and debits are added, not netted. ``exact_scale`` is passed
+    to :func:`sum_feature`; the transaction job uses 6.
     """
     is_wire = F.col(label) == F.lit(wire)
     is_card = F.col(label) == F.lit(card)

@@ -16,6 +16,7 @@ from trailwin.plans.common import (
     JOB_DATES_SQL,
     JOB_FEATURES_CTE,
     JOB_WINDOW_DAYS,
+    SUM_SCALE,
     WINDOW_FEATURES_SELECT,
     enriched,
     job_features,
@@ -114,7 +115,7 @@ def recency_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per customer and day with the mergeable parts of the features."""
-    parts = fx.flagship_features(names=("wire_credits", "wire_debits", "card_value"))
+    parts = fx.flagship_features(exact_scale=SUM_SCALE, names=("wire_credits", "wire_debits", "card_value"))
     daily = fx.daily_rollup(enriched(spark, folder), parts)
     return daily.select(
         CUSTOMER,
