@@ -111,3 +111,11 @@ def test_quarantine_reasons(spark):
     reasons = {r.transaction_id: r.reasons for r in qx.with_violation_reasons(fact, lk).collect()}
     assert reasons["T1"] == []
     assert reasons["T2"] == ["not_null:customer_id", "accepted_values:credit_debit_code", "non_negative:transaction_value"]
+
+
+def test_daily_trend_sums_to_the_overall_counts(spark, mid_dir):
+    from trailwin.plans import quality as pq
+
+    total = pq.violation_counts(spark, mid_dir).first().asDict()
+    trend = pq.quality_trend_by_load_day(spark, mid_dir).agg(*[F.sum(c).alias(c) for c in total]).first().asDict()
+    assert trend == total
