@@ -229,3 +229,13 @@ def test_refresh_rewrites_only_the_dates_new_rows_reach(spark, scratch):
     assert after["2025-06-29"] != before["2025-06-29"]
     got = sorted(tuple(r) for r in refresh.result().collect())
     assert got == [(date(2025, 3, 2), "A", 1, 0, 0.0), (date(2025, 6, 29), "A", 0, 1, 5.0)]
+
+
+def test_redelivered_files_can_be_skipped(spark, small_dir):
+    lines = read_table(spark, small_dir, "txn_drops")
+    twins = {r.file_name for r in dx.content_twins(lines).collect()}
+    assert twins
+    kept = dx.read_drops(dx.without_redeliveries(lines)).records
+    everything = dx.read_drops(lines).records
+    assert {r.file_name for r in kept.select("file_name").distinct().collect()} & twins == set()
+    assert kept.count() == everything.where(~F.col("file_name").isin(list(twins))).count()

@@ -233,3 +233,14 @@ def content_twins(lines: DataFrame) -> DataFrame:
     verified = matched.groupBy(FILE, "same_as", "lines").agg(F.count(F.lit(1)).alias("_equal"))
     out = verified.where(F.col("_equal") == F.col("lines"))
     return out.select(FILE, "same_as", F.col("lines").cast("long"))
+
+
+def without_redeliveries(lines: DataFrame) -> DataFrame:
+    """Lines of every file except those repeating an earlier-named file's content.
+
+    Use before :func:`read_drops` so a file delivered again under another name
+    is loaded once. The repeats are found by :func:`content_twins`; their
+    names (one per repeated file) are removed with a left anti join.
+    """
+    twins = content_twins(lines).select(FILE)
+    return lines.join(broadcast_if_small(twins, HEADER_BROADCAST_ROWS), FILE, "left_anti")
