@@ -239,3 +239,20 @@ def test_redelivered_files_can_be_skipped(spark, small_dir):
     everything = dx.read_drops(lines).records
     assert {r.file_name for r in kept.select("file_name").distinct().collect()} & twins == set()
     assert kept.count() == everything.where(~F.col("file_name").isin(list(twins))).count()
+
+
+def test_drop_file_ingest_writes_and_reads_back(spark, small_dir, scratch):
+    from trailwin.plans import ingest as pi
+
+    lines = read_table(spark, small_dir, "txn_drops")
+    expected = dx.read_drops(lines).records.collect()
+    assert_same_rows(pi.drop_file_ingest(spark, small_dir).collect(), expected)
+    # A made-up delivery with no malformed lines still reads back an empty quarantine.
+    clean = spark.createDataFrame(
+        [("f", 1, 1, ",".join(REQUIRED)), ("f", 1, 2, "C1,T1,2025-06-01,C,W,1.00")],
+        "file_name string, drop_id long, line_no long, line string",
+    )
+    result = dx.read_drops(clean)
+    paths = dx.write_drop_read(result, f"{scratch}/out")
+    assert dx.read_written(spark, paths, "quarantine", result.columns).count() == 0
+    assert dx.read_written(spark, paths, "records", result.columns).count() == 1
