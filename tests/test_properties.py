@@ -82,7 +82,7 @@ def brute_force(rows, dates, days):
     return {k: (a, b, None if c is None else float(c)) for k, (a, b, c, _) in out.items()}
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(
     rows=st.lists(row, min_size=0, max_size=40),
     offsets=st.lists(st.integers(0, 25), min_size=1, max_size=4),
@@ -128,7 +128,7 @@ def delivered_file(draw, name):
     return [(name, i + 1, line) for i, line in enumerate(lines)]
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(files=st.lists(st.integers(0, 9), min_size=1, max_size=3, unique=True).flatmap(
     lambda ids: st.tuples(*[delivered_file(f"f{i}") for i in ids])
 ))
