@@ -10,6 +10,7 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from trailwin.operators.ranks import exact_quantiles_by
 from trailwin.sources.csv_files import read_csv, with_line_numbers, write_csv
@@ -49,3 +50,16 @@ def test_exact_quantiles_with_a_hot_group(spark):
         assert row.n == len(values)
         for name, e in zip(["q0", "q25", "q50", "q90", "q100"], expected):
             assert math.isclose(row[name], float(e), rel_tol=1e-12, abs_tol=1e-9)
+
+
+def test_line_numbers_restart_in_each_file(spark, scratch):
+    out = f"{scratch}/parts"
+    df = spark.createDataFrame([(i,) for i in range(3000)], "n long").repartition(3)
+    write_csv(df, out)
+    numbered = with_line_numbers(read_csv(spark, out, {"n": "long"}).withColumn("file", F.input_file_name()))
+    per_file: dict = {}
+    for r in numbered.collect():
+        per_file.setdefault(r.file, []).append(r.line_no)
+    assert len(per_file) == 3 and sum(len(v) for v in per_file.values()) == 3000
+    for numbers in per_file.values():
+        assert sorted(numbers) == list(range(1, len(numbers) + 1))
