@@ -72,7 +72,8 @@ def exact_quantiles_by(
 
     in_segment = Window.partitionBy("_pid", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("_upto", F.sum("_c").over(in_segment))
-    o = offsets.alias("o")
+    # Without group keys there is one offset row per partition: a proven bound.
+    o = (F.broadcast(offsets) if not keys else offsets).alias("o")
     joined = local.alias("l").join(o, _same(local.alias("l"), o, ["_pid", *keys]) if keys else F.col("l._pid") == F.col("o._pid"))
     placed = joined.select(
         *[F.col(f"l.{k}").alias(k) for k in keys],
