@@ -290,3 +290,12 @@ def test_double_sums_keep_nan_and_exact_sums_leave_it_out(spark):
     exact = fx.trailing_features(rows, window, fx.flagship_features(exact_scale=6)).first()
     assert plain.feature_3 != plain.feature_3  # NaN
     assert exact.feature_3 == 2.5
+
+
+def test_command_line_job_reads_parquet_and_rejects_bad_dates(spark, scratch, small_dir):
+    from trailwin.__main__ import main
+
+    base = ["--transactions", f"{small_dir}/txn_raw.parquet", "--types", f"{small_dir}/txn_types.parquet"]
+    # The landed table breaks the not-null rule, so the gate stops the run.
+    assert main([*base, "--format", "parquet", "--output", f"{scratch}/out"]) == 2
+    assert main([*base, "--format", "parquet", "--output", f"{scratch}/out2", "--dates", "soon"]) == 1
