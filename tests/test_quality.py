@@ -119,3 +119,10 @@ def test_daily_trend_sums_to_the_overall_counts(spark, mid_dir):
     total = pq.violation_counts(spark, mid_dir).first().asDict()
     trend = pq.quality_trend_by_load_day(spark, mid_dir).agg(*[F.sum(c).alias(c) for c in total]).first().asDict()
     assert trend == total
+
+
+def test_schema_drift_names_extra_columns_without_reading(spark, small_dir):
+    from trailwin.plans import quality as pq
+
+    got = [tuple(r) for r in pq.schema_drift_columns(spark, small_dir).collect()]
+    assert got == [("channel", "string"), ("narrative", "string"), ("loaded_at", "timestamp")]
