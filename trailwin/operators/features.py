@@ -21,6 +21,7 @@ from trailwin.functions.aggregates import count_where, sum_where
 from trailwin.functions.parsing import utc_day_start
 from trailwin.operators.windows import (
     REF_DATE,
+    WINDOW_DAY,
     WINDOW_DAYS,
     TrailingWindow,
     assign_windows,
@@ -154,7 +155,7 @@ def trailing_features(
         raise ValueError("landing cut-offs need the 'join' strategy")
     if not by_window_length and len(window.days) > 1:
         raise ValueError("several window lengths need by_window_length=True")
-    clash = [c for c in (REF_DATE, WINDOW_DAYS) if c in rows.columns]
+    clash = [c for c in (REF_DATE, WINDOW_DAYS, WINDOW_DAY) if c in rows.columns]
     if clash:
         raise ValueError(f"input columns {clash} clash with the window columns of the same name")
 
