@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailwin.operators.joins import broadcast_if_small
+from trailwin.sources.tables import ensure_checkpoint_dir
 
 # Timestamps keep microseconds and their offset, so they read back exactly.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -84,7 +85,10 @@ def with_line_numbers(df: DataFrame, column: str = "line_no") -> DataFrame:
     blocks = tagged.groupBy("_file", "_block").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    small = broadcast_if_small(blocks.select("_file", "_block", "_first", "_before"), 1_000_000)
+    # One row per file block: computed once, so the size check costs no extra scan.
+    ensure_checkpoint_dir(df.sparkSession)
+    blocks = blocks.select("_file", "_block", "_first", "_before").checkpoint(eager=True)
+    small = broadcast_if_small(blocks, 1_000_000)
     joined = tagged.join(small, ["_file", "_block"], "inner")
     number = (F.col("_before") + (F.col("_rid") - F.col("_first")) + 1).cast("long")
     return joined.select(number.alias(column), *df.columns)
