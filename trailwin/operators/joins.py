@@ -18,3 +18,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     adaptive execution splitting skewed partitions.
     """
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+
+
+def broadcast_derived(df: DataFrame, max_rows: int) -> DataFrame:
+    """Like :func:`broadcast_if_small` for a table computed from large inputs.
+
+    The table is checkpointed to the shared folder first, so computing it for
+    the size check is not repeated by the join that uses it.
+    """
+    from trailwin.sources.tables import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return broadcast_if_small(df.checkpoint(eager=True), max_rows)

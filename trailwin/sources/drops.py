@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trailwin.functions.parsing import csv_field_count, csv_fields, parse_iso_date, parse_plain_number
-from trailwin.operators.joins import broadcast_if_small
+from trailwin.operators.joins import broadcast_derived
 from trailwin.sources.transactions import AMOUNT, DATE, REQUIRED_COLUMNS
 
 FILE = "file_name"
@@ -78,7 +78,7 @@ def line_quality(lines: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
     for c in required:
         ok = ok & F.array_contains(F.col(HEADER), F.lit(c))
     h = headers(lines).select(FILE, F.size(HEADER).alias("_width"), ok.alias("_ok"))
-    joined = lines.join(broadcast_if_small(h, HEADER_BROADCAST_ROWS), FILE, "left")
+    joined = lines.join(broadcast_derived(h, HEADER_BROADCAST_ROWS), FILE, "left")
     body = F.col(LINE_NO) > 1
     blank = body & (F.col(LINE) == F.lit(""))
     record = body & (F.col(LINE) != F.lit(""))
@@ -146,7 +146,7 @@ def read_drops(
     accepted = checked.where(is_ok).select(FILE, DROP_ID, HEADER)
     rejected = checked.where(~is_ok).select(FILE, DROP_ID, F.col("_missing").alias("missing_columns"))
 
-    h = broadcast_if_small(accepted.select(FILE, HEADER), HEADER_BROADCAST_ROWS)
+    h = broadcast_derived(accepted.select(FILE, HEADER), HEADER_BROADCAST_ROWS)
     body = lines.where((F.col(LINE_NO) > 1) & (F.col(LINE) != F.lit(""))).join(h, FILE, "inner")
     split = body.select(FILE, LINE_NO, LINE, HEADER, csv_fields(F.col(LINE)).alias("_fields"))
     well_formed = F.size("_fields") == F.size(HEADER)
@@ -243,4 +243,4 @@ def without_redeliveries(lines: DataFrame) -> DataFrame:
     names (one per repeated file) are removed with a left anti join.
     """
     twins = content_twins(lines).select(FILE)
-    return lines.join(broadcast_if_small(twins, HEADER_BROADCAST_ROWS), FILE, "left_anti")
+    return lines.join(broadcast_derived(twins, HEADER_BROADCAST_ROWS), FILE, "left_anti")
