@@ -256,3 +256,11 @@ def test_drop_file_ingest_writes_and_reads_back(spark, small_dir, scratch):
     paths = dx.write_drop_read(result, f"{scratch}/out")
     assert dx.read_written(spark, paths, "quarantine", result.columns).count() == 0
     assert dx.read_written(spark, paths, "records", result.columns).count() == 1
+
+
+def test_type_inference_is_opt_in(spark, scratch):
+    path = f"{scratch}/ids"
+    write_csv(spark.createDataFrame([("007", "1.5")], "id string, v string"), path)
+    assert read_csv(spark, path).first().id == "007"
+    inferred = read_csv(spark, path, infer=True).first()
+    assert inferred.id == 7 and inferred.v == 1.5

@@ -30,7 +30,11 @@ _WRITE_OPTIONS = {
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    multiline: bool = False,
+    infer: bool = False,
 ) -> DataFrame:
     """Read CSV with a header, every field as text, then cast named columns.
 
@@ -38,8 +42,10 @@ def read_csv(
     skipped, so missing columns can be reported by the checks instead of
     failing the read. Casts are ``try_cast``: bad text becomes NULL. Files
     stay splittable unless ``multiline`` is set for values with line breaks.
+    ``infer=True`` lets Spark infer column types instead (an extra pass over
+    the files, and ids such as ``007`` lose their leading zeros).
     """
-    reader = spark.read.option("header", "true").option("inferSchema", "false")
+    reader = spark.read.option("header", "true").option("inferSchema", str(infer).lower())
     df = reader.option("multiLine", str(multiline).lower()).csv(path)
     for name, typ in (types or {}).items():
         if name in df.columns:
