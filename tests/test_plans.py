@@ -66,3 +66,19 @@ def test_no_cartesian_product_or_python_in_plans(spark, small_dir, name):
     text = explained(query(spark, small_dir))
     assert "CartesianProduct" not in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_lookup_join_falls_back_above_the_broadcast_bound(spark, small_dir):
+    from trailwin.plans.common import transaction_types, typed
+    from trailwin.sources.transactions import enrich
+
+    facts, lookup = typed(spark, small_dir), transaction_types(spark, small_dir)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fallback = enrich(facts, lookup, max_broadcast_rows=5)
+        text = explained(fallback)
+        rows = fallback.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in text.split("\n\n")[0]
+    assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, enrich(facts, lookup).collect()), key=str)
