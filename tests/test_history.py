@@ -60,3 +60,9 @@ def test_near_duplicate_ids(spark):
     rows = [("C1",), ("C1 ",), ("c1",), ("C2",), (None,)]
     got = hx.near_duplicate_ids(spark.createDataFrame(rows, "customer_id string")).collect()
     assert [(r.normalized_id, r.variants, r.rows) for r in got] == [("C1", ["C1", "C1 ", "c1"], 3)]
+
+
+def test_narrow_duplicate_search_equals_the_direct_one(spark, mid_dir, odd_dir):
+    for folder in (mid_dir, odd_dir):
+        raw = raw_transactions(spark, folder)
+        assert_same_rows(hx.duplicate_rows(raw, narrow=True).collect(), hx.duplicate_rows(raw).collect())

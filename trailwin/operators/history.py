@@ -12,14 +12,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailwin.functions.parsing import utc_date
+from trailwin.operators.joins import broadcast_derived
 from trailwin.sources.transactions import CUSTOMER, DATE, LOADED_AT, TRANSACTION_ID
 
 # White space at either end of a text value.
 EDGE_SPACE = r"^\s+|\s+$"
 
 
-def duplicate_rows(raw: DataFrame, count_column: str = "copies") -> DataFrame:
-    """Distinct rows that occur at least twice (NULL equals NULL), with their count."""
+# Largest candidate-hash table shipped to every task in the narrow strategy.
+CANDIDATE_BROADCAST_ROWS = 5_000_000
+
+
+def duplicate_rows(raw: DataFrame, count_column: str = "copies", narrow: bool = False) -> DataFrame:
+    """Distinct rows that occur at least twice (NULL equals NULL), with their count.
+
+    The direct plan groups by every column, combining copies on the map side
+    first. ``narrow=True`` suits wide tables where repeats are rare: it first
+    counts two independent 64-bit hashes of each row (a narrow shuffle), keeps
+    the hash pairs seen at least twice, and groups full rows only for the
+    rows carrying such a pair. Every true repeat shares its hashes, and rows
+    that merely collide are separated by the full-row grouping, so the
+    result is exact. It reads the table twice.
+    """
+    if narrow:
+        cols = [F.col(c) for c in raw.columns]
+        hashed = raw.withColumn("_h1", F.xxhash64(*cols)).withColumn("_h2", F.xxhash64(F.lit("second"), *cols))
+        pairs = hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+        candidates = broadcast_derived(pairs.select("_h1", "_h2"), CANDIDATE_BROADCAST_ROWS)
+        raw = hashed.join(candidates, ["_h1", "_h2"], "left_semi").drop("_h1", "_h2")
     out = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias(count_column))
     return out.where(F.col(count_column) >= 2).withColumn(count_column, F.col(count_column).cast("long"))
 
