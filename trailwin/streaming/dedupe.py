@@ -14,7 +14,10 @@ Both stages keep their progress in checkpoints; stage 1 writes each batch's
 file once and stage 2 commits through the exactly-once file sink, so a
 restart neither passes an id twice nor skips one. One writer task writes a
 micro-batch's file, so bound the batch size with the landing stream's
-``maxFilesPerTrigger`` (or ``maxBytesPerTrigger``).
+``maxFilesPerTrigger`` (or ``maxBytesPerTrigger``). Stage 2 takes files in
+modification-time order, so on stores whose timestamps have coarse (for
+example one-second) resolution, micro-batches must not finish within the
+same tick; a trigger interval above that resolution guarantees it.
 """
 
 from __future__ import annotations
