@@ -94,3 +94,17 @@ def test_a_replayed_batch_is_written_once(spark, scratch):
     write_batch_once(first, f"{scratch}/out", 7)
     write_batch_once(spark.createDataFrame([(9,)], "x int"), f"{scratch}/out", 7)
     assert sorted(r.x for r in read_batches(spark, f"{scratch}/out").collect()) == [1, 2]
+
+
+def test_dedupe_catches_up_after_a_stop_between_stages(spark, scratch):
+    landing, work = f"{scratch}/land", f"{scratch}/work"
+    first = [row("A", "T1", "2025-06-01", "5.00", datetime(2025, 6, 2, 1))]
+    later = [row("A", "T1", "2025-06-01", "6.00", datetime(2025, 6, 3, 1)), row("B", "T2", "2025-06-02", "1", datetime(2025, 6, 3, 2))]
+    spark.createDataFrame(first, RAW).coalesce(1).write.mode("append").parquet(landing)
+    stream = spark.readStream.schema(RAW).option("maxFilesPerTrigger", 1).parquet(landing)
+    # Stage 1 alone, as a run stopped before stage 2 passed its file on.
+    dd.start_batch_firsts(stream, f"{work}/firsts", f"{work}/checkpoints/firsts").awaitTermination()
+    spark.createDataFrame(later, RAW).coalesce(1).write.mode("append").parquet(landing)
+    dd.run_first_landed(spark.readStream.schema(RAW).option("maxFilesPerTrigger", 1).parquet(landing), work)
+    got = sorted((r.transaction_id, r.transaction_value) for r in dd.read_first_landed(spark, work).collect())
+    assert got == [("T1", "5.00"), ("T2", "1")]

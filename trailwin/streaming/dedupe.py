@@ -12,16 +12,18 @@ Two streaming stages keep the per-id state down to the id itself:
 
 Both stages keep their progress in checkpoints; stage 1 writes each batch's
 file once and stage 2 commits through the exactly-once file sink, so a
-restart neither passes an id twice nor skips one. One writer task writes a
-micro-batch's file, so bound the batch size with the landing stream's
-``maxFilesPerTrigger`` (or ``maxBytesPerTrigger``). Stage 2 takes files in
-modification-time order, so on stores whose timestamps have coarse (for
-example one-second) resolution, micro-batches must not finish within the
-same tick; a trigger interval above that resolution guarantees it.
+restart neither passes an id twice nor skips one. ``run_first_landed`` runs
+stage 2 after every stage-1 batch, so files are taken in batch order
+without relying on file timestamps. One writer task writes a micro-batch's
+file, so bound the batch size with the landing stream's
+``maxFilesPerTrigger`` (or ``maxBytesPerTrigger``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,12 +44,21 @@ def batch_firsts(rows: DataFrame, key: str = TRANSACTION_ID, loaded: str = LOADE
 
 
 def start_batch_firsts(
-    stream: DataFrame, firsts_dir: str, checkpoint_dir: str, available_now: bool = True
+    stream: DataFrame,
+    firsts_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    after_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
-    """Stage 1: write each micro-batch's first row per id as one file, once."""
+    """Stage 1: write each micro-batch's first row per id as one file, once.
+
+    ``after_batch`` runs after each batch's file is written.
+    """
 
     def write(rows: DataFrame, batch_id: int) -> None:
         write_batch_once(batch_firsts(rows).repartition(1), firsts_dir, batch_id)
+        if after_batch is not None:
+            after_batch(batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     if available_now:
@@ -82,14 +93,38 @@ def start_first_landed(
     return writer.start()
 
 
-def run_first_landed(stream: DataFrame, work_dir: str, available_now: bool = True) -> None:
-    """Run both stages under ``work_dir`` (``firsts``, ``out`` and checkpoints)."""
+def run_first_landed(stream: DataFrame, work_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Run both stages under ``work_dir`` (``firsts``, ``out`` and checkpoints).
+
+    Stage 2 runs to completion after every stage-1 micro-batch, so it only
+    ever finds that batch's file and takes files strictly in batch order,
+    whatever timestamps the store gives them. It also runs once before
+    stage 1 starts, to pass on a file written just before a stop.
+    """
     spark = stream.sparkSession
     root = work_dir.rstrip("/")
-    start_batch_firsts(stream, f"{root}/firsts", f"{root}/checkpoints/firsts", available_now).awaitTermination()
-    start_first_landed(
-        spark, f"{root}/firsts", f"{root}/out", f"{root}/checkpoints/out", stream.schema, available_now=available_now
-    ).awaitTermination()
+
+    def pass_new_ids(_batch_id: int | None = None) -> None:
+        start_first_landed(
+            spark, f"{root}/firsts", f"{root}/out", f"{root}/checkpoints/out", stream.schema
+        ).awaitTermination()
+
+    if _has_batches(spark, f"{root}/firsts"):
+        pass_new_ids()
+    query = start_batch_firsts(
+        stream, f"{root}/firsts", f"{root}/checkpoints/firsts", available_now, after_batch=pass_new_ids
+    )
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
+def _has_batches(spark: SparkSession, firsts_dir: str) -> bool:
+    try:
+        spark.read.parquet(f"{firsts_dir}/{BATCH}=*")
+    except AnalysisException:
+        return False
+    return True
 
 
 def read_first_landed(spark: SparkSession, work_dir: str) -> DataFrame:
