@@ -32,7 +32,9 @@ log = logging.getLogger("trailwin")
 
 
 def parse_args(argv: Sequence[str]) -> argparse.Namespace:
-    p = argparse.ArgumentParser(prog="trailwin", description="Validate transactions and write trailing-window features.")
+    p = argparse.ArgumentParser(
+        prog="trailwin", description="Validate transactions and write trailing-window features."
+    )
     p.add_argument("--transactions", required=True, help="folder of landed transactions")
     p.add_argument("--types", required=True, help="folder of the transaction type lookup")
     p.add_argument("--output", required=True, help="output folder for the feature CSV")

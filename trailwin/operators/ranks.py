@@ -74,7 +74,9 @@ def exact_quantiles_by(
     local = ranged.withColumn("_upto", F.sum("_c").over(in_segment))
     # Without group keys there is one offset row per partition: a proven bound.
     o = (F.broadcast(offsets) if not keys else offsets).alias("o")
-    joined = local.alias("l").join(o, _same(local.alias("l"), o, ["_pid", *keys]) if keys else F.col("l._pid") == F.col("o._pid"))
+    left = local.alias("l")
+    on = _same(left, o, ["_pid", *keys]) if keys else F.col("l._pid") == F.col("o._pid")
+    joined = left.join(o, on)
     placed = joined.select(
         *[F.col(f"l.{k}").alias(k) for k in keys],
         F.col("l._v").alias("_v"),
