@@ -299,3 +299,12 @@ def test_command_line_job_reads_parquet_and_rejects_bad_dates(spark, scratch, sm
     # The landed table breaks the not-null rule, so the gate stops the run.
     assert main([*base, "--format", "parquet", "--output", f"{scratch}/out"]) == 2
     assert main([*base, "--format", "parquet", "--output", f"{scratch}/out2", "--dates", "soon"]) == 1
+
+
+def test_daily_windows_for_backfills():
+    w = TrailingWindow.daily("2025-06-01", "2025-06-30", 7)
+    assert len(w.dates) == 30 and w.dates[0] == date(2025, 6, 1) and w.dates[-1] == D30
+    weekly = TrailingWindow.daily("2025-01-05", "2025-06-29", 7, step_days=7)
+    assert len(weekly.dates) == 26 and weekly.multiplicity() == 1
+    with pytest.raises(ValueError):
+        TrailingWindow.daily("2025-06-30", "2025-06-01")

@@ -76,6 +76,17 @@ class TrailingWindow:
         days_t = (days,) if isinstance(days, int) else tuple(days)
         return cls(tuple(dates), days_t)
 
+    @classmethod
+    def daily(
+        cls, first: str | date, last: str | date, days: int | Iterable[int] = 7, step_days: int = 1
+    ) -> "TrailingWindow":
+        """Windows as of every ``step_days``-th day from ``first`` through ``last``."""
+        start, end = _to_date(first), _to_date(last)
+        if end < start or step_days <= 0:
+            raise ValueError("need first <= last and a positive step")
+        count = (end - start).days // step_days + 1
+        return cls.of([start + timedelta(days=i * step_days) for i in range(count)], days)
+
     @classmethod
     def from_table(
         cls, df: DataFrame, column: str = REF_DATE, days: int | Iterable[int] = 7
