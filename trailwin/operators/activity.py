@@ -57,13 +57,18 @@ def type_direction_cube(rows: DataFrame, label: str = TYPE_LABEL, direction: str
     """Rows and amounts for each (type, direction), each type, each direction and all.
 
     ``all_types``/``all_directions`` mark the rolled-up column, which is then
-    NULL; a NULL in a row that is not rolled up is a real NULL value.
+    NULL; a NULL in a row that is not rolled up is a real NULL value. Rows are
+    first summed per (type, direction), so the cube expands a few hundred
+    partial rows rather than every input row.
     """
-    out = rows.cube(label, direction).agg(
+    finest = rows.groupBy(label, direction).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(_exact(AMOUNT)).alias("_s")
+    )
+    out = finest.cube(label, direction).agg(
         F.grouping(label).alias("_gt"),
         F.grouping(direction).alias("_gd"),
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(_exact(AMOUNT)).cast("double").alias("amount_sum"),
+        F.sum("_n").alias("rows"),
+        F.sum("_s").cast("double").alias("amount_sum"),
     )
     return out.select(
         label,
@@ -78,13 +83,16 @@ def type_direction_cube(rows: DataFrame, label: str = TYPE_LABEL, direction: str
 def monthly_rollup(rows: DataFrame, day: str = DATE, label: str = TYPE_LABEL) -> DataFrame:
     """Per (month, type), per month and overall: rows and amount total.
 
-    ``level`` is ``type``, ``month`` or ``all``. Rows without a date are left out.
+    ``level`` is ``type``, ``month`` or ``all``. Rows without a date are left
+    out. Rows are first summed per (month, type), so the rollup expands only
+    those partial rows.
     """
     dated = rows.where(F.col(day).isNotNull()).withColumn("month", month_of(day))
-    out = dated.rollup("month", label).agg(
+    finest = dated.groupBy("month", label).agg(F.count(F.lit(1)).alias("_n"), F.sum(_exact(AMOUNT)).alias("_s"))
+    out = finest.rollup("month", label).agg(
         F.grouping_id().alias("_g"),
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(_exact(AMOUNT)).cast("double").alias("amount_sum"),
+        F.sum("_n").alias("rows"),
+        F.sum("_s").cast("double").alias("amount_sum"),
     )
     level = F.when(F.col("_g") == 0, "type").when(F.col("_g") == 1, "month").otherwise("all")
     return out.select(level.alias("level"), "month", label, F.col("rows").cast("long"), "amount_sum")
