@@ -308,3 +308,14 @@ def test_daily_windows_for_backfills():
     assert len(weekly.dates) == 26 and weekly.multiplicity() == 1
     with pytest.raises(ValueError):
         TrailingWindow.daily("2025-06-30", "2025-06-01")
+
+
+def test_command_line_daily_backfill(spark, scratch):
+    from trailwin.__main__ import main
+
+    fact_csv, lookup_csv = f"{scratch}/fact", f"{scratch}/lookup"
+    spark.createDataFrame(GOLDEN_FACT, FACT).coalesce(1).write.csv(fact_csv, header=True)
+    spark.createDataFrame(GOLDEN_LOOKUP, LOOKUP).coalesce(1).write.csv(lookup_csv, header=True)
+    args = ["--transactions", fact_csv, "--types", lookup_csv, "--output", f"{scratch}/out"]
+    assert main([*args, "--daily", "2025-06-28", "2025-06-30"]) == 0
+    assert_same_rows(read_features_csv(spark, f"{scratch}/out").collect(), GOLDEN_OUT)

@@ -39,6 +39,7 @@ def parse_args(argv: Sequence[str]) -> argparse.Namespace:
     p.add_argument("--types", required=True, help="folder of the transaction type lookup")
     p.add_argument("--output", required=True, help="output folder for the feature CSV")
     p.add_argument("--dates", nargs="+", default=["2025-06-28", "2025-06-29", "2025-06-30"], help="reference dates")
+    p.add_argument("--daily", nargs=2, metavar=("FIRST", "LAST"), help="every day from FIRST to LAST instead of --dates")
     p.add_argument("--window-days", type=int, default=7, help="trailing window length in days")
     p.add_argument("--format", choices=["csv", "parquet"], default="csv", help="format of both inputs")
     p.add_argument("--overwrite", action="store_true", help="replace an existing output folder")
@@ -49,7 +50,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s %(message)s")
     try:
-        window = TrailingWindow.of(args.dates, args.window_days)
+        if args.daily:
+            window = TrailingWindow.daily(args.daily[0], args.daily[1], args.window_days)
+        else:
+            window = TrailingWindow.of(args.dates, args.window_days)
         spark = SparkSession.builder.appName("trailwin-features").getOrCreate()
         if args.format == "csv":
             facts, types = read_csv(spark, args.transactions), read_csv(spark, args.types)
