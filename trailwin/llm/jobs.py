@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trailwin.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
 from trailwin.llm.url_filters import ALLOW, BLOCK, UrlGlob, UrlRule, judge_urls
 from trailwin.sources.tables import read_table
 
@@ -27,3 +29,20 @@ URL_GLOBS = (
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every crawled page's URL."""
     return judge_urls(read_table(spark, folder, "pages"), URL_RULES, URL_GLOBS)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the labels of a held-out third.
+
+    ``held_out`` marks that third: ids whose CRC-32 leaves 1 when divided by 3.
+    """
+    documents = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = fit_toxicity(documents, read_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        "spans",
+    )

@@ -13,97 +13,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-WORDS_PER_SHINGLE = 5
-
-#: Texts are hashed in slices of about so many bytes, which bounds the temporary arrays.
-SLICE_BYTES = 1 << 20
-
-_BASE = 0x9E3779B97F4A7C15 | 1
-_SEPARATOR = np.zeros(256, dtype=bool)
-_SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
-
-
-def _byte_codes() -> np.ndarray:
-    """A fixed random 64-bit code for each byte, the same for both cases of A-Z."""
-    codes = np.random.default_rng(20).integers(1, 2**63, size=256, dtype=np.uint64)
-    codes[ord("A") : ord("Z") + 1] = codes[ord("a") : ord("z") + 1]
-    return codes
+from trailwin.llm.text_bytes import SpanHasher, mixed, text_slices, word_spans
 
+WORDS_PER_SHINGLE = 5
 
-_CODES = _byte_codes()
 _STEPS = np.random.default_rng(21).integers(1, 2**63, size=WORDS_PER_SHINGLE, dtype=np.uint64) | np.uint64(1)
-_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-
-def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64, at least ``length`` of each."""
-    size = 1 << max(length, SLICE_BYTES).bit_length()
-    if size not in _POWERS:
-        _POWERS.clear()
-        steps = []
-        for base in (_BASE, pow(_BASE, -1, 2**64)):
-            step = np.full(size, base, dtype=np.uint64)
-            step[0] = 1
-            steps.append(np.multiply.accumulate(step))
-        _POWERS[size] = (steps[0], steps[1])
-    return _POWERS[size]
-
-
-def mixed(values: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values evenly, one to one."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash each word of the texts ``data[offsets[i]:offsets[i + 1]]``.
-
-    Returns the hashes in order and, for each text, where its words begin in
-    them (one more entry than texts).
-    """
-    if not len(data):
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
-    inside = ~_SEPARATOR[data]
-    edge = np.zeros(len(data) + 1, dtype=bool)
-    edge[offsets] = True
-    before = np.empty(len(data), dtype=bool)
-    before[0] = True
-    np.logical_not(inside[:-1], out=before[1:])
-    starts = np.flatnonzero(inside & (before | edge[:-1]))
-    after = np.empty(len(data), dtype=bool)
-    after[-1] = True
-    np.logical_not(inside[1:], out=after[:-1])
-    ends = np.flatnonzero(inside & (after | edge[1:]))
-    powers, inverses = _powers(len(data))
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_CODES[data] * powers[: len(data)], out=sums[1:])
-    hashes = mixed((sums[ends + 1] - sums[starts]) * inverses[starts])
-    return hashes, np.searchsorted(starts, offsets)
-
-
-def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (first row, bytes, offsets) for runs of rows, each of about ``slice_bytes`` or one longer text."""
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
-    texts = texts.cast(pa.large_string()).fill_null("")
-    if not len(texts):
-        return
-    _, offset_buffer, data_buffer = texts.buffers()
-    offsets = np.frombuffer(offset_buffer, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(data_buffer, dtype=np.uint8) if data_buffer else np.zeros(0, dtype=np.uint8)
-    row = 0
-    while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + slice_bytes, side="right")) - 1)
-        yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
-        row = end
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text, in the order of the texts."""
     width = WORDS_PER_SHINGLE
     for _, data, offsets in text_slices(texts):
-        words, firsts = word_hashes(data, offsets)
+        starts, ends, firsts = word_spans(data, offsets)
+        words = SpanHasher(data).of(starts, ends)
         full = np.zeros(max(0, len(words) - width + 1), dtype=np.uint64)
         for k in range(width):
             full += words[k : k + len(full)] * _STEPS[k]
