@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailwin.llm.source_mix import mix_sources
 from trailwin.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
 from trailwin.llm.url_filters import ALLOW, BLOCK, UrlGlob, UrlRule, judge_urls
+from trailwin.llm.word_bpe import decoded_text, encode_documents, read_vocabulary
 from trailwin.sources.tables import read_table
 
 #: Address rules of the crawl; the longest that fits a URL decides.
@@ -46,3 +50,28 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
         "spans",
     )
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the training mix takes from each document, repeats counted."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    return mix_sources(documents).select(
+        "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.copies") * F.col("mix.size")).alias("taken"), "source", "mix.copies"
+    )
+
+
+def word_vocabulary() -> str:
+    """The word-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's BPE ids and of the text that they decode to."""
+    vocabulary = word_vocabulary()
+    encoded = encode_documents(read_table(spark, folder, "documents"), vocabulary)
+    return encoded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decoded_text(F.col("ids"), vocabulary, encoded), 256).alias("decoded_sha256"),
+    )
