@@ -29,7 +29,7 @@ TABLE_BITS = 20
 #: Lengths, in bytes, of the word beginnings that are features besides the whole word.
 STEMS = (4, 5, 6, 8)
 #: Most labelled documents that a model is fitted on; they are drawn by a hash of the id.
-MAX_TRAINING_DOCUMENTS = 10_000
+MAX_TRAINING_DOCUMENTS = 6_000
 #: Most words of clean documents, drawn at random, in the first training chain.
 MAX_CLEAN_WORDS = 100_000
 #: Words on either side of a labelled word that are trained on with it.
@@ -154,7 +154,7 @@ def _token_labels(chains: Chains, toxic: np.ndarray, sizes: int) -> np.ndarray:
     """
     of_text = np.repeat(np.arange(len(chains.firsts) - 1), np.diff(chains.firsts))
     in_toxic = toxic[of_text]
-    clean_words = np.bincount(chains.features[~in_toxic].ravel(), minlength=sizes)
+    clean_words = sum(np.bincount(column[~in_toxic], minlength=sizes) for column in chains.features.T)
     here = chains.features[in_toxic].astype(np.int64)
     each = np.unique((here + (of_text[in_toxic] * sizes)[:, None]).ravel()) % sizes
     found = np.bincount(each, minlength=sizes)
@@ -237,11 +237,21 @@ def fit_texts(texts: pd.Series, toxic: np.ndarray, max_clean_words: int = MAX_CL
     chosen = _near(labels) | some[of_text]
     model = _train(_parts(chains, of_text, chosen), labels[chosen])
     # Clean words that this model takes for toxic join the chain for a second fit.
-    mistaken = ~toxic[of_text] & (model.marginals(chains) > SUSPICIOUS / 2)
+    mistaken = ~toxic[of_text] & (_marginals_in_parts(model, chains) > SUSPICIOUS / 2)
     chosen |= _near(mistaken)
     return _train(_parts(chains, of_text, chosen), labels[chosen])
 
 
+def _marginals_in_parts(model: ToxicityModel, chains: Chains, texts: int = 200) -> np.ndarray:
+    """The marginals of all words, computed for some texts at a time to bound the memory."""
+    parts = [np.zeros(0)]
+    for row in range(0, len(chains.firsts) - 1, texts):
+        firsts = chains.firsts[row : row + texts + 1]
+        if firsts[-1] > firsts[0]:
+            parts.append(model.marginals(Chains(chains.features[firsts[0] : firsts[-1]], firsts - firsts[0])))
+    return np.concatenate(parts)
+
+
 def _near(marks: np.ndarray) -> np.ndarray:
     """The marked words and up to ``WINDOW`` words on either side."""
     counts = np.concatenate([np.zeros(WINDOW + 1, dtype=np.int64), np.cumsum(marks), np.full(WINDOW, marks.sum())])
