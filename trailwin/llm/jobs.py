@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailwin.llm.jaccard_join import near_duplicates
 from trailwin.llm.source_mix import mix_sources
 from trailwin.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
 from trailwin.llm.url_filters import ALLOW, BLOCK, UrlGlob, UrlRule, judge_urls
-from trailwin.llm.word_bpe import decoded_text, encode_documents, read_vocabulary
+from trailwin.llm.word_bpe import encode_documents, read_vocabulary
 from trailwin.sources.tables import read_table
 
 #: Address rules of the crawl; the longest that fits a URL decides.
@@ -67,11 +68,15 @@ def word_vocabulary() -> str:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's BPE ids and of the text that they decode to."""
-    vocabulary = word_vocabulary()
-    encoded = encode_documents(read_table(spark, folder, "documents"), vocabulary)
+    encoded = encode_documents(read_table(spark, folder, "documents"), word_vocabulary(), decode=True)
     return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded_text(F.col("ids"), vocabulary, encoded), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_duplicates(read_table(spark, folder, "documents"))
