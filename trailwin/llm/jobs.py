@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailwin.llm.fingerprints import fingerprint_documents
 from trailwin.llm.jaccard_join import near_duplicates
+from trailwin.llm.line_dedup import remove_repeated_lines
+from trailwin.llm.secret_scan import KINDS, fit_secret_network, scan_secrets
 from trailwin.llm.source_mix import mix_sources
 from trailwin.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
 from trailwin.llm.url_filters import ALLOW, BLOCK, UrlGlob, UrlRule, judge_urls
@@ -80,3 +83,35 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def line_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the later copies of repeated runs of lines."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_lines(documents, removed="removed_lines")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with their likeness."""
+    return fingerprint_documents(read_table(spark, folder, "documents"))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers and places of the secrets in every document.
+
+    A place is written ``kind:start:end``; ``base_sha256`` digests those of the
+    fixed rules, ``spans`` lists all.
+    """
+    documents = read_table(spark, folder, "documents")
+    findings = F.col("findings")
+    rules = F.filter(findings, lambda f: f["kind"] != KINDS[-1])
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(findings, lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def places(found: Column) -> Column:
+        return F.array_join(F.transform(found, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+    return scan_secrets(documents, fit_secret_network(documents)).select(
+        "doc_id", *[number(kind) for kind in KINDS[:-1]], F.sha2(places(rules), 256).alias("base_sha256"), places(findings).alias("spans")
+    )
