@@ -1,4 +1,4 @@
-"""Connected components of a graph of links, and joins with small tables."""
+"""Connected components of a graph of links."""
 
 from __future__ import annotations
 
@@ -7,14 +7,6 @@ from pyspark.sql import functions as F
 
 from trailwin.sources.tables import ensure_checkpoint_dir
 
-#: A table of two or three numbers a row is broadcast up to this many rows (about 100 MB in memory).
-BROADCAST_ROWS = 3_000_000
-
-
-def broadcast_if_small(table: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a checkpointed table of few short columns for broadcasting if it has ``most`` rows or fewer."""
-    return F.broadcast(table) if table.limit(most + 1).count() <= most else table
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` that a link of ``links`` (columns ``a`` and ``b``) touches with its ``component``.

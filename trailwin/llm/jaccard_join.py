@@ -13,7 +13,7 @@ are candidates. Two things keep candidates few:
   tokens they share at least; pairs with fewer are dropped before verification.
 
 Large groups of near copies are never expanded into pairs. Documents with the
-same first token form a cluster; a document becomes a candidate for a cluster as
+same smallest token form a cluster; a document becomes a candidate for a cluster as
 a whole, and is compared there with all members at once through an inverted
 index. Only links that connect something new leave the task.
 """
@@ -27,9 +27,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailwin.llm.graphs import broadcast_if_small, connected_components
+from trailwin.llm.graphs import connected_components
 from trailwin.llm.shingles import shingle_sets
 from trailwin.llm.text_bytes import mixed
+from trailwin.operators.joins import broadcast_if_small
 from trailwin.sources.tables import ensure_checkpoint_dir
 
 #: A token counts as costly from this many different documents on.
@@ -40,6 +41,8 @@ COSTLY_IN_BATCH = 3
 COSTLY_TOKENS = 500_000
 #: Members of a cluster that are indexed together; larger clusters are split.
 CLUSTER_MEMBERS = 2_000
+#: Rows of ids that are broadcast (about 100 MB in memory); longer tables are joined by a shuffle.
+BROADCAST_ROWS = 3_000_000
 #: Candidates that a task expands at a time.
 EXPANDED_AT_ONCE = 2_000_000
 
@@ -94,8 +97,8 @@ def _prefixes(tokens: np.ndarray, costly: np.ndarray) -> np.ndarray:
 def _candidates(tokens: np.ndarray, ids: np.ndarray, sizes: np.ndarray, clusters: np.ndarray) -> Iterator[tuple]:
     """For documents that share a token: (document, later cluster, shared tokens that a link needs).
 
-    A pair of clusters is looked at from the smaller one, so each pair of
-    documents of different clusters occurs once for each token.
+    A pair of clusters is looked at from the one with the lower number, so each
+    pair of documents of different clusters occurs once for each token.
     """
     order = np.lexsort((clusters, tokens))
     tokens, ids, sizes, clusters = tokens[order], ids[order], sizes[order], clusters[order]
@@ -188,6 +191,17 @@ def _links(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
+def _from_the_smaller(asking: DataFrame, members: DataFrame) -> DataFrame:
+    """Let the members of a cluster ask instead, where more documents of another cluster ask it than it has."""
+    pairs = asking.join(members.select("id", F.col("cluster").alias("home")), "id")
+    sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
+    turned = pairs.groupBy("home", "cluster").agg(F.count(F.lit(1)).alias("asks")).join(sizes, "cluster").where("asks > n").select("home", "cluster")
+    return (
+        pairs.join(turned, ["home", "cluster"], "left_anti").select("id", "cluster")
+        .unionByName(turned.join(members, "cluster").select("id", F.col("home").alias("cluster")))
+    )
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Groups of near duplicates: the id, ``n_shingles`` and ``component_id``, one row per input row.
 
@@ -218,8 +232,10 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
             for whole in shingle_sets(batch.column(1)):
                 maybe = marks[whole & np.uint64(len(marks) - 1)]
                 maybe[maybe] = np.isin(whole[maybe], last.value, assume_unique=True) if maybe.any() else False
-                tokens.append(_prefixes(whole, maybe) if len(whole) else whole)
-                clusters.append(int(tokens[-1][0]) >> 32 if len(whole) else 0)
+                # A mark made from the smallest token goes with the prefix: where it arrives, the cluster's members meet.
+                mark = mixed(whole[:1])
+                tokens.append(np.concatenate([mark, _prefixes(whole, maybe)]) if len(whole) else whole)
+                clusters.append(int(mark[0]) >> 32 if len(whole) else 0)
                 sizes.append(len(whole))
             lengths = [len(t) for t in tokens[1:]]
             token = np.concatenate(tokens)
@@ -254,7 +270,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
             )
 
     copies = sets.where("n > 0 AND id is not null").select("id").distinct().join(firsts.select(F.col("first").alias("id")), "id", "left_anti")
-    different = rows.where("id is not null").join(broadcast_if_small(copies.checkpoint()), "id", "left_anti")
+    different = rows.where("id is not null").join(broadcast_if_small(copies.checkpoint(), BROADCAST_ROWS), "id", "left_anti")
     dealt = (
         different.mapInArrow(prefixes, "bucket int, token binary, id binary, n binary, cluster binary")
         .repartition(parts, "bucket").mapInArrow(shared, "id long, cluster long, need int")
@@ -265,6 +281,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     # Where each document is indexed, and where it asks for similar ones.
     members = dealt.where("NOT asks").select("id", "cluster")
     asking = dealt.where("asks").select("id", "cluster")
+    asking = _from_the_smaller(asking, members)
     sizes = members.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / CLUSTER_MEMBERS).cast("int").alias("chunks"), F.count(F.lit(1)).alias("n"))
     asked = asking.select("cluster").distinct().withColumn("asked", F.lit(True))
     sizes = sizes.join(asked, "cluster", "left").where("n > 1 OR asked")
@@ -286,7 +303,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("places"), tokens], ["id", "places", "tokens"])
 
     links = (
-        different.join(broadcast_if_small(places), "id").select("id", "text", "places")
+        different.join(broadcast_if_small(places, BROADCAST_ROWS), "id").select("id", "text", "places")
         .mapInArrow(token_sets, "id long, places array<struct<place: long, asks: boolean>>, tokens binary")
         .select("id", "tokens", F.inline("places"))
         .repartition(parts, "place").sortWithinPartitions("asks").select("asks", "id", "tokens")
@@ -301,3 +318,18 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         sets.join(known, ["key", "key2"], "left")
         .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
     )
+
+
+def one_of_each_group(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Keep the document with the smallest id of each group of near duplicates, with all columns.
+
+    Of rows that share an id one stays; rows without an id all stay.
+    """
+    groups = near_duplicates(documents, id_column, text_column).where(F.col(id_column).isNotNull()).checkpoint()
+    copies = groups.where(F.col("component_id") != F.col(id_column)).select(id_column).distinct().checkpoint()
+    kept = documents.join(broadcast_if_small(copies, BROADCAST_ROWS), id_column, "left_anti")
+    repeated = groups.groupBy(id_column).count().where("count > 1").select(id_column).checkpoint()
+    if not repeated.isEmpty():
+        once, several = (kept.join(repeated, id_column, how) for how in ("left_anti", "left_semi"))
+        kept = once.unionByName(several.dropDuplicates([id_column]))
+    return kept.select(documents.columns)

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailwin.llm.embedding_dedup import near_vectors
 from trailwin.llm.fingerprints import fingerprint_documents
 from trailwin.llm.jaccard_join import near_duplicates
 from trailwin.llm.line_dedup import remove_repeated_lines
@@ -14,8 +15,9 @@ from trailwin.llm.secret_scan import KINDS, fit_secret_network, scan_secrets
 from trailwin.llm.source_mix import mix_sources
 from trailwin.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
 from trailwin.llm.url_filters import ALLOW, BLOCK, UrlGlob, UrlRule, judge_urls
+from trailwin.llm.warc import read_warc, write_warc
 from trailwin.llm.word_bpe import encode_documents, read_vocabulary
-from trailwin.sources.tables import read_table
+from trailwin.sources.tables import new_run_dir, read_table
 
 #: Address rules of the crawl; the longest that fits a URL decides.
 URL_RULES = (
@@ -115,3 +117,21 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     return scan_secrets(documents, fit_secret_network(documents)).select(
         "doc_id", *[number(kind) for kind in KINDS[:-1]], F.sha2(places(rules), 256).alias("base_sha256"), places(findings).alias("spans")
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the WARC archives of all pages say about each page after writing and reading them."""
+    archive = new_run_dir(spark, "warc")
+    write_warc(read_table(spark, folder, "pages"), archive)
+
+    def page(urn: str) -> Column:
+        return F.regexp_extract(urn, r"^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
+
+    return read_warc(spark, archive).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "uri"
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings that point in nearly the same direction."""
+    return near_vectors(read_table(spark, folder, "embeddings"))
