@@ -26,8 +26,9 @@ def test_ids_and_text_equal_the_tokenizer(spark, common_words):
     rows = [(i if i % 50 else None, t, "x") for i, t in enumerate(texts)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, ids string")
     vocabulary = read_vocabulary(PATH)
-    encoded = encode_documents(documents, vocabulary, common_words=common_words)
+    encoded = encode_documents(documents, vocabulary, common_words=common_words, decode=True)
     got = encoded.withColumn("text", decoded_text(F.col("ids"), vocabulary, encoded)).collect()
+    assert all(r.decoded == r.text for r in got)
     tokenizer = Tokenizer.from_file(PATH)
     expected = []
     for i, text, _ in rows:

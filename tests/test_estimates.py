@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from trailwin.operators import profiling as px
 from trailwin.operators import sketches as sx
 from trailwin.plans import reports as pr
-from trailwin.plans.common import enriched, raw_transactions, typed
+from trailwin.plans.common import enriched, raw_records, typed
 
 
 def test_heavy_hitters_bounds(spark, mid_dir):
-    raw = raw_transactions(spark, mid_dir)
+    raw = raw_records(spark, mid_dir)
     n = raw.count()
     exact = {r[0]: r[1] for r in raw.groupBy("customer_id").count().collect() if r[0] is not None}
     got = {r.customer_id: r.est_rows for r in pr.approx_heavy_customers(spark, mid_dir).collect()}

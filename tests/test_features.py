@@ -13,13 +13,13 @@ from trailwin.operators.windows import TrailingWindow
 from trailwin.plans import features as pf
 from trailwin.plans.feature_job import read_features_csv, run_feature_job
 from trailwin.sources.csv_files import read_csv
-from trailwin.sources.transactions import enrich, lowercase_labels, typed_transactions
+from trailwin.sources.landed import enrich, lowercase_labels, typed_records
 
 FACT = "customer_id string, transaction_id string, transaction_date string, credit_debit_code string, transaction_type_code string, transaction_value string"
 LOOKUP = "transaction_type_code string, transaction_type string"
 D28, D29, D30 = date(2025, 6, 28), date(2025, 6, 29), date(2025, 6, 30)
 
-# Invented lookup and transactions that give the nine sample output rows.
+# Invented lookup and records that give the nine sample output rows.
 GOLDEN_LOOKUP = [("WRA", "Wire"), ("WRB", "WIRE"), ("CRD", "Card"), ("CSH", "Cash")]
 GOLDEN_FACT = [
     ("ABC", "G01", "2025-06-21", "D", "CRD", "999.0"),
@@ -49,7 +49,7 @@ GOLDEN_OUT = [
 
 
 def features_of(spark, fact_rows, lookup_rows, dates=(D28, D29, D30), days=7, strategy="auto"):
-    fact = typed_transactions(spark.createDataFrame(fact_rows, FACT))
+    fact = typed_records(spark.createDataFrame(fact_rows, FACT))
     lookup = lowercase_labels(spark.createDataFrame(lookup_rows, LOOKUP))
     window = TrailingWindow.of(dates, days)
     return fx.trailing_features(enrich(fact, lookup), window, fx.flagship_features(), strategy=strategy)
@@ -150,7 +150,7 @@ def test_null_customer_is_its_own_group(spark):
 
 
 def test_column_clashes_are_named(spark):
-    fact = typed_transactions(spark.createDataFrame([("A", "1", "2025-06-29", "C", "W", "1")], FACT))
+    fact = typed_records(spark.createDataFrame([("A", "1", "2025-06-29", "C", "W", "1")], FACT))
     lookup = lowercase_labels(spark.createDataFrame([("W", "wire")], LOOKUP))
     with pytest.raises(ValueError, match="transaction_type"):
         enrich(fact.withColumn("transaction_type", F.lit("x")), lookup)
@@ -203,7 +203,7 @@ def test_daily_rollup_sums_to_the_window(spark, small_dir):
     daily = pf.customer_daily_rollup(spark, small_dir)
     window = daily.where(F.col("transaction_date").between(date(2025, 6, 24), D30))
     summed = window.groupBy("customer_id").agg(
-        F.sum("wire_credits"), F.sum("wire_debits"), F.sum(F.col("card_value").cast("decimal(28,6)")).cast("double")
+        F.sum("wire_credits"), F.sum("wire_debits"), F.sum(F.col("card_value").cast("decimal(38,12)")).cast("double")
     )
     flagship = [
         (r.customer_id, r.feature_1, r.feature_2, r.feature_3)
@@ -240,7 +240,7 @@ def test_auto_strategy_follows_windows_per_day(spark, small_dir):
 
 def test_sources_with_other_column_names_map_onto_the_job(spark, small_dir):
     from trailwin.sources.tables import read_table
-    from trailwin.sources.transactions import rename_columns
+    from trailwin.sources.landed import rename_columns
 
     # A made-up source naming the same fields differently.
     names = {
@@ -255,7 +255,7 @@ def test_sources_with_other_column_names_map_onto_the_job(spark, small_dir):
     mapped = rename_columns(source, {v: k for k, v in names.items()})
     lookup = lowercase_labels(read_table(spark, small_dir, "txn_types"))
     window = TrailingWindow.of([D28, D29, D30])
-    got = fx.trailing_features(enrich(typed_transactions(mapped), lookup), window, fx.flagship_features())
+    got = fx.trailing_features(enrich(typed_records(mapped), lookup), window, fx.flagship_features())
     assert_same_rows(got.collect(), pf.trailing_features(spark, small_dir).collect())
 
 
@@ -265,7 +265,7 @@ def test_command_line_job(spark, scratch):
     fact_csv, lookup_csv = f"{scratch}/fact", f"{scratch}/lookup"
     spark.createDataFrame(GOLDEN_FACT, FACT).coalesce(1).write.csv(fact_csv, header=True)
     spark.createDataFrame(GOLDEN_LOOKUP, LOOKUP).coalesce(1).write.csv(lookup_csv, header=True)
-    args = ["--transactions", fact_csv, "--types", lookup_csv, "--output", f"{scratch}/out"]
+    args = ["--records", fact_csv, "--types", lookup_csv, "--output", f"{scratch}/out"]
     assert main(args) == 0
     back = read_features_csv(spark, f"{scratch}/out").collect()
     assert_same_rows(back, GOLDEN_OUT)
@@ -276,7 +276,7 @@ def test_command_line_job(spark, scratch):
     spark.createDataFrame(GOLDEN_FACT + [("ABC", "G99", "2025-06-29", "C", "CRD", "-1")], FACT).coalesce(1).write.csv(
         bad, header=True
     )
-    assert main(["--transactions", bad, "--types", lookup_csv, "--output", f"{scratch}/out2"]) == 2
+    assert main(["--records", bad, "--types", lookup_csv, "--output", f"{scratch}/out2"]) == 2
 
 
 def test_double_sums_keep_nan_and_exact_sums_leave_it_out(spark):
@@ -287,7 +287,7 @@ def test_double_sums_keep_nan_and_exact_sums_leave_it_out(spark):
     )
     window = TrailingWindow.of([D30])
     plain = fx.trailing_features(rows, window, fx.flagship_features()).first()
-    exact = fx.trailing_features(rows, window, fx.flagship_features(exact_scale=6)).first()
+    exact = fx.trailing_features(rows, window, fx.flagship_features(exact_scale=12)).first()
     assert plain.feature_3 != plain.feature_3  # NaN
     assert exact.feature_3 == 2.5
 
@@ -295,7 +295,7 @@ def test_double_sums_keep_nan_and_exact_sums_leave_it_out(spark):
 def test_command_line_job_reads_parquet_and_rejects_bad_dates(spark, scratch, small_dir):
     from trailwin.__main__ import main
 
-    base = ["--transactions", f"{small_dir}/txn_raw.parquet", "--types", f"{small_dir}/txn_types.parquet"]
+    base = ["--records", f"{small_dir}/txn_raw.parquet", "--types", f"{small_dir}/txn_types.parquet"]
     # The landed table breaks the not-null rule, so the gate stops the run.
     assert main([*base, "--format", "parquet", "--output", f"{scratch}/out"]) == 2
     assert main([*base, "--format", "parquet", "--output", f"{scratch}/out2", "--dates", "soon"]) == 1
@@ -316,6 +316,6 @@ def test_command_line_daily_backfill(spark, scratch):
     fact_csv, lookup_csv = f"{scratch}/fact", f"{scratch}/lookup"
     spark.createDataFrame(GOLDEN_FACT, FACT).coalesce(1).write.csv(fact_csv, header=True)
     spark.createDataFrame(GOLDEN_LOOKUP, LOOKUP).coalesce(1).write.csv(lookup_csv, header=True)
-    args = ["--transactions", fact_csv, "--types", lookup_csv, "--output", f"{scratch}/out"]
+    args = ["--records", fact_csv, "--types", lookup_csv, "--output", f"{scratch}/out"]
     assert main([*args, "--daily", "2025-06-28", "2025-06-30"]) == 0
     assert_same_rows(read_features_csv(spark, f"{scratch}/out").collect(), GOLDEN_OUT)

@@ -1,6 +1,6 @@
 """Repeats, corrections and the latest-version table.
 
-All transactions below are made up for the tests.
+All records below are made up for the tests.
 """
 
 from __future__ import annotations
@@ -11,13 +11,13 @@ from datetime import datetime
 from tests.conftest import assert_same_rows
 from trailwin.operators import history as hx
 from trailwin.plans import ingest as pi
-from trailwin.plans.common import raw_transactions
+from trailwin.plans.common import raw_records
 
 SCHEMA = "transaction_id string, customer_id string, transaction_value string, loaded_at timestamp"
 
 
 def test_merge_in_any_order_gives_the_same_table(spark, small_dir):
-    raw = raw_transactions(spark, small_dir)
+    raw = raw_records(spark, small_dir)
     expected = hx.latest_versions(raw)
     parts = raw.randomSplit([1.0, 1.0, 1.0], seed=3)
     order = list(range(3))
@@ -31,7 +31,7 @@ def test_merge_in_any_order_gives_the_same_table(spark, small_dir):
 
 def test_latest_versions_query_keeps_the_last_landed_row(spark, small_dir):
     got = {r.transaction_id: r for r in pi.latest_transaction_versions(spark, small_dir).collect()}
-    raw = raw_transactions(spark, small_dir).collect()
+    raw = raw_records(spark, small_dir).collect()
     last, count = {}, {}
     for r in raw:
         if r.transaction_id is None:
@@ -64,5 +64,5 @@ def test_near_duplicate_ids(spark):
 
 def test_narrow_duplicate_search_equals_the_direct_one(spark, mid_dir, odd_dir):
     for folder in (mid_dir, odd_dir):
-        raw = raw_transactions(spark, folder)
+        raw = raw_records(spark, folder)
         assert_same_rows(hx.duplicate_rows(raw, narrow=True).collect(), hx.duplicate_rows(raw).collect())

@@ -13,11 +13,11 @@ from tests.conftest import assert_same_rows
 from trailwin.operators import features as fx
 from trailwin.plans import feature_job as fj
 from trailwin.plans import features as pf
-from trailwin.plans.common import raw_transactions, transaction_types
+from trailwin.plans.common import raw_records, transaction_types
 from trailwin.sources import drops as dx
 from trailwin.sources.csv_files import read_csv, with_line_numbers, write_csv
 from trailwin.sources.tables import read_table
-from trailwin.sources.transactions import typed_transactions
+from trailwin.sources.landed import typed_records
 
 REQUIRED = ["customer_id", "transaction_id", "transaction_date", "credit_debit_code", "transaction_type_code", "transaction_value"]
 
@@ -91,7 +91,7 @@ def test_drop_reader_matches_brute_force(spark, small_dir):
         "file_name string, line_no long, customer_id string, transaction_id string, transaction_date string, "
         "credit_debit_code string, transaction_type_code string, transaction_value string, channel string",
     )
-    expected = typed_transactions(expected).collect()
+    expected = typed_records(expected).collect()
     assert_same_rows(dx.read_drops(lines).records.collect(), expected)
 
 
@@ -133,7 +133,7 @@ def test_partitioned_write_replaces_only_written_dates(spark, scratch):
 
 
 def test_incremental_refresh_survives_a_stop(spark, small_dir, scratch):
-    raw = raw_transactions(spark, small_dir)
+    raw = raw_records(spark, small_dir)
     lookup = transaction_types(spark, small_dir)
     refresh = fj.FeatureRefresh(spark, f"{scratch}/state")
     cut = F.timestamp_micros(F.lit(1_746_057_600_000_000))  # 2025-05-01 00:00 UTC
@@ -157,7 +157,7 @@ def test_drop_file_validation_matches_brute_force(spark, small_dir):
 
     lines = read_table(spark, small_dir, "txn_drops")
     lookup = {r[0] for r in read_table(spark, small_dir, "txn_types").collect() if r[0] is not None}
-    typed = typed_transactions(
+    typed = typed_records(
         spark.createDataFrame(
             brute_force_drops(lines.collect()),
             "file_name string, line_no long, customer_id string, transaction_id string, transaction_date string, "
@@ -185,7 +185,7 @@ def test_drop_file_validation_matches_brute_force(spark, small_dir):
 
 def test_typed_table_prunes_partitions(spark, small_dir, scratch):
     from trailwin.operators.windows import TrailingWindow
-    from trailwin.sources.transactions import enrich, lowercase_labels, write_typed_table
+    from trailwin.sources.landed import enrich, lowercase_labels, write_typed_table
 
     path = f"{scratch}/typed"
     write_typed_table(read_table(spark, small_dir, "txn_raw"), path)

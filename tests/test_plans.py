@@ -70,7 +70,7 @@ def test_no_cartesian_product_or_python_in_plans(spark, small_dir, name):
 
 def test_lookup_join_falls_back_above_the_broadcast_bound(spark, small_dir):
     from trailwin.plans.common import transaction_types, typed
-    from trailwin.sources.transactions import enrich
+    from trailwin.sources.landed import enrich
 
     facts, lookup = typed(spark, small_dir), transaction_types(spark, small_dir)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -21,7 +21,7 @@ from tests.test_io import REQUIRED, brute_force_drops
 from trailwin.operators import features as fx
 from trailwin.sources import drops as dx
 from trailwin.operators.windows import TrailingWindow
-from trailwin.sources.transactions import enrich, lowercase_labels, typed_transactions
+from trailwin.sources.landed import enrich, lowercase_labels, typed_records
 
 FACT = "customer_id string, transaction_id string, transaction_date string, credit_debit_code string, transaction_type_code string, transaction_value string"
 LOOKUP = [("W", "Wire"), ("W", "WIRE"), ("K", "card"), ("X", " card"), ("N", None)]
@@ -92,7 +92,7 @@ def brute_force(rows, dates, days):
 def test_features_equal_brute_force(spark, rows, offsets, days, parts):
     dates = [START + timedelta(days=k) for k in offsets]
     expected = brute_force(rows, dates, days)
-    fact = typed_transactions(spark.createDataFrame(rows, FACT).repartition(parts))
+    fact = typed_records(spark.createDataFrame(rows, FACT).repartition(parts))
     lookup = lowercase_labels(spark.createDataFrame(LOOKUP, "transaction_type_code string, transaction_type string"))
     window = TrailingWindow.of(dates, days)
     for strategy in ("join", "rollup"):
@@ -141,4 +141,4 @@ def test_drop_reader_equals_csv_module(spark, files):
         "credit_debit_code string, transaction_type_code string, transaction_value string, channel string",
     )
     got = dx.read_drops(lines).records.collect()
-    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, typed_transactions(expected).collect()), key=str)
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, typed_records(expected).collect()), key=str)

@@ -1,6 +1,6 @@
 """Validation rules, the one-pass report and the gate.
 
-All transactions and lookup rows below are made up for the tests.
+All records and lookup rows below are made up for the tests.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trailwin.operators import quality as qx
 from trailwin.plans.feature_job import run_feature_job
-from trailwin.sources.transactions import lowercase_labels, typed_transactions
+from trailwin.sources.landed import lowercase_labels, typed_records
 
 FACT = "customer_id string, transaction_id string, transaction_date string, credit_debit_code string, transaction_type_code string, transaction_value string"
 LOOKUP = "transaction_type_code string, transaction_type string"
@@ -23,7 +23,7 @@ def report_of(spark, rows, lookup=(("W", "wire"),), drop=None):
     fact = spark.createDataFrame(list(rows), FACT)
     if drop:
         fact = fact.drop(drop)
-    typed = typed_transactions(fact)
+    typed = typed_records(fact)
     lk = lowercase_labels(spark.createDataFrame(list(lookup), LOOKUP))
     return {(r.rule, r.column_name): r.violations for r in qx.validation_report(typed, lk).collect()}
 
@@ -67,14 +67,14 @@ def test_missing_column_skips_row_rules(spark):
 def test_new_column_warns(spark):
     fact = spark.createDataFrame([GOOD], FACT).withColumn("channel", F.lit("web"))
     lk = lowercase_labels(spark.createDataFrame([("W", "wire")], LOOKUP))
-    rows = qx.validation_report(typed_transactions(fact), lk).collect()
+    rows = qx.validation_report(typed_records(fact), lk).collect()
     warnings = qx.enforce(rows)
     assert [r.column_name for r in warnings] == ["channel"]
 
 
 def test_gate_fails_at_lowest_position(spark):
     rows = [("A", "T1", "2025-06-29", "X", "ZZ", "-1"), (None, "T2", "2025-06-29", "C", "W", "1")]
-    fact = typed_transactions(spark.createDataFrame(rows, FACT))
+    fact = typed_records(spark.createDataFrame(rows, FACT))
     lk = lowercase_labels(spark.createDataFrame([("W", "wire")], LOOKUP))
     with pytest.raises(qx.ValidationError) as err:
         qx.enforce(qx.validation_report(fact, lk).collect())
@@ -106,7 +106,7 @@ def test_orphans_and_bad_directions(spark):
 
 def test_quarantine_reasons(spark):
     rows = [GOOD, (None, "T2", "2025-06-29", "X", "W", "-1")]
-    fact = typed_transactions(spark.createDataFrame(rows, FACT))
+    fact = typed_records(spark.createDataFrame(rows, FACT))
     lk = spark.createDataFrame([("W", "wire")], LOOKUP)
     reasons = {r.transaction_id: r.reasons for r in qx.with_violation_reasons(fact, lk).collect()}
     assert reasons["T1"] == []

@@ -13,7 +13,7 @@ from trailwin.operators.quality import ValidationError, enforce, validation_repo
 from trailwin.operators.windows import TrailingWindow
 from trailwin.plans.feature_job import FeatureRefresh, run_feature_job
 from trailwin.sources.csv_files import read_csv, write_csv
-from trailwin.sources.transactions import enrich, lowercase_labels, typed_transactions
+from trailwin.sources.landed import enrich, lowercase_labels, typed_records
 
 __version__ = "0.1.0"
 
@@ -31,7 +31,7 @@ __all__ = [
     "run_feature_job",
     "sum_feature",
     "trailing_features",
-    "typed_transactions",
+    "typed_records",
     "validation_report",
     "write_csv",
 ]

@@ -1,11 +1,11 @@
 """Run the feature job from the command line.
 
-    python -m trailwin --transactions data/transactions/ --types data/types/ --output out/features/
+    python -m trailwin --records data/records/ --types data/types/ --output out/features/
 
 or on a cluster, shipping the package as a zip:
 
     spark-submit --py-files trailwin.zip trailwin/__main__.py \\
-        --transactions s3://bucket/landing/transactions/ \\
+        --records s3://bucket/landing/records/ \\
         --types s3://bucket/landing/transaction_types/ \\
         --output s3://bucket/features/2025-06-30/ \\
         --dates 2025-06-28 2025-06-29 2025-06-30 --window-days 7
@@ -33,9 +33,9 @@ log = logging.getLogger("trailwin")
 
 def parse_args(argv: Sequence[str]) -> argparse.Namespace:
     p = argparse.ArgumentParser(
-        prog="trailwin", description="Validate transactions and write trailing-window features."
+        prog="trailwin", description="Validate records and write trailing-window features."
     )
-    p.add_argument("--transactions", required=True, help="folder of landed transactions")
+    p.add_argument("--records", required=True, help="folder of landed records")
     p.add_argument("--types", required=True, help="folder of the transaction type lookup")
     p.add_argument("--output", required=True, help="output folder for the feature CSV")
     p.add_argument("--dates", nargs="+", default=["2025-06-28", "2025-06-29", "2025-06-30"], help="reference dates")
@@ -56,9 +56,9 @@ def main(argv: Sequence[str] | None = None) -> int:
             window = TrailingWindow.of(args.dates, args.window_days)
         spark = SparkSession.builder.appName("trailwin-features").getOrCreate()
         if args.format == "csv":
-            facts, types = read_csv(spark, args.transactions), read_csv(spark, args.types)
+            facts, types = read_csv(spark, args.records), read_csv(spark, args.types)
         else:
-            facts, types = spark.read.parquet(args.transactions), spark.read.parquet(args.types)
+            facts, types = spark.read.parquet(args.records), spark.read.parquet(args.types)
         result = run_feature_job(facts, types, args.output, window, overwrite=args.overwrite)
     except Exception:
         log.exception("feature job failed")

@@ -22,17 +22,17 @@ def sum_where(value: Column, cond: Column, exact_scale: int | None = None) -> Co
 
     Summed, this gives NULL only when every row matched ``cond`` and had a NULL
     value: any non-matching row adds 0. With ``exact_scale`` the value is
-    carried as DECIMAL(28, scale), so sums do not depend on row order or
+    carried as DECIMAL(38, scale), so sums do not depend on row order or
     partitioning; cast the total back to DOUBLE.
     """
     if exact_scale is not None:
-        value = value.try_cast(f"decimal(28,{exact_scale})")
-        zero = F.lit(0).cast(f"decimal(28,{exact_scale})")
+        value = value.try_cast(f"decimal(38,{exact_scale})")
+        zero = F.lit(0).cast(f"decimal(38,{exact_scale})")
     else:
         zero = F.lit(0.0)
     return F.when(cond, value).otherwise(zero)
 
 
-def exact_sum(value: Column, scale: int = 6) -> Column:
+def exact_sum(value: Column, scale: int = 12) -> Column:
     """Order-independent SUM of a DOUBLE, returned as DOUBLE (NULL when no value)."""
-    return F.sum(value.try_cast(f"decimal(28,{scale})")).cast("double")
+    return F.sum(value.try_cast(f"decimal(38,{scale})")).cast("double")

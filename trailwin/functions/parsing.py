@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Layouts accepted for landed text.
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-PLAIN_NUMBER_PATTERN = r"^-?\d+(\.\d+)?$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
+PLAIN_NUMBER_PATTERN = r"^-?\d+(\.\d+)?\z"
 # A comma that is followed by an even number of double quotes lies outside
 # any quoted value.
 COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -31,7 +31,7 @@ def parse_iso_date(c: Column | str) -> Column:
     ``2025-02-30``, ``2025/03/11``, ``20250306`` and empty text all give NULL.
     Because only this fixed-width layout parses, a text range filter on the raw
     column selects exactly the rows whose parsed date lies in a date range
-    (see :func:`trailwin.sources.transactions.restrict_dates`).
+    (see :func:`trailwin.sources.landed.restrict_dates`).
     """
     c = _col(c)
     return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))

@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Most words in the table that every task receives.
-COMMON_WORDS = 200_000
-#: Occurrences in one batch of documents from which a word may be common.
-COMMON_IN_BATCH = 8
-#: White space that ends a word before encoding: the six ASCII characters.
-_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+COMMON_WORDS = 800_000
+#: Occurrences in a run of ``COUNTED_TEXTS`` documents from which a word may be common.
+COMMON_IN_RUN = 4
+COUNTED_TEXTS = 4_000
+#: Words that the tokenizer is given at a time.
+ENCODED_AT_ONCE = 5_000
 
 
 def read_vocabulary(path: str) -> str:
@@ -49,12 +50,25 @@ def _tokenizer(vocabulary: str) -> Tokenizer:
 
 def _encoded(vocabulary: str, words: list[bytes]) -> list[bytes]:
     """The ids of each word as little-endian unsigned 32-bit integers."""
-    found = _tokenizer(vocabulary).encode_batch([w.decode() for w in words], add_special_tokens=False)
-    return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+    tokenizer, out = _tokenizer(vocabulary), []
+    for at in range(0, len(words), ENCODED_AT_ONCE):
+        found = tokenizer.encode_batch([w.decode() for w in words[at : at + ENCODED_AT_ONCE]], add_special_tokens=False)
+        out += [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+    return out
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 on in as few bytes each as the largest needs."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
+
+
+def _unpacked(data: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(data, f"<u{len(data) // count}") if count else np.zeros(0, dtype="<u1")
 
 
 def _words(text: bytes | None) -> list[bytes]:
-    return text.translate(_SPACES).split() if text else []
+    """Runs of bytes other than the six ASCII white-space characters."""
+    return text.split() if text else []
 
 
 def _common_words(texts: DataFrame, most: int) -> list[bytes]:
@@ -62,13 +76,14 @@ def _common_words(texts: DataFrame, most: int) -> list[bytes]:
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: Counter[bytes] = Counter()
-            for text in batch.column(0).cast(pa.large_binary()):
-                counts.update(_words(text.as_py()))
-            kept = [(w, n) for w, n in counts.items() if n >= COMMON_IN_BATCH]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([w for w, _ in kept], pa.binary()), pa.array([n for _, n in kept], pa.int64())], ["word", "n"]
-            )
+            for row in range(0, batch.num_rows, COUNTED_TEXTS):
+                counts: Counter[bytes] = Counter()
+                for text in batch.column(0).slice(row, COUNTED_TEXTS):
+                    counts.update(_words(text.as_py()))
+                kept = [(w, n) for w, n in counts.items() if n >= COMMON_IN_RUN]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([w for w, _ in kept], pa.binary()), pa.array([n for _, n in kept], pa.int64())], ["word", "n"]
+                )
 
     rows = (
         texts.mapInArrow(frequent, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -78,10 +93,17 @@ def _common_words(texts: DataFrame, most: int) -> list[bytes]:
 
 
 def encode_documents(
-    documents: DataFrame, vocabulary: str, id_column: str = "doc_id", text_column: str = "text", common_words: int = COMMON_WORDS
+    documents: DataFrame,
+    vocabulary: str,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    common_words: int = COMMON_WORDS,
+    decode: bool = False,
 ) -> DataFrame:
     """Encode whole texts: the id, ``n_tokens`` and ``ids``, one row per input row.
 
+    ``decode`` adds ``decoded``, the text that the ids give back.
+
     ``ids`` holds little-endian unsigned 32-bit integers. An empty or NULL text
     has no ids; repeated rows are encoded alike and other columns are ignored.
     Strings of special tokens in a text become those tokens, as the tokenizer does.
@@ -89,67 +111,71 @@ def encode_documents(
     spark = documents.sparkSession
     context = spark.sparkContext
     shared = context.broadcast(vocabulary)
-    words = _common_words(documents.select(text_column), common_words)
+    words = _common_words(documents.select(F.col(text_column).cast("binary")), common_words)
     common = context.broadcast(dict(zip(words, _encoded(vocabulary, words), strict=True)) if words else {})
-    blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pieces = context.broadcast(_pieces(vocabulary)) if decode else None
+    blocks = buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = documents.select(
         F.col(id_column).alias("_id"),
         F.col(text_column).cast("binary").alias("_text"),
         F.pmod(F.xxhash64(id_column, text_column), F.lit(blocks)).cast("int").alias("_block"),
     )
 
-    def listed(table: pa.Table) -> pa.Table:
-        """The block's distinct words that are not common, by bucket, separated by spaces."""
+    def word_lists(texts: pa.Table) -> dict[int, list[bytes]]:
+        """The block's distinct words that are not common, in order, by bucket."""
         found: set[bytes] = set()
-        for text in table.column("_text"):
+        for text in texts.column("_text"):
             found.update(_words(text.as_py()))
-        by: dict[int, list[bytes]] = {}
+        lists: dict[int, list[bytes]] = {}
         for word in sorted(found - common.value.keys()):
-            by.setdefault(_bucket(word, buckets), []).append(word)
-        block = table.column("_block")[0].as_py()
-        return pa.table(
-            {"_block": pa.array([block] * len(by), pa.int32()), "_bucket": pa.array(list(by), pa.int32()), "_words": pa.array([b" ".join(w) for w in by.values()], pa.binary())}
-        )
+            lists.setdefault(_bucket(word, buckets), []).append(word)
+        return lists
+
+    def listed(texts: pa.Table) -> pa.Table:
+        lists = word_lists(texts)
+        block = pa.repeat(texts.column("_block")[0].cast(pa.int32()), len(lists))
+        words = pa.array([b" ".join(w) for w in lists.values()], pa.binary())
+        return pa.table({"_block": block, "_bucket": pa.array(list(lists), pa.int32()), "_words": words})
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The same lists with the ids of their words; each distinct word of a bucket is encoded once."""
+        """The ids of the listed words, in their order; each distinct word of a bucket is encoded once."""
         table: dict[bytes, bytes] = {}
         for batch in batches:
-            lists = [_words(w) for w in batch.column("_words").to_pylist()]
-            new = list({w for words in lists for w in words} - table.keys())
-            table.update(zip(new, _encoded(shared.value, new), strict=True))
-            codes = [[table[w] for w in words] for words in lists]
+            lengths, ids = [], []
+            for words in batch.column("_words"):
+                words = words.as_py().split()
+                new = [w for w in words if w not in table]
+                table.update(zip(new, _encoded(shared.value, new), strict=True))
+                codes = [table[w] for w in words]
+                lengths.append(_packed(np.array([len(c) // 4 for c in codes])))
+                ids.append(_packed(np.frombuffer(b"".join(codes), "<u4")))
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("_block"),
-                    batch.column("_words"),
-                    pa.array([np.array([len(c) // 4 for c in code], dtype="<u4").tobytes() for code in codes], pa.binary()),
-                    pa.array([b"".join(code) for code in codes], pa.binary()),
-                ],
-                ["_block", "_words", "_lengths", "_ids"],
+                [batch.column("_block"), batch.column("_bucket"), pa.array(lengths, pa.binary()), pa.array(ids, pa.binary())],
+                ["_block", "_bucket", "_lengths", "_ids"],
             )
 
-    def placed(texts: pa.Table, table: pa.Table) -> pa.Table:
+    def placed(texts: pa.Table, codes: pa.Table) -> pa.Table:
         """The ids of each text's words, by position."""
-        codes = {}
-        for words, lengths, ids in zip(*(table.column(c).to_pylist() for c in ("_words", "_lengths", "_ids")), strict=True):
-            ends = np.cumsum(np.frombuffer(lengths, dtype="<u4")) * 4
-            codes.update((w, ids[a:b]) for w, a, b in zip(_words(words), [0, *ends.tolist()], ends.tolist(), strict=False))
+        lists, table = word_lists(texts), {}
+        for bucket, lengths, ids in zip(*(codes.column(c).to_pylist() for c in ("_bucket", "_lengths", "_ids")), strict=True):
+            ends = 4 * np.cumsum(_unpacked(lengths, len(lists[bucket])), dtype=np.int64)
+            ids = _unpacked(ids, int(ends[-1]) // 4).astype("<u4").tobytes()
+            table.update(zip(lists[bucket], map(ids.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist())), strict=True))
         known = common.value
-        out = [b"".join([known.get(w) or codes.get(w, b"") for w in _words(text.as_py())]) for text in texts.column("_text")]
+        out = [b"".join([known[w] if w in known else table[w] for w in _words(text.as_py())]) for text in texts.column("_text")]
         ids = pa.array(out, pa.large_binary())
-        return pa.table({"_id": texts.column("_id"), "n_tokens": pc.divide(pc.binary_length(ids), 4), "ids": ids.cast(pa.binary())})
+        columns = {"_id": texts.column("_id"), "n_tokens": pc.divide(pc.binary_length(ids), 4), "ids": ids.cast(pa.binary())}
+        return pa.table(columns | ({"decoded": _decoded(ids, pieces.value)} if decode else {}))
 
     by_block = rows.groupBy("_block")
     codes = (
         by_block.applyInArrow(listed, "_block int, _bucket int, _words binary")
-        .repartition(buckets, "_bucket").select("_block", "_words")
-        .mapInArrow(encoded, "_block int, _words binary, _lengths binary, _ids binary")
+        .repartition(buckets, "_bucket")
+        .mapInArrow(encoded, "_block int, _bucket int, _lengths binary, _ids binary")
     )
     kind = rows.schema["_id"].dataType.simpleString()
-    placed_rows = by_block.cogroup(codes.groupBy("_block")).applyInArrow(placed, f"_id {kind}, n_tokens long, ids binary")
-    return placed_rows.select(F.col("_id").alias(id_column), "n_tokens", "ids")
+    result = f"_id {kind}, n_tokens long, ids binary" + ", decoded string" * decode
+    return by_block.cogroup(codes.groupBy("_block")).applyInArrow(placed, result).withColumnRenamed("_id", id_column)
 
 
 def _bucket(word: bytes, buckets: int) -> int:
@@ -158,27 +184,30 @@ def _bucket(word: bytes, buckets: int) -> int:
 
 
 def _pieces(vocabulary: str) -> np.ndarray:
-    tokenizer = _tokenizer(vocabulary)
-    pieces = np.full(1 + max(tokenizer.get_vocab().values()), "", dtype=object)
-    for piece, i in tokenizer.get_vocab().items():
-        pieces[i] = piece
+    """The piece of each id, special tokens included; as many as the vocabulary has, whatever the corpus."""
+    if json.loads(vocabulary).get("decoder"):
+        raise ValueError("only vocabularies without a decoder are supported: their pieces are joined with spaces")
+    found = _tokenizer(vocabulary).get_vocab()
+    pieces = np.full(1 + max(found.values()), "", dtype=object)
+    pieces[list(found.values())] = list(found)
     return pieces
 
 
+def _decoded(ids: pa.Array, pieces: np.ndarray) -> pa.Array:
+    return pa.array([" ".join(pieces[np.frombuffer(i.as_py() or b"", dtype="<u4")]) for i in ids], pa.string())
+
+
 def decoded_text(ids: Column, vocabulary: str, documents: DataFrame) -> Column:
-    """The text of a column of ids of ``documents``: each id joined to its piece, special tokens included.
+    """The text of a column of ids of ``documents``: each id is joined to its piece.
 
-    The table of pieces has an entry per id of the vocabulary, whose size is
-    fixed. Pieces are joined with spaces, as for a vocabulary without a decoder.
+    Pieces are joined with spaces, as for every vocabulary without a decoder.
     NULL ids give an empty text.
     """
-    if json.loads(vocabulary).get("decoder"):
-        raise ValueError("only vocabularies without a decoder are supported: their pieces are joined with spaces")
     shared = documents.sparkSession.sparkContext.broadcast(_pieces(vocabulary))
 
     @F.arrow_udf("string")
     def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([" ".join(shared.value[np.frombuffer(i.as_py() or b"", dtype="<u4")]) for i in batch], pa.string())
+            yield _decoded(batch, shared.value)
 
     return joined(ids)

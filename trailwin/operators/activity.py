@@ -1,4 +1,4 @@
-"""Activity reports over typed or enriched transactions.
+"""Activity reports over typed or enriched records.
 
 Grouped reports that need distinct customers first reduce the rows to one per
 (group, customer) with a map-side partial aggregation, then count those: a
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from trailwin.functions.aggregates import count_where
 from trailwin.operators.ranks import exact_quantiles_by
-from trailwin.sources.transactions import AMOUNT, CUSTOMER, DATE, DIRECTION, TYPE_LABEL
+from trailwin.sources.landed import AMOUNT, CUSTOMER, DATE, DIRECTION, TYPE_LABEL
 
-EXACT = "decimal(28,6)"
+EXACT = "decimal(38,12)"
 
 
 def _exact(c: Column | str) -> Column:
@@ -238,7 +238,7 @@ def channel_mix(rows: DataFrame, channel: str = "channel", direction: str = DIRE
     )
 
 
-def large_transactions(rows: DataFrame, threshold: float = 10000.0) -> DataFrame:
+def large_records(rows: DataFrame, threshold: float = 10000.0) -> DataFrame:
     """Enriched rows with an amount of at least ``threshold``, either direction."""
     return rows.where(F.col(AMOUNT) >= F.lit(threshold)).select(
         CUSTOMER, "transaction_id", DATE, DIRECTION, AMOUNT, TYPE_LABEL

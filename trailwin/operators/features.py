@@ -27,7 +27,7 @@ from trailwin.operators.windows import (
     assign_windows,
     within_bounds,
 )
-from trailwin.sources.transactions import AMOUNT, CUSTOMER, DATE, DIRECTION, TYPE_LABEL
+from trailwin.sources.landed import AMOUNT, CUSTOMER, DATE, DIRECTION, TYPE_LABEL
 
 FEATURE_1 = "feature_1"
 FEATURE_2 = "feature_2"
@@ -62,7 +62,7 @@ def sum_feature(name: str, value: Column, cond: Column, exact_scale: int | None
     """Total of ``value`` over rows where ``cond`` holds.
 
     By default the total is a DOUBLE sum, so NaN and infinity propagate. With
-    ``exact_scale`` values are summed as DECIMAL(28, scale), which makes the
+    ``exact_scale`` values are summed as DECIMAL(38, scale), which makes the
     total independent of row order and partitioning (NaN and infinity become
     NULL, values round to the scale).
     """

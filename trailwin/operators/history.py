@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trailwin.functions.parsing import utc_date
 from trailwin.operators.joins import broadcast_derived
-from trailwin.sources.transactions import CUSTOMER, DATE, LOADED_AT, TRANSACTION_ID
+from trailwin.sources.landed import CUSTOMER, DATE, LOADED_AT, TRANSACTION_ID
 
 # White space at either end of a text value.
 EDGE_SPACE = r"^\s+|\s+$"

@@ -1,4 +1,4 @@
-"""Validation of landed transactions: rules, one-pass report and the gate.
+"""Validation of landed records: rules, one-pass report and the gate.
 
 Row-level rules are boolean Columns over typed rows, so every rule is counted
 in a single aggregation over the facts. The type lookup check is a left join
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trailwin.operators.joins import broadcast_if_small
-from trailwin.sources.transactions import (
+from trailwin.sources.landed import (
     AMOUNT,
     CUSTOMER,
     DATE,

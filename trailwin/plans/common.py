@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trailwin.operators.features import Feature, flagship_features
 from trailwin.operators.windows import TrailingWindow
 from trailwin.sources.tables import read_table
-from trailwin.sources.transactions import enrich, lowercase_labels, restrict_dates, typed_transactions
+from trailwin.sources.landed import enrich, lowercase_labels, restrict_dates, typed_records
 
 RAW = "txn_raw"
 TYPES = "txn_types"
@@ -31,7 +31,7 @@ def job_features() -> list[Feature]:
     return flagship_features(exact_scale=SUM_SCALE)
 
 
-def raw_transactions(spark: SparkSession, folder: str) -> DataFrame:
+def raw_records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, RAW)
 
 
@@ -41,16 +41,16 @@ def transaction_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed(spark: SparkSession, folder: str, first: date | None = None, last: date | None = None) -> DataFrame:
-    raw = raw_transactions(spark, folder)
+    raw = raw_records(spark, folder)
     if first is not None or last is not None:
         raw = restrict_dates(raw, first, last)
-    return typed_transactions(raw)
+    return typed_records(raw)
 
 
 def enriched(
     spark: SparkSession, folder: str, first: date | None = None, last: date | None = None
 ) -> DataFrame:
-    """Typed transactions joined to the lowercased lookup on the exact code.
+    """Typed records joined to the lowercased lookup on the exact code.
 
     With ``first``/``last`` only rows whose date can fall in that range are
     read; the range reaches the Parquet scan.
@@ -84,7 +84,7 @@ enriched AS (
 # The three feature sums over rows aliased e.
 FEATURE_SUMS_SQL = """CAST(SUM(CASE WHEN e.transaction_type = 'wire' AND e.credit_debit_code = 'C' THEN 1 ELSE 0 END) AS BIGINT) AS feature_1,
        CAST(SUM(CASE WHEN e.transaction_type = 'wire' AND e.credit_debit_code = 'D' THEN 1 ELSE 0 END) AS BIGINT) AS feature_2,
-       CAST(SUM(CASE WHEN e.transaction_type = 'card' THEN CAST(e.transaction_value AS DECIMAL(28,6)) ELSE 0 END) AS DOUBLE) AS feature_3"""
+       CAST(SUM(CASE WHEN e.transaction_type = 'card' THEN CAST(e.transaction_value AS DECIMAL(38,12)) ELSE 0 END) AS DOUBLE) AS feature_3"""
 
 JOB_DATES_SQL = "SELECT * FROM (VALUES (DATE '2025-06-28'), (DATE '2025-06-29'), (DATE '2025-06-30')) v(ref_date)"
 

@@ -34,19 +34,19 @@ from trailwin.plans.common import (
     WINDOW_FEATURES_SELECT,
     job_features,
     job_window,
-    raw_transactions,
+    raw_records,
     transaction_types,
 )
 from trailwin.plans.quality import KNOWN_CODES_CTE, VIOLATION_COUNT_COLUMNS_SQL
 from trailwin.sources.csv_files import read_csv, with_line_numbers, write_csv
 from trailwin.sources.tables import new_run_dir, read_table
-from trailwin.sources.transactions import (
+from trailwin.sources.landed import (
     CUSTOMER,
     LOADED_AT,
     enrich,
     lowercase_labels,
     restrict_dates,
-    typed_transactions,
+    typed_records,
 )
 
 log = logging.getLogger(__name__)
@@ -56,7 +56,7 @@ FEATURE_TYPES = {REF_DATE: "date", fx.FEATURE_1: "bigint", fx.FEATURE_2: "bigint
 
 
 def _window_input(raw: DataFrame, lookup: DataFrame, window: TrailingWindow) -> DataFrame:
-    rows = typed_transactions(restrict_dates(raw, window.first_day, window.last_day))
+    rows = typed_records(restrict_dates(raw, window.first_day, window.last_day))
     return enrich(rows, lookup)
 
 
@@ -90,7 +90,7 @@ def run_feature_job(
     """
     window = window or job_window()
     lookup = lowercase_labels(lookup_raw)
-    report = qx.validation_report(typed_transactions(raw), lookup).collect()
+    report = qx.validation_report(typed_records(raw), lookup).collect()
     try:
         qx.enforce(report)
     except qx.ValidationError as failure:
@@ -124,7 +124,7 @@ def report_frame(spark: SparkSession, rows: Sequence[Row]) -> DataFrame:
 def feature_job_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole job into a fresh output folder and return its gate report."""
     out = f"{new_run_dir(spark, 'feature_job')}/features"
-    raw, lookup = raw_transactions(spark, folder), read_table(spark, folder, "txn_types")
+    raw, lookup = raw_records(spark, folder), read_table(spark, folder, "txn_types")
     result = run_feature_job(raw, lookup, out, overwrite=True)
     return report_frame(spark, result.report)
 
@@ -133,7 +133,7 @@ def features_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the flagship features as one sorted CSV and read it back numbered."""
     window = job_window()
     lookup = transaction_types(spark, folder)
-    features = fx.trailing_features(_window_input(raw_transactions(spark, folder), lookup, window), window, job_features())
+    features = fx.trailing_features(_window_input(raw_records(spark, folder), lookup, window), window, job_features())
     path = f"{new_run_dir(spark, 'features_csv_export')}/features"
     write_features_csv(features, path, "overwrite")
     back = read_features_csv(spark, path, line_numbers=True)
@@ -162,7 +162,7 @@ def features_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     dates keep the files of the backfill. The table is read back.
     """
     lookup = transaction_types(spark, folder)
-    raw = raw_transactions(spark, folder)
+    raw = raw_records(spark, folder)
     window = TrailingWindow.from_table(read_table(spark, folder, AS_OF), REF_DATE, JOB_WINDOW_DAYS)
     path = f"{new_run_dir(spark, 'features_partitioned_write')}/features"
     backfill = fx.trailing_features(_window_input(raw, lookup, window), window, job_features())
@@ -180,13 +180,13 @@ def quarantine_then_features(spark: SparkSession, folder: str) -> DataFrame:
     good rows are written as a table and read back.
     """
     window = job_window()
-    raw = raw_transactions(spark, folder)
+    raw = raw_records(spark, folder)
     lookup = transaction_types(spark, folder)
     run = new_run_dir(spark, "quarantine_then_features")
-    flagged = qx.with_violation_reasons(typed_transactions(raw), lookup)
+    flagged = qx.with_violation_reasons(typed_records(raw), lookup)
     flagged.where(F.size("reasons") > 0).write.mode("errorifexists").parquet(f"{run}/quarantine")
     in_window = qx.with_violation_reasons(
-        typed_transactions(restrict_dates(raw, window.first_day, window.last_day)), lookup
+        typed_records(restrict_dates(raw, window.first_day, window.last_day)), lookup
     )
     good = in_window.where(F.size("reasons") == 0).drop("reasons")
     features = fx.trailing_features(enrich(good, lookup), window, job_features())
@@ -328,7 +328,7 @@ def incremental_feature_refresh(spark: SparkSession, folder: str) -> DataFrame:
     Each run picks up only rows landed since the previous commit; the final
     table equals the flagship features over all landed rows.
     """
-    raw = raw_transactions(spark, folder)
+    raw = raw_records(spark, folder)
     lookup = transaction_types(spark, folder)
     month = F.trunc(utc_date(LOADED_AT), "month")
     months = [r[0] for r in raw.select(month.alias("m")).distinct().orderBy("m").collect()]

@@ -24,7 +24,7 @@ from trailwin.plans.common import (
     window_rows,
 )
 from trailwin.sources.tables import read_table
-from trailwin.sources.transactions import CUSTOMER, LOADED_AT
+from trailwin.sources.landed import CUSTOMER, LOADED_AT
 
 LAST_JOB_DATE = date(2025, 6, 30)
 
@@ -234,7 +234,7 @@ CUSTOMER_DAILY_ROLLUP_SQL = f"""WITH {ENRICHED_CTE}
 SELECT e.customer_id, e.transaction_date, CAST(count(*) AS BIGINT) AS rows,
        CAST(SUM(CASE WHEN e.transaction_type = 'wire' AND e.credit_debit_code = 'C' THEN 1 ELSE 0 END) AS BIGINT) AS wire_credits,
        CAST(SUM(CASE WHEN e.transaction_type = 'wire' AND e.credit_debit_code = 'D' THEN 1 ELSE 0 END) AS BIGINT) AS wire_debits,
-       CAST(SUM(CASE WHEN e.transaction_type = 'card' THEN CAST(e.transaction_value AS DECIMAL(28,6)) ELSE 0 END) AS DOUBLE) AS card_value
+       CAST(SUM(CASE WHEN e.transaction_type = 'card' THEN CAST(e.transaction_value AS DECIMAL(38,12)) ELSE 0 END) AS DOUBLE) AS card_value
 FROM enriched e WHERE e.transaction_date IS NOT NULL
 GROUP BY e.customer_id, e.transaction_date"""
 

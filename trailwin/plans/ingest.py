@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from trailwin.functions.parsing import utc_date, utc_day_start
 from trailwin.operators import history as hx
 from trailwin.operators import quality as qx
-from trailwin.plans.common import DROPS, ENRICHED_CTE, TYPED_CTE, enriched, raw_transactions, transaction_types
+from trailwin.plans.common import DROPS, ENRICHED_CTE, TYPED_CTE, enriched, raw_records, transaction_types
 from trailwin.sources import drops as dx
 from trailwin.sources.csv_files import read_csv, write_csv
 from trailwin.sources.tables import new_run_dir, read_table
-from trailwin.sources.transactions import LOADED_AT, lowercase_labels, typed_transactions
+from trailwin.sources.landed import LOADED_AT, lowercase_labels, typed_records
 
 
 def lookup_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,14 +21,14 @@ def lookup_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_fact_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed transactions written as CSV and read back by header, then typed.
+    """Landed records written as CSV and read back by header, then typed.
 
     The round trip keeps text exactly (white space, empty versus missing
     values) and timestamps to the microsecond.
     """
-    path = f"{new_run_dir(spark, 'scan_fact_csv')}/transactions"
-    write_csv(raw_transactions(spark, folder), path)
-    return typed_transactions(read_csv(spark, path, {LOADED_AT: "timestamp"}))
+    path = f"{new_run_dir(spark, 'scan_fact_csv')}/records"
+    write_csv(raw_records(spark, folder), path)
+    return typed_records(read_csv(spark, path, {LOADED_AT: "timestamp"}))
 
 
 def scan_lookup_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +91,7 @@ def latest_transaction_versions(spark: SparkSession, folder: str) -> DataFrame:
     table kept in a fresh run folder; each merge replaces a row only with one
     landed later. The final table is returned.
     """
-    raw = raw_transactions(spark, folder)
+    raw = raw_records(spark, folder)
     month = F.trunc(utc_date(LOADED_AT), "month")
     months = [r[0] for r in raw.select(month.alias("m")).distinct().orderBy("m").collect()]
     table_dir = new_run_dir(spark, "latest_transaction_versions")

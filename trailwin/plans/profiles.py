@@ -1,34 +1,34 @@
-"""Profiles of the landed transactions: types, missing values, a numeric summary and the shape."""
+"""Profiles of the landed records: types, missing values, a numeric summary and the shape."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trailwin.operators import profiling as px
-from trailwin.plans.common import TYPED_CTE, raw_transactions, typed
-from trailwin.sources.transactions import AMOUNT, CUSTOMER, LOADED_AT, TRANSACTION_ID
+from trailwin.plans.common import TYPED_CTE, raw_records, typed
+from trailwin.sources.landed import AMOUNT, CUSTOMER, LOADED_AT, TRANSACTION_ID
 
 
 def profile_head(spark: SparkSession, folder: str) -> DataFrame:
     """The first five landed rows in landing order."""
-    raw = raw_transactions(spark, folder)
+    raw = raw_records(spark, folder)
     rest = [c for c in raw.columns if c not in (LOADED_AT, TRANSACTION_ID)]
     return px.head(raw, 5, [LOADED_AT, TRANSACTION_ID, *rest])
 
 
 def profile_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct landed customer id, compared exactly."""
-    return raw_transactions(spark, folder).select(CUSTOMER).distinct()
+    return raw_records(spark, folder).select(CUSTOMER).distinct()
 
 
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Each landed column's position, name, type and non-missing count."""
-    return px.column_profile(raw_transactions(spark, folder))
+    return px.column_profile(raw_records(spark, folder))
 
 
 def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values (NULL or empty text) per landed column."""
-    return px.null_counts(raw_transactions(spark, folder))
+    return px.null_counts(raw_records(spark, folder))
 
 
 def profile_numeric(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +38,7 @@ def profile_numeric(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and columns of the landed table."""
-    return px.shape(raw_transactions(spark, folder))
+    return px.shape(raw_records(spark, folder))
 
 
 def table_profile_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Quality checks over the landed transactions."""
+"""Quality checks over the landed records."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailwin.functions.parsing import utc_date
 from trailwin.operators import quality as qx
-from trailwin.plans.common import TYPED_CTE, raw_transactions, transaction_types, typed
-from trailwin.sources.transactions import (
+from trailwin.plans.common import TYPED_CTE, raw_records, transaction_types, typed
+from trailwin.sources.landed import (
     AMOUNT,
     CUSTOMER,
     DATE,
@@ -36,17 +36,17 @@ def quality_trend_by_load_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_type_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Type codes used by landed rows that the lookup lacks, with row counts."""
-    return qx.orphan_codes(raw_transactions(spark, folder), transaction_types(spark, folder))
+    return qx.orphan_codes(raw_records(spark, folder), transaction_types(spark, folder))
 
 
 def distinct_type_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct landed type codes, compared exactly."""
-    return qx.distinct_values(raw_transactions(spark, folder), TYPE_CODE)
+    return qx.distinct_values(raw_records(spark, folder), TYPE_CODE)
 
 
 def bad_direction_values(spark: SparkSession, folder: str) -> DataFrame:
     """Credit/debit codes other than exactly C and D, with row counts."""
-    return qx.values_outside(raw_transactions(spark, folder), DIRECTION)
+    return qx.values_outside(raw_records(spark, folder), DIRECTION)
 
 
 def negative_amount_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +56,7 @@ def negative_amount_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_drift_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Landed columns beyond the six required ones, with their types."""
-    return qx.schema_drift(raw_transactions(spark, folder))
+    return qx.schema_drift(raw_records(spark, folder))
 
 
 # Reference SQL (DuckDB) for the queries above.

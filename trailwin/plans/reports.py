@@ -1,4 +1,4 @@
-"""Activity, history and estimate reports over the landed transactions."""
+"""Activity, history and estimate reports over the landed records."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from trailwin.operators import activity as ax
 from trailwin.operators import history as hx
 from trailwin.operators import sketches as sx
-from trailwin.plans.common import ENRICHED_CTE, TYPED_CTE, enriched, raw_transactions, typed
-from trailwin.sources.transactions import AMOUNT, CUSTOMER, DATE, TYPE_LABEL
+from trailwin.plans.common import ENRICHED_CTE, TYPED_CTE, enriched, raw_records, typed
+from trailwin.sources.landed import AMOUNT, CUSTOMER, DATE, TYPE_LABEL
 
 LARGE_AMOUNT = 10_000.00
 SAMPLE_FRACTION = 0.01
@@ -67,7 +67,7 @@ def channel_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def large_transaction_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched rows of at least 10,000.00, for review."""
-    return ax.large_transactions(enriched(spark, folder), LARGE_AMOUNT)
+    return ax.large_records(enriched(spark, folder), LARGE_AMOUNT)
 
 
 def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,12 +82,12 @@ def customer_median_card_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_row_report(spark: SparkSession, folder: str) -> DataFrame:
     """Landed rows occurring more than once, identical in every column."""
-    return hx.duplicate_rows(raw_transactions(spark, folder))
+    return hx.duplicate_rows(raw_records(spark, folder))
 
 
 def conflicting_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction ids that landed with differing content."""
-    return hx.conflicting_ids(raw_transactions(spark, folder))
+    return hx.conflicting_ids(raw_records(spark, folder))
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,12 +97,12 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Customer ids that differ only by case or surrounding white space."""
-    return hx.near_duplicate_ids(raw_transactions(spark, folder))
+    return hx.near_duplicate_ids(raw_records(spark, folder))
 
 
 def hot_customer_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Customers holding at least 1% of all landed rows."""
-    return hx.heavy_share(raw_transactions(spark, folder), 0.01)
+    return hx.heavy_share(raw_records(spark, folder), 0.01)
 
 
 def approx_daily_active_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +117,7 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_heavy_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customers with at least 1% of all rows, from bounded-memory summaries."""
-    return sx.heavy_hitters(raw_transactions(spark, folder), CUSTOMER, 0.01)
+    return sx.heavy_hitters(raw_records(spark, folder), CUSTOMER, 0.01)
 
 
 def stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +126,7 @@ def stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the queries above.
-EXACT_AMOUNT_SUM_SQL = "CAST(SUM(CAST(transaction_value AS DECIMAL(28,6))) AS DOUBLE)"
+EXACT_AMOUNT_SUM_SQL = "CAST(SUM(CAST(transaction_value AS DECIMAL(38,12))) AS DOUBLE)"
 
 DAILY_VOLUME_BY_TYPE_SQL = f"""WITH {ENRICHED_CTE}
 SELECT transaction_date, transaction_type, CAST(count(*) AS BIGINT) AS rows,
@@ -159,7 +159,7 @@ FROM enriched GROUP BY customer_id"""
 
 TOP_CARD_SPENDERS_MONTHLY_SQL = f"""WITH {ENRICHED_CTE},
 v AS (SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, customer_id,
-             SUM(CAST(transaction_value AS DECIMAL(28,6))) AS card_value
+             SUM(CAST(transaction_value AS DECIMAL(38,12))) AS card_value
       FROM enriched WHERE transaction_type = 'card' AND customer_id IS NOT NULL
         AND transaction_date IS NOT NULL AND transaction_value IS NOT NULL
       GROUP BY 1, 2),
@@ -182,8 +182,8 @@ FROM g GROUP BY customer_id"""
 
 RUNNING_NET_FLOW_SQL = f"""WITH {TYPED_CTE},
 d AS (SELECT customer_id, transaction_date,
-             SUM(CASE WHEN credit_debit_code = 'C' THEN CAST(transaction_value AS DECIMAL(28,6))
-                      ELSE -CAST(transaction_value AS DECIMAL(28,6)) END) AS net
+             SUM(CASE WHEN credit_debit_code = 'C' THEN CAST(transaction_value AS DECIMAL(38,12))
+                      ELSE -CAST(transaction_value AS DECIMAL(38,12)) END) AS net
       FROM typed WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL AND transaction_value IS NOT NULL
         AND credit_debit_code IN ('C', 'D')
       GROUP BY 1, 2)

@@ -1,2 +1,2 @@
-"""Readers and writers: Parquet tables, landed transactions, delimited text
+"""Readers and writers: Parquet tables, landed records, delimited text
 and the raw lines of delivered files."""

@@ -62,15 +62,15 @@ def write_csv(
 ) -> None:
     """Write CSV with a header; optionally sorted and as a single part file.
 
-    Sorting is a range-partitioned sort; with ``single_part`` the sorted
-    partitions are concatenated in order by one writer task, which suits
-    results small enough for one file. Without it every task writes its part.
+    Sorting is a range-partitioned sort, and every task writes its part. With
+    ``single_part`` one task sorts and writes all rows, which suits results
+    small enough for one file.
     An existing folder is an error unless the caller passes
     ``mode="overwrite"``.
     """
-    out = df.orderBy(*order_by) if order_by else df
-    if single_part:
-        out = out.coalesce(1)
+    out = df.repartition(1) if single_part else df
+    if order_by:
+        out = out.sortWithinPartitions(*order_by) if single_part else out.orderBy(*order_by)
     out.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from trailwin.functions.parsing import csv_field_count, csv_fields, parse_iso_date, parse_plain_number
 from trailwin.operators.joins import broadcast_derived
-from trailwin.sources.transactions import AMOUNT, DATE, REQUIRED_COLUMNS
+from trailwin.sources.landed import AMOUNT, DATE, REQUIRED_COLUMNS
 
 FILE = "file_name"
 DROP_ID = "drop_id"

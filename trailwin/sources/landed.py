@@ -1,6 +1,6 @@
-"""Landed transactions: the six-column contract, typing and enrichment.
+"""Landed records: the six-column contract, typing and enrichment.
 
-Landed rows keep every source field as text. ``typed_transactions`` parses the
+Landed rows keep every source field as text. ``typed_records`` parses the
 date and the amount strictly and leaves every other field untouched, so case
 and white-space variants survive for the quality checks. ``enrich`` joins the
 type lookup exactly as the feature job does: an inner equi-join on the exact
@@ -49,17 +49,19 @@ def restrict_dates(
     Only ``yyyy-MM-dd`` text parses (:func:`parse_iso_date`), and for that
     layout text order is date order, so this filter on the raw column is exact.
     Being a plain comparison on a stored column, it reaches the Parquet scan as
-    a pushed filter and skips row groups outside the range.
+    a pushed filter and skips row groups outside the range. A column of another
+    type is compared by its date, so all times of the last day belong to it.
     """
-    c = F.col(column)
+    text = raw.schema[column].dataType.simpleString() == "string"
+    c = F.col(column) if text else F.col(column).try_cast("date")
     if first is not None:
-        raw = raw.where(c >= F.lit(first.isoformat()))
+        raw = raw.where(c >= F.lit(first.isoformat() if text else first))
     if last is not None:
-        raw = raw.where(c <= F.lit(last.isoformat()))
+        raw = raw.where(c <= F.lit(last.isoformat() if text else last))
     return raw
 
 
-def typed_transactions(raw: DataFrame) -> DataFrame:
+def typed_records(raw: DataFrame) -> DataFrame:
     """Landed rows with the date parsed to DATE and the amount to DOUBLE.
 
     Columns keep their names and order; columns beyond the contract pass
@@ -117,7 +119,7 @@ def enrich(
 def write_typed_table(
     raw: DataFrame, path: str, mode: str = "errorifexists", max_records_per_file: int = 5_000_000
 ) -> None:
-    """Write typed transactions as Parquet partitioned by transaction date.
+    """Write typed records as Parquet partitioned by transaction date.
 
     Reading the table back, a window's date bounds become partition filters,
     so a feature run lists and reads only the days it needs; rows without a
@@ -126,6 +128,6 @@ def write_typed_table(
     own rows by date and writes one file per date it holds, split at
     ``max_records_per_file``.
     """
-    typed = typed_transactions(raw)
+    typed = typed_records(raw)
     writer = typed.write.mode(mode).option("maxRecordsPerFile", max_records_per_file)
     writer.partitionBy(DATE).parquet(path)

@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailwin.functions.parsing import utc_day_start
-from trailwin.sources.transactions import AMOUNT, CUSTOMER, DATE, LOADED_AT, typed_transactions
+from trailwin.sources.landed import AMOUNT, CUSTOMER, DATE, LOADED_AT, typed_records
 from trailwin.streaming.sinks import latest_batch, write_batch_once
 
-EXACT = "decimal(28,6)"
+EXACT = "decimal(38,12)"
 
 
 def daily_totals(stream: DataFrame, allowed_days: int = 3) -> DataFrame:
     """Streaming aggregation (complete mode) of per-date totals."""
-    rows = typed_transactions(stream).where(F.col(DATE).isNotNull())
+    rows = typed_records(stream).where(F.col(DATE).isNotNull())
     deadline = utc_day_start(F.date_add(F.col(DATE), allowed_days + 1))
     on_time = F.col(LOADED_AT) < deadline
     accepted = rows.where(on_time)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trailwin.sources.transactions import LOADED_AT, TRANSACTION_ID
+from trailwin.sources.landed import LOADED_AT, TRANSACTION_ID
 from trailwin.streaming.sinks import BATCH, write_batch_once
 
 
