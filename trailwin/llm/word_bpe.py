@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Most words in the table that every task receives.
-COMMON_WORDS = 800_000
+COMMON_WORDS = 400_000
 #: Occurrences in a run of ``COUNTED_TEXTS`` documents from which a word may be common.
 COMMON_IN_RUN = 4
 COUNTED_TEXTS = 4_000
@@ -114,7 +114,8 @@ def encode_documents(
     words = _common_words(documents.select(F.col(text_column).cast("binary")), common_words)
     common = context.broadcast(dict(zip(words, _encoded(vocabulary, words), strict=True)) if words else {})
     pieces = context.broadcast(_pieces(vocabulary)) if decode else None
-    blocks = buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = 2 * buckets
     rows = documents.select(
         F.col(id_column).alias("_id"),
         F.col(text_column).cast("binary").alias("_text"),
