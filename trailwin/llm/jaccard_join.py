@@ -95,7 +95,7 @@ def _prefixes(tokens: np.ndarray, costly: np.ndarray) -> np.ndarray:
 
 
 def _candidates(tokens: np.ndarray, ids: np.ndarray, sizes: np.ndarray, clusters: np.ndarray) -> Iterator[tuple]:
-    """For documents that share a token: (document, later cluster, shared tokens that a link needs).
+    """For documents that share a token: (document, its cluster, later cluster, shared tokens that a link needs).
 
     A pair of clusters is looked at from the one with the lower number, so each
     pair of documents of different clusters occurs once for each token.
@@ -126,7 +126,7 @@ def _candidates(tokens: np.ndarray, ids: np.ndarray, sizes: np.ndarray, clusters
         fits = (most[other] >= low) & (least[other] <= high)
         one, other, n, low, high = one[fits], other[fits], n[fits], low[fits], high[fits]
         need = np.minimum(_shared_tokens(n, np.clip(least[other], low, high)), _shared_tokens(n, np.clip(most[other], low, high)))
-        yield ids[one], clusters[starts[other]], np.maximum(need - 1, 1)
+        yield ids[one], clusters[one], clusters[starts[other]], np.maximum(need - 1, 1)
         at = end
 
 
@@ -191,9 +191,8 @@ def _links(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
-def _from_the_smaller(asking: DataFrame, members: DataFrame) -> DataFrame:
+def _from_the_smaller(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Let the members of a cluster ask instead, where more documents of another cluster ask it than it has."""
-    pairs = asking.join(members.select("id", F.col("cluster").alias("home")), "id")
     sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
     turned = pairs.groupBy("home", "cluster").agg(F.count(F.lit(1)).alias("asks")).join(sizes, "cluster").where("asks > n").select("home", "cluster")
     return (
@@ -264,24 +263,24 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
                 joined[c] += batch.column(c).to_pylist()
         token, ids, n, cluster = (np.frombuffer(b"".join(joined[c]), dtype=kind) for c, kind in kinds.items())
         own = (token >> np.uint64(32)).astype(np.uint32) == cluster
-        for one, other, need in [(ids[own], cluster[own], np.zeros(int(own.sum()))), *_candidates(token, ids, n, cluster)]:
+        for one, home, other, need in [(ids[own], cluster[own], cluster[own], np.zeros(int(own.sum()))), *_candidates(token, ids, n, cluster)]:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(one), pa.array(other.astype(np.int64)), pa.array(need.astype(np.int32))], ["id", "cluster", "need"]
+                [pa.array(one), pa.array(home.astype(np.int64)), pa.array(other.astype(np.int64)), pa.array(need.astype(np.int32))],
+                    ["id", "home", "cluster", "need"],
             )
 
     copies = sets.where("n > 0 AND id is not null").select("id").distinct().join(firsts.select(F.col("first").alias("id")), "id", "left_anti")
     different = rows.where("id is not null").join(broadcast_if_small(copies.checkpoint(), BROADCAST_ROWS), "id", "left_anti")
     dealt = (
         different.mapInArrow(prefixes, "bucket int, token binary, id binary, n binary, cluster binary")
-        .repartition(parts, "bucket").mapInArrow(shared, "id long, cluster long, need int")
-        .groupBy("id", "cluster").agg(F.min("need").alias("need"), F.count(F.lit(1)).alias("n"))
-        .where("n >= need").select("id", "cluster", (F.col("need") > 0).alias("asks")).checkpoint()
+        .repartition(parts, "bucket").mapInArrow(shared, "id long, home long, cluster long, need int")
+        .groupBy("id", "home", "cluster").agg(F.min("need").alias("need"), F.count(F.lit(1)).alias("n"))
+        .where("n >= need").select("id", "home", "cluster", (F.col("need") > 0).alias("asks")).checkpoint()
     )
 
     # Where each document is indexed, and where it asks for similar ones.
     members = dealt.where("NOT asks").select("id", "cluster")
-    asking = dealt.where("asks").select("id", "cluster")
-    asking = _from_the_smaller(asking, members)
+    asking = _from_the_smaller(dealt.where("asks").select("id", "home", "cluster"), members)
     sizes = members.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / CLUSTER_MEMBERS).cast("int").alias("chunks"), F.count(F.lit(1)).alias("n"))
     asked = asking.select("cluster").distinct().withColumn("asked", F.lit(True))
     sizes = sizes.join(asked, "cluster", "left").where("n > 1 OR asked")
