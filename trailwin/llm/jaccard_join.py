@@ -13,9 +13,9 @@ are candidates. Two things keep candidates few:
   tokens they share at least; pairs with fewer are dropped before verification.
 
 Large groups of near copies are never expanded into pairs. Documents with the
-same smallest token form a cluster; a document becomes a candidate for a cluster as
-a whole, and is compared there with all members at once through an inverted
-index. Only links that connect something new leave the task.
+same smallest token form a cluster, and candidates are pairs of clusters: each
+document of the smaller one is compared with all members of the larger one at once
+through an inverted index. Only links that connect something new leave the task.
 """
 
 from __future__ import annotations
@@ -94,24 +94,20 @@ def _prefixes(tokens: np.ndarray, costly: np.ndarray) -> np.ndarray:
     return tokens[:length]
 
 
-def _candidates(tokens: np.ndarray, ids: np.ndarray, sizes: np.ndarray, clusters: np.ndarray) -> Iterator[tuple]:
-    """For documents that share a token: (document, its cluster, later cluster, shared tokens that a link needs).
+def _candidates(tokens: np.ndarray, sizes: np.ndarray, clusters: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For clusters whose members share a token: (lower cluster, higher cluster, shared tokens that a link needs).
 
-    A pair of clusters is looked at from the one with the lower number, so each
-    pair of documents of different clusters occurs once for each token.
+    Each pair of clusters occurs once for a token, however many members have it.
     """
     order = np.lexsort((clusters, tokens))
-    tokens, ids, sizes, clusters = tokens[order], ids[order], sizes[order], clusters[order]
+    tokens, sizes, clusters = tokens[order], sizes[order], clusters[order]
     if not len(tokens):
         return
     new_token = np.append(True, tokens[1:] != tokens[:-1])
-    new_part = new_token | np.append(True, clusters[1:] != clusters[:-1])
-    starts = np.flatnonzero(new_part)
-    least, most = np.minimum.reduceat(sizes, starts), np.maximum.reduceat(sizes, starts)
-    part = np.cumsum(new_part) - 1
-    token_of_part = np.cumsum(new_token[starts]) - 1
-    last = np.searchsorted(token_of_part, token_of_part, side="right") - 1
-    later = (last[part] - part).astype(np.int64)
+    starts = np.flatnonzero(new_token | np.append(True, clusters[1:] != clusters[:-1]))
+    least, most = (f.reduceat(sizes, starts).astype(np.int64) for f in (np.minimum, np.maximum))
+    clusters, token = clusters[starts], np.cumsum(new_token[starts])
+    later = np.searchsorted(token, token, side="right") - 1 - np.arange(len(token))
     rows = np.flatnonzero(later)
     sums = np.cumsum(later[rows])
     at = 0
@@ -119,14 +115,12 @@ def _candidates(tokens: np.ndarray, ids: np.ndarray, sizes: np.ndarray, clusters
         end = max(at + 1, int(np.searchsorted(sums, (sums[at - 1] if at else 0) + EXPANDED_AT_ONCE)))
         some = rows[at:end]
         one = np.repeat(some, later[some])
-        begin = np.cumsum(later[some]) - later[some]
-        other = part[one] + 1 + np.arange(len(one)) - np.repeat(begin, later[some])
-        n = sizes[one].astype(np.int64)
-        low, high = -(-3 * n // 4), 4 * n // 3
-        fits = (most[other] >= low) & (least[other] <= high)
-        one, other, n, low, high = one[fits], other[fits], n[fits], low[fits], high[fits]
-        need = np.minimum(_shared_tokens(n, np.clip(least[other], low, high)), _shared_tokens(n, np.clip(most[other], low, high)))
-        yield ids[one], clusters[one], clusters[starts[other]], np.maximum(need - 1, 1)
+        other = one + 1 + np.arange(len(one)) - np.repeat(np.cumsum(later[some]) - later[some], later[some])
+        fits = (4 * most[other] >= 3 * least[one]) & (4 * most[one] >= 3 * least[other])
+        one, other = one[fits], other[fits]
+        # The fewer shared tokens are needed, the further the two sizes are apart.
+        need = np.minimum(_shared_tokens(most[one], least[other]), _shared_tokens(least[one], most[other]))
+        yield clusters[one], clusters[other], np.maximum(need - 1, 1)
         at = end
 
 
@@ -187,17 +181,23 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _links([(i, j) for k, i in enumerate(ids) for j in index.new_links(k, sets[k])])
 
 
+def _dealt(ids: pa.Array, home: np.ndarray, cluster: np.ndarray, need: np.ndarray) -> pa.RecordBatch:
+    columns = [ids, pa.array(home.astype(np.int64)), pa.array(cluster.astype(np.int64)), pa.array(need.astype(np.int32))]
+    return pa.RecordBatch.from_arrays(columns, ["id", "home", "cluster", "need"])
+
+
 def _links(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
 def _from_the_smaller(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Let the members of a cluster ask instead, where more documents of another cluster ask it than it has."""
+    """Let all members of the smaller cluster of each pair ask the larger one."""
     sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
-    turned = pairs.groupBy("home", "cluster").agg(F.count(F.lit(1)).alias("asks")).join(sizes, "cluster").where("asks > n").select("home", "cluster")
+    turned = F.col("home_n") > F.col("n")
     return (
-        pairs.join(turned, ["home", "cluster"], "left_anti").select("id", "cluster")
-        .unionByName(turned.join(members, "cluster").select("id", F.col("home").alias("cluster")))
+        pairs.join(sizes.withColumnsRenamed({"cluster": "home", "n": "home_n"}), "home").join(sizes, "cluster")
+        .select(F.when(turned, F.col("cluster")).otherwise(F.col("home")).alias("from"), F.when(turned, F.col("home")).otherwise(F.col("cluster")).alias("to"))
+        .join(members.withColumnRenamed("cluster", "from"), "from").select("id", F.col("to").alias("cluster"))
     )
 
 
@@ -255,7 +255,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
             )
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Members of clusters (``need`` is 0) and candidates for clusters, from all documents with the same tokens."""
+        """Members of clusters (``need`` is 0) and pairs of clusters (without an id), from all documents with the same tokens."""
         kinds = {"token": np.uint64, "id": np.int64, "n": np.int32, "cluster": np.uint32}
         joined: dict[str, list] = {c: [] for c in kinds}
         for batch in batches:
@@ -263,11 +263,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
                 joined[c] += batch.column(c).to_pylist()
         token, ids, n, cluster = (np.frombuffer(b"".join(joined[c]), dtype=kind) for c, kind in kinds.items())
         own = (token >> np.uint64(32)).astype(np.uint32) == cluster
-        for one, home, other, need in [(ids[own], cluster[own], cluster[own], np.zeros(int(own.sum()))), *_candidates(token, ids, n, cluster)]:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(one), pa.array(home.astype(np.int64)), pa.array(other.astype(np.int64)), pa.array(need.astype(np.int32))],
-                    ["id", "home", "cluster", "need"],
-            )
+        yield _dealt(pa.array(ids[own]), cluster[own], cluster[own], np.zeros(int(own.sum())))
+        for home, other, need in _candidates(token, n, cluster):
+            yield _dealt(pa.nulls(len(home), pa.int64()), home, other, need)
 
     copies = sets.where("n > 0 AND id is not null").select("id").distinct().join(firsts.select(F.col("first").alias("id")), "id", "left_anti")
     different = rows.where("id is not null").join(broadcast_if_small(copies.checkpoint(), BROADCAST_ROWS), "id", "left_anti")
@@ -275,12 +273,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         different.mapInArrow(prefixes, "bucket int, token binary, id binary, n binary, cluster binary")
         .repartition(parts, "bucket").mapInArrow(shared, "id long, home long, cluster long, need int")
         .groupBy("id", "home", "cluster").agg(F.min("need").alias("need"), F.count(F.lit(1)).alias("n"))
-        .where("n >= need").select("id", "home", "cluster", (F.col("need") > 0).alias("asks")).checkpoint()
+        .where("n >= need").select("id", "home", "cluster").checkpoint()
     )
 
     # Where each document is indexed, and where it asks for similar ones.
-    members = dealt.where("NOT asks").select("id", "cluster")
-    asking = _from_the_smaller(dealt.where("asks").select("id", "home", "cluster"), members)
+    members = dealt.where("id is not null").select("id", "cluster")
+    asking = _from_the_smaller(dealt.where("id is null").select("home", "cluster"), members)
     sizes = members.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / CLUSTER_MEMBERS).cast("int").alias("chunks"), F.count(F.lit(1)).alias("n"))
     asked = asking.select("cluster").distinct().withColumn("asked", F.lit(True))
     sizes = sizes.join(asked, "cluster", "left").where("n > 1 OR asked")
