@@ -90,8 +90,8 @@ def repeated_lines(documents: DataFrame, id_column: str, text_column: str, min_w
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("key"), F.col(text_column).alias("text"))
     found = texts.where("id is not null").mapInArrow(runs, "id long, key long, first int, last int, name long")
     # The first copy has the smallest id, then the smallest line number.
-    earliest = found.groupBy("name").agg(F.min("id").alias("id0"), F.max("id").alias("id1"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = found.join(earliest, "name")
+    earliest = found.groupBy("name").agg(F.min("id").alias("id0"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = found.join(earliest, "name").select("name", "id", "key", "first", "last", "id0").checkpoint()
     inside = copies.where("id = id0").groupBy("name").agg(F.min("first").alias("first0"))
     return (
         copies.where("id > id0").select("id", "key", "first", "last")

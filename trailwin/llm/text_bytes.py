@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in slices of about so many bytes.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 #: The six ASCII white-space characters.
 WHITE_SPACE = np.zeros(256, dtype=bool)
