@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,8 +128,12 @@ def remove_repeated_lines(
 
     @F.arrow_udf("struct<text: string, removed: int>")
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        rows = [_without(t, r) if r else (t, 0) for t, r in zip(texts.to_pylist(), runs.to_pylist(), strict=True)]
-        return pa.StructArray.from_arrays([pa.array([t for t, _ in rows], pa.string()), pa.array([n for _, n in rows], pa.int32())], ["text", "removed"])
+        # Only texts that lose lines become Python strings; the others pass as they are.
+        hit = pc.and_(runs.is_valid(), texts.is_valid())
+        rows = [_without(t.as_py(), r.as_py()) for t, r in zip(texts.filter(hit), runs.filter(hit), strict=True)]
+        kept = pc.replace_with_mask(texts.cast(pa.string()), hit, pa.array([t for t, _ in rows], pa.string()))
+        gone = pc.replace_with_mask(pa.array(np.zeros(len(texts), dtype=np.int32)), hit, pa.array([n for _, n in rows], pa.int32()))
+        return pa.StructArray.from_arrays([kept, gone], ["text", "removed"])
 
     joined = documents.join(
         broadcast_if_small(runs, BROADCAST_DOCUMENTS),
