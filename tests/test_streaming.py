@@ -96,6 +96,17 @@ def test_a_replayed_batch_is_written_once(spark, scratch):
     assert sorted(r.x for r in read_batches(spark, f"{scratch}/out").collect()) == [1, 2]
 
 
+def test_a_half_written_batch_is_written_again_and_never_read(spark, scratch):
+    from trailwin.streaming.sinks import latest_batch, read_batches, write_batch_once
+
+    out = f"{scratch}/out"
+    # Made up for the test: what an attempt leaves that stopped before its end.
+    spark.createDataFrame([(1,)], "x int").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/batch=000000003/attempt=stopped")
+    write_batch_once(spark.createDataFrame([(1,), (2,)], "x int"), out, 3)
+    assert sorted(r.x for r in read_batches(spark, out).collect()) == [1, 2]
+    assert sorted(r.x for r in latest_batch(spark, out).collect()) == [1, 2]
+
+
 def test_dedupe_catches_up_after_a_stop_between_stages(spark, scratch):
     landing, work = f"{scratch}/land", f"{scratch}/work"
     first = [row("A", "T1", "2025-06-01", "5.00", datetime(2025, 6, 2, 1))]

@@ -29,3 +29,15 @@ def test_line_break_after_a_value_is_rejected(spark):
     rows = spark.createDataFrame([("2025-06-30\n", "5.00\n"), ("2025-06-30", "5.00")], "d string, v string")
     got = rows.select(parse_iso_date("d"), parse_plain_number("v")).collect()
     assert [tuple(r) for r in got] == [(None, None), (datetime.date(2025, 6, 30), 5.0)]
+
+
+def test_fields_of_unbalanced_and_very_long_lines(spark):
+    from trailwin.functions.parsing import csv_field_count, csv_fields
+
+    # Made up for the test: a quote that is never closed, and very many quoted fields.
+    lines = ['a,"b,c,d', '"a,b",c', "", 'x"y,z"w,', ",".join(['"a,b"'] * 100_000)]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    rows = df.select("i", csv_fields("line").alias("f"), csv_field_count("line").alias("n")).orderBy("i").collect()
+    assert [r.f for r in rows[:4]] == [["a", "b,c,d"], ["a,b", "c"], [None], ["xy,zw", None]]
+    assert rows[4].f == ["a,b"] * 100_000
+    assert [r.n for r in rows] == [len(r.f) for r in rows]

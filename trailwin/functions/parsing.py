@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 # Layouts accepted for landed text.
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 PLAIN_NUMBER_PATTERN = r"^-?\d+(\.\d+)?\z"
-# A comma that is followed by an even number of double quotes lies outside
-# any quoted value.
-COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -58,14 +55,22 @@ def utc_day_start(d: Column | str) -> Column:
     return F.timestamp_micros(F.unix_date(_col(d)).cast("long") * F.lit(_MICROS_PER_DAY))
 
 
+def _raw_fields(line: Column | str) -> Column:
+    """The fields of a CSV line, without quotes: a comma after an odd number of quotes belongs to its field."""
+    between_quotes = F.split(_col(line), '"', -1)
+    # No part holds a quote any more, so quotes can mark the commas that separate fields.
+    marked = F.transform(between_quotes, lambda part, i: F.when(i % 2 == 0, F.translate(part, ",", '"')).otherwise(part))
+    return F.split(F.array_join(marked, ""), '"', -1)
+
+
 def csv_fields(line: Column | str) -> Column:
     """Split one CSV line on commas outside double quotes and drop the quotes.
 
     Empty fields become NULL. The result has one element per field, so a line
-    ``a,"1,5",`` gives ``["a", "1,5", NULL]``.
+    ``a,"1,5",`` gives ``["a", "1,5", NULL]``. A quote that is never closed
+    quotes the rest of the line.
     """
-    parts = F.split(_col(line), COMMA_OUTSIDE_QUOTES, -1)
-    return F.transform(parts, lambda x: F.nullif(F.regexp_replace(x, '"', ""), F.lit("")))
+    return F.transform(_raw_fields(line), lambda x: F.nullif(x, F.lit("")))
 
 
 def csv_field_count(line: Column | str) -> Column:
@@ -73,4 +78,4 @@ def csv_field_count(line: Column | str) -> Column:
 
     Uses the same split as :func:`csv_fields`, so the two always agree.
     """
-    return F.size(F.split(_col(line), COMMA_OUTSIDE_QUOTES, -1))
+    return F.size(_raw_fields(line))

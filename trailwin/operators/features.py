@@ -339,29 +339,19 @@ def recency_features(
 ) -> DataFrame:
     """Days since the latest row, wire and card row on or before each date.
 
-    Rows are first reduced to one per (entity, day); the reference dates, a
-    short list, are broadcast and each daily row is paired with the dates on
-    or after it.
+    One aggregation per entity finds the latest days up to each reference
+    date, a short list; one row per entity and date follows from it.
     """
-    spark = rows.sparkSession
-    last_date = max(dates)
-    daily = (
-        rows.where(F.col(day).isNotNull() & (F.col(day) <= F.lit(last_date)))
-        .groupBy(entity, day)
-        .agg(
-            F.max(F.col(label) == F.lit(wire)).alias("_wire"),
-            F.max(F.col(label) == F.lit(card)).alias("_card"),
-        )
-    )
-    schema = T.StructType([T.StructField(REF_DATE, T.DateType(), False)])
-    refs = F.broadcast(spark.createDataFrame([(d,) for d in sorted(set(dates))], schema))
-    paired = daily.join(refs, daily[day] <= refs[REF_DATE], "inner")
     d = F.col(day)
-    agg = paired.groupBy(REF_DATE, entity).agg(
-        F.max(d).alias("_any"),
-        F.max(F.when(F.col("_wire"), d)).alias("_lw"),
-        F.max(F.when(F.col("_card"), d)).alias("_lc"),
+    wanted = {"_any": F.lit(True), "_lw": F.col(label) == F.lit(wire), "_lc": F.col(label) == F.lit(card)}
+    listed = sorted(set(dates))
+    latest = (
+        rows.where(d <= F.lit(listed[-1]))
+        .groupBy(entity)
+        .agg(*[F.max(F.when(cond & (d <= F.lit(ref)), d)).alias(f"{name}{i}") for i, ref in enumerate(listed) for name, cond in wanted.items()])
     )
+    per_date = [F.struct(F.lit(ref).alias(REF_DATE), *[F.col(f"{name}{i}").alias(name) for name in wanted]) for i, ref in enumerate(listed)]
+    agg = latest.select(entity, F.inline(F.array(*per_date))).where(F.col("_any").isNotNull())
     ref = F.col(REF_DATE)
     return agg.select(
         REF_DATE,

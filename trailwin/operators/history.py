@@ -49,11 +49,12 @@ def conflicting_ids(raw: DataFrame, key: str = TRANSACTION_ID, loaded: str = LOA
 
     Content is every column but the landing time; exact copies and re-sends
     are one version. Gives versions, rows and the first and last landing time.
+    Contents are compared by their SHA-256, so long texts are not shuffled.
     """
-    content = [c for c in raw.columns if c != loaded]
+    content = F.to_json(F.struct(*[F.col(c) for c in raw.columns if c not in (key, loaded)]))
     versions = (
         raw.where(F.col(key).isNotNull())
-        .groupBy(*content)
+        .groupBy(key, F.sha2(content, 256).alias("_content"))
         .agg(F.count(F.lit(1)).alias("_rows"), F.min(loaded).alias("_first"), F.max(loaded).alias("_last"))
     )
     per_id = versions.groupBy(key).agg(

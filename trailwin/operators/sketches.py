@@ -2,20 +2,16 @@
 
 * Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
 * Quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``).
-* Heavy hitters use a Misra-Gries summary per partition, merged by summing:
-  every task keeps at most ``k`` counters, so memory is fixed whatever the
-  data, and each estimate undercounts by at most ``N / (k + 1)``.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``).
 * Samples keep each row independently with a seeded draw per row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct_by(
@@ -46,42 +42,25 @@ def approx_quantiles_by(
     return out.select(key, "n", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)])
 
 
-def _misra_gries(column: str, k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for pdf in batches:
-            batch = pdf[column].dropna().value_counts()
-            counters = counters.add(batch, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame(
-            {"value": pd.Series(counters.index, dtype="object"), "count": pd.Series(counters.values, dtype="int64")}
-        )
-
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, k: int = 1000) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Non-NULL values holding at least ``min_share`` of all rows, in one pass.
 
-    Every value with at least ``min_share * N`` rows is reported; with the
-    default ``k`` nothing below ``(min_share - 0.001) * N`` is, and
-    ``est_rows`` lies within ``N / (k + 1)`` below the true count. Each task
-    keeps at most ``k`` counters; the merge sees at most ``k`` rows per task.
+    A frequent-items sketch keeps at most ``tracked`` values per task. It never
+    counts too few, so every value with ``min_share`` of the rows is reported;
+    ``est_rows`` is at most ``3.5 / tracked`` of all rows too high. That must be
+    less than half of ``min_share``.
     """
-    schema = T.StructType(
-        [
-            T.StructField("value", T.StringType()),
-            T.StructField("count", T.LongType()),
-        ]
+    if 7 / tracked > min_share:
+        raise ValueError(f"{tracked} tracked values are too few for a share of {min_share}")
+    most = int(2 / min_share) + 1  # no more values can reach the share, one place being for NULL
+    value = F.col(column).cast("string")
+    found = df.agg(
+        F.call_function("approx_top_k", value, F.lit(most), F.lit(tracked)).alias("_top"),
+        F.count(F.lit(1)).alias("_total"),
     )
-    parts = df.select(F.col(column).cast("string").alias(column)).mapInPandas(_misra_gries(column, k), schema)
-    total = df.select(F.count(F.lit(1))).scalar()
-    est = parts.groupBy("value").agg(F.sum("count").alias("est_rows"))
-    slack = F.lit(1.0 / (k + 1))
-    keep = F.col("est_rows") >= (F.lit(min_share) - slack) * total
-    return est.where(keep).select(F.col("value").alias(column), F.col("est_rows").cast("long"))
+    rows = found.select("_total", F.inline("_top"))
+    keep = F.col("item").isNotNull() & (F.col("count") >= F.lit(min_share) * F.col("_total"))
+    return rows.where(keep).select(F.col("item").alias(column), F.col("count").cast("long").alias("est_rows"))
 
 
 def bernoulli_sample(

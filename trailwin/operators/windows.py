@@ -27,8 +27,9 @@ REF_DATE = "ref_date"
 WINDOW_DAYS = "window_days"
 WINDOW_DAY = "window_day"
 
-# Largest (reference date, window, day) table shipped to every task.
-MAX_WINDOW_DAY_ROWS = 5_000_000
+# Largest (reference date, window, day) table shipped to every task (12 bytes a row);
+# a larger one is joined by a shuffle on the day.
+BROADCAST_WINDOW_DAYS = 5_000_000
 
 _ISO_DATE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 
@@ -123,11 +124,6 @@ class TrailingWindow:
 
 def window_day_table(spark: SparkSession, window: TrailingWindow) -> DataFrame:
     """One row per (ref_date, window_days, window_day) with the day in the window."""
-    if window.table_rows > MAX_WINDOW_DAY_ROWS:
-        raise ValueError(
-            f"{window.table_rows} window days exceed {MAX_WINDOW_DAY_ROWS}; "
-            "split the reference dates into several runs"
-        )
     schema = T.StructType(
         [
             T.StructField(REF_DATE, T.DateType(), False),
@@ -161,7 +157,9 @@ def assign_windows(
     ``d`` would have seen it.
     """
     spark = df.sparkSession
-    days = F.broadcast(window_day_table(spark, window))
+    days = window_day_table(spark, window)
+    if window.table_rows <= BROADCAST_WINDOW_DAYS:
+        days = F.broadcast(days)
     rows = within_bounds(df, window, day)
     cond: Column = rows[day] == days[WINDOW_DAY]
     if landed_at is not None:

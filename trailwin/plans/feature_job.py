@@ -301,7 +301,8 @@ class FeatureRefresh:
                 [(seq, summary["high"], [(d, p) for d, p in sorted(parts.items())])],
                 "seq long, high_water_mark long, parts array<struct<ref_date: string, path: string>>",
             )
-            record.coalesce(1).write.mode("errorifexists").json(f"{self._commits}/seq={seq:06d}")
+            # A folder of its own, so that a commit stopped half-way does not block the next run.
+            record.coalesce(1).write.mode("errorifexists").json(f"{self._commits}/run={seq:06d}-{uuid.uuid4().hex}")
         return True
 
     def _add(self, current: DataFrame, delta: DataFrame) -> DataFrame:

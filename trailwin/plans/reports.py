@@ -82,7 +82,7 @@ def customer_median_card_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_row_report(spark: SparkSession, folder: str) -> DataFrame:
     """Landed rows occurring more than once, identical in every column."""
-    return hx.duplicate_rows(raw_records(spark, folder))
+    return hx.duplicate_rows(raw_records(spark, folder), narrow=True)
 
 
 def conflicting_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,32 +4,30 @@ Two streaming stages keep the per-id state down to the id itself:
 
 1. ``start_batch_firsts`` reduces every micro-batch of landed rows to the row
    with the least landing time per id (``min_by``, a batch aggregation inside
-   ``foreachBatch``) and writes it once, as one file per micro-batch.
-2. ``start_first_landed`` reads those files one per trigger, in the order
-   they were written, and drops every id it has seen before with Spark's
-   built-in streaming deduplication, whose state holds only the ids. Each
-   file has one row per id, so the row that passes is the first landed one.
-
-Both stages keep their progress in checkpoints; stage 1 writes each batch's
-file once and stage 2 commits through the exactly-once file sink, so a
+   ``foreachBatch``) and writes it once, in parallel.
+2. ``start_first_landed`` reads those files batch by batch and drops every id
+   it has seen before with Spark's built-in streaming deduplication, whose
+   state holds only the ids. A batch has one row per id, so the order of its
+   files does not matter and the row that passes is the first landed one.
+   Files of a stopped attempt hold the same rows as the attempt after it.
+
+Both stages keep their progress in checkpoints; stage 1 writes each batch
+once and stage 2 commits through the exactly-once file sink, so a
 restart neither passes an id twice nor skips one. ``run_first_landed`` runs
 stage 2 after every stage-1 batch, so files are taken in batch order
-without relying on file timestamps. One writer task writes a micro-batch's
-file, so bound the batch size with the landing stream's
-``maxFilesPerTrigger`` (or ``maxBytesPerTrigger``).
+without relying on file timestamps.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailwin.sources.landed import LOADED_AT, TRANSACTION_ID
-from trailwin.streaming.sinks import BATCH, write_batch_once
+from trailwin.streaming.sinks import ATTEMPT, BATCH, complete_batches, write_batch_once
 
 
 def batch_firsts(rows: DataFrame, key: str = TRANSACTION_ID, loaded: str = LOADED_AT) -> DataFrame:
@@ -50,13 +48,13 @@ def start_batch_firsts(
     available_now: bool = True,
     after_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
-    """Stage 1: write each micro-batch's first row per id as one file, once.
+    """Stage 1: write each micro-batch's first row per id, once.
 
-    ``after_batch`` runs after each batch's file is written.
+    ``after_batch`` runs after each batch is written.
     """
 
     def write(rows: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch_firsts(rows).repartition(1), firsts_dir, batch_id)
+        write_batch_once(batch_firsts(rows), firsts_dir, batch_id)
         if after_batch is not None:
             after_batch(batch_id)
 
@@ -78,8 +76,7 @@ def start_first_landed(
     """Stage 2: pass ids not seen before, in batch order, into Parquet files."""
     firsts = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(f"{firsts_dir.rstrip('/')}/{BATCH}=*")
+        .parquet(f"{firsts_dir.rstrip('/')}/{BATCH}=*/{ATTEMPT}=*")
     )
     writer = (
         firsts.dropDuplicates([key])
@@ -97,9 +94,9 @@ def run_first_landed(stream: DataFrame, work_dir: str, available_now: bool = Tru
     """Run both stages under ``work_dir`` (``firsts``, ``out`` and checkpoints).
 
     Stage 2 runs to completion after every stage-1 micro-batch, so it only
-    ever finds that batch's file and takes files strictly in batch order,
+    ever finds that batch's files and takes them strictly in batch order,
     whatever timestamps the store gives them. It also runs once before
-    stage 1 starts, to pass on a file written just before a stop.
+    stage 1 starts, to pass on a batch written just before a stop.
     """
     spark = stream.sparkSession
     root = work_dir.rstrip("/")
@@ -109,7 +106,7 @@ def run_first_landed(stream: DataFrame, work_dir: str, available_now: bool = Tru
             spark, f"{root}/firsts", f"{root}/out", f"{root}/checkpoints/out", stream.schema
         ).awaitTermination()
 
-    if _has_batches(spark, f"{root}/firsts"):
+    if complete_batches(spark, f"{root}/firsts"):
         pass_new_ids()
     query = start_batch_firsts(
         stream, f"{root}/firsts", f"{root}/checkpoints/firsts", available_now, after_batch=pass_new_ids
@@ -119,14 +116,6 @@ def run_first_landed(stream: DataFrame, work_dir: str, available_now: bool = Tru
     return query
 
 
-def _has_batches(spark: SparkSession, firsts_dir: str) -> bool:
-    try:
-        spark.read.parquet(f"{firsts_dir}/{BATCH}=*")
-    except AnalysisException:
-        return False
-    return True
-
-
 def read_first_landed(spark: SparkSession, work_dir: str) -> DataFrame:
     """All rows passed on so far: one per transaction id."""
     return spark.read.parquet(f"{work_dir.rstrip('/')}/out")
