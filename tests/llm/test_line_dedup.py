@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from trailwin.llm.line_dedup import remove_repeated_lines
+from trailwin.llm.line_dedup import remove_repeated_lines, remove_repeated_passages
 
 
 def brute_force(rows, min_words: int) -> dict:
@@ -49,3 +49,45 @@ def test_odd_rows(spark):
         (6, "own\nend", 1), (7, "word " * 49, 0), (8, "word " * 49, 0),
     ]
     assert remove_repeated_lines(documents.limit(0)).collect() == []
+
+
+def words_left(rows, min_words: int) -> dict:
+    """Delete every word inside a run of ``min_words`` words that also starts earlier."""
+    seen, left = set(), {}
+    for i, text in sorted(rows):
+        words, gone = text.split(), set()
+        for k in range(len(words) - min_words + 1):
+            run = tuple(w.lower() for w in words[k : k + min_words])
+            if run in seen:
+                gone |= set(range(k, k + min_words))
+            seen.add(run)
+        left[i] = [w for k, w in enumerate(words) if k not in gone]
+    return left
+
+
+def test_passages_inside_lines_equal_brute_force(spark):
+    rng = random.Random(5)
+
+    def words(n: int) -> list[str]:
+        return [rng.choice(["a", "B", "é"]) + str(rng.randint(0, 99)) for _ in range(n)]
+
+    pool = [words(rng.choice([11, 12, 13, 30, 90])) for _ in range(12)] + [["x"] * 30, ["x", "y", "z"] * 9]
+    rows = []
+    for i in range(80):
+        parts = []
+        for _ in range(rng.randint(0, 4)):
+            parts += [words(rng.randint(0, 9)), rng.choice(pool)[rng.randint(0, 3) :][: rng.choice([12, 14, 40, 90])]]
+        rows.append((i, "".join(w + rng.choice([" ", " ", " ", "\n", "\r\n"]) for part in parts for w in part)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.text.split() for r in remove_repeated_passages(documents, min_words=12).collect()}
+    assert got == words_left(rows, 12)
+    assert sum(map(len, got.values())) < sum(len(t.split()) for _, t in rows)
+
+
+def test_passage_in_the_middle_of_lines(spark):
+    passage = " ".join(f"word{k}" for k in range(55))
+    rows = [(1, f"One {passage} end."), (2, f"Other text, {passage} more.\nLast"), (3, f"first\n{passage}\nlast"), (4, None), (None, passage), (5, ""), (6, f"up to {passage}\nnext")]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), removed="n").collect()
+    assert {r.doc_id: (r.text, r.n) for r in got} == {
+        1: (rows[0][1], 0), 2: ("Other text, more.\nLast", 1), 3: ("first\nlast", 1), 4: (None, 0), None: (passage, 0), 5: ("", 0), 6: ("up to\nnext", 1),
+    }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trailwin.llm.embedding_dedup import near_vectors
 from trailwin.llm.fingerprints import fingerprint_documents
 from trailwin.llm.jaccard_join import near_duplicates
-from trailwin.llm.line_dedup import remove_repeated_lines
+from trailwin.llm.line_dedup import remove_repeated_passages
 from trailwin.llm.secret_scan import KINDS, fit_secret_network, scan_secrets
 from trailwin.llm.source_mix import mix_sources
 from trailwin.llm.toxicity import TOXIC_SCORE, fit_toxicity, score_toxicity
@@ -88,9 +88,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's text without the later copies of repeated runs of lines."""
+    """Every document's text without the later copies of repeated passages."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return remove_repeated_lines(documents, removed="removed_lines")
+    return remove_repeated_passages(documents, removed="removed_lines")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Line dedup: later copies of repeated runs of lines are deleted.
+"""Line dedup: later copies of repeated passages, or of repeated runs of whole lines, are deleted.
 
-Each text is a sequence of line ids. As in building a suffix array by prefix
+For whole lines, each text is a sequence of line ids. As in building a suffix array by prefix
 doubling, the suffix at every line is named by its first 1, 2, 4, ... lines, each
 name made from two names of the step before. Names are hashes, so equal runs get
 equal names in all tasks without an exchange; suffixes that share a name form an
@@ -11,12 +11,19 @@ such run from every line onwards and the shortest one up to every line: together
 they cover exactly the maximal repeated runs of that many words. Runs with equal
 names meet in one aggregation that finds the first copy, and all lines of the
 others go.
+
+Passages may start and end at any word, so a run of ``MIN_WORDS`` words starts at
+every word. Few of these runs are ever exchanged. Each run is known by the smallest
+name among the short runs in it, its anchor, which equal runs share. Only where an
+anchor occurs twice can a run be repeated. Neighbouring runs with one anchor form a
+stretch: inside a repeated passage whole stretches are equal, and single runs are
+compared only where stretches with the same anchor differ, at the ends of passages.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +39,8 @@ from trailwin.sources.tables import ensure_checkpoint_dir
 MIN_WORDS = 50
 #: Documents with deleted lines whose line numbers are broadcast (about 100 bytes each).
 BROADCAST_DOCUMENTS = 500_000
+#: Bits of the table that tells repeated anchors; when it fills up, more runs are compared, with the same result.
+ANCHOR_BITS = 1 << 27
 
 _LINE_ENDS = np.zeros(256, dtype=bool)
 _LINE_ENDS[[0x0A, 0x0D]] = True
@@ -110,6 +119,132 @@ def _without(text: str, runs: list[dict[str, int]]) -> tuple[str, int]:
     return kept, len(gone)
 
 
+def _stretches(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """Names of the runs of ``min_words`` words from every word, and text, first word, anchor and number of runs of each stretch.
+
+    The last array says where the runs of each stretch begin in the first one.
+    """
+    starts, ends, firsts = word_spans(data, offsets)
+    n = len(starts) - min_words + 1
+    if n <= 0:
+        none = np.zeros(0, dtype=np.int64)
+        return none.view(np.uint64), none, none, none.view(np.uint64), none, none
+    names, step = SpanHasher(data).of(starts, ends), 1
+    short, short_words = names, 1
+    while 2 * step <= min_words:
+        names = mixed(names[:-step] * _LEFT + names[step:] * _RIGHT)
+        step *= 2
+        if 3 * step <= min_words:
+            short, short_words = names, step
+    runs = mixed(names[:n] * _LEFT + names[min_words - step : min_words - step + n] * _RIGHT + np.uint64(min_words))
+
+    # The place of the first smallest short run in every run.
+    width, step, at = min_words - short_words + 1, 1, np.arange(len(short))
+    while 2 * step <= width:
+        at = np.where(short[at[step:]] < short[at[:-step]], at[step:], at[:-step])
+        step *= 2
+    one, other = at[:n], at[width - step : width - step + n]
+    at = np.where(short[other] < short[one], other, one)
+
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(firsts))[:n]
+    whole = np.flatnonzero(np.arange(n) + min_words <= firsts[text + 1])
+    new = np.flatnonzero(np.append(True, (at[whole[1:]] != at[whole[:-1]]) | (text[whole[1:]] != text[whole[:-1]]))[: len(whole)])
+    begins = whole[new]
+    return runs, text[begins], begins - firsts[text[begins]], short[at[begins]], np.diff(np.append(new, len(whole))), begins
+
+
+def _repeated_anchors(texts: DataFrame, min_words: int) -> np.ndarray:
+    """A table of bits, set for every anchor that occurs more than once."""
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_slices(batch.column("text")):
+                found, counts = np.unique(_stretches(data, offsets, min_words)[3], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["anchor", "n"])
+
+    bit = F.col("anchor").bitwiseAND(ANCHOR_BITS - 1) + 1
+    rows = (
+        texts.select("text").mapInArrow(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
+        .groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow()
+    )
+    table = np.zeros((ANCHOR_BITS >> 15, 1 << 12), dtype=np.uint8)
+    for part, bits in zip(rows["part"].to_pylist(), rows["bits"].to_pylist(), strict=True):
+        table[part - 1] = np.frombuffer(bits, dtype=np.uint8)
+    return table.ravel()
+
+
+def _with_first_copy(found: DataFrame) -> DataFrame:
+    """Add ``later``: whether the same name occurs in a smaller id, or before in the same one."""
+    place = F.struct("id", "first")
+    return found.join(found.groupBy("name").agg(F.min(place).alias("_first")), "name").withColumn("later", place > F.col("_first")).drop("_first")
+
+
+def repeated_passages(documents: DataFrame, id_column: str, text_column: str, min_words: int) -> DataFrame:
+    """Passages that occur earlier: ``id``, ``key`` (a hash of the text) and ``runs`` of word numbers."""
+    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("key"), F.col(text_column).alias("text")).where("id is not null")
+    table = documents.sparkSession.sparkContext.broadcast(_repeated_anchors(texts, min_words))
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in text_slices(batch.column("text")):
+                runs, text, first, anchors, n, begins = _stretches(data, offsets, min_words)
+                bit = anchors & np.uint64(ANCHOR_BITS - 1)
+                often = np.flatnonzero(table.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+                text, first, anchors, n, begins = (x[often] for x in (text, first, anchors, n, begins))
+                ends = np.cumsum(n)
+                names = mixed(runs[begins] * _LEFT + runs[begins + n - 1] * _RIGHT + n.astype(np.uint64))
+                inside = runs[np.repeat(begins - (ends - n), n) + np.arange(n.sum())]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("id").take(pa.array(row + text)),
+                        batch.column("key").take(pa.array(row + text)),
+                        pa.array(first.astype(np.int32)),
+                        pa.array((first + n - 1 + min_words).astype(np.int32)),
+                        pa.array(anchors.view(np.int64)),
+                        pa.array(names.view(np.int64)),
+                        pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(inside.view(np.int64))),
+                    ],
+                    ["id", "key", "first", "last", "anchor", "name", "inside"],
+                )
+
+    found = texts.mapInArrow(stretches, "id long, key long, first int, last int, anchor long, name long, inside array<long>").checkpoint()
+    later = _with_first_copy(found.select("name", "id", "key", "first", "last")).where("later")
+    # Every later stretch goes as a whole; of the others, those that share their anchor with a different one are compared run by run.
+    differing = found.groupBy("anchor").agg(F.min("name").alias("a"), F.max("name").alias("b")).where("a != b").select("anchor")
+    firsts = found.groupBy("name").agg(F.min(F.struct("id", "first", "key", "anchor", "inside")).alias("f")).select("f.*")
+    single = (
+        firsts.join(differing, "anchor").select("id", "key", F.col("first").alias("start"), F.posexplode("inside").alias("k", "name"))
+        .select("name", "id", "key", (F.col("start") + F.col("k")).alias("first")).checkpoint()
+    )
+    return (
+        later.select("id", "key", "first", "last")
+        .unionByName(_with_first_copy(single).where("later").select("id", "key", "first", (F.col("first") + min_words).alias("last")))
+        .groupBy("id", "key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    )
+
+
+def _without_words(text: str, runs: list[dict[str, int]]) -> tuple[str, int]:
+    """The text without the words of the runs, and how many lines lost words."""
+    data = np.frombuffer(text.encode(), dtype=np.uint8)
+    starts, ends, _ = word_spans(data, np.array([0, len(data)]))
+    change = np.zeros(len(starts) + 1, dtype=np.int64)
+    np.add.at(change, [r["first"] for r in runs], 1)
+    np.add.at(change, [r["last"] for r in runs], -1)
+    gone = np.cumsum(change) > 0
+    edges = np.flatnonzero(np.diff(np.append(False, gone).astype(np.int8)))
+    line = np.cumsum(_LINE_ENDS[data])
+    kept, at = [], 0
+    for first, last in edges.reshape(-1, 2).tolist():
+        if first == 0 or line[starts[first]] > line[ends[first - 1] - 1]:
+            # From the start of a line on, the space after the passage goes with it; otherwise the space before it.
+            begin, end = starts[first], starts[last] if last < len(starts) else len(data)
+        else:
+            begin, end = ends[first - 1], ends[last - 1]
+        kept.append(data[at:begin])
+        at = end
+    return b"".join(k.tobytes() for k in [*kept, data[at:]]).decode(), len(np.unique(line[starts[gone[:-1]]]))
+
+
 def remove_repeated_lines(
     documents: DataFrame, min_words: int = MIN_WORDS, id_column: str = "doc_id", text_column: str = "text", removed: str | None = None
 ) -> DataFrame:
@@ -124,13 +259,35 @@ def remove_repeated_lines(
     number of deleted lines.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    runs = repeated_lines(documents, id_column, text_column, min_words).withColumnsRenamed({"id": "_run_id", "key": "_run_key", "runs": "_runs"}).checkpoint()
+    return _cut(documents, repeated_lines(documents, id_column, text_column, min_words), _without, id_column, text_column, removed)
+
+
+def remove_repeated_passages(
+    documents: DataFrame, min_words: int = MIN_WORDS, id_column: str = "doc_id", text_column: str = "text", removed: str | None = None
+) -> DataFrame:
+    """Delete every passage of ``min_words`` or more words that also starts earlier, wherever in a line it starts or ends.
+
+    Words are separated by ASCII white space and are equal if they differ in the
+    case of A-Z only; line ends do not matter. Order, rows and columns are those
+    of ``remove_repeated_lines``, whose deletions are all among these. A passage
+    that goes on repeating itself keeps its first round. ``removed`` names a
+    column to add with the number of lines that lost words.
+    """
+    ensure_checkpoint_dir(documents.sparkSession)
+    return _cut(documents, repeated_passages(documents, id_column, text_column, min_words), _without_words, id_column, text_column, removed)
+
+
+def _cut(
+    documents: DataFrame, found: DataFrame, without: Callable[[str, list[dict[str, int]]], tuple[str, int]], id_column: str, text_column: str, removed: str | None
+) -> DataFrame:
+    """Apply ``without`` to every text with runs in ``found``."""
+    runs = found.withColumnsRenamed({"id": "_run_id", "key": "_run_key", "runs": "_runs"}).checkpoint()
 
     @F.arrow_udf("struct<text: string, removed: int>")
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
         # Only texts that lose lines become Python strings; the others pass as they are.
         hit = pc.and_(runs.is_valid(), texts.is_valid())
-        rows = [_without(t.as_py(), r.as_py()) for t, r in zip(texts.filter(hit), runs.filter(hit), strict=True)]
+        rows = [without(t.as_py(), r.as_py()) for t, r in zip(texts.filter(hit), runs.filter(hit), strict=True)]
         kept = pc.replace_with_mask(texts.cast(pa.string()), hit, pa.array([t for t, _ in rows], pa.string()))
         gone = pc.replace_with_mask(pa.array(np.zeros(len(texts), dtype=np.int32)), hit, pa.array([n for _, n in rows], pa.int32()))
         return pa.StructArray.from_arrays([kept, gone], ["text", "removed"])
