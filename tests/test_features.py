@@ -292,6 +292,16 @@ def test_double_sums_keep_nan_and_exact_sums_leave_it_out(spark):
     assert exact.feature_3 == 2.5
 
 
+def test_job_sums_keep_small_amounts(spark):
+    from trailwin.plans.common import job_features
+
+    rows = spark.createDataFrame(
+        [("A", date(2025, 6, 29), "C", "card", 0.0000004)] * 3,
+        "customer_id string, transaction_date date, credit_debit_code string, transaction_type string, transaction_value double",
+    )
+    assert fx.trailing_features(rows, TrailingWindow.of([D30]), job_features()).first().feature_3 == 0.0000012
+
+
 def test_command_line_job_reads_parquet_and_rejects_bad_dates(spark, scratch, small_dir):
     from trailwin.__main__ import main
 

@@ -20,7 +20,7 @@ DROPS = "txn_drops"
 JOB_DATES = ("2025-06-28", "2025-06-29", "2025-06-30")
 JOB_WINDOW_DAYS = 7
 # Feature sums are carried as DECIMAL with this scale, so totals are exact.
-SUM_SCALE = 6
+SUM_SCALE = 12
 
 
 def job_window() -> TrailingWindow:
