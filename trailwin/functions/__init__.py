@@ -9,7 +9,7 @@ from trailwin.functions.parsing import (
     utc_date,
     utc_day_start,
 )
-from trailwin.functions.aggregates import count_where, exact_sum, sum_where
+from trailwin.functions.aggregates import count_where, exact_parts, exact_sum, parts_total, sum_parts, sum_where
 
 __all__ = [
     "csv_fields",
@@ -19,6 +19,9 @@ __all__ = [
     "utc_date",
     "utc_day_start",
     "count_where",
+    "exact_parts",
     "exact_sum",
+    "parts_total",
+    "sum_parts",
     "sum_where",
 ]

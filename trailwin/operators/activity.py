@@ -13,18 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailwin.functions.aggregates import count_where
+from trailwin.functions.aggregates import count_where, exact_parts, exact_sum, parts_total, sum_parts
 from trailwin.operators.ranks import exact_quantiles_by
 from trailwin.sources.landed import AMOUNT, CUSTOMER, DATE, DIRECTION, TYPE_LABEL
 
-EXACT = "decimal(38,12)"
-
-
-def _exact(c: Column | str) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return c.try_cast(EXACT)
-
-
 def month_of(day: Column | str) -> Column:
     """First day of the date's calendar month."""
     return F.trunc(F.col(day) if isinstance(day, str) else day, "month")
@@ -42,13 +34,13 @@ def daily_volume(
         F.count(F.lit(1)).alias("rows"),
         F.sum(count_where(d == F.lit(credit))).alias("credit_rows"),
         F.sum(count_where(d == F.lit(debit))).alias("debit_rows"),
-        F.sum(_exact(AMOUNT)).alias("amount_sum"),
+        sum_parts(exact_parts(F.col(AMOUNT))).alias("amount_sum"),
     )
     return per_customer.groupBy(day, label).agg(
         F.sum("rows").cast("long").alias("rows"),
         F.sum("credit_rows").cast("long").alias("credit_rows"),
         F.sum("debit_rows").cast("long").alias("debit_rows"),
-        F.sum("amount_sum").cast("double").alias("amount_sum"),
+        parts_total(sum_parts(F.col("amount_sum"))).alias("amount_sum"),
         F.count(CUSTOMER).cast("long").alias("customers"),
     )
 
@@ -62,13 +54,13 @@ def type_direction_cube(rows: DataFrame, label: str = TYPE_LABEL, direction: str
     partial rows rather than every input row.
     """
     finest = rows.groupBy(label, direction).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(_exact(AMOUNT)).alias("_s")
+        F.count(F.lit(1)).alias("_n"), sum_parts(exact_parts(F.col(AMOUNT))).alias("_s")
     )
     out = finest.cube(label, direction).agg(
         F.grouping(label).alias("_gt"),
         F.grouping(direction).alias("_gd"),
         F.sum("_n").alias("rows"),
-        F.sum("_s").cast("double").alias("amount_sum"),
+        parts_total(sum_parts(F.col("_s"))).alias("amount_sum"),
     )
     return out.select(
         label,
@@ -88,11 +80,11 @@ def monthly_rollup(rows: DataFrame, day: str = DATE, label: str = TYPE_LABEL) ->
     those partial rows.
     """
     dated = rows.where(F.col(day).isNotNull()).withColumn("month", month_of(day))
-    finest = dated.groupBy("month", label).agg(F.count(F.lit(1)).alias("_n"), F.sum(_exact(AMOUNT)).alias("_s"))
+    finest = dated.groupBy("month", label).agg(F.count(F.lit(1)).alias("_n"), sum_parts(exact_parts(F.col(AMOUNT))).alias("_s"))
     out = finest.rollup("month", label).agg(
         F.grouping_id().alias("_g"),
         F.sum("_n").alias("rows"),
-        F.sum("_s").cast("double").alias("amount_sum"),
+        parts_total(sum_parts(F.col("_s"))).alias("amount_sum"),
     )
     level = F.when(F.col("_g") == 0, "type").when(F.col("_g") == 1, "month").otherwise("all")
     return out.select(level.alias("level"), "month", label, F.col("rows").cast("long"), "amount_sum")
@@ -134,11 +126,11 @@ def top_card_spenders(
         & F.col(AMOUNT).isNotNull()
     )
     totals = card_rows.groupBy(month_of(day).alias("month"), CUSTOMER).agg(
-        F.sum(_exact(AMOUNT)).alias("_v")
+        exact_sum(AMOUNT).alias("_v")
     )
     w = Window.partitionBy("month").orderBy(F.col("_v").desc(), F.col(CUSTOMER).asc())
     ranked = totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("month", F.col("rank").cast("int"), CUSTOMER, F.col("_v").cast("double").alias("card_value"))
+    return ranked.select("month", F.col("rank").cast("int"), CUSTOMER, F.col("_v").alias("card_value"))
 
 
 def _customer_days(rows: DataFrame, day: str = DATE) -> DataFrame:
@@ -191,14 +183,14 @@ def running_net_flow(rows: DataFrame, day: str = DATE, credit: str = "C", debit:
     use = rows.where(
         F.col(CUSTOMER).isNotNull() & F.col(day).isNotNull() & F.col(AMOUNT).isNotNull() & d.isin(credit, debit)
     )
-    signed = F.when(d == F.lit(credit), _exact(AMOUNT)).otherwise(-_exact(AMOUNT))
-    daily = use.groupBy(CUSTOMER, day).agg(F.sum(signed).alias("_net"))
+    signed = F.when(d == F.lit(credit), F.col(AMOUNT)).otherwise(-F.col(AMOUNT))
+    daily = use.groupBy(CUSTOMER, day).agg(sum_parts(exact_parts(signed)).alias("_net"))
     w = Window.partitionBy(CUSTOMER).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
     return daily.select(
         CUSTOMER,
         day,
-        F.col("_net").cast("double").alias("day_net"),
-        F.sum("_net").over(w).cast("double").alias("cumulative_net"),
+        parts_total(F.col("_net")).alias("day_net"),
+        parts_total(sum_parts(F.col("_net"), w)).alias("cumulative_net"),
     )
 
 
@@ -234,7 +226,7 @@ def channel_mix(rows: DataFrame, channel: str = "channel", direction: str = DIRE
     """Rows and amount total per (channel, direction) as landed."""
     return rows.groupBy(channel, direction).agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
-        F.sum(_exact(AMOUNT)).cast("double").alias("amount_sum"),
+        exact_sum(AMOUNT).alias("amount_sum"),
     )
 
 
@@ -250,15 +242,15 @@ def weekday_profile(rows: DataFrame, day: str = DATE, label: str = TYPE_LABEL) -
     dated = rows.where(F.col(day).isNotNull())
     out = dated.groupBy((F.weekday(day) + 1).alias("weekday"), label).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(_exact(AMOUNT)).alias("_sum"),
+        exact_sum(AMOUNT).alias("_sum"),
         F.count(AMOUNT).alias("_n"),
     )
     return out.select(
         F.col("weekday").cast("int"),
         label,
         F.col("rows").cast("long"),
-        F.col("_sum").cast("double").alias("amount_sum"),
-        (F.col("_sum").cast("double") / F.col("_n")).alias("mean_amount"),
+        F.col("_sum").alias("amount_sum"),
+        (F.col("_sum") / F.col("_n")).alias("mean_amount"),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trailwin.functions.aggregates import count_where, sum_where
+from trailwin.functions.aggregates import count_where, parts_total, sum_parts, sum_where
 from trailwin.functions.parsing import utc_day_start
 from trailwin.operators.windows import (
     REF_DATE,
@@ -38,7 +38,8 @@ FEATURE_3 = "feature_3"
 class Feature:
     """A named per-row contribution, summed over each window.
 
-    ``kind`` is ``"count"`` (result BIGINT) or ``"sum"`` (result DOUBLE).
+    ``kind`` is ``"count"`` (result BIGINT), ``"sum"`` (result DOUBLE) or
+    ``"exact"`` (result DOUBLE, from contributions split by ``exact_parts``).
     """
 
     name: str
@@ -49,9 +50,19 @@ class Feature:
     def result_type(self) -> str:
         return "bigint" if self.kind == "count" else "double"
 
-    def total(self, column: str | None = None) -> Column:
-        """SUM of the contributions (or of partial sums in ``column``), typed."""
-        return F.sum(F.col(column or self.name)).cast(self.result_type).alias(self.name)
+    def partial(self, parts: Column | None = None) -> Column:
+        """SUM of the contributions, or of such sums, that can be summed further."""
+        parts = F.col(self.name) if parts is None else parts
+        return (sum_parts(parts) if self.kind == "exact" else F.sum(parts)).alias(self.name)
+
+    def result(self, partial: Column | None = None) -> Column:
+        """The feature value that a partial sum stands for."""
+        partial = F.col(self.name) if partial is None else partial
+        return (parts_total(partial) if self.kind == "exact" else partial.cast(self.result_type)).alias(self.name)
+
+    def total(self, parts: Column | None = None) -> Column:
+        """SUM of the contributions, or of partial sums, as the feature value."""
+        return self.result(self.partial(parts))
 
 
 def count_feature(name: str, cond: Column) -> Feature:
@@ -62,11 +73,11 @@ def sum_feature(name: str, value: Column, cond: Column, exact_scale: int | None
     """Total of ``value`` over rows where ``cond`` holds.
 
     By default the total is a DOUBLE sum, so NaN and infinity propagate. With
-    ``exact_scale`` values are summed as DECIMAL(38, scale), which makes the
-    total independent of row order and partitioning (NaN and infinity become
-    NULL, values round to the scale).
+    ``exact_scale`` the total keeps so many decimals exactly, for amounts of any
+    size and independent of row order and partitioning (NaN and infinity count as
+    NULL).
     """
-    return Feature(name, sum_where(value, cond, exact_scale), "sum")
+    return Feature(name, sum_where(value, cond, exact_scale), "sum" if exact_scale is None else "exact")
 
 
 def flagship_features(
@@ -85,7 +96,7 @@ def flagship_features(
     Labels and directions are matched case-sensitively, so only lowercased
     labels ``wire``/``card`` and directions exactly ``C``/``D`` count.
     Card credits and debits are added, not netted. ``exact_scale`` is passed
-    to :func:`sum_feature`; the transaction job uses 6.
+    to :func:`sum_feature`.
     """
     is_wire = F.col(label) == F.lit(wire)
     is_card = F.col(label) == F.lit(card)
@@ -111,7 +122,7 @@ def daily_rollup(
     dated = rows.where(F.col(day).isNotNull())
     parts = dated.select(entity, day, *[f.value.alias(f.name) for f in features])
     aggs = [F.count(F.lit(1)).alias(count_column)] if count_column else []
-    aggs += [F.sum(f.name).alias(f.name) for f in features]
+    aggs += [f.partial() for f in features]
     return parts.groupBy(entity, day).agg(*aggs)
 
 
@@ -144,8 +155,8 @@ def trailing_features(
     With ``landed_at`` (a timestamp column), rows count for date ``d`` only if
     they landed before ``d + 1`` at 00:00 UTC; this needs ``"join"``.
     ``by_window_length`` adds ``window_days`` to the keys, for several lengths.
-    ``partial`` keeps the raw SUM types (exact DECIMAL for value sums), for
-    results that are merged further.
+    ``partial`` returns partial sums, for results that are merged further (see
+    :meth:`Feature.partial`).
     """
     if strategy == "auto":
         strategy = "rollup" if (window.multiplicity() > 4 and landed_at is None) else "join"
@@ -163,14 +174,10 @@ def trailing_features(
     contrib = rows.select(*keep, *[f.value.alias(f.name) for f in features])
     if strategy == "rollup":
         bounded = within_bounds(contrib, window, day)
-        contrib = bounded.groupBy(entity, day).agg(*[F.sum(f.name).alias(f.name) for f in features])
+        contrib = bounded.groupBy(entity, day).agg(*[f.partial() for f in features])
     windowed = assign_windows(contrib, window, day, landed_at)
     keys = [REF_DATE] + ([WINDOW_DAYS] if by_window_length else []) + [entity]
-    if partial:
-        aggs = [F.sum(f.name).alias(f.name) for f in features]
-    else:
-        aggs = [f.total() for f in features]
-    out = windowed.groupBy(*keys).agg(*aggs)
+    out = windowed.groupBy(*keys).agg(*[f.partial() if partial else f.total() for f in features])
     if by_window_length:
         out = out.withColumn(WINDOW_DAYS, F.col(WINDOW_DAYS).cast("int"))
     return out.select(*keys, *[f.name for f in features])
@@ -387,7 +394,7 @@ def landing_drift(
     early = F.col(landed_at) < utc_day_start(F.date_add(F.col(REF_DATE), 1))
     aggs = [F.count_if(early).alias("_pit_rows")]
     for f in features:
-        aggs.append(F.sum(F.when(early, F.col(f.name))).cast(f.result_type).alias(prefixes[0] + f.name))
+        aggs.append(f.total(F.when(early, F.col(f.name))).alias(prefixes[0] + f.name))
         aggs.append(f.total().alias(prefixes[1] + f.name))
     both = windowed.groupBy(REF_DATE, entity).agg(*aggs)
     in_pit = F.col("_pit_rows") > 0

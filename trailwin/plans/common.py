@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailwin.functions.aggregates import SUM_SCALE
 from trailwin.operators.features import Feature, flagship_features
 from trailwin.operators.windows import TrailingWindow
 from trailwin.sources.tables import read_table
@@ -19,8 +20,6 @@ DROPS = "txn_drops"
 # The three reference dates and the window of the daily feature job.
 JOB_DATES = ("2025-06-28", "2025-06-29", "2025-06-30")
 JOB_WINDOW_DAYS = 7
-# Feature sums are carried as DECIMAL with this scale, so totals are exact.
-SUM_SCALE = 12
 
 
 def job_window() -> TrailingWindow:

@@ -249,7 +249,7 @@ class FeatureRefresh:
         t = self.table()
         if t is None:
             raise RuntimeError("no committed run yet")
-        return t.select(REF_DATE, CUSTOMER, *[F.col(f.name).cast(f.result_type).alias(f.name) for f in self.features])
+        return t.select(REF_DATE, CUSTOMER, *[f.result() for f in self.features])
 
     def _touched(self, days: Sequence) -> list:
         """Reference dates whose window holds any of ``days``."""
@@ -306,21 +306,8 @@ class FeatureRefresh:
         return True
 
     def _add(self, current: DataFrame, delta: DataFrame) -> DataFrame:
-        a, b = current.alias("a"), delta.alias("b")
-        cond = (F.col(f"a.{REF_DATE}") == F.col(f"b.{REF_DATE}")) & F.col(f"a.{CUSTOMER}").eqNullSafe(
-            F.col(f"b.{CUSTOMER}")
-        )
-        j = a.join(b, cond, "full_outer")
-        in_a = F.col(f"a.{REF_DATE}").isNotNull()
-        cols = [
-            F.coalesce(F.col(f"a.{REF_DATE}"), F.col(f"b.{REF_DATE}")).alias(REF_DATE),
-            F.when(in_a, F.col(f"a.{CUSTOMER}")).otherwise(F.col(f"b.{CUSTOMER}")).alias(CUSTOMER),
-        ]
-        for f in self.features:
-            x, y = F.col(f"a.{f.name}"), F.col(f"b.{f.name}")
-            both = F.when(x.isNull(), y).when(y.isNull(), x).otherwise(x + y)
-            cols.append(both.cast(delta.schema[f.name].dataType).alias(f.name))
-        return j.select(*cols)
+        both = current.unionByName(delta)
+        return both.groupBy(REF_DATE, CUSTOMER).agg(*[f.partial() for f in self.features])
 
 
 def incremental_feature_refresh(spark: SparkSession, folder: str) -> DataFrame:

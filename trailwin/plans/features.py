@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailwin.functions.aggregates import SUM_SCALE
 from trailwin.operators import features as fx
 from trailwin.operators.windows import REF_DATE, WINDOW_DAYS, TrailingWindow, assign_windows
 from trailwin.plans.common import (
@@ -16,7 +17,6 @@ from trailwin.plans.common import (
     JOB_DATES_SQL,
     JOB_FEATURES_CTE,
     JOB_WINDOW_DAYS,
-    SUM_SCALE,
     WINDOW_FEATURES_SELECT,
     enriched,
     job_features,
@@ -121,9 +121,7 @@ def customer_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
         CUSTOMER,
         "transaction_date",
         F.col("rows").cast("long"),
-        F.col("wire_credits").cast("long"),
-        F.col("wire_debits").cast("long"),
-        F.col("card_value").cast("double"),
+        *[part.result() for part in parts],
     )
 
 

@@ -20,12 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trailwin.functions.aggregates import exact_sum
 from trailwin.functions.parsing import utc_day_start
 from trailwin.sources.landed import AMOUNT, CUSTOMER, DATE, LOADED_AT, typed_records
 from trailwin.streaming.sinks import latest_batch, write_batch_once
 
-EXACT = "decimal(38,12)"
-
 
 def daily_totals(stream: DataFrame, allowed_days: int = 3) -> DataFrame:
     """Streaming aggregation (complete mode) of per-date totals."""
@@ -33,21 +32,21 @@ def daily_totals(stream: DataFrame, allowed_days: int = 3) -> DataFrame:
     deadline = utc_day_start(F.date_add(F.col(DATE), allowed_days + 1))
     on_time = F.col(LOADED_AT) < deadline
     accepted = rows.where(on_time)
-    none_dec = F.lit(None).cast(EXACT)
+    no_amount = F.lit(None).cast("double")
     counted = accepted.select(
         DATE,
         F.lit(1).alias("_rows"),
-        F.col(AMOUNT).try_cast(EXACT).alias("_amount"),
+        F.col(AMOUNT).alias("_amount"),
         F.lit(0).alias("_customers"),
         F.lit(0).alias("_late"),
     )
     pairs = (
         accepted.where(F.col(CUSTOMER).isNotNull())
         .dropDuplicates([DATE, CUSTOMER])
-        .select(DATE, F.lit(0).alias("_rows"), none_dec.alias("_amount"), F.lit(1).alias("_customers"), F.lit(0).alias("_late"))
+        .select(DATE, F.lit(0).alias("_rows"), no_amount.alias("_amount"), F.lit(1).alias("_customers"), F.lit(0).alias("_late"))
     )
     late = rows.where(~on_time).select(
-        DATE, F.lit(0).alias("_rows"), none_dec.alias("_amount"), F.lit(0).alias("_customers"), F.lit(1).alias("_late")
+        DATE, F.lit(0).alias("_rows"), no_amount.alias("_amount"), F.lit(0).alias("_customers"), F.lit(1).alias("_late")
     )
     return (
         counted.unionByName(pairs)
@@ -55,7 +54,7 @@ def daily_totals(stream: DataFrame, allowed_days: int = 3) -> DataFrame:
         .groupBy(DATE)
         .agg(
             F.sum("_rows").cast("long").alias("rows"),
-            F.sum("_amount").cast("double").alias("amount_sum"),
+            exact_sum("_amount").alias("amount_sum"),
             F.sum("_customers").cast("long").alias("customers"),
             F.sum("_late").cast("long").alias("late_rows"),
         )
