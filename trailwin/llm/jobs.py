@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trailwin.llm.embedding_dedup import near_vectors
 from trailwin.llm.fingerprints import fingerprint_documents
 from trailwin.llm.jaccard_join import near_duplicates
+from trailwin.llm.language_id import fit_languages, identify_languages
 from trailwin.llm.line_dedup import remove_repeated_passages
 from trailwin.llm.secret_scan import KINDS, fit_secret_network, scan_secrets
 from trailwin.llm.source_mix import mix_sources
@@ -41,6 +42,18 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(read_table(spark, folder, "pages"), URL_RULES, URL_GLOBS)
 
 
+def _held_out() -> Column:
+    """Whether a model never sees a document's labels: ids whose CRC-32 leaves 1 when divided by 3."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by a model that never saw the languages of a held-out third."""
+    documents = read_table(spark, folder, "documents")
+    found = identify_languages(documents, fit_languages(documents.where(~_held_out())))
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the labels of a held-out third.
 
