@@ -67,7 +67,7 @@ def test_odd_texts_and_tables(spark):
     rows = [(i, t, x) for i, (t, x) in enumerate(zip(texts, labels))] + [(900, None, "en"), (901, "the garden", None), (902, "", "de"), (902, "", "de")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr("*", "1 AS found", "2 AS language", "3 AS place")
     model = li.fit_languages(documents, per_language=10)
-    asked = [(1, None), (2, ""), (3, "12 + 34 = !"), (4, "The Garden and the trees"), (4, "The Garden and the trees"), (5, "x"), (6, "le jardin " * 100_000)]
+    asked = [(1, None), (2, ""), (3, "12 + 34 = !"), (4, "The Garden and the trees"), (4, "The Garden and the trees"), (5, "x"), (6, "vieux arbres " * 80_000)]
     got = li.identify_languages(spark.createDataFrame(asked, "doc_id int, text string"), model).collect()
     assert [r.lang_pred for r in got[:5]] == ["und", "und", "und", "en", "en"] and got[6].lang_pred == "fr"
     assert [r.score for r in got[:3]] == [0, 0, 0] and got[3] == got[4]

@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailwin.llm.text_bytes import text_slices
@@ -33,7 +33,7 @@ FAMILIES = {
 #: The language of a text without letters.
 UNDETERMINED = "und"
 
-#: Most documents of each language that a model is fitted on; they are drawn by a hash of the id.
+#: About so many documents of each language a model is fitted on (all, if there are fewer); they are drawn by a hash of the id.
 DOCUMENTS_PER_LANGUAGE = 400
 #: Each of them is also learnt from as so many short pieces of so many bytes, so that short texts are known as well.
 PIECES, PIECE_BYTES = 3, 80
@@ -183,13 +183,13 @@ def fit_languages(
     families: Mapping[str, Sequence[str]] = FAMILIES,
     per_language: int = DOCUMENTS_PER_LANGUAGE,
 ) -> LanguageModel:
-    """Fit on at most ``per_language`` documents of each language; rows without a text or language do not count."""
+    """Fit on about ``per_language`` documents of each language; rows without a text or language do not count."""
     known = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("language")).where(
         F.col("text").isNotNull() & F.col("language").isNotNull()
     )
-    by_hash = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
-    drawn = known.select("id", "language").withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= per_language)
-    rows = known.join(F.broadcast(drawn.select("id").distinct()), "id").select("text", "language").toPandas()
+    counts = known.groupBy("language").agg(F.count(F.lit(1)).alias("documents"))
+    drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30) * F.col("documents") < per_language
+    rows = known.join(F.broadcast(counts), "language").where(drawn).select("text", "language").toPandas()
     rows = rows.drop_duplicates().sort_values(["language", "text"], ignore_index=True)
     return fit_texts(rows["text"].tolist(), rows["language"].tolist(), families)
 
