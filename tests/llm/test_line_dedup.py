@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 from trailwin.llm.line_dedup import remove_repeated_lines, remove_repeated_passages
 
 
@@ -91,3 +93,12 @@ def test_passage_in_the_middle_of_lines(spark):
     assert {r.doc_id: (r.text, r.n) for r in got} == {
         1: (rows[0][1], 0), 2: ("Other text, more.\nLast", 1), 3: ("first\nlast", 1), 4: (None, 0), None: (passage, 0), 5: ("", 0), 6: ("up to\nnext", 1),
     }
+
+
+def test_runs_that_overlap_or_touch_are_joined():
+    from trailwin.llm.line_dedup import _joined
+
+    rows = [[(60, 110), (0, 50), (10, 55), (12, 20)], [], [(0, 50), (50, 70), (71, 90)], [(5, 9)]]
+    kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
+    runs = pa.array([[{"first": a, "last": b} for a, b in row] for row in rows], kind)
+    assert [[tuple(x.values()) for x in row] for row in _joined(runs).to_pylist()] == [[(0, 55), (60, 110)], [], [(0, 70), (71, 90)], [(5, 9)]]

@@ -220,9 +220,23 @@ def repeated_passages(documents: DataFrame, id_column: str, text_column: str, mi
         later.select("id", "key", "first", "last")
         .unionByName(_with_first_copy(single).where("later").select("id", "key", "first", (F.col("first") + min_words).alias("last")))
         .groupBy("id", "key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+        .withColumn("runs", F.arrow_udf(_joined, "array<struct<first: int, last: int>>")("runs"))
     )
 
 
+def _joined(runs: pa.Array) -> pa.Array:
+    """Each list of runs with those joined that overlap or touch, in order."""
+    row = np.repeat(np.arange(len(runs)), pc.list_value_length(runs))
+    first, last = (pc.struct_field(runs.flatten(), k).to_numpy().astype(np.int64) + (row << 32) for k in (0, 1))
+    order = np.argsort(first, kind="stable")
+    first, reach = first[order], np.maximum.accumulate(last[order])
+    opens = np.flatnonzero(np.append(True, first[1:] > reach[:-1])) if len(first) else np.zeros(0, dtype=np.int64)
+    ends = reach[np.append(opens[1:], len(first)) - 1] if len(first) else reach
+    sizes = np.bincount(first[opens] >> 32, minlength=len(runs))
+    fields = [pa.array((x & 0xFFFFFFFF).astype(np.int32)) for x in (first[opens], ends)]
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.StructArray.from_arrays(fields, ["first", "last"]))
+
+
 def _without_words(text: str, runs: list[dict[str, int]]) -> tuple[str, int]:
     """The text without the words of the runs, and how many lines lost words."""
     data = np.frombuffer(text.encode(), dtype=np.uint8)

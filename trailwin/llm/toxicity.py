@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailwin.llm.memory import release_memory
 from trailwin.llm.text_bytes import NOT_IN_WORDS, SpanHasher, text_slices, word_spans
 
 #: Feature weights are kept in a hashed table of this many entries.
@@ -214,7 +215,10 @@ def fit_toxicity(
         documents.select(id_column, F.col(text_column).alias("_text")).join(F.broadcast(sample), id_column).select("_text", "_toxic").toPandas()
     )
     rows = rows.dropna().drop_duplicates("_text").sort_values("_text", ignore_index=True)
-    return fit_texts(rows["_text"], rows["_toxic"].to_numpy() > 0)
+    model = fit_texts(rows["_text"], rows["_toxic"].to_numpy() > 0)
+    del rows
+    release_memory()
+    return model
 
 
 def fit_texts(texts: pd.Series, toxic: np.ndarray, max_clean_words: int = MAX_CLEAN_WORDS) -> ToxicityModel:
