@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailwin.llm.graphs import connected_components
+from trailwin.llm.memory import release_memory
 from trailwin.llm.shingles import shingle_sets
 from trailwin.llm.text_bytes import mixed
 from trailwin.operators.joins import broadcast_if_small
@@ -179,6 +180,8 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _links(links)
     index = index or _Index(ids, sets)
     yield _links([(i, j) for k, i in enumerate(ids) for j in index.new_links(k, sets[k])])
+    del ids, sets, index
+    release_memory()
 
 
 def _dealt(ids: pa.Array, home: np.ndarray, cluster: np.ndarray, need: np.ndarray) -> pa.RecordBatch:
@@ -266,6 +269,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         yield _dealt(pa.array(ids[own]), cluster[own], cluster[own], np.zeros(int(own.sum())))
         for home, other, need in _candidates(token, n, cluster):
             yield _dealt(pa.nulls(len(home), pa.int64()), home, other, need)
+        joined.clear()
+        release_memory()
 
     copies = sets.where("n > 0 AND id is not null").select("id").distinct().join(firsts.select(F.col("first").alias("id")), "id", "left_anti")
     different = rows.where("id is not null").join(broadcast_if_small(copies.checkpoint(), BROADCAST_ROWS), "id", "left_anti")

@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from trailwin.llm.memory import release_memory
+
 #: Most words in the table that every task receives.
 COMMON_WORDS = 400_000
 #: Occurrences in a run of ``COUNTED_TEXTS`` documents from which a word may be common.
@@ -97,6 +99,7 @@ def _common_words(texts: DataFrame, most: int) -> list[bytes]:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([w for w, _ in kept], pa.binary()), pa.array([n for _, n in kept], pa.int64())], ["word", "n"]
                 )
+        release_memory()
 
     rows = (
         texts.mapInArrow(frequent, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -172,6 +175,8 @@ def encode_documents(
                 [batch.column("_block"), batch.column("_bucket"), pa.array(lengths, pa.binary()), pa.array(ids, pa.binary())],
                 ["_block", "_bucket", "_lengths", "_ids"],
             )
+        table.clear()
+        release_memory()
 
     def placed(texts: pa.Table, codes: pa.Table) -> pa.Table:
         """The ids of each text's words, by position."""
@@ -183,6 +188,9 @@ def encode_documents(
         known = common.value
         out = [b"".join([known[w] if w in known else table[w] for w in _words(text)]) for text in _unpacked_texts(texts.column("_text"))]
         ids = pa.array(out, pa.large_binary())
+        table.clear()
+        lists.clear()
+        release_memory()
         columns = {"_id": texts.column("_id"), "n_tokens": pc.divide(pc.binary_length(ids), 4), "ids": ids.cast(pa.binary())}
         return pa.table(columns | ({"decoded": _decoded(ids, pieces.value)} if decode else {}))
 
