@@ -87,7 +87,10 @@ def _close(a, b) -> bool:
     if len(a) != len(b):
         return False
     for x, y in zip(a, b):
-        if isinstance(x, float) or isinstance(y, float):
+        if isinstance(x, tuple) and isinstance(y, tuple):
+            if not _close(x, y):
+                return False
+        elif isinstance(x, float) or isinstance(y, float):
             if x is None or y is None:
                 if x is not y:
                     return False

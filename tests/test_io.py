@@ -264,3 +264,46 @@ def test_type_inference_is_opt_in(spark, scratch):
     assert read_csv(spark, path).first().id == "007"
     inferred = read_csv(spark, path, infer=True).first()
     assert inferred.id == 7 and inferred.v == 1.5
+
+
+def test_text_survives_csv_exactly(spark, scratch):
+    texts = [None, "", " ", "a\nb", "a\r\nb", "\n", '"', 'a"b', '""', "a\\", '\\"', ",", "a,b\n,", "NULL", "é ü", "#x", "'", " pad "]
+    rows = [(str(i), t, t) for i, t in enumerate(texts)]
+    write_csv(spark.createDataFrame(rows, "i string, a string, b string"), f"{scratch}/texts")
+    back = read_csv(spark, f"{scratch}/texts", multiline=True)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_lookup_and_features_with_odd_texts_survive_csv(spark, scratch):
+    from trailwin.plans import feature_job as fj
+    from trailwin.plans import ingest as pi
+    from trailwin.plans.features import trailing_features
+
+    # Ids and labels made up for the test: empty, and with a line break.
+    names = "customer_id string, transaction_id string, transaction_date string, credit_debit_code string, transaction_type_code string, transaction_value string"
+    rows = [(c, f"T{i}", "2025-06-29", "C", "CRD", "5") for i, c in enumerate(["", None, "a\nb", 'q"'])]
+    spark.createDataFrame(rows, names).write.parquet(f"{scratch}/txn_raw.parquet")
+    types = [("CRD", "Card"), ("", "A\nB"), (None, ""), ("X", None)]
+    spark.createDataFrame(types, "transaction_type_code string, transaction_type string").write.parquet(f"{scratch}/txn_types.parquet")
+    key = lambda r: tuple((x is not None, str(x)) for x in r)
+    got = sorted(map(tuple, pi.scan_lookup_csv(spark, scratch).collect()), key=key)
+    assert got == sorted([("CRD", "card"), ("", "a\nb"), (None, ""), ("X", None)], key=key)
+    exported = fj.features_csv_export(spark, scratch).collect()
+    assert sorted(r.line_no for r in exported) == list(range(1, len(exported) + 1))
+    assert sorted((tuple(r)[1:] for r in exported), key=key) == sorted(map(tuple, trailing_features(spark, scratch).collect()), key=key)
+
+
+def test_timestamps_give_utc_dates_in_any_session(spark):
+    from datetime import date, datetime, timezone
+
+    from trailwin.sources.landed import restrict_dates, typed_records
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = [(datetime(2025, 6, d, h, tzinfo=timezone.utc),) for d, h in ((29, 23), (30, 1), (30, 23))] + [(datetime(2025, 7, 1, tzinfo=timezone.utc),)]
+        landed = spark.createDataFrame(rows, "transaction_date timestamp")
+        assert [r[0].day for r in typed_records(landed).collect()] == [29, 30, 30, 1]
+        assert restrict_dates(landed, date(2025, 6, 30), date(2025, 6, 30)).count() == 2
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -6,6 +6,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck
 from trailwin.plans import feature_job as fj
+from trailwin.plans import feature_runs as pn
 from trailwin.plans import features as pf
 from trailwin.plans import ingest as pi
 from trailwin.plans import profiles as pp
@@ -71,6 +72,9 @@ CASES = {
     "scan_lookup_csv": (pi.scan_lookup_csv, pi.SCAN_LOOKUP_CSV_SQL),
     "join_lookup": (pi.join_lookup, pi.JOIN_LOOKUP_SQL),
     "join_trailing_window": (pf.join_trailing_window, pf.JOIN_TRAILING_WINDOW_SQL),
+    "feature_store_sync": (pn.feature_store_sync, pn.FEATURE_STORE_SYNC_SQL),
+    "feature_distribution_shift": (pn.feature_distribution_shift, pn.FEATURE_DISTRIBUTION_SHIFT_SQL),
+    "customer_feature_history": (pn.customer_feature_history, pn.CUSTOMER_FEATURE_HISTORY_SQL),
     "validation_report": (pq.validation_report, fj.VALIDATION_REPORT_SQL),
 }
 

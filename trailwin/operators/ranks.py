@@ -31,6 +31,42 @@ def _same(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> Column:
     return reduce(lambda x, y: x & y, conds)
 
 
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], value: str, sums: Sequence[str], partitions: int | None = None
+) -> DataFrame:
+    """Totals of ``sums`` over each group's rows up to a value, and over the whole group.
+
+    ``rows`` holds each (group, value) once. Returns the keys, the value, ``sums``, and
+    for each of them ``<name>_upto`` and ``<name>_all``. NULL keys form their own group.
+    """
+    keys, spark = list(keys), rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(parts, *keys, value).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+
+    segments = ranged.groupBy("_pid", *keys).agg(*[F.sum(s).alias(s) for s in sums])
+    by_group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    earlier = by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = segments.select(
+        "_pid",
+        *keys,
+        *[F.coalesce(F.sum(s).over(earlier), F.lit(0)).alias(f"{s}_before") for s in sums],
+        *[F.sum(s).over(by_group).alias(f"{s}_all") for s in sums],
+    )
+
+    in_segment = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.sum(s).over(in_segment).alias(f"{s}_here") for s in sums])
+    # Without group keys there is one offset row per partition: a proven bound.
+    o = (F.broadcast(offsets) if not keys else offsets).alias("o")
+    left = local.alias("l")
+    on = _same(left, o, ["_pid", *keys]) if keys else F.col("l._pid") == F.col("o._pid")
+    return left.join(o, on).select(
+        *[F.col(f"l.{c}").alias(c) for c in (*keys, value, *sums)],
+        *[(F.col(f"o.{s}_before") + F.col(f"l.{s}_here")).alias(f"{s}_upto") for s in sums],
+        *[F.col(f"o.{s}_all").alias(f"{s}_all") for s in sums],
+    )
+
+
 def exact_quantiles_by(
     df: DataFrame,
     keys: Sequence[str],
@@ -49,40 +85,10 @@ def exact_quantiles_by(
     """
     keys = list(keys)
     names = list(names or [f"q{round(q * 100)}" for q in qs])
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.col(value).cast("double")
     counts = df.where(v.isNotNull() & ~F.isnan(v)).groupBy(*keys, v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    ranged = (
-        counts.repartitionByRange(parts, *keys, "_v")
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-
-    segments = ranged.groupBy("_pid", *keys).agg(F.sum("_c").alias("_seg"))
-    by_group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    earlier = by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = segments.select(
-        "_pid",
-        *keys,
-        F.coalesce(F.sum("_seg").over(earlier), F.lit(0)).alias("_before"),
-        F.sum("_seg").over(by_group).alias("_n"),
-    )
-
-    in_segment = Window.partitionBy("_pid", *keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("_upto", F.sum("_c").over(in_segment))
-    # Without group keys there is one offset row per partition: a proven bound.
-    o = (F.broadcast(offsets) if not keys else offsets).alias("o")
-    left = local.alias("l")
-    on = _same(left, o, ["_pid", *keys]) if keys else F.col("l._pid") == F.col("o._pid")
-    joined = left.join(o, on)
-    placed = joined.select(
-        *[F.col(f"l.{k}").alias(k) for k in keys],
-        F.col("l._v").alias("_v"),
-        (F.col("o._before") + F.col("l._upto") - F.col("l._c")).alias("_lo"),
-        (F.col("o._before") + F.col("l._upto")).alias("_hi"),
-        F.col("o._n").alias("_n"),
+    placed = running_totals(counts, keys, "_v", ["_c"], partitions).select(
+        *keys, "_v", (F.col("_c_upto") - F.col("_c")).alias("_lo"), F.col("_c_upto").alias("_hi"), F.col("_c_all").alias("_n")
     )
 
     hits = F.lit(False)

@@ -111,7 +111,7 @@ def write_features_csv(features: DataFrame, path: str, mode: str = "errorifexist
 
 def read_features_csv(spark: SparkSession, path: str, line_numbers: bool = False) -> DataFrame:
     """Read a feature CSV back by its header, optionally numbering its records."""
-    df = read_csv(spark, path, FEATURE_TYPES)
+    df = read_csv(spark, path, FEATURE_TYPES, multiline=True)
     if line_numbers:
         df = with_line_numbers(df)
     return df

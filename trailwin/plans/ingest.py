@@ -28,14 +28,14 @@ def scan_fact_csv(spark: SparkSession, folder: str) -> DataFrame:
     """
     path = f"{new_run_dir(spark, 'scan_fact_csv')}/records"
     write_csv(raw_records(spark, folder), path)
-    return typed_records(read_csv(spark, path, {LOADED_AT: "timestamp"}))
+    return typed_records(read_csv(spark, path, {LOADED_AT: "timestamp"}, multiline=True))
 
 
 def scan_lookup_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The type lookup written as CSV, read back by header and lowercased."""
     path = f"{new_run_dir(spark, 'scan_lookup_csv')}/transaction_types"
     write_csv(read_table(spark, folder, "txn_types"), path)
-    return lowercase_labels(read_csv(spark, path))
+    return lowercase_labels(read_csv(spark, path, multiline=True))
 
 
 def join_lookup(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 CSV is read with every field as text and cast by column name afterwards, so a
 file with reordered, missing or extra columns is never bound by position and
-an id such as ``007`` keeps its leading zeros. Writing keeps text exactly as
-it is: no white space is trimmed, NULL is an empty field.
+an id such as ``007`` keeps its leading zeros. Text survives writing and reading
+exactly: no white space is trimmed, NULL is an empty field, empty text is a quoted
+one, quotes are doubled, and line breaks stand inside quotes.
 """
 
 from __future__ import annotations
@@ -19,8 +20,13 @@ from trailwin.sources.tables import ensure_checkpoint_dir
 # Timestamps keep microseconds and their offset, so they read back exactly.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Stands for an empty field while reading, so that quoted empty text is not taken for NULL.
+_NO_VALUE = "\0no value\0"
+
 _WRITE_OPTIONS = {
     "header": "true",
+    "escape": '"',
+    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -41,11 +47,11 @@ def read_csv(
     ``types`` maps column names to Spark SQL types; columns that are absent are
     skipped, so missing columns can be reported by the checks instead of
     failing the read. Casts are ``try_cast``: bad text becomes NULL. Files
-    stay splittable unless ``multiline`` is set for values with line breaks.
+    stay splittable unless ``multiline`` is set, which values with line breaks need.
     ``infer=True`` lets Spark infer column types instead (an extra pass over
     the files, and ids such as ``007`` lose their leading zeros).
     """
-    reader = spark.read.option("header", "true").option("inferSchema", str(infer).lower())
+    reader = spark.read.options(header=True, inferSchema=infer, escape='"', nullValue=_NO_VALUE)
     df = reader.option("multiLine", str(multiline).lower()).csv(path)
     for name, typ in (types or {}).items():
         if name in df.columns:

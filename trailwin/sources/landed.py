@@ -9,12 +9,12 @@ code, each lookup row with that code multiplying the fact row.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailwin.functions.parsing import parse_iso_date, parse_plain_number
+from trailwin.functions.parsing import parse_iso_date, parse_plain_number, utc_date, utc_day_start
 from trailwin.operators.joins import broadcast_if_small
 
 CUSTOMER = "customer_id"
@@ -49,15 +49,18 @@ def restrict_dates(
     Only ``yyyy-MM-dd`` text parses (:func:`parse_iso_date`), and for that
     layout text order is date order, so this filter on the raw column is exact.
     Being a plain comparison on a stored column, it reaches the Parquet scan as
-    a pushed filter and skips row groups outside the range. A column of another
-    type is compared by its date, so all times of the last day belong to it.
+    a pushed filter and skips row groups outside the range. So is the comparison of
+    a timestamp with the first moment of a UTC day; all times of the last day count.
     """
-    text = raw.schema[column].dataType.simpleString() == "string"
-    c = F.col(column) if text else F.col(column).try_cast("date")
+    kind, c = raw.schema[column].dataType.simpleString(), F.col(column)
+
+    def bound(day: date) -> Column:
+        return F.lit(day.isoformat()) if kind == "string" else utc_day_start(F.lit(day)) if kind == "timestamp" else F.lit(day).cast(kind)
+
     if first is not None:
-        raw = raw.where(c >= F.lit(first.isoformat() if text else first))
+        raw = raw.where(c >= bound(first))
     if last is not None:
-        raw = raw.where(c <= F.lit(last.isoformat() if text else last))
+        raw = raw.where(c < bound(last + timedelta(days=1)) if kind.startswith("timestamp") else c <= bound(last))
     return raw
 
 
@@ -67,14 +70,15 @@ def typed_records(raw: DataFrame) -> DataFrame:
     Columns keep their names and order; columns beyond the contract pass
     through. Unparseable dates and amounts become NULL (see
     :func:`parse_iso_date` and :func:`parse_plain_number`). A date or amount
-    column that is already typed is cast instead of parsed.
+    column that is already typed is cast instead of parsed, a timestamp to its UTC
+    date whatever the session's time zone.
     """
     cols = []
     for field in raw.schema.fields:
         c = F.col(field.name)
         if field.name == DATE:
             typ = field.dataType.simpleString()
-            c = parse_iso_date(c) if typ == "string" else c.try_cast("date")
+            c = parse_iso_date(c) if typ == "string" else utc_date(c) if typ == "timestamp" else c.try_cast("date")
         elif field.name == AMOUNT:
             typ = field.dataType.simpleString()
             c = parse_plain_number(c) if typ == "string" else c.try_cast("double")
