@@ -63,6 +63,7 @@ CASES = {
     "drop_line_quality": (pi.drop_line_quality, pi.DROP_LINE_QUALITY_SQL),
     "redelivered_drops": (pi.redelivered_drops, pi.REDELIVERED_DROPS_SQL),
     "feature_job_end_to_end": (fj.feature_job_end_to_end, fj.FEATURE_JOB_REPORT_SQL),
+    "feature_job_custom_settings": (fj.feature_job_custom_settings, fj.FEATURE_JOB_CUSTOM_SETTINGS_SQL),
     "features_csv_export": (fj.features_csv_export, fj.FEATURES_CSV_EXPORT_SQL),
     "features_partitioned_write": (fj.features_partitioned_write, fj.FEATURES_PARTITIONED_WRITE_SQL),
     "quarantine_then_features": (fj.quarantine_then_features, fj.QUARANTINE_THEN_FEATURES_SQL),
@@ -92,7 +93,7 @@ def test_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["point_in_time_features", "late_arrival_report", "quality_trend_by_load_day", "scan_fact_csv"]
+    "name", ["point_in_time_features", "late_arrival_report", "quality_trend_by_load_day", "scan_fact_csv", "feature_job_custom_settings"]
 )
 def test_landing_days_do_not_depend_on_the_session_time_zone(spark, small_dir, name):
     query, sql = CASES[name]

@@ -12,6 +12,7 @@ from trailwin.operators.features import Feature, count_feature, flagship_feature
 from trailwin.operators.quality import ValidationError, enforce, validation_report
 from trailwin.operators.windows import TrailingWindow
 from trailwin.plans.feature_job import FeatureRefresh, run_feature_job
+from trailwin.plans.settings import JobSettings
 from trailwin.sources.csv_files import read_csv, write_csv
 from trailwin.sources.landed import enrich, lowercase_labels, typed_records
 
@@ -20,6 +21,7 @@ __version__ = "0.1.0"
 __all__ = [
     "Feature",
     "FeatureRefresh",
+    "JobSettings",
     "TrailingWindow",
     "ValidationError",
     "count_feature",

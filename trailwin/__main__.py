@@ -18,14 +18,17 @@ code is 0 when the features were written, 2 when validation stopped the run
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 import sys
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from trailwin.operators.windows import TrailingWindow
 from trailwin.plans.feature_job import run_feature_job
+from trailwin.plans.settings import JobSettings
 from trailwin.sources.csv_files import read_csv
 
 log = logging.getLogger("trailwin")
@@ -38,9 +41,10 @@ def parse_args(argv: Sequence[str]) -> argparse.Namespace:
     p.add_argument("--records", required=True, help="folder of landed records")
     p.add_argument("--types", required=True, help="folder of the transaction type lookup")
     p.add_argument("--output", required=True, help="output folder for the feature CSV")
-    p.add_argument("--dates", nargs="+", default=["2025-06-28", "2025-06-29", "2025-06-30"], help="reference dates")
+    p.add_argument("--settings", help="JSON file with the fields of JobSettings: column names, labels, codes, dates, window")
+    p.add_argument("--dates", nargs="+", help="reference dates (default: those of the settings)")
     p.add_argument("--daily", nargs=2, metavar=("FIRST", "LAST"), help="every day from FIRST to LAST instead of --dates")
-    p.add_argument("--window-days", type=int, default=7, help="trailing window length in days")
+    p.add_argument("--window-days", type=int, help="trailing window length in days (default: that of the settings)")
     p.add_argument("--format", choices=["csv", "parquet"], default="csv", help="format of both inputs")
     p.add_argument("--overwrite", action="store_true", help="replace an existing output folder")
     return p.parse_args(argv)
@@ -50,16 +54,18 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parse_args(sys.argv[1:] if argv is None else argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s %(message)s")
     try:
-        if args.daily:
-            window = TrailingWindow.daily(args.daily[0], args.daily[1], args.window_days)
-        else:
-            window = TrailingWindow.of(args.dates, args.window_days)
+        chosen = json.loads(Path(args.settings).read_text(encoding="utf-8")) if args.settings else {}
+        if args.daily or args.dates:
+            chosen["dates"] = TrailingWindow.daily(*args.daily).dates if args.daily else args.dates
+        if args.window_days is not None:
+            chosen["window_days"] = args.window_days
+        settings = JobSettings(**chosen)
         spark = SparkSession.builder.appName("trailwin-features").getOrCreate()
         if args.format == "csv":
             facts, types = read_csv(spark, args.records), read_csv(spark, args.types)
         else:
             facts, types = spark.read.parquet(args.records), spark.read.parquet(args.types)
-        result = run_feature_job(facts, types, args.output, window, overwrite=args.overwrite)
+        result = run_feature_job(facts, types, args.output, settings=settings, overwrite=args.overwrite)
     except Exception:
         log.exception("feature job failed")
         return 1

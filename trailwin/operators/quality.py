@@ -108,14 +108,16 @@ def mark_known_codes(
     return typed.join(codes, on=key, how="left").select(*typed.columns, KNOWN)
 
 
-def violation_counts(typed: DataFrame, lookup: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
+def violation_counts(
+    typed: DataFrame, lookup: DataFrame, by: Sequence[Column | str] = (), accepted: Sequence[str] = ACCEPTED_DIRECTIONS
+) -> DataFrame:
     """Rows breaking each row-level rule, in one pass (optionally per group).
 
     Columns: the group keys, then ``rows`` when grouped, then null_customer,
     null_id, null_date, bad_direction, negative_value and orphan_rows.
     """
     marked = mark_known_codes(typed, lookup)
-    aggs = [F.count_if(r.broken).alias(r.short_name) for r in row_rules()]
+    aggs = [F.count_if(r.broken).alias(r.short_name) for r in row_rules(accepted)]
     if by:
         return marked.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), *aggs)
     return marked.agg(*aggs)
@@ -145,7 +147,12 @@ def schema_drift(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> D
     return df.sparkSession.createDataFrame([(c, types[c]) for c in new_columns(df, required)], schema)
 
 
-def validation_report(typed: DataFrame, lookup: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+def validation_report(
+    typed: DataFrame,
+    lookup: DataFrame,
+    required: Sequence[str] = REQUIRED_COLUMNS,
+    accepted: Sequence[str] = ACCEPTED_DIRECTIONS,
+) -> DataFrame:
     """The report that gates the feature job, one row per rule and column.
 
     Schema rules come from the column list; the row-level rules are counted in
@@ -158,7 +165,7 @@ def validation_report(typed: DataFrame, lookup: DataFrame, required: Sequence[st
     schema_part = spark.createDataFrame(head, REPORT_SCHEMA)
     if absent:
         return schema_part
-    counts = violation_counts(typed, lookup)
+    counts = violation_counts(typed, lookup, accepted=accepted)
     entries = [
         F.struct(
             F.lit(r.position).alias("position"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.errors import AnalysisException
@@ -38,20 +38,19 @@ from trailwin.plans.common import (
     transaction_types,
 )
 from trailwin.plans.quality import KNOWN_CODES_CTE, VIOLATION_COUNT_COLUMNS_SQL
+from trailwin.plans.settings import FEATURE_COLUMNS, JobSettings
 from trailwin.sources.csv_files import read_csv, with_line_numbers, write_csv
-from trailwin.sources.tables import new_run_dir, read_table
+from trailwin.sources.tables import new_run_dir, path_exists, read_table
 from trailwin.sources.landed import (
     CUSTOMER,
     LOADED_AT,
     enrich,
-    lowercase_labels,
     restrict_dates,
     typed_records,
 )
 
 log = logging.getLogger(__name__)
 
-FEATURE_COLUMNS = (REF_DATE, CUSTOMER, fx.FEATURE_1, fx.FEATURE_2, fx.FEATURE_3)
 FEATURE_TYPES = {REF_DATE: "date", fx.FEATURE_1: "bigint", fx.FEATURE_2: "bigint", fx.FEATURE_3: "double"}
 
 
@@ -78,6 +77,7 @@ def run_feature_job(
     window: TrailingWindow | None = None,
     preview_rows: int = 20,
     overwrite: bool = False,
+    settings: JobSettings | None = None,
 ) -> FeatureJobResult:
     """Validate, then (only on success) compute the features and write CSV.
 
@@ -86,35 +86,44 @@ def run_feature_job(
     untouched; warnings are logged and the run continues. On success the
     output folder receives one CSV part, sorted by reference date and
     customer, and the first sorted rows are shown. An existing output folder
-    is replaced only with ``overwrite=True``.
+    is replaced only with ``overwrite=True``; without it the job fails before
+    it reads any row. ``settings`` name other columns, labels, codes, dates and
+    output names; ``window`` takes the place of their dates and window.
     """
-    window = window or job_window()
-    lookup = lowercase_labels(lookup_raw)
-    report = qx.validation_report(typed_records(raw), lookup).collect()
+    spark, settings = raw.sparkSession, settings or JobSettings()
+    if window:
+        settings = replace(settings, dates=window.dates, window_days=window.days[0] if len(window.days) == 1 else window.days)
+    if not overwrite and path_exists(spark, output_path):
+        raise FileExistsError(f"{output_path} exists; pass overwrite=True to replace it")
+    accepted = (settings.credit, settings.debit)
+    report = qx.validation_report(typed_records(settings.records(raw)), settings.types(lookup_raw), accepted=accepted).collect()
     try:
         qx.enforce(report)
     except qx.ValidationError as failure:
         log.error("feature job stopped: %s", failure)
         return FeatureJobResult(report, False, failure)
-    features = fx.trailing_features(_window_input(raw, lookup, window), window, job_features())
-    write_features_csv(features, output_path, "overwrite" if overwrite else "errorifexists")
-    shown = fx.preview_features(read_features_csv(raw.sparkSession, output_path), preview_rows)
+    write_features_csv(settings.features(raw, lookup_raw), output_path, "overwrite" if overwrite else "errorifexists", settings)
+    shown = fx.preview_features(read_features_csv(spark, output_path, settings=settings), preview_rows)
+    shown = shown.withColumnsRenamed(dict(settings.output))
     shown.show(preview_rows, truncate=False)
     return FeatureJobResult(report, True, None, output_path, shown.collect())
 
 
-def write_features_csv(features: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write one CSV part to ``path``, sorted by ref_date then customer (NULL first)."""
-    order = [F.col(REF_DATE).asc_nulls_first(), F.col(CUSTOMER).asc_nulls_first()]
-    write_csv(features.select(*FEATURE_COLUMNS), path, order_by=order, single_part=True, mode=mode)
+def write_features_csv(features: DataFrame, path: str, mode: str = "errorifexists", settings: JobSettings | None = None) -> None:
+    """Write one CSV part to ``path``, sorted by ref_date then customer (NULL first), under the output names of ``settings``."""
+    named = (settings or JobSettings()).named(features)
+    write_csv(named, path, order_by=[F.col(f"`{c}`").asc_nulls_first() for c in named.columns[:2]], single_part=True, mode=mode)
 
 
-def read_features_csv(spark: SparkSession, path: str, line_numbers: bool = False) -> DataFrame:
-    """Read a feature CSV back by its header, optionally numbering its records."""
-    df = read_csv(spark, path, FEATURE_TYPES, multiline=True)
+def read_features_csv(
+    spark: SparkSession, path: str, line_numbers: bool = False, settings: JobSettings | None = None
+) -> DataFrame:
+    """Read a feature CSV back by its header under the library's names, optionally numbering its records."""
+    output = settings.output if settings else {}
+    df = read_csv(spark, path, {output.get(c, c): kind for c, kind in FEATURE_TYPES.items()}, multiline=True)
     if line_numbers:
         df = with_line_numbers(df)
-    return df
+    return df.withColumnsRenamed({theirs: ours for ours, theirs in output.items()})
 
 
 def report_frame(spark: SparkSession, rows: Sequence[Row]) -> DataFrame:
@@ -140,6 +149,30 @@ def features_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     return back.select("line_no", *FEATURE_COLUMNS)
 
 
+#: Cash and direct debits over 30 days of landing, with names of their own.
+CASH_SETTINGS = JobSettings(
+    window_days=30,
+    columns={"transaction_date": LOADED_AT},
+    wire="cash",
+    card="direct debit",
+    output={
+        REF_DATE: "as_of",
+        CUSTOMER: "account_id",
+        fx.FEATURE_1: "cash_credits",
+        fx.FEATURE_2: "cash_debits",
+        fx.FEATURE_3: "direct_debit_value",
+    },
+)
+
+
+def feature_job_custom_settings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cash and direct debits by landing date: the job's features under other settings, written as CSV and read back."""
+    features = CASH_SETTINGS.features(raw_records(spark, folder), read_table(spark, folder, "txn_types"))
+    path = f"{new_run_dir(spark, 'feature_job_custom_settings')}/features"
+    write_features_csv(features, path, "overwrite", CASH_SETTINGS)
+    return CASH_SETTINGS.named(read_features_csv(spark, path, settings=CASH_SETTINGS))
+
+
 def write_partitioned_features(features: DataFrame, path: str) -> None:
     """Write Parquet with one folder per ref_date, replacing only the dates written."""
     (
@@ -361,6 +394,15 @@ FEATURE_JOB_REPORT_SQL = (
 
 VALIDATION_REPORT_SQL = FEATURE_JOB_REPORT_SQL
 
+FEATURE_JOB_CUSTOM_SETTINGS_SQL = f"""WITH {ENRICHED_CTE}, ref AS ({JOB_DATES_SQL})
+SELECT r.ref_date AS as_of, e.customer_id AS account_id,
+       CAST(SUM(CASE WHEN e.transaction_type = 'cash' AND e.credit_debit_code = 'C' THEN 1 ELSE 0 END) AS BIGINT) AS cash_credits,
+       CAST(SUM(CASE WHEN e.transaction_type = 'cash' AND e.credit_debit_code = 'D' THEN 1 ELSE 0 END) AS BIGINT) AS cash_debits,
+       CAST(SUM(CASE WHEN e.transaction_type = 'direct debit' THEN CAST(e.transaction_value AS DECIMAL(38,12)) ELSE 0 END) AS DOUBLE)
+         AS direct_debit_value
+FROM enriched e JOIN ref r ON CAST(timezone('UTC', e.loaded_at) AS DATE) BETWEEN r.ref_date - 29 AND r.ref_date
+GROUP BY r.ref_date, e.customer_id"""
+
 FEATURES_CSV_EXPORT_SQL = f"""WITH {JOB_FEATURES_CTE}
 SELECT CAST(row_number() OVER (ORDER BY ref_date, customer_id NULLS FIRST) AS BIGINT) AS line_no, * FROM tf"""
 
