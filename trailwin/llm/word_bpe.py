@@ -96,6 +96,7 @@ def _common_words(texts: DataFrame, most: int) -> list[bytes]:
                 for text in batch.column(0).slice(row, COUNTED_TEXTS):
                     counts.update(_words(text.as_py()))
                 kept = [(w, n) for w, n in counts.items() if n >= COMMON_IN_RUN]
+                counts.clear()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([w for w, _ in kept], pa.binary()), pa.array([n for _, n in kept], pa.int64())], ["word", "n"]
                 )
@@ -131,7 +132,7 @@ def encode_documents(
     common = context.broadcast(dict(zip(words, _encoded(vocabulary, words), strict=True)) if words else {})
     pieces = context.broadcast(_pieces(vocabulary)) if decode else None
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = 2 * buckets
+    blocks = 4 * buckets
 
     @F.arrow_udf("binary")
     def compressed(texts: pa.Array) -> pa.Array:
@@ -147,9 +148,9 @@ def encode_documents(
         """The block's distinct words that are not common, in order, by bucket."""
         found: set[bytes] = set()
         for text in _unpacked_texts(texts.column("_text")):
-            found.update(_words(text))
+            found.update(set(_words(text)).difference(common.value))
         lists: dict[int, list[bytes]] = {}
-        for word in sorted(found - common.value.keys()):
+        for word in sorted(found):
             lists.setdefault(_bucket(word, buckets), []).append(word)
         return lists
 
@@ -157,7 +158,10 @@ def encode_documents(
         lists = word_lists(texts)
         block = pa.repeat(texts.column("_block")[0].cast(pa.int32()), len(lists))
         words = _compressed(pa.array([b" ".join(w) for w in lists.values()], pa.binary()))
-        return pa.table({"_block": block, "_bucket": pa.array(list(lists), pa.int32()), "_words": words})
+        buckets_listed = pa.array(list(lists), pa.int32())
+        lists.clear()
+        release_memory()
+        return pa.table({"_block": block, "_bucket": buckets_listed, "_words": words})
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The ids of the listed words, in their order; each distinct word of a bucket is encoded once."""
