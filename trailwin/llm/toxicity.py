@@ -215,6 +215,7 @@ def fit_toxicity(
         documents.select(id_column, F.col(text_column).alias("_text")).join(F.broadcast(sample), id_column).select("_text", "_toxic").toPandas()
     )
     rows = rows.dropna().drop_duplicates("_text").sort_values("_text", ignore_index=True)
+    release_memory()
     model = fit_texts(rows["_text"], rows["_toxic"].to_numpy() > 0)
     del rows
     release_memory()
@@ -230,6 +231,7 @@ def fit_texts(texts: pd.Series, toxic: np.ndarray, max_clean_words: int = MAX_CL
         firsts.append(begins[1:] + count)
         count += len(starts)
     chains = Chains(np.concatenate(parts), np.concatenate(firsts))
+    parts.clear()
     labels = _token_labels(chains, toxic, 1 << TABLE_BITS)
     of_text = np.repeat(np.arange(len(toxic)), np.diff(chains.firsts))
     if not labels.any():
