@@ -307,3 +307,12 @@ def test_timestamps_give_utc_dates_in_any_session(spark):
         assert restrict_dates(landed, date(2025, 6, 30), date(2025, 6, 30)).count() == 2
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_redelivered_files_are_loaded_once(spark, odd_dir):
+    from trailwin.plans import ingest as pi
+
+    skipped = [r.file_name for r in pi.redelivered_drops(spark, odd_dir).collect()]
+    every = pi.drop_file_ingest(spark, odd_dir)
+    assert skipped
+    assert_same_rows(pi.drop_file_redelivery_skip(spark, odd_dir).collect(), every.where(~F.col("file_name").isin(skipped)).collect())

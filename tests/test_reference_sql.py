@@ -70,6 +70,7 @@ CASES = {
     "incremental_feature_refresh": (fj.incremental_feature_refresh, fj.INCREMENTAL_FEATURE_REFRESH_SQL),
     "table_profile_job": (pp.table_profile_job, pp.TABLE_PROFILE_JOB_SQL),
     "scan_fact_csv": (pi.scan_fact_csv, pi.SCAN_FACT_CSV_SQL),
+    "typed_transactions": (pi.typed_transactions, pi.TYPED_TRANSACTIONS_SQL),
     "scan_lookup_csv": (pi.scan_lookup_csv, pi.SCAN_LOOKUP_CSV_SQL),
     "join_lookup": (pi.join_lookup, pi.JOIN_LOOKUP_SQL),
     "join_trailing_window": (pf.join_trailing_window, pf.JOIN_TRAILING_WINDOW_SQL),

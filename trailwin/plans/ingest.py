@@ -38,6 +38,11 @@ def scan_lookup_csv(spark: SparkSession, folder: str) -> DataFrame:
     return lowercase_labels(read_csv(spark, path, multiline=True))
 
 
+def typed_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed row with its date and amount parsed; nothing is filtered or deduplicated."""
+    return typed_records(raw_records(spark, folder))
+
+
 def join_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Every typed transaction joined to the lowercased lookup on the exact code."""
     return enriched(spark, folder)
@@ -55,6 +60,19 @@ def drop_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return dx.read_written(spark, paths, "records", result.columns)
 
 
+def drop_file_redelivery_skip(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the delivered files, without files that repeat an earlier one's content.
+
+    Skipped files are written with the file that each repeats, beside the rejected
+    files and the malformed lines of the rest.
+    """
+    lines = read_table(spark, folder, DROPS)
+    run = new_run_dir(spark, "drop_file_redelivery_skip")
+    dx.content_twins(lines).write.parquet(f"{run}/skipped")
+    result = dx.read_drops(dx.without_redeliveries(lines, spark.read.parquet(f"{run}/skipped")))
+    return dx.read_written(spark, dx.write_drop_read(result, run), "records", result.columns)
+
+
 def drop_file_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Rule violation counts per accepted delivered file, and whether it passed."""
     result = dx.read_drops(read_table(spark, folder, DROPS))
@@ -115,6 +133,8 @@ LOOKUP_INGEST_SQL = "SELECT transaction_type_code, lower(transaction_type) AS tr
 
 SCAN_FACT_CSV_SQL = f"WITH {TYPED_CTE} SELECT * FROM typed"
 
+TYPED_TRANSACTIONS_SQL = SCAN_FACT_CSV_SQL
+
 SCAN_LOOKUP_CSV_SQL = LOOKUP_INGEST_SQL
 
 JOIN_LOOKUP_SQL = f"WITH {ENRICHED_CTE} SELECT * FROM enriched"

@@ -235,12 +235,13 @@ def content_twins(lines: DataFrame) -> DataFrame:
     return out.select(FILE, "same_as", F.col("lines").cast("long"))
 
 
-def without_redeliveries(lines: DataFrame) -> DataFrame:
+def without_redeliveries(lines: DataFrame, twins: DataFrame | None = None) -> DataFrame:
     """Lines of every file except those repeating an earlier-named file's content.
 
     Use before :func:`read_drops` so a file delivered again under another name
     is loaded once. The repeats are found by :func:`content_twins`; their
-    names (one per repeated file) are removed with a left anti join.
+    names (one per repeated file) are removed with a left anti join. ``twins`` is
+    the result of :func:`content_twins` if it is known already.
     """
-    twins = content_twins(lines).select(FILE)
-    return lines.join(broadcast_derived(twins, HEADER_BROADCAST_ROWS), FILE, "left_anti")
+    twins = content_twins(lines) if twins is None else twins
+    return lines.join(broadcast_derived(twins.select(FILE), HEADER_BROADCAST_ROWS), FILE, "left_anti")
