@@ -224,14 +224,18 @@ def fit_toxicity(
 
 def fit_texts(texts: pd.Series, toxic: np.ndarray, max_clean_words: int = MAX_CLEAN_WORDS) -> ToxicityModel:
     """Fit on the given texts; clean ones add ``max_clean_words`` words at most to the chain that is trained on."""
-    parts, firsts, count = [np.zeros((0, len(STEMS) + 1), dtype=np.int32)], [np.zeros(1, dtype=np.int64)], 0
-    for _, data, offsets in text_slices(pa.array(texts, pa.large_string())):
+    whole = pa.array(texts, pa.large_string())
+    # Room for a word at every other byte; memory is only taken where words are written.
+    features = np.empty((whole.nbytes // 2 + len(whole) + 1, len(STEMS) + 1), dtype=np.int32)
+    firsts, count = [np.zeros(1, dtype=np.int64)], 0
+    for _, data, offsets in text_slices(whole):
         starts, ends, begins = word_spans(data, offsets, NOT_IN_WORDS)
-        parts.append(_features(data, starts, ends))
+        features[count : count + len(starts)] = _features(data, starts, ends)
         firsts.append(begins[1:] + count)
         count += len(starts)
-    chains = Chains(np.concatenate(parts), np.concatenate(firsts))
-    parts.clear()
+    chains = Chains(features[:count], np.concatenate(firsts))
+    whole = data = offsets = None
+    release_memory()
     labels = _token_labels(chains, toxic, 1 << TABLE_BITS)
     of_text = np.repeat(np.arange(len(toxic)), np.diff(chains.firsts))
     if not labels.any():
@@ -242,9 +246,11 @@ def fit_texts(texts: pd.Series, toxic: np.ndarray, max_clean_words: int = MAX_CL
     some[clean[np.cumsum(lengths[clean]) <= max_clean_words]] = True
     chosen = _near(labels) | some[of_text]
     model = _train(_parts(chains, of_text, chosen), labels[chosen])
+    release_memory()
     # Clean words that this model takes for toxic join the chain for a second fit.
     mistaken = ~toxic[of_text] & (_marginals_in_parts(model, chains) > SUSPICIOUS / 2)
     chosen |= _near(mistaken)
+    release_memory()
     return _train(_parts(chains, of_text, chosen), labels[chosen])
 
 
