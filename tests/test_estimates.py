@@ -9,6 +9,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from tests.conftest import normalise
 from trailwin.operators import profiling as px
 from trailwin.operators import sketches as sx
 from trailwin.plans import reports as pr
@@ -67,7 +68,20 @@ def test_sample_size_and_repeatability(spark, mid_dir):
     got = {r[0]: r[1] for r in s1.groupBy("transaction_type").count().collect()}
     for t, n in sizes.items():
         assert abs(got.get(t, 0) - 0.01 * n) <= 4 * math.sqrt(0.01 * 0.99 * n) + 1
-    assert sorted(map(tuple, s1.collect())) == sorted(map(tuple, pr.stratified_sample(spark, mid_dir).collect()))
+    whole, before = normalise(s1.collect()), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        assert normalise(pr.stratified_sample(spark, mid_dir).collect()) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_sample_by_place_does_not_depend_on_partitions(spark):
+    """Made-up rows in one and in many tasks, with a share of their own per stratum."""
+    rows = spark.range(20_000).selectExpr("id", "IF(id % 2 = 0, 'a', 'b') AS kind")
+    shares = {"a": 0.5}
+    got = [{r.id for r in sx.bernoulli_sample(rows.repartition(n), shares, 1, "kind", ["id"]).collect()} for n in (1, 7)]
+    assert got[0] == got[1] and abs(len(got[0]) - 5_000) < 250 and all(i % 2 == 0 for i in got[0])
 
 
 def test_profile_quartiles_interpolate(spark):

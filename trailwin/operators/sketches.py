@@ -3,12 +3,12 @@
 * Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
 * Quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``).
 * Heavy hitters use Spark's frequent-items sketch (``approx_top_k``).
-* Samples keep each row independently with a seeded draw per row.
+* Samples keep each row independently with a seeded draw per row, repeatable by the row's place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,15 +64,22 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, tracked:
 
 
 def bernoulli_sample(
-    df: DataFrame, fraction: float | Mapping[str, float], seed: int, stratum: str | None = None
+    df: DataFrame,
+    fraction: float | Mapping[str, float],
+    seed: int,
+    stratum: str | None = None,
+    place: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 
     With ``stratum`` and a mapping, each stratum has its own fraction (strata
     not in the mapping are dropped). Copies of a row are drawn independently.
-    The same seed on the same input and partitioning gives the same sample.
+    ``place`` names what tells each row from all others, such as its file and position
+    there. The same seed then gives the same sample however the input is split; without
+    ``place`` only on the same partitioning.
     """
-    draw = F.rand(seed)
+    # The upper 53 bits of the hash are a fraction in [0, 1).
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *place), 11) / F.lit(float(2**53)) if place else F.rand(seed)
     if isinstance(fraction, Mapping):
         if stratum is None:
             raise ValueError("per-stratum fractions need a stratum column")

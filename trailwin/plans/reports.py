@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailwin.operators import activity as ax
 from trailwin.operators import history as hx
 from trailwin.operators import sketches as sx
-from trailwin.plans.common import ENRICHED_CTE, TYPED_CTE, enriched, raw_records, typed
-from trailwin.sources.landed import AMOUNT, CUSTOMER, DATE, TYPE_LABEL
+from trailwin.plans.common import ENRICHED_CTE, TYPED_CTE, enriched, raw_records, transaction_types, typed
+from trailwin.sources.landed import AMOUNT, CUSTOMER, DATE, TYPE_LABEL, enrich, typed_records
 
 LARGE_AMOUNT = 10_000.00
 SAMPLE_FRACTION = 0.01
@@ -121,8 +122,17 @@ def approx_heavy_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """A seeded one-percent sample of enriched rows within each type."""
-    return sx.bernoulli_sample(enriched(spark, folder), SAMPLE_FRACTION, SAMPLE_SEED, TYPE_LABEL)
+    """A seeded one-percent sample of enriched rows within each type.
+
+    Each row is drawn by its place in the landed files and that of its lookup match, so
+    the sample does not depend on how Spark splits the files.
+    """
+    def placed(df: DataFrame, name: str) -> DataFrame:
+        return df.select("*", F.struct("_metadata.file_name", "_metadata.row_index").alias(name))
+
+    records = placed(raw_records(spark, folder), "_record")
+    rows = enrich(typed_records(records), placed(transaction_types(spark, folder), "_match"))
+    return sx.bernoulli_sample(rows, SAMPLE_FRACTION, SAMPLE_SEED, TYPE_LABEL, ["_record", "_match"]).drop("_record", "_match")
 
 
 # Reference SQL (DuckDB) for the queries above.
