@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark import SparkContext
 
 from trailwin.llm import jaccard_join
+from trailwin.llm.bit_tables import ID_BITS, probably_among
 from trailwin.llm.graphs import connected_components
-from trailwin.llm.jaccard_join import near_duplicates
+from trailwin.llm.jaccard_join import near_duplicates, one_of_each_group
 
 
 def shingles(text: str | None) -> set:
@@ -68,3 +70,23 @@ def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 201), (201, 200)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 160), 100), 200: 200, 201: 200}
+
+
+def test_one_of_each_group_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BROADCAST_ROWS", 3)
+    texts = [f"one text that stands here {i % 20} times with other words {i % 20}" for i in range(60)]
+    documents = spark.createDataFrame([*enumerate(texts), (None, texts[0])], "doc_id long, text string")
+    kept = [r.doc_id for r in one_of_each_group(documents).collect()]
+    assert sorted(i for i in kept if i is not None) == list(range(20)) and kept.count(None) == 1
+
+
+def test_what_tasks_receive_does_not_grow_with_the_ids(spark, monkeypatch):
+    sent = []
+    broadcast = SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", lambda self, value: sent.append(value.nbytes) or broadcast(self, value))
+    rows = spark.range(-100_000, 100_000).selectExpr("id * 1234567891 AS id", "'x' AS text")
+    for step in (50_000, 2):
+        ids = rows.where(f"id % {step} = 0").select("id")
+        found = probably_among(rows, ids)
+        assert found.join(ids, "id").count() == ids.count() <= found.count() <= ids.count() + 2_000
+    assert sent == [ID_BITS // 8] * 2

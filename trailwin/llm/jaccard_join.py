@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailwin.llm.bit_tables import probably_among
 from trailwin.llm.graphs import connected_components
 from trailwin.llm.memory import release_memory
 from trailwin.llm.shingles import shingle_sets
@@ -42,8 +43,8 @@ COSTLY_IN_BATCH = 3
 COSTLY_TOKENS = 500_000
 #: Members of a cluster that are indexed together; larger clusters are split.
 CLUSTER_MEMBERS = 2_000
-#: Rows of ids that are broadcast (about 100 MB in memory); longer tables are joined by a shuffle.
-BROADCAST_ROWS = 3_000_000
+#: Rows of ids that are broadcast (about 10 MB in memory); longer tables are joined by a shuffle.
+BROADCAST_ROWS = 100_000
 #: Candidates that a task expands at a time.
 EXPANDED_AT_ONCE = 2_000_000
 
@@ -272,17 +273,18 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         joined.clear()
         release_memory()
 
-    copies = sets.where("n > 0 AND id is not null").select("id").distinct().join(firsts.select(F.col("first").alias("id")), "id", "left_anti")
-    different = rows.where("id is not null").join(broadcast_if_small(copies.checkpoint(), BROADCAST_ROWS), "id", "left_anti")
+    # One document of each set of equal ones is compared. A few copies that come along
+    # only add candidates: they are no members, so they neither ask nor are indexed.
+    rows, different = rows.where("id is not null"), firsts.select(F.col("first").alias("id"))
     dealt = (
-        different.mapInArrow(prefixes, "bucket int, token binary, id binary, n binary, cluster binary")
+        probably_among(rows, different).mapInArrow(prefixes, "bucket int, token binary, id binary, n binary, cluster binary")
         .repartition(parts, "bucket").mapInArrow(shared, "id long, home long, cluster long, need int")
         .groupBy("id", "home", "cluster").agg(F.min("need").alias("need"), F.count(F.lit(1)).alias("n"))
         .where("n >= need").select("id", "home", "cluster").checkpoint()
     )
 
     # Where each document is indexed, and where it asks for similar ones.
-    members = dealt.where("id is not null").select("id", "cluster")
+    members = dealt.where("id is not null").select("id", "cluster").join(different, "id", "left_semi").checkpoint()
     asking = _from_the_smaller(dealt.where("id is null").select("home", "cluster"), members)
     sizes = members.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / CLUSTER_MEMBERS).cast("int").alias("chunks"), F.count(F.lit(1)).alias("n"))
     asked = asking.select("cluster").distinct().withColumn("asked", F.lit(True))
@@ -305,7 +307,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("places"), tokens], ["id", "places", "tokens"])
 
     links = (
-        different.join(broadcast_if_small(places, BROADCAST_ROWS), "id").select("id", "text", "places")
+        probably_among(rows, places).join(broadcast_if_small(places, BROADCAST_ROWS), "id").select("id", "text", "places")
         .mapInArrow(token_sets, "id long, places array<struct<place: long, asks: boolean>>, tokens binary")
         .select("id", "tokens", F.inline("places"))
         .repartition(parts, "place").sortWithinPartitions("asks").select("asks", "id", "tokens")
