@@ -31,6 +31,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailwin.llm.bit_tables import bit_table, is_set
+from trailwin.llm.memory import release_memory
 from trailwin.llm.text_bytes import SpanHasher, mixed, text_slices, word_spans
 from trailwin.operators.joins import broadcast_if_small
 from trailwin.sources.tables import ensure_checkpoint_dir
@@ -161,16 +163,10 @@ def _repeated_anchors(texts: DataFrame, min_words: int) -> np.ndarray:
             for _, data, offsets in text_slices(batch.column("text")):
                 found, counts = np.unique(_stretches(data, offsets, min_words)[3], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["anchor", "n"])
+        release_memory()
 
-    bit = F.col("anchor").bitwiseAND(ANCHOR_BITS - 1) + 1
-    rows = (
-        texts.select("text").mapInArrow(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-        .groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow()
-    )
-    table = np.zeros((ANCHOR_BITS >> 15, 1 << 12), dtype=np.uint8)
-    for part, bits in zip(rows["part"].to_pylist(), rows["bits"].to_pylist(), strict=True):
-        table[part - 1] = np.frombuffer(bits, dtype=np.uint8)
-    return table.ravel()
+    repeated = texts.select("text").mapInArrow(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
+    return bit_table(repeated.select(F.col("anchor").bitwiseAND(ANCHOR_BITS - 1).alias("bit")), ANCHOR_BITS)
 
 
 def _with_first_copy(found: DataFrame) -> DataFrame:
@@ -188,8 +184,7 @@ def repeated_passages(documents: DataFrame, id_column: str, text_column: str, mi
         for batch in batches:
             for row, data, offsets in text_slices(batch.column("text")):
                 runs, text, first, anchors, n, begins = _stretches(data, offsets, min_words)
-                bit = anchors & np.uint64(ANCHOR_BITS - 1)
-                often = np.flatnonzero(table.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+                often = np.flatnonzero(is_set(table.value, anchors & np.uint64(ANCHOR_BITS - 1)))
                 text, first, anchors, n, begins = (x[often] for x in (text, first, anchors, n, begins))
                 ends = np.cumsum(n)
                 names = mixed(runs[begins] * _LEFT + runs[begins + n - 1] * _RIGHT + n.astype(np.uint64))
@@ -206,6 +201,7 @@ def repeated_passages(documents: DataFrame, id_column: str, text_column: str, mi
                     ],
                     ["id", "key", "first", "last", "anchor", "name", "inside"],
                 )
+        release_memory()
 
     found = texts.mapInArrow(stretches, "id long, key long, first int, last int, anchor long, name long, inside array<long>").checkpoint()
     later = _with_first_copy(found.select("name", "id", "key", "first", "last")).where("later")
