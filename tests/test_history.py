@@ -66,3 +66,11 @@ def test_narrow_duplicate_search_equals_the_direct_one(spark, mid_dir, odd_dir):
     for folder in (mid_dir, odd_dir):
         raw = raw_records(spark, folder)
         assert_same_rows(hx.duplicate_rows(raw, narrow=True).collect(), hx.duplicate_rows(raw).collect())
+
+
+def test_merges_write_in_proportion_to_the_rows():
+    for rows in ([], [5], [1] * 40, [100, *[1] * 30], [1, 50, 3, 0, 7]):
+        starts = hx.merge_starts(rows)
+        assert starts == sorted(set(starts)) and starts[:1] == [0][: len(rows)]
+        written = sum(sum(rows[:end]) for end in [*starts[1:], len(rows)][: len(starts)])
+        assert written <= 4 / 3 * sum(rows)

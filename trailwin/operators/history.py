@@ -8,6 +8,10 @@ partial row per task before any shuffle.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Sequence
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +19,9 @@ from trailwin.functions.parsing import utc_date
 from trailwin.operators.joins import broadcast_derived
 from trailwin.sources.landed import CUSTOMER, DATE, LOADED_AT, TRANSACTION_ID
 
+# Number of landed rows of an id, kept beside its latest version.
+ROWS = "rows"
+
 # White space at either end of a text value.
 EDGE_SPACE = r"^\s+|\s+$"
 
@@ -67,7 +74,7 @@ def conflicting_ids(raw: DataFrame, key: str = TRANSACTION_ID, loaded: str = LOA
 
 
 def latest_versions(
-    rows: DataFrame, key: str = TRANSACTION_ID, loaded: str = LOADED_AT, count_column: str = "rows"
+    rows: DataFrame, key: str = TRANSACTION_ID, loaded: str = LOADED_AT, count_column: str = ROWS
 ) -> DataFrame:
     """Per non-NULL id the row landed last, with the number of rows of the id.
 
@@ -95,12 +102,27 @@ def merge_latest(
     """Upsert ``updates`` into a current table keyed by ``key``.
 
     A current row is replaced only by an update landed later; the row count of
-    the id adds up across merges.
+    the id adds up across merges. Both sides are shuffled once, together.
     """
-    batch = latest_versions(updates, key, loaded)
     if current is None:
-        return batch
-    return latest_versions(current.unionByName(batch), key, loaded)
+        return latest_versions(updates, key, loaded)
+    if ROWS not in updates.columns:
+        updates = updates.withColumn(ROWS, F.lit(1).cast("long"))
+    return latest_versions(current.unionByName(updates), key, loaded)
+
+
+def merge_starts(rows: Sequence[int], growth: int = 4) -> list[int]:
+    """Where to begin a new merge among batches of ``rows`` rows each, in order.
+
+    Every merge rewrites the whole table. So each takes in as many batches as make the
+    table at least ``growth`` times as large: what is written in all then grows with
+    the rows, not with the number of batches.
+    """
+    before = [0, *accumulate(rows)]
+    starts = [len(rows)]
+    while starts[0] > 0:
+        starts.insert(0, bisect_right(before, before[starts[0]] / growth, hi=starts[0]) - 1)
+    return starts[:-1]
 
 
 def late_arrivals(typed: DataFrame, late_after_days: int = 2, loaded: str = LOADED_AT, day: str = DATE) -> DataFrame:

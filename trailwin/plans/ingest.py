@@ -105,13 +105,15 @@ def redelivered_drops(spark: SparkSession, folder: str) -> DataFrame:
 def latest_transaction_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Current table of one row per transaction id, maintained by upserts.
 
-    The landed rows are merged in landing-month batches, in order, into a
+    The landed rows are merged in batches of whole landing months, in order, into a
     table kept in a fresh run folder; each merge replaces a row only with one
-    landed later. The final table is returned.
+    landed later. Batches grow with the table, which every merge rewrites. The
+    final table is returned.
     """
     raw = raw_records(spark, folder)
     month = F.trunc(utc_date(LOADED_AT), "month")
-    months = [r[0] for r in raw.select(month.alias("m")).distinct().orderBy("m").collect()]
+    counts = raw.groupBy(month.alias("m")).count().orderBy("m").collect()
+    months = [counts[i]["m"] for i in hx.merge_starts([r["count"] for r in counts])]
     table_dir = new_run_dir(spark, "latest_transaction_versions")
     current = None
     for i, start in enumerate(months):
