@@ -109,10 +109,15 @@ def run_feature_job(
     return FeatureJobResult(report, True, None, output_path, shown.collect())
 
 
-def write_features_csv(features: DataFrame, path: str, mode: str = "errorifexists", settings: JobSettings | None = None) -> None:
-    """Write one CSV part to ``path``, sorted by ref_date then customer (NULL first), under the output names of ``settings``."""
+def write_features_csv(
+    features: DataFrame, path: str, mode: str = "errorifexists", settings: JobSettings | None = None, single_part: bool = True
+) -> None:
+    """Write CSV to ``path``, sorted by ref_date then customer (NULL first), under the output names of ``settings``.
+
+    One task writes a single part; without ``single_part`` many tasks write a part each.
+    """
     named = (settings or JobSettings()).named(features)
-    write_csv(named, path, order_by=[F.col(f"`{c}`").asc_nulls_first() for c in named.columns[:2]], single_part=True, mode=mode)
+    write_csv(named, path, order_by=[F.col(f"`{c}`").asc_nulls_first() for c in named.columns[:2]], single_part=single_part, mode=mode)
 
 
 def read_features_csv(
@@ -169,7 +174,7 @@ def feature_job_custom_settings(spark: SparkSession, folder: str) -> DataFrame:
     """Cash and direct debits by landing date: the job's features under other settings, written as CSV and read back."""
     features = CASH_SETTINGS.features(raw_records(spark, folder), read_table(spark, folder, "txn_types"))
     path = f"{new_run_dir(spark, 'feature_job_custom_settings')}/features"
-    write_features_csv(features, path, "overwrite", CASH_SETTINGS)
+    write_features_csv(features, path, "overwrite", CASH_SETTINGS, single_part=False)
     return CASH_SETTINGS.named(read_features_csv(spark, path, settings=CASH_SETTINGS))
 
 
