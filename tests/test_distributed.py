@@ -6,13 +6,17 @@ a CSV file large enough to be read as many blocks.
 
 from __future__ import annotations
 
+import glob
 import math
 import random
+from datetime import date
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from trailwin.operators.ranks import exact_quantiles_by
+from trailwin.plans.feature_job import write_features_csv
+from trailwin.sources import csv_files
 from trailwin.sources.csv_files import read_csv, with_line_numbers, write_csv
 
 
@@ -63,3 +67,22 @@ def test_line_numbers_restart_in_each_file(spark, scratch):
     assert len(per_file) == 3 and sum(len(v) for v in per_file.values()) == 3000
     for numbers in per_file.values():
         assert sorted(numbers) == list(range(1, len(numbers) + 1))
+
+
+def test_csv_files_hold_a_bounded_number_of_records(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_FILE", 10)
+    out = f"{scratch}/bounded"
+    write_csv(spark.range(95).coalesce(1).selectExpr("id", "'two\nlines' AS s"), out)
+    back = read_csv(spark, out, {"id": "long"}, multiline=True)
+    sizes = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 95 and max(sizes) == 10
+
+
+def test_job_under_other_settings_writes_sorted_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_files, "RECORDS_PER_FILE", 10)
+    rows = [(date(2025, 6, 28), f"C{i:03d}", 1, 2, 0.5) for i in range(95)]
+    features = spark.createDataFrame(rows, "ref_date date, customer_id string, feature_1 long, feature_2 long, feature_3 double")
+    write_features_csv(features, f"{scratch}/parts", single_part=False)
+    parts = sorted(glob.glob(f"{scratch}/parts/part-*"))
+    lines = [line for part in parts for line in open(part).read().splitlines()[1:]]
+    assert len(parts) >= 10 and lines == [f"2025-06-28,C{i:03d},1,2,0.5" for i in range(95)]

@@ -23,6 +23,9 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Stands for an empty field while reading, so that quoted empty text is not taken for NULL.
 _NO_VALUE = "\0no value\0"
 
+#: Records in a file at most, unless a single part is asked for: a file with line breaks in its values is read by one task.
+RECORDS_PER_FILE = 250_000
+
 _WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -68,7 +71,8 @@ def write_csv(
 ) -> None:
     """Write CSV with a header; optionally sorted and as a single part file.
 
-    Sorting is a range-partitioned sort, and every task writes its part. With
+    Sorting is a range-partitioned sort, and every task writes its part, in files of
+    at most ``RECORDS_PER_FILE`` records whose names keep the order. With
     ``single_part`` one task sorts and writes all rows, which suits results
     small enough for one file.
     An existing folder is an error unless the caller passes
@@ -77,7 +81,8 @@ def write_csv(
     out = df.repartition(1) if single_part else df
     if order_by:
         out = out.sortWithinPartitions(*order_by) if single_part else out.orderBy(*order_by)
-    out.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
+    per_file = 0 if single_part else RECORDS_PER_FILE
+    out.write.mode(mode).options(**_WRITE_OPTIONS, maxRecordsPerFile=per_file).csv(path)
 
 
 def with_line_numbers(df: DataFrame, column: str = "line_no") -> DataFrame:
