@@ -86,15 +86,13 @@ def run_feature_job(
     untouched; warnings are logged and the run continues. On success the
     output folder receives one CSV part, sorted by reference date and
     customer, and the first sorted rows are shown. An existing output folder
-    is replaced only with ``overwrite=True``; without it the job fails before
-    it reads any row. ``settings`` name other columns, labels, codes, dates and
+    is replaced only with ``overwrite=True``; without it a job whose rows pass
+    fails before it computes features. ``settings`` name other columns, labels, codes, dates and
     output names; ``window`` takes the place of their dates and window.
     """
     spark, settings = raw.sparkSession, settings or JobSettings()
     if window:
         settings = replace(settings, dates=window.dates, window_days=window.days[0] if len(window.days) == 1 else window.days)
-    if not overwrite and path_exists(spark, output_path):
-        raise FileExistsError(f"{output_path} exists; pass overwrite=True to replace it")
     accepted = (settings.credit, settings.debit)
     report = qx.validation_report(typed_records(settings.records(raw)), settings.types(lookup_raw), accepted=accepted).collect()
     try:
@@ -102,6 +100,8 @@ def run_feature_job(
     except qx.ValidationError as failure:
         log.error("feature job stopped: %s", failure)
         return FeatureJobResult(report, False, failure)
+    if not overwrite and path_exists(spark, output_path):
+        raise FileExistsError(f"{output_path} exists; pass overwrite=True to replace it")
     write_features_csv(settings.features(raw, lookup_raw), output_path, "overwrite" if overwrite else "errorifexists", settings)
     shown = fx.preview_features(read_features_csv(spark, output_path, settings=settings), preview_rows)
     shown = shown.withColumnsRenamed(dict(settings.output))
