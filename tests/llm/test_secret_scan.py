@@ -72,3 +72,18 @@ def test_keys_of_unseen_kinds_are_found_and_words_are_not():
     words = ["internationalisation", "characteristically", "build-2024-release-notes"]
     for word in words:
         assert network.string_scores(f"the {word} of", [(4, 4 + len(word))])[0] < network.threshold
+
+
+def test_every_text_with_findings_trains_the_network(spark, monkeypatch):
+    from trailwin.llm import secret_scan
+
+    # Made-up keys in 1,500 different texts, some of which occur twice.
+    texts = [f"{sentence()} {made_up(HEX, 40)} {i}" for i in range(1_500)]
+    documents = spark.createDataFrame([(t,) for t in texts + texts[:100]], "text string")
+    used = secret_scan._examples_of(documents, "text")
+    assert used.select("key").distinct().count() == len(texts)
+    assert used.count() == sum(1 for t in texts for _ in secret_scan.examples(t))
+    monkeypatch.setattr(secret_scan, "WINDOWS_PER_TASK", 20_000)
+    network = fit_secret_network(documents)
+    high, low = network.string_scores(f"{made_up(HEX, 40)} characteristically", [(0, 40), (41, 59)])
+    assert high >= network.threshold > low
