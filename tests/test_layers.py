@@ -89,3 +89,13 @@ def test_last_good_row_wins_and_builds_replace(spark, scratch):
     empty = tables.build(records.limit(0), files.limit(0), lookup, window)
     assert (empty.bronze.count(), empty.silver.count(), empty.gold.count()) == (0, 0, 0)
     assert empty.gold.columns[0] == REF_DATE
+
+
+def test_only_rows_of_repeated_transactions_are_exchanged(spark):
+    from trailwin.operators.joins import split_repeated
+
+    rows = spark.createDataFrame([("a", 1), ("b", 1), ("b", 2), (None, 1), (None, 1), ("c", 3)], "id string, n int")
+    once, often = split_repeated(rows, "id")
+    assert sorted(tuple(r) for r in once.collect()) == [("a", 1), ("c", 3)]
+    assert sorted((r.id or "", r.n) for r in often.collect()) == [("", 1), ("", 1), ("b", 1), ("b", 2)]
+    assert "hashpartitioning" not in once._jdf.queryExecution().executedPlan().toString()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from trailwin.operators import features as fx
 from trailwin.operators import quality as qx
+from trailwin.operators.joins import split_repeated
 from trailwin.operators.windows import REF_DATE, TrailingWindow
 from trailwin.plans.common import AS_OF, DROPS, JOB_WINDOW_DAYS, job_features, raw_records, transaction_types
 from trailwin.sources import drops as dx
@@ -32,6 +33,8 @@ from trailwin.sources.landed import (
 )
 from trailwin.sources.tables import new_run_dir, read_table
 
+#: Packs the stored tables closer than the default does.
+PACKED = "zstd"
 REASONS = "reasons"
 QUARANTINED = "quarantined"
 DATE_TEXT, AMOUNT_TEXT = "landed_date", "landed_value"
@@ -52,12 +55,14 @@ def last_good_rows(bronze: DataFrame) -> DataFrame:
 
     Rows that tie in :data:`LANDING_ORDER` differ in no column the features use; of
     those the greatest is taken, so that the result never depends on row order. Copies
-    of a row are reduced to one in each task before the shuffle.
+    of a row are reduced to one in each task before the shuffle, and rows of transactions
+    that landed once are not shuffled.
     """
     rest = [c for c in bronze.columns if c not in (*LANDING_ORDER, TRANSACTION_ID, REASONS, QUARANTINED)]
     row = F.struct(*LANDING_ORDER, *rest)
-    good = bronze.where(~F.col(QUARANTINED))
-    return good.groupBy(TRANSACTION_ID).agg(F.max(row).alias("_row")).select(TRANSACTION_ID, "_row.*")
+    once, often = split_repeated(bronze.where(~F.col(QUARANTINED)), TRANSACTION_ID)
+    last = often.groupBy(TRANSACTION_ID).agg(F.max(row).alias("_row")).select(TRANSACTION_ID, "_row.*")
+    return once.select(*last.columns).unionByName(last)
 
 
 @dataclass(frozen=True)
@@ -113,10 +118,10 @@ class LayeredTables:
         new = Layers(self.spark, f"{self.root}/build-{number:06d}-{uuid.uuid4().hex[:8]}")
         rows = collect_rows(records, dx.read_drops(dx.without_redeliveries(lines)).records)
         checked = qx.with_violation_reasons(rows, lookup, REASONS).withColumn(QUARANTINED, F.size(REASONS) > 0)
-        checked.write.parquet(f"{new.path}/bronze")
-        last_good_rows(new.bronze).write.parquet(f"{new.path}/silver")
+        checked.write.parquet(f"{new.path}/bronze", compression=PACKED)
+        last_good_rows(new.bronze).write.parquet(f"{new.path}/silver", compression=PACKED)
         rows = enrich(new.silver.select(*REQUIRED_COLUMNS), lookup)
-        fx.trailing_features(rows, window, job_features()).write.parquet(f"{new.path}/gold")
+        fx.trailing_features(rows, window, job_features()).write.parquet(f"{new.path}/gold", compression=PACKED)
         self.log.add([(number, new.path)])
         return new
 
