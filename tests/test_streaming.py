@@ -119,3 +119,13 @@ def test_dedupe_catches_up_after_a_stop_between_stages(spark, scratch):
     dd.run_first_landed(spark.readStream.schema(RAW).option("maxFilesPerTrigger", 1).parquet(landing), work)
     got = sorted((r.transaction_id, r.transaction_value) for r in dd.read_first_landed(spark, work).collect())
     assert got == [("T1", "5.00"), ("T2", "1")]
+
+
+def test_rows_of_ids_that_occur_once_are_not_exchanged(spark):
+    from trailwin.streaming.dedupe import batch_firsts
+
+    # Landed rows made up for the test.
+    rows = spark.createDataFrame([("a", 1, "x"), ("b", 2, "late"), ("b", 1, "first"), (None, 1, "y")], "transaction_id string, loaded_at int, note string")
+    got = batch_firsts(rows)
+    assert sorted(tuple(r) for r in got.collect()) == [("a", 1, "x"), ("b", 1, "first")]
+    assert "LeftAnti" in got._jdf.queryExecution().executedPlan().toString()

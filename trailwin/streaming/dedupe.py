@@ -26,19 +26,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trailwin.operators.joins import split_repeated
 from trailwin.sources.landed import LOADED_AT, TRANSACTION_ID
 from trailwin.streaming.sinks import ATTEMPT, BATCH, complete_batches, write_batch_once
 
 
 def batch_firsts(rows: DataFrame, key: str = TRANSACTION_ID, loaded: str = LOADED_AT) -> DataFrame:
-    """Per non-NULL id, the row with the least landing time in ``rows``."""
+    """Per non-NULL id, the row with the least landing time in ``rows``.
+
+    Rows of ids that occur once pass as they are, without an exchange.
+    """
     others = [c for c in rows.columns if c != key]
+    once, often = split_repeated(rows.where(F.col(key).isNotNull()), key)
     picked = (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(key)
+        often.groupBy(key)
         .agg(F.min_by(F.struct(*[F.col(c) for c in others]), F.col(loaded)).alias("_row"))
     )
-    return picked.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in rows.columns])
+    return once.unionByName(picked.select(*[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in rows.columns]))
 
 
 def start_batch_firsts(
@@ -54,7 +58,7 @@ def start_batch_firsts(
     """
 
     def write(rows: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch_firsts(rows), firsts_dir, batch_id)
+        write_batch_once(batch_firsts(rows), firsts_dir, batch_id, compression="zstd")
         if after_batch is not None:
             after_batch(batch_id)
 
@@ -82,6 +86,7 @@ def start_first_landed(
         firsts.dropDuplicates([key])
         .writeStream.format("parquet")
         .option("path", output_dir)
+        .option("compression", "zstd")
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )

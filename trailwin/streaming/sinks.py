@@ -25,7 +25,7 @@ def complete_batches(spark: SparkSession, root: str) -> dict[int, str]:
 
 
 def write_batch_once(
-    df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", partition_by: str | None = None
+    df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", partition_by: str | None = None, compression: str | None = None
 ) -> str:
     """Write one micro-batch's rows to their own folder unless already written.
 
@@ -39,6 +39,8 @@ def write_batch_once(
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(partition_by)
+    if compression:
+        writer = writer.option("compression", compression)
     writer.save(path)
     return path
 
