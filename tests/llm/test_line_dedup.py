@@ -6,7 +6,7 @@ import random
 
 import pyarrow as pa
 
-from trailwin.llm.line_dedup import remove_repeated_lines, remove_repeated_passages
+from trailwin.llm.line_dedup import copied_lines, remove_repeated_lines, remove_repeated_passages
 
 
 def brute_force(rows, min_words: int) -> dict:
@@ -102,3 +102,30 @@ def test_runs_that_overlap_or_touch_are_joined():
     kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
     runs = pa.array([[{"first": a, "last": b} for a, b in row] for row in rows], kind)
     assert [[tuple(x.values()) for x in row] for row in _joined(runs).to_pylist()] == [[(0, 55), (60, 110)], [], [(0, 70), (71, 90)], [(5, 9)]]
+
+
+def test_intervals_of_the_suffix_array_may_span_partitions(spark):
+    # Suffix 7 stands in 3,000 texts, so its interval covers many partitions; text 1 holds it twice.
+    # Text 5000 copies two suffixes in a row from text 1 and one from text 4000.
+    rows = [(i, 0, 10, 60, 7) for i in range(1, 3001)] + [(1, 0, 10, 60, 7), (1, 0, 90, 140, 7), (1, 0, 20, 75, 8), (4000, 0, 0, 50, 9)]
+    rows += [(5000, 0, 110, 160, 7), (5000, 0, 120, 175, 8), (5000, 0, 160, 210, 9), (5001, 0, 0, 50, 10)]
+    suffixes = spark.createDataFrame(rows, "id long, key long, first int, last int, name long").repartition(5)
+    got = {r.id: sorted((c["first"], c["last"]) for c in r.copied) for r in copied_lines(suffixes).collect()}
+    assert got.pop(1) == [(90, 140)]
+    last = got.pop(5000)
+    assert (last[0][0], max(b for a, b in last if a < 160), last[-1]) == (110, 175, (160, 210))
+    assert got == {i: [(10, 60)] for i in range(2, 3001)}
+
+
+def test_sentences_copied_from_several_texts_equal_brute_force(spark):
+    rng = random.Random(11)
+    pool = [" ".join(f"{rng.choice('abC')}{rng.randint(0, 99)}" for _ in range(rng.choice([1, 3, 5, 8, 20]))) + rng.choice([".", "!", "?", "\n", ""]) for _ in range(60)]
+    rows = []
+    for i in range(60):
+        text = [rng.choice(pool) for _ in range(rng.randint(0, 6))]
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randint(0, 50)
+            text += pool[at : at + rng.randint(1, 9)]
+        rows.append((i, " ".join(text)))
+    got = {r.doc_id: r.text.split() for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), min_words=12).collect()}
+    assert got == words_left(rows, 12)

@@ -12,12 +12,20 @@ they cover exactly the maximal repeated runs of that many words. Runs with equal
 names meet in one aggregation that finds the first copy, and all lines of the
 others go.
 
-Passages may start and end at any word, so a run of ``MIN_WORDS`` words starts at
-every word. Few of these runs are ever exchanged. Each run is known by the smallest
-name among the short runs in it, its anchor, which equal runs share. Only where an
-anchor occurs twice can a run be repeated. Neighbouring runs with one anchor form a
-stretch: inside a repeated passage whole stretches are equal, and single runs are
-compared only where stretches with the same anchor differ, at the ends of passages.
+Passages may start and end at any word. They are found in two steps:
+
+1. Texts are cut into lines, and lines into sentences. Each has an id by its words. The suffix
+   at every id is named by prefix doubling, as far as its first ``MIN_WORDS`` words go, and
+   all suffixes are sorted into one array. Neighbours whose longest common prefix has so many
+   words form an interval, which begins with the first copy. The others are copies of it;
+   those that follow each other in both texts join up to the whole repeated run of lines.
+2. What is left are the ends of passages inside lines, and passages without a whole line.
+   There a run of ``MIN_WORDS`` words starts at every word. Each run is known by the
+   smallest name among the short runs in it, its anchor, which equal runs share. Only where
+   an anchor occurs twice can a run be repeated, which also tells step 1 what to sort.
+   Neighbouring runs with one anchor form a stretch. Stretches inside the copies of step 1
+   are done; of the others, equal ones are found as a whole, and single runs are compared
+   only where stretches with the same anchor differ.
 """
 
 from __future__ import annotations
@@ -46,6 +54,8 @@ ANCHOR_BITS = 1 << 27
 
 _LINE_ENDS = np.zeros(256, dtype=bool)
 _LINE_ENDS[[0x0A, 0x0D]] = True
+_SENTENCE_ENDS = np.zeros(256, dtype=bool)
+_SENTENCE_ENDS[[ord(c) for c in ".!?"]] = True
 _LEFT, _RIGHT = np.random.default_rng(22).integers(1, 2**63, size=2, dtype=np.uint64) | np.uint64(1)
 
 
@@ -121,18 +131,41 @@ def _without(text: str, runs: list[dict[str, int]]) -> tuple[str, int]:
     return kept, len(gone)
 
 
-def _stretches(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Starts and ends of all words, where those of each text begin, and a name for each word."""
+    starts, ends, firsts = word_spans(data, offsets)
+    return starts, ends, firsts, SpanHasher(data).of(starts, ends)
+
+
+def _suffixes(data: np.ndarray, words: tuple[np.ndarray, ...], min_words: int) -> tuple[np.ndarray, ...]:
+    """The suffix at every line or sentence, up to the end of the one that completes ``min_words`` words.
+
+    Returns its first word, the one after its last, and a name for the sequence of its line ids.
+    """
+    starts, ends, firsts, names = words
+    breaks = np.cumsum(_LINE_ENDS[data])
+    opens = np.zeros(len(starts) + 1, dtype=bool)
+    opens[firsts] = True
+    opens[1:-1] |= _SENTENCE_ENDS[data[ends[:-1] - 1]] | (breaks[starts[1:]] > breaks[ends[:-1] - 1])
+    opens = np.flatnonzero(opens)
+    ids = _names(names, opens[:-1], opens[1:])
+    until = np.searchsorted(opens, opens[:-1] + min_words)
+    text_end = firsts[np.searchsorted(firsts, opens[:-1], side="right")]
+    line = np.flatnonzero((until <= len(ids)) & (opens[np.minimum(until, len(ids))] <= text_end))
+    return opens[line], opens[until[line]], _names(ids, line, until[line])
+
+
+def _stretches(words: tuple[np.ndarray, ...], min_words: int) -> tuple[np.ndarray, ...]:
     """Names of the runs of ``min_words`` words from every word, and text, first word, anchor and number of runs of each stretch.
 
     The last array says where the runs of each stretch begin in the first one.
     """
-    starts, ends, firsts = word_spans(data, offsets)
-    n = len(starts) - min_words + 1
+    _, _, firsts, names = words
+    n = len(names) - min_words + 1
     if n <= 0:
         none = np.zeros(0, dtype=np.int64)
         return none.view(np.uint64), none, none, none.view(np.uint64), none, none
-    names, step = SpanHasher(data).of(starts, ends), 1
-    short, short_words = names, 1
+    step, short, short_words = 1, names, 1
     while 2 * step <= min_words:
         names = mixed(names[:-step] * _LEFT + names[step:] * _RIGHT)
         step *= 2
@@ -148,7 +181,7 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[n
     one, other = at[:n], at[width - step : width - step + n]
     at = np.where(short[other] < short[one], other, one)
 
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(firsts))[:n]
+    text = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))[:n]
     whole = np.flatnonzero(np.arange(n) + min_words <= firsts[text + 1])
     new = np.flatnonzero(np.append(True, (at[whole[1:]] != at[whole[:-1]]) | (text[whole[1:]] != text[whole[:-1]]))[: len(whole)])
     begins = whole[new]
@@ -161,7 +194,7 @@ def _repeated_anchors(texts: DataFrame, min_words: int) -> np.ndarray:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in text_slices(batch.column("text")):
-                found, counts = np.unique(_stretches(data, offsets, min_words)[3], return_counts=True)
+                found, counts = np.unique(_stretches(_words(data, offsets), min_words)[3], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["anchor", "n"])
         release_memory()
 
@@ -175,17 +208,98 @@ def _with_first_copy(found: DataFrame) -> DataFrame:
     return found.join(found.groupBy("name").agg(F.min(place).alias("_first")), "name").withColumn("later", place > F.col("_first")).drop("_first")
 
 
+def _sorted_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Later copies in one part of the suffix array, each with the first copy in its interval.
+
+    An interval may begin in the part before or go on in the next one. So the first copies
+    in the first and the last interval come too, with their ``name`` instead of another copy.
+    """
+
+    def rows_of(rows: pa.RecordBatch, source: pa.RecordBatch | None = None) -> pa.RecordBatch:
+        columns = ("id", "key", "first")
+        others = [source[c] for c in columns] if source is not None else [pa.nulls(len(rows), rows[c].type) for c in columns]
+        name = pa.nulls(len(rows), pa.int64()) if source is not None else rows["name"]
+        return pa.RecordBatch.from_arrays([*(rows[c] for c in (*columns, "last")), *others, name], ["id", "key", "first", "last", "id0", "key0", "first0", "name"])
+
+    opened, leading = None, True
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([opened, batch] if opened else [batch]).combine_chunks().to_batches()[0]
+        name, text, word = (rows[c].to_numpy() for c in ("name", "id", "first"))
+        new = np.append(True, name[1:] != name[:-1])
+        first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+        later = (text != text[first]) | (word != word[first])
+        yield rows_of(rows.filter(pa.array(later)), rows.take(pa.array(first[later])))
+        if leading:
+            yield rows_of(rows.filter(pa.array(~later & (first == 0))))
+            leading = not new[1:].any()
+        opened = rows.slice(first[-1], 1)
+    if opened:
+        yield rows_of(opened)
+
+
+def copied_lines(suffixes: DataFrame) -> DataFrame:
+    """Runs of lines that occur earlier: ``id``, ``key`` and ``copied``, a list of word numbers.
+
+    ``suffixes`` holds the suffix at each line: ``id``, ``key`` (a hash of the text), its ``first`` and
+    ``last`` word (exclusive) and the ``name`` of its lines. Each run is a copy of one run in one text.
+    """
+    order = ["name", "id", "first"]
+    array = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+    found = array.mapInArrow(_sorted_copies, "id long, key long, first int, last int, id0 long, key0 long, first0 int, name long").checkpoint()
+    edges = found.where("name is not null").select("name", "id", "key", "first", "last")
+    begins = edges.groupBy("name").agg(F.min(F.struct("id", "first", "key")).alias("f")).select("name", *(F.col(f"f.{c}").alias(f"{c}0") for c in ("id", "key", "first")))
+    across = edges.join(begins, "name").where("id > id0 or (id = id0 and first > first0)")
+    return (
+        found.where("name is null").unionByName(across)
+        .groupBy("id", "key").agg(F.collect_set(F.struct("first", "last", F.xxhash64("id0", "key0", F.col("first") - F.col("first0")).alias("source"))).alias("copied"))
+        .withColumn("copied", F.arrow_udf(_joined, "array<struct<first: int, last: int>>")("copied"))
+    )
+
+
 def repeated_passages(documents: DataFrame, id_column: str, text_column: str, min_words: int) -> DataFrame:
     """Passages that occur earlier: ``id``, ``key`` (a hash of the text) and ``runs`` of word numbers."""
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("key"), F.col(text_column).alias("text")).where("id is not null")
     table = documents.sparkSession.sparkContext.broadcast(_repeated_anchors(texts, min_words))
 
+    def often(words: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+        """The stretches whose anchors are repeated."""
+        runs, text, first, anchors, n, begins = _stretches(words, min_words)
+        kept = np.flatnonzero(is_set(table.value, anchors & np.uint64(ANCHOR_BITS - 1)))
+        return runs, *(x[kept] for x in (text, first, anchors, n, begins))
+
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in text_slices(batch.column("text")):
+                words = _words(data, offsets)
+                _, text, first, _, n, begins = often(words)
+                if not len(begins):
+                    continue
+                start, end, names = _suffixes(data, words, min_words)
+                stretch = np.searchsorted(begins, start, side="right") - 1
+                kept = (stretch >= 0) & (start < begins[stretch] + n[stretch])
+                start, end, names, stretch = (x[kept] for x in (start, end, names, stretch))
+                zero = begins[stretch] - first[stretch]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("id").take(pa.array(row + text[stretch])),
+                        batch.column("key").take(pa.array(row + text[stretch])),
+                        pa.array((start - zero).astype(np.int32)),
+                        pa.array((end - zero).astype(np.int32)),
+                        pa.array(names.view(np.int64)),
+                    ],
+                    ["id", "key", "first", "last", "name"],
+                )
+        release_memory()
+
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_slices(batch.column("text")):
-                runs, text, first, anchors, n, begins = _stretches(data, offsets, min_words)
-                often = np.flatnonzero(is_set(table.value, anchors & np.uint64(ANCHOR_BITS - 1)))
-                text, first, anchors, n, begins = (x[often] for x in (text, first, anchors, n, begins))
+                runs, text, first, anchors, n, begins = often(_words(data, offsets))
+                # The first copy of a run of words is never inside a copy of earlier lines, so nothing in there needs to be compared again.
+                left = np.flatnonzero(~_inside(text, first, first + n - 1 + min_words, batch.column("copied").slice(row, len(offsets) - 1)))
+                text, first, anchors, n, begins = (x[left] for x in (text, first, anchors, n, begins))
                 ends = np.cumsum(n)
                 names = mixed(runs[begins] * _LEFT + runs[begins + n - 1] * _RIGHT + n.astype(np.uint64))
                 inside = runs[np.repeat(begins - (ends - n), n) + np.arange(n.sum())]
@@ -203,7 +317,11 @@ def repeated_passages(documents: DataFrame, id_column: str, text_column: str, mi
                 )
         release_memory()
 
-    found = texts.mapInArrow(stretches, "id long, key long, first int, last int, anchor long, name long, inside array<long>").checkpoint()
+    copied = copied_lines(texts.mapInArrow(suffixes, "id long, key long, first int, last int, name long").checkpoint()).checkpoint()
+    found = (
+        texts.join(broadcast_if_small(copied, BROADCAST_DOCUMENTS), ["id", "key"], "left").select("id", "key", "text", "copied")
+        .mapInArrow(stretches, "id long, key long, first int, last int, anchor long, name long, inside array<long>").checkpoint()
+    )
     later = _with_first_copy(found.select("name", "id", "key", "first", "last")).where("later")
     # Every later stretch goes as a whole; of the others, those that share their anchor with a different one are compared run by run.
     differing = found.groupBy("anchor").agg(F.min("name").alias("a"), F.max("name").alias("b")).where("a != b").select("anchor")
@@ -215,20 +333,35 @@ def repeated_passages(documents: DataFrame, id_column: str, text_column: str, mi
     return (
         later.select("id", "key", "first", "last")
         .unionByName(_with_first_copy(single).where("later").select("id", "key", "first", (F.col("first") + min_words).alias("last")))
+        .unionByName(copied.select("id", "key", F.inline("copied")))
         .groupBy("id", "key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
         .withColumn("runs", F.arrow_udf(_joined, "array<struct<first: int, last: int>>")("runs"))
     )
 
 
+def _inside(text: np.ndarray, first: np.ndarray, last: np.ndarray, runs: pa.Array) -> np.ndarray:
+    """Whether the words from ``first`` to ``last`` of each text are inside one of its ``runs``."""
+    row = np.repeat(np.arange(len(runs)), pc.fill_null(pc.list_value_length(runs), 0))
+    if not len(row):
+        return np.zeros(len(text), dtype=bool)
+    begin, end = (pc.struct_field(runs.flatten(), k).to_numpy().astype(np.int64) + (row << 32) for k in (0, 1))
+    order = np.argsort(begin, kind="stable")
+    before = np.searchsorted(begin[order], first + (text << 32), side="right") - 1
+    return (before >= 0) & (np.maximum.accumulate(end[order])[before] >= last + (text << 32))
+
+
 def _joined(runs: pa.Array) -> pa.Array:
-    """Each list of runs with those joined that overlap or touch, in order."""
-    row = np.repeat(np.arange(len(runs)), pc.list_value_length(runs))
-    first, last = (pc.struct_field(runs.flatten(), k).to_numpy().astype(np.int64) + (row << 32) for k in (0, 1))
-    order = np.argsort(first, kind="stable")
-    first, reach = first[order], np.maximum.accumulate(last[order])
+    """Each list of runs with those joined that overlap or touch, in order; with a third field, only those that agree in it."""
+    row, flat = np.repeat(np.arange(len(runs)), pc.list_value_length(runs)), runs.flatten()
+    first, last = (pc.struct_field(flat, k).to_numpy().astype(np.int64) for k in (0, 1))
+    source = pc.struct_field(flat, 2).to_numpy() if flat.type.num_fields > 2 else np.zeros(len(row), dtype=np.int64)
+    order = np.lexsort((first, source, row))
+    row, source, first, last = (x[order] for x in (row, source, first, last))
+    group = np.cumsum(np.append(False, (row[1:] != row[:-1]) | (source[1:] != source[:-1]))[: len(row)]) << 32
+    first, reach = first + group, np.maximum.accumulate(last + group)
     opens = np.flatnonzero(np.append(True, first[1:] > reach[:-1])) if len(first) else np.zeros(0, dtype=np.int64)
     ends = reach[np.append(opens[1:], len(first)) - 1] if len(first) else reach
-    sizes = np.bincount(first[opens] >> 32, minlength=len(runs))
+    sizes = np.bincount(row[opens], minlength=len(runs))
     fields = [pa.array((x & 0xFFFFFFFF).astype(np.int32)) for x in (first[opens], ends)]
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.StructArray.from_arrays(fields, ["first", "last"]))
 
