@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark import SparkContext
 
@@ -90,3 +91,10 @@ def test_what_tasks_receive_does_not_grow_with_the_ids(spark, monkeypatch):
         found = probably_among(rows, ids)
         assert found.join(ids, "id").count() == ids.count() <= found.count() <= ids.count() + 2_000
     assert sent == [ID_BITS // 8] * 2
+
+
+def test_candidates_of_a_common_token_come_in_small_blocks():
+    n = 2_500
+    blocks = [len(home) for home, _, _ in jaccard_join._candidates(np.ones(n, np.uint64), np.full(n, 40, np.int32), np.arange(n, dtype=np.uint32))]
+    assert sum(blocks) == n * (n - 1) // 2
+    assert max(blocks) < 200_000

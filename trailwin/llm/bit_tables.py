@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -29,20 +29,25 @@ def is_set(table: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (table[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def probably_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """All rows of ``rows`` whose ``id`` (long, no NULLs) is in ``ids``, and a few others.
+def id_filter(ids: DataFrame) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """A function for tasks: the rows of a batch whose ``id`` (long, no NULLs) is in ``ids``, and a few others.
 
     What is sent to the tasks has a fixed size, however many ids there are.
     """
     folded = F.col("id")
     for k in _FOLDS:
         folded = folded.bitwiseXOR(F.shiftrightunsigned("id", k))
-    table = rows.sparkSession.sparkContext.broadcast(bit_table(ids.select(folded.bitwiseAND(ID_BITS - 1).alias("bit")), ID_BITS))
+    table = ids.sparkSession.sparkContext.broadcast(bit_table(ids.select(folded.bitwiseAND(ID_BITS - 1).alias("bit")), ID_BITS))
+
+    def among(batch: pa.RecordBatch) -> pa.RecordBatch:
+        i = batch.column("id").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+        bits = (i ^ i >> np.uint64(_FOLDS[0]) ^ i >> np.uint64(_FOLDS[1])) & np.uint64(ID_BITS - 1)
+        return batch.filter(pa.array(is_set(table.value, bits)))
 
-    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            i = batch.column("id").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            bits = (i ^ i >> np.uint64(_FOLDS[0]) ^ i >> np.uint64(_FOLDS[1])) & np.uint64(ID_BITS - 1)
-            yield batch.filter(pa.array(is_set(table.value, bits)))
+    return among
 
-    return rows.mapInArrow(filtered, rows.schema)
+
+def probably_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows of ``rows`` whose ``id`` (long, no NULLs) is in ``ids``, and a few others."""
+    among = id_filter(ids)
+    return rows.mapInArrow(lambda batches: map(among, batches), rows.schema)

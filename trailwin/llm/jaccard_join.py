@@ -27,12 +27,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailwin.llm.bit_tables import probably_among
+from trailwin.llm.bit_tables import id_filter, probably_among
 from trailwin.llm.graphs import connected_components
 from trailwin.llm.memory import release_memory
 from trailwin.llm.shingles import shingle_sets
 from trailwin.llm.text_bytes import mixed
-from trailwin.operators.joins import broadcast_if_small
+from trailwin.operators.joins import broadcast_if_small, row_count_at_most
 from trailwin.sources.tables import ensure_checkpoint_dir
 
 #: A token counts as costly from this many different documents on.
@@ -45,8 +45,8 @@ COSTLY_TOKENS = 500_000
 CLUSTER_MEMBERS = 2_000
 #: Rows of ids that are broadcast (about 10 MB in memory); longer tables are joined by a shuffle.
 BROADCAST_ROWS = 100_000
-#: Candidates that a task expands at a time.
-EXPANDED_AT_ONCE = 2_000_000
+#: Candidates that a task expands at a time (about 100 bytes each, and as one batch they go on to Spark).
+EXPANDED_AT_ONCE = 1 << 17
 
 
 def _remaining(n: np.ndarray) -> np.ndarray:
@@ -230,7 +230,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         """The prefix tokens of a batch with their documents, dealt into buckets by token."""
         marks = np.zeros(1 << 22, dtype=bool)
         marks[last.value & np.uint64(len(marks) - 1)] = True
-        for batch in batches:
+        for batch in map(among, batches):
             tokens, clusters, sizes = [np.zeros(0, np.uint64)], [], []
             for whole in shingle_sets(batch.column(1)):
                 maybe = marks[whole & np.uint64(len(marks) - 1)]
@@ -257,6 +257,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
                 [pa.array(bucket[starts]), *[pa.array([c[a:b].tobytes() for a, b in zip(starts, ends, strict=False)], pa.binary()) for c in columns]],
                 ["bucket", "token", "id", "n", "cluster"],
             )
+        release_memory()
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Members of clusters (``need`` is 0) and pairs of clusters (without an id), from all documents with the same tokens."""
@@ -265,19 +266,19 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         for batch in batches:
             for c in kinds:
                 joined[c] += batch.column(c).to_pylist()
-        token, ids, n, cluster = (np.frombuffer(b"".join(joined[c]), dtype=kind) for c, kind in kinds.items())
+        token, ids, n, cluster = (np.frombuffer(b"".join(joined.pop(c)), dtype=kind) for c, kind in kinds.items())
         own = (token >> np.uint64(32)).astype(np.uint32) == cluster
         yield _dealt(pa.array(ids[own]), cluster[own], cluster[own], np.zeros(int(own.sum())))
         for home, other, need in _candidates(token, n, cluster):
             yield _dealt(pa.nulls(len(home), pa.int64()), home, other, need)
-        joined.clear()
         release_memory()
 
     # One document of each set of equal ones is compared. A few copies that come along
     # only add candidates: they are no members, so they neither ask nor are indexed.
     rows, different = rows.where("id is not null"), firsts.select(F.col("first").alias("id"))
+    among = id_filter(different)
     dealt = (
-        probably_among(rows, different).mapInArrow(prefixes, "bucket int, token binary, id binary, n binary, cluster binary")
+        rows.mapInArrow(prefixes, "bucket int, token binary, id binary, n binary, cluster binary")
         .repartition(parts, "bucket").mapInArrow(shared, "id long, home long, cluster long, need int")
         .groupBy("id", "home", "cluster").agg(F.min("need").alias("need"), F.count(F.lit(1)).alias("n"))
         .where("n >= need").select("id", "home", "cluster").checkpoint()
@@ -306,8 +307,11 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
             tokens = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"))], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("places"), tokens], ["id", "places", "tokens"])
 
+    # A broadcast join drops the other texts by itself; before a shuffle they are left out.
+    few = row_count_at_most(places, BROADCAST_ROWS)
+    compared = rows.join(F.broadcast(places), "id") if few else probably_among(rows, places).join(places, "id")
     links = (
-        probably_among(rows, places).join(broadcast_if_small(places, BROADCAST_ROWS), "id").select("id", "text", "places")
+        compared.select("id", "text", "places")
         .mapInArrow(token_sets, "id long, places array<struct<place: long, asks: boolean>>, tokens binary")
         .select("id", "tokens", F.inline("places"))
         .repartition(parts, "place").sortWithinPartitions("asks").select("asks", "id", "tokens")
