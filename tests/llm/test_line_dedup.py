@@ -6,7 +6,7 @@ import random
 
 import pyarrow as pa
 
-from trailwin.llm.line_dedup import copied_lines, remove_repeated_lines, remove_repeated_passages
+from trailwin.llm.line_dedup import copied_lines, remove_repeated_lines, remove_repeated_passages, repeated_passages
 
 
 def brute_force(rows, min_words: int) -> dict:
@@ -129,3 +129,15 @@ def test_sentences_copied_from_several_texts_equal_brute_force(spark):
         rows.append((i, " ".join(text)))
     got = {r.doc_id: r.text.split() for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), min_words=12).collect()}
     assert got == words_left(rows, 12)
+
+
+def test_runs_from_many_sources_stay_in_one_row_per_text(spark):
+    # Made-up near copies: each text takes its sentences from other texts, so its copied runs have many sources.
+    rng = random.Random(12)
+    variants = [[" ".join(f"s{k}v{v}w{n}" for n in range(6)) + "." for v in range(4)] for k in range(20)]
+    rows = [(i, " ".join(rng.choice(v) for v in variants)) for i in range(80)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = repeated_passages(documents, "doc_id", "text", 12)
+    assert "inline(copied" not in found._jdf.queryExecution().toString()
+    assert found.count() == found.select("id").distinct().count()
+    assert {r.doc_id: r.text.split() for r in remove_repeated_passages(documents, min_words=12).collect()} == words_left(rows, 12)

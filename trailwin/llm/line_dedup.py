@@ -247,13 +247,15 @@ def copied_lines(suffixes: DataFrame) -> DataFrame:
     """
     order = ["name", "id", "first"]
     array = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    found = array.mapInArrow(_sorted_copies, "id long, key long, first int, last int, id0 long, key0 long, first0 int, name long").checkpoint()
+    source = F.xxhash64("id0", "key0", F.col("first") - F.col("first0")).alias("source")
+    copies = array.mapInArrow(_sorted_copies, "id long, key long, first int, last int, id0 long, key0 long, first0 int, name long")
+    found = copies.select("id", "key", "first", "last", source, "name").checkpoint()
     edges = found.where("name is not null").select("name", "id", "key", "first", "last")
     begins = edges.groupBy("name").agg(F.min(F.struct("id", "first", "key")).alias("f")).select("name", *(F.col(f"f.{c}").alias(f"{c}0") for c in ("id", "key", "first")))
-    across = edges.join(begins, "name").where("id > id0 or (id = id0 and first > first0)")
+    across = edges.join(begins, "name").where("id > id0 or (id = id0 and first > first0)").select("id", "key", "first", "last", source)
     return (
-        found.where("name is null").unionByName(across)
-        .groupBy("id", "key").agg(F.collect_set(F.struct("first", "last", F.xxhash64("id0", "key0", F.col("first") - F.col("first0")).alias("source"))).alias("copied"))
+        found.where("name is null").drop("name").unionByName(across)
+        .groupBy("id", "key").agg(F.collect_set(F.struct("first", "last", "source")).alias("copied"))
         .withColumn("copied", F.arrow_udf(_joined, "array<struct<first: int, last: int>>")("copied"))
     )
 
@@ -330,13 +332,14 @@ def repeated_passages(documents: DataFrame, id_column: str, text_column: str, mi
         firsts.join(differing, "anchor").select("id", "key", F.col("first").alias("start"), F.posexplode("inside").alias("k", "name"))
         .select("name", "id", "key", (F.col("start") + F.col("k")).alias("first")).checkpoint()
     )
-    return (
+    inside_lines = (
         later.select("id", "key", "first", "last")
         .unionByName(_with_first_copy(single).where("later").select("id", "key", "first", (F.col("first") + min_words).alias("last")))
-        .unionByName(copied.select("id", "key", F.inline("copied")))
         .groupBy("id", "key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-        .withColumn("runs", F.arrow_udf(_joined, "array<struct<first: int, last: int>>")("runs"))
     )
+    # Texts in large groups of near copies have runs from many sources, so the lists stay whole until they are joined.
+    runs = F.concat(*(F.coalesce(c, F.array().cast("array<struct<first: int, last: int>>")) for c in ("runs", "copied")))
+    return inside_lines.join(copied, ["id", "key"], "full").select("id", "key", F.arrow_udf(_joined, "array<struct<first: int, last: int>>")(runs).alias("runs"))
 
 
 def _inside(text: np.ndarray, first: np.ndarray, last: np.ndarray, runs: pa.Array) -> np.ndarray:
