@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -17,10 +18,17 @@ _FOLDS = (26, 52)
 def bit_table(bits: DataFrame, size: int) -> np.ndarray:
     """``size`` bits in bytes, set at every number in the column ``bit``; ``size`` is a multiple of 32,768."""
     bit = F.col("bit") + 1
-    rows = bits.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow()
+
+    @F.arrow_udf("binary")
+    def packed(parts: pa.Array) -> pa.Array:
+        return pa.array([zlib.compress(p, 1) for p in parts.to_pylist()], pa.binary())
+
+    # Most parts are nearly empty, so the driver receives them compressed and unpacks one at a time.
+    parts = bits.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    rows = parts.select("part", packed("bits").alias("bits")).toArrow()
     table = np.zeros((size >> 15, 1 << 12), dtype=np.uint8)
-    for part, data in zip(rows["part"].to_pylist(), rows["bits"].to_pylist(), strict=True):
-        table[part - 1] = np.frombuffer(data, dtype=np.uint8)
+    for part, data in zip(rows["part"].to_pylist(), rows["bits"], strict=True):
+        table[part - 1] = np.frombuffer(zlib.decompress(data.as_buffer()), dtype=np.uint8)
     return table.ravel()
 
 
